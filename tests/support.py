@@ -1,9 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -71,6 +73,18 @@ def run_sql(sql: str, tables: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def files_below(folder: Path) -> set[str]:
+    """The data files in an output folder. Spark names them anew whenever it writes."""
+    return {str(path) for path in folder.rglob("part-*")}
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; the final one if the result has been collected."""
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain()
+    return plan.getvalue()
+
+
 def rows_of(result: DataFrame, *columns: str) -> Counter:
     """The result's rows, or some of their columns, as a multiset of tuples."""
     return bag((result.select(*columns) if columns else result).collect())
@@ -90,6 +104,7 @@ def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> None:
     assert result.dtypes == list(zip(expected.columns, types))
 
     got, wanted = rows_of(result), bag(expected.fetchall())
+    assert wanted, "An empty result proves nothing"
     surplus = sorted((got - wanted).elements(), key=_without_floats)
     lacking = sorted((wanted - got).elements(), key=_without_floats)
     difference = f"{len(surplus)} surplus: {surplus[:3]}\n{len(lacking)} lacking: {lacking[:3]}"

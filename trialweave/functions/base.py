@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name spelt so that Spark takes its dots and backticks literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(value: ColumnOrName) -> Column:
-    """A column as it is, or the column of exactly that name, dots and backticks included."""
-    if isinstance(value, str):
-        return F.col("`" + value.replace("`", "``") + "`")
-    return value
+    """A column as it is, or the column of exactly that name."""
+    return F.col(quoted(value)) if isinstance(value, str) else value
 
 
 def look_up(key: ColumnOrName, table: Mapping) -> Column:

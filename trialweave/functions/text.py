@@ -16,22 +16,28 @@ QUALIFIERS = ("Samples.", "Specimens.", "Sample.", "Specimen.", "Assays.", "Stud
 
 
 def is_present(cell: ColumnOrName) -> Column:
-    """Whether a cell is neither null nor a missing marker. Never null."""
-    cell = as_column(cell)
-    return cell.isNotNull() & ~cell.isin(*MISSING_MARKERS)
+    """Whether a cell is not a missing marker; null for a null cell."""
+    # With isin, the code generated for a wide row grows past what the JVM will compile.
+    return ~F.array_contains(F.lit(list(MISSING_MARKERS)), as_column(cell))
 
 
 def null_if_missing(cell: ColumnOrName) -> Column:
     """The cell, with missing markers turned into null."""
     cell = as_column(cell)
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+    return F.when(is_present(cell), cell)
 
 
 def normalize_id(text: ColumnOrName) -> Column:
     """Undo a spreadsheet's float formatting: ``1001.00`` gives ``1001``; ``10.05`` stays."""
     text = as_column(text)
-    without_tail = F.regexp_replace(text, r"^(-?[0-9]+)\.0+\z", "$1")
-    return F.when(text.contains(".0"), without_tail).otherwise(text)
+    has_tail = text.contains(".0") & text.rlike(r"^-?[0-9]+\.0+\z")
+    return F.when(has_tail, F.substring_index(text, ".", 1)).otherwise(text)
+
+
+def clean_id(cell: ColumnOrName) -> Column:
+    """A vendor's id without its float formatting, or null if it is missing."""
+    cell = as_column(cell)
+    return F.when(is_present(cell), normalize_id(cell))
 
 
 def id_from_number(number: ColumnOrName) -> Column:

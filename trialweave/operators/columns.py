@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from trialweave.functions.base import as_column
+from trialweave.functions.base import quoted
 from trialweave.functions.paths import file_date, file_name
 
 
@@ -28,7 +28,7 @@ def require_columns(
 def keep_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named columns in the given order; fail if one is absent."""
     require_columns(rows.columns, names)
-    return rows.select(*map(as_column, names))
+    return rows.select(*map(quoted, names))
 
 
 def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -22,8 +22,7 @@ from trialweave.workspace import materialize
 _NODE = ["scope", "node"]
 _PARENT = ["scope", "parent"]
 
-# Trimming loose ends goes on while a pass leaves at most this share of the links.
-_WORTHWHILE_TRIM = 0.9
+_PASSES_PER_RANKING = 4
 
 
 def nearest_roots(links: DataFrame) -> DataFrame:
@@ -112,15 +111,17 @@ def cycle_groups(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give the nodes at both ends of the links a ``group`` value that connected nodes share.
 
-    In each pass every node merges into the first-ranked node among itself and its neighbours,
-    under a new random ranking. The graph shrinks by a constant factor each time.
+    In each pass every node merges into the first-ranked node among itself and its neighbours. A
+    new random ranking shrinks any graph by a constant factor; keeping it for a few passes lets a
+    hub that has just merged draw in all its other neighbours.
     """
     links = materialize(links.distinct())
     merges = []
-    for seed in count():
+    for number in count():
+        seed = number // _PASSES_PER_RANKING
         both_ways = stack(links, _reversed(links))
         first = F.least(F.min(_ranked("parent", seed)), _ranked("node", seed))["node"]
-        merged_into = both_ways.groupBy(*_NODE).agg(first.alias("group"))
+        merged_into = materialize(both_ways.groupBy(*_NODE).agg(first.alias("group")))
         merges.append(merged_into)
         moved = _move_nodes(_reversed(_move_nodes(links, merged_into)), merged_into)
         links = materialize(
@@ -204,31 +205,34 @@ def _hand_down(
         offers = attach(links, _as_parents(changed), _PARENT, "inner").select(
             *holder, advance(F.col("label")).alias("offer")
         )
-        changed = materialize(
-            stack(offers, accepted)
-            .groupBy(*holder)
-            .agg(F.min("offer").alias("offer"), F.min("label").alias("label"))
-            .where(F.col("label").isNull() | (F.col("offer") < F.col("label")))
-            .select(*holder, F.col("offer").alias("label"))
-        )
+        is_held = F.col("label") <= F.col("offer")
+        better = attach(offers, accepted, holder, "left_anti", also=is_held)
+        changed = materialize(better.groupBy(*holder).agg(F.min("offer").alias("label")))
         if changed.isEmpty():
             return accepted
         accepted = stack(accepted, changed)
 
 
 def _trim(links: DataFrame) -> DataFrame:
-    """Cut off links from childless nodes and links to parentless ones, while that pays."""
-    before = links.count()
-    while before:
+    """Cut off links that are plainly on no cycle: from childless nodes, and into dead ends.
+
+    Each pass doubles how ``far`` a link looks up a line of sole parents, so that a chain of any
+    length is gone by the time the passes stop.
+    """
+    links, remaining = links.withColumn("far", F.col("parent")), None
+    for passes in count(1):
         with_children = links.select(*_PARENT).distinct().toDF(*_NODE)
-        with_parents = _as_parents(links.select(*_NODE).distinct())
+        onward = links.groupBy(*_NODE).agg(F.when(F.count("*") == 1, F.min("far")))
         inner = attach(links, with_children, _NODE, "left_semi")
-        links = materialize(attach(inner, with_parents, _PARENT, "left_semi"))
-        after = links.count()
-        if after > _WORTHWHILE_TRIM * before:
+        links = materialize(
+            attach(inner, onward.toDF("scope", "far", "beyond"), ["scope", "far"], "inner").select(
+                *_NODE, "parent", F.coalesce("beyond", "far").alias("far")
+            )
+        )
+        before, remaining = remaining, links.count()
+        if remaining == before or 2 * remaining < 2**passes:
             break
-        before = after
-    return links
+    return links.drop("far")
 
 
 def _first_above_and_below(links: DataFrame) -> DataFrame:

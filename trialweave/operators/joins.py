@@ -4,27 +4,24 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialweave.functions.base import as_column
+from trialweave.functions.base import as_column, quoted
+from trialweave.operators.sizing import fetch_if_small, input_bytes
 
 # A key with more rows than this is dealt out over several tasks.
 HOT_KEY_ROWS = 100_000
 
+# An input below this size is not searched for hot keys, since one task can take all of it.
+MIN_SEARCHED_BYTES = 16 * 1024 * 1024
+
 # At most this many keys are dealt out. Any further key has under a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_TASK = 50
 _MAX_INLINE_NEEDLES = 200
 
 
-def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """The rows as a local table if there are at most ``max_rows``, else ``None``."""
-    fetched = rows.limit(max_rows + 1).toArrow()
-    return fetched if fetched.num_rows <= max_rows else None
-
-
 def attach(
     rows: DataFrame,
     lookup: DataFrame,
@@ -32,6 +29,7 @@ def attach(
     how: str = "left",
     *,
     match_nulls: bool = False,
+    also: Column | None = None,
 ) -> DataFrame:
     """Join ``lookup`` to ``rows`` in a shape whose hot keys adaptive execution can split.
 
@@ -41,11 +39,14 @@ def attach(
     sort by a number instead of by texts that mostly start alike.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Except in an inner join the hot
-    key must be on the side of ``rows``; use :func:`outer_join` otherwise.
+    key must be on the side of ``rows``; use :func:`outer_join` otherwise. ``also`` is a further
+    condition for a match.
     """
     lookup_keys = [f"_lookup_{key}" for key in keys]
     lookup = lookup.withColumnsRenamed(dict(zip(keys, lookup_keys)))
     condition = _same_hash(keys, lookup_keys) & _same_keys(keys, lookup_keys, match_nulls)
+    if also is not None:
+        condition &= also
     return rows.join(lookup, condition, how).drop(*lookup_keys)
 
 
@@ -85,26 +86,25 @@ def outer_join(
     for salt in salts:
         # A copied row has partners in some slot, so a copy that found none is not unmatched.
         joined = joined.where(F.col(f"{salt}_slots").isNull() | F.col(f"{salt}_slot").isNotNull())
-    return joined.select(*map(as_column, columns)) if salts else joined
+    return joined.select(*map(quoted, columns)) if salts else joined
 
 
-def hot_keys(
-    rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None
-) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Find the keys with more rows than one task should take, or ``None`` if there are none.
 
     The result has the key columns and then the number of slots for the key. Sizes are estimated
     from a sample, since a wrong estimate affects only the balance of a join.
     """
+    if input_bytes(rows) < MIN_SEARCHED_BYTES:
+        return None
     spark = rows.sparkSession
-    rows_per_task = rows_per_task or HOT_KEY_ROWS
-    sampled_per_task = min(_SAMPLED_ROWS_PER_TASK, rows_per_task)
+    sampled_per_task = min(_SAMPLED_ROWS_PER_TASK, HOT_KEY_ROWS)
     max_slots = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     slots = F.least(F.ceil(F.count("*") / sampled_per_task), F.lit(max_slots))
     hottest = (
-        rows.select(*map(as_column, keys))
-        .sample(sampled_per_task / rows_per_task, seed=0)
-        .groupBy(*map(as_column, keys))
+        rows.select(*map(quoted, keys))
+        .sample(sampled_per_task / HOT_KEY_ROWS, seed=0)
+        .groupBy(*map(quoted, keys))
         .agg(slots.cast("int").alias("_slots"))
         .where(F.col("_slots") > 1)
         .orderBy(F.desc("_slots"))
@@ -121,10 +121,10 @@ def join_containing(rows: DataFrame, text: str, needles: DataFrame) -> DataFrame
     needles' lengths, so no text is ever compared with all of them.
     """
     (needle,) = needles.columns
-    needles = needles.dropna().distinct()
+    needles = needles.dropna()
     few = fetch_if_small(needles, _MAX_INLINE_NEEDLES)
     if few is not None:
-        values = F.lit(few[needle].to_pylist()).cast("array<string>")
+        values = F.lit(few[needle].unique().to_pylist()).cast("array<string>")
         contained = F.filter(values, lambda value: F.col(text).contains(value))
         return rows.withColumn(needle, F.explode(contained))
 
@@ -139,7 +139,7 @@ def join_containing(rows: DataFrame, text: str, needles: DataFrame) -> DataFrame
 
 
 def _same_hash(left: Sequence[str], right: Sequence[str]) -> Column:
-    return F.xxhash64(*map(as_column, left)) == F.xxhash64(*map(as_column, right))
+    return F.xxhash64(*map(quoted, left)) == F.xxhash64(*map(quoted, right))
 
 
 def _same_keys(left: Sequence[str], right: Sequence[str], match_nulls: bool) -> Column:

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialweave.functions.base import ColumnOrName, as_column
+from trialweave.functions.base import ColumnOrName, as_column, quoted
 from trialweave.workspace import materialize
 
 # monotonically_increasing_id() puts the partition above this many bits of row counter.
@@ -111,7 +111,7 @@ def scan_groups(
     return (
         pieces.select("*", group)
         .join(F.broadcast(carried), ["_piece", "_group"], "left")
-        .select(*map(as_column, rows.columns), *results)
+        .select(*map(quoted, rows.columns), *results)
     )
 
 

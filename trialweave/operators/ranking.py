@@ -5,22 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialweave.functions.base import ColumnOrName, as_column
+from trialweave.functions.base import quoted
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``order`` values, nulls counting as least.
 
     This is an aggregate, not a window: every task passes on one row per key, so a hot key costs
     nothing extra, and it works on streams as well. ``order`` should break all ties.
     """
-    row = F.struct(*[as_column(name) for name in rows.columns if name not in keys])
-    latest = F.max_by(row, F.struct(*map(as_column, order)))
+    row = F.struct(*[quoted(name) for name in rows.columns if name not in keys])
+    latest = F.max_by(row, F.struct(*map(quoted, order)))
     return (
-        rows.groupBy(*map(as_column, keys))
+        rows.groupBy(*map(quoted, keys))
         .agg(latest.alias("_latest"))
-        .select(*map(as_column, keys), "_latest.*")
-        .select(*map(as_column, rows.columns))
+        .select(*map(quoted, keys), "_latest.*")
+        .select(*map(quoted, rows.columns))
     )

@@ -1,4 +1,4 @@
-"""Stacking tables and turning columns into rows."""
+"""Stacking tables, adding subtotals and turning columns into rows."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from trialweave.functions.base import as_column
+from trialweave.functions.base import as_column, quoted
 from trialweave.functions.text import is_present
 from trialweave.operators.columns import require_columns
 
@@ -34,6 +34,28 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aligned)
 
 
+def add_subtotals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the sums over every leading part of the ``keys``, noting how many were ``summed_over``.
+
+    Unlike a plain rollup, this gives the grand total also for an empty input.
+    """
+    measures = [name for name in counts.columns if name not in keys]
+    zeros = counts.sparkSession.range(1, numPartitions=1).select(
+        F.lit(True).alias("_filler"), *[F.lit(0).alias(name) for name in measures]
+    )
+    return (
+        stack(counts, zeros)
+        .rollup(*keys)
+        .agg(
+            *[F.sum(name).alias(name) for name in measures],
+            F.bit_count(F.grouping_id()).alias("summed_over"),
+            F.count_if(F.col("_filler").isNull()).alias("_rows"),
+        )
+        .where((F.col("_rows") > 0) | (F.col("summed_over") == len(keys)))
+        .drop("_rows")
+    )
+
+
 def unpivot_present(
     rows: DataFrame, anchors: Sequence[str], measures: Sequence[str], name: str, value: str
 ) -> DataFrame:
@@ -48,4 +70,4 @@ def unpivot_present(
     ]
     pairs = F.array(*cells).cast("array<struct<name: string, value: string>>")
     present = F.filter(pairs, lambda pair: is_present(pair["value"]))
-    return rows.select(*map(as_column, anchors), F.inline_outer(present).alias(name, value))
+    return rows.select(*map(quoted, anchors), F.inline_outer(present).alias(name, value))

@@ -1,16 +1,13 @@
 """Clustering samples into immune profiles by their cell markers."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.plans.assays.results import CELL_MARKERS, is_finite
 from trialweave.workspace import materialize
 
-_FINE_CLUSTERS_PER_PROFILE = 16
-_FINE_ITERATIONS = 3
+_SEED_POINTS = 400
 _STARTS = 50
 _MAX_REFINEMENTS = 20
 
@@ -22,22 +19,17 @@ def cluster_profiles(results: DataFrame, profiles: int = 4, seed: int = 0) -> Da
     """Give each sample that has all markers a ``cluster_id``, by k-means on log(1 + level).
 
     One run of k-means can settle on a poor division, and many runs over all samples are costly.
-    So the samples are first reduced to a few dozen fine clusters, many starts are tried on those,
-    and only the best is refined on all samples. Profiles are numbered by rising marker levels.
+    So many starts are tried on a few hundred weighted points, and only the best is run on all
+    samples. Profiles are numbered by rising marker levels.
     """
     samples = results.select("vendor_id", "sample_id", *CELL_MARKERS).dropna(subset=CELL_MARKERS)
     samples = samples.where((F.least(*CELL_MARKERS) >= 0) & is_finite(F.greatest(*CELL_MARKERS)))
     point = [F.log1p(marker) for marker in CELL_MARKERS]
-    points = materialize(samples.select(*point).toDF(*CELL_MARKERS))
+    points = materialize(samples.select(*point).toDF(*CELL_MARKERS).groupBy(*CELL_MARKERS).count())
     if points.isEmpty():
         return samples.withColumn("cluster_id", F.lit(0))
 
-    fine = KMeans(k=_FINE_CLUSTERS_PER_PROFILE * profiles, maxIter=_FINE_ITERATIONS, seed=seed).fit(
-        points.select(array_to_vector(F.array(*CELL_MARKERS)).alias("features"))
-    )
-    fine_centers = np.array(fine.clusterCenters())
-    sizes = np.array(fine.summary.clusterSizes[: len(fine_centers)], dtype=float)
-    centers = _refine(points, _best_start(fine_centers, sizes, profiles, seed))
+    centers = _refine(points, _best_start(*_seed_points(points, seed), profiles, seed))
     centers = centers[np.argsort(centers.sum(axis=1))]
     return samples.withColumn("cluster_id", _nearest(point, centers)["cluster"])
 
@@ -52,6 +44,30 @@ def _nearest(point: list[Column], centers: np.ndarray) -> Column:
     return F.array_min(F.array(*options))
 
 
+def _mean(value: Column) -> Column:
+    return F.sum(value * F.col("count")) / F.sum("count")
+
+
+def _seed_points(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points and weights that stand in for all: a lightweight coreset (Bachem and others, 2018).
+
+    A point's chance grows with its distance from the mean, so a small far group is not missed.
+    """
+    point, count = [F.col(marker) for marker in CELL_MARKERS], F.col("count")
+    mean, spread = points.agg(F.array(*map(_mean, point)), sum(map(F.var_pop, point))).first()
+    importance = count * (_nearest(point, np.array([mean]))["distance"] + (spread or 1.0))
+    luck = (F.pmod(F.xxhash64(F.lit(seed), *point), F.lit(2**53)) + 1) / 2**53
+    drawn = (
+        points.withColumns({"importance": importance, "priority": importance / luck})
+        .orderBy(F.desc("priority"))
+        .limit(_SEED_POINTS)
+        .toPandas()
+    )
+    threshold = drawn["priority"].min() if len(drawn) == _SEED_POINTS else 0.0
+    weights = drawn["count"] * np.maximum(1.0, threshold / drawn["importance"])
+    return drawn[list(CELL_MARKERS)].to_numpy(), weights.to_numpy()
+
+
 def _refine(points: DataFrame, centers: np.ndarray) -> np.ndarray:
     """Move each center to the mean of its samples until that hardly helps any more."""
     point = [F.col(marker) for marker in CELL_MARKERS]
@@ -59,12 +75,12 @@ def _refine(points: DataFrame, centers: np.ndarray) -> np.ndarray:
         clusters = (
             points.withColumn("nearest", _nearest(point, centers))
             .groupBy("nearest.cluster")
-            .agg(F.array(*map(F.avg, point)), F.count("*"), F.sum("nearest.distance"))
+            .agg(F.array(*map(_mean, point)), F.sum("count"), _mean(F.col("nearest.distance")))
             .collect()
         )
         cost = gain = 0.0
-        for number, mean, size, distances in clusters:
-            cost += distances
+        for number, mean, size, distance in clusters:
+            cost += size * distance
             gain += size * np.square(centers[number] - mean).sum()
             centers[number] = mean
         if gain <= _TOLERANCE * cost:
@@ -73,7 +89,7 @@ def _refine(points: DataFrame, centers: np.ndarray) -> np.ndarray:
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """The best centers that weighted k-means++ finds for the fine clusters, over many starts."""
+    """The best centers that weighted k-means++ finds for the seed points, over many starts."""
     random = np.random.default_rng(seed)
 
     def distances(centers: np.ndarray) -> np.ndarray:

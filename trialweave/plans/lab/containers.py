@@ -13,7 +13,8 @@ from trialweave.functions.specimens import (
     decode_timepoint,
 )
 from trialweave.functions.text import zero_pad
-from trialweave.operators.columns import keep_columns, stamp_provenance
+from trialweave.operators.columns import keep_columns
+from trialweave.operators.reshape import add_subtotals
 from trialweave.sources.vendor_files import LAB_LAYOUT
 
 # A specimen id means something only within its study.
@@ -37,7 +38,7 @@ def container_listing(containers: DataFrame) -> DataFrame:
     """The vendor's columns with the source file, the padded container number and the specimen id."""
     padded = containers.withColumn("container_number_padded", zero_pad("container_number"))
     added = ["file_name", "file_date", "container_number_padded", "specimen_id"]
-    return keep_columns(stamp_provenance(padded), ["study_id", *LAB_LAYOUT.columns, *added])
+    return keep_columns(padded, ["study_id", *LAB_LAYOUT.columns, *added])
 
 
 def decode_classes(containers: DataFrame) -> DataFrame:
@@ -127,9 +128,5 @@ def estimate_counts(containers: DataFrame) -> DataFrame:
         F.theta_sketch_estimate(F.theta_sketch_agg(column, _SKETCH_BITS)).alias(name)
         for name, column in counted.items()
     ]
-    return (
-        containers.groupBy("study_id")
-        .agg(F.count("*").alias("row_count"), *estimates)
-        .rollup("study_id")
-        .agg(*[F.sum(name).alias(name) for name in ("row_count", *counted)])
-    )
+    counts = containers.groupBy("study_id").agg(F.count("*").alias("row_count"), *estimates)
+    return add_subtotals(counts, ["study_id"]).drop("summed_over")

@@ -16,23 +16,22 @@ FAULTS = (
     "received_before_collected",
 )
 
-_DATE_COLUMNS = ("visit_time", "collection_date", "receipt_date", "shipped_time")
-
 
 def find_faults(lab_rows: DataFrame, enrolled: DataFrame) -> DataFrame:
     """Add the list of its ``faults`` to each raw row of one file per study."""
+    dates = LAB_LAYOUT.date_columns
     rows = lab_rows.withColumns(
         {
             "_specimen": raw_specimen_id(),
             "_subject": LAB_LAYOUT.cleaned["screening_number"],
-            **{f"_{name}": LAB_LAYOUT.cleaned[name] for name in _DATE_COLUMNS},
+            **{f"_{name}": LAB_LAYOUT.cleaned[name] for name in dates},
         }
     )
     shared = rows.groupBy("study_id", "_specimen").count().where(F.col("count") > 1)
     known = enrolled.groupBy("study_id", F.col("screening_number").alias("_subject")).agg(
         F.lit(True).alias("_enrolled")
     )
-    unreadable = [is_present(name) & F.col(f"_{name}").isNull() for name in _DATE_COLUMNS]
+    unreadable = [is_present(name) & F.col(f"_{name}").isNull() for name in dates]
     tests = {
         "no_specimen_id": F.col("_specimen").isNull(),
         "shared_specimen_id": F.col("count").isNotNull(),

@@ -32,7 +32,7 @@ def score_rejection_risk(containers: DataFrame, cutoff: date) -> DataFrame:
         (F.col("specimen_status") == REJECTED).alias("rejected"),
         (F.col("receipt_date") < cutoff).alias("in_training"),
     )
-    received = received.where(F.col("transit_days") >= 0)
+    received = materialize(received).where(F.col("transit_days") >= 0)
     to_score = received.where(~F.col("in_training")).drop("in_training")
     counts = materialize(
         received.where("in_training").groupBy("specimen_class", "transit_days", "rejected").count()

@@ -9,7 +9,7 @@ from trialweave.sources.slide_images import (
     BIG_TIFF,
     CLASSIC_TIFF,
     OBJECTIVE_POWER_KEY,
-    TiffFormat,
+    kind_of,
     tag_of,
     with_heads,
 )
@@ -30,15 +30,21 @@ TAG_NAMES = {
     65421: "SourceLens",
 }
 
-# The properties under which the scanner formats state the objective power.
-POWER_PROPERTIES = (
-    OBJECTIVE_POWER_KEY,
-    "tiff.SourceLens",
-    "SourceLens",
-    "objective",
-    "Magnification",
-    "OBJECTIVE_MAGNIFICATION",
-)
+# Common names for the properties that each scanner format calls something else.
+STANDARD_NAMES = {
+    OBJECTIVE_POWER_KEY: "objective_power",
+    "tiff.SourceLens": "objective_power",
+    "SourceLens": "objective_power",
+    "objective": "objective_power",
+    "Magnification": "objective_power",
+    "OBJECTIVE_MAGNIFICATION": "objective_power",
+    "MPP": "microns_per_pixel",
+    "ScanRes": "microns_per_pixel",
+    "tiff.ImageWidth": "width",
+    "tiff.ImageLength": "height",
+}
+
+_INI_START = r"\A\x{FEFF}?\s*\[[^\]\r\n]+\]\r?\n"
 
 # Each pattern captures a name and a value.
 _PLAIN_FIELD = r"(?:\A|[|\r\n]) *+([^|\r\n=]++)=([^|\r\n]*+)"
@@ -46,43 +52,40 @@ _XML_FIELD = r"""[<\s]([\w:.-]++)(?:=["']|>(?=[^<]*+</))([^<"']*+)"""
 
 
 def scanner_properties(files: DataFrame) -> DataFrame:
-    """Give ``file_path``, ``extension``, ``property`` and ``value`` for what each head holds.
+    """One row per file and ``property`` in its head, with the ``value`` and any ``standard_name``.
 
-    The layout is recognised by content, not by extension. A classic or big TIFF gives the tags of
-    its first directory, and the fields in their texts, be they ``key = value`` or XML. An INI
-    file gives its keys. Every file has the property ``layout``, which is ``unknown`` for any other
-    head, and ``objective_power`` repeats that value under one name for all formats.
+    The ``layout`` is recognised by content, not by extension. A classic or big TIFF gives the tags
+    of its first directory and the fields in their texts, be they ``key = value`` or XML. An INI
+    file gives its keys. Any other head gives one row with the layout ``unknown``.
 
-    Values that lie beyond the head, in a side file or in a database are not reached.
+    A value is null if it is a list or lies beyond the head. Side files are not opened.
     """
     text = F.make_valid_utf8(F.col("head_bytes").cast("string"))
-    classic, big, ini, tags = map(F.col, ("classic", "big", "ini", "tags"))
+    classic, big, entry, kind, tag = map(F.col, ("classic", "big", "entry", "kind", "tag"))
     layout = (
         F.when(classic.isNotNull(), "tiff")
         .when(big.isNotNull(), "bigtiff")
-        .when(ini.isNotNull(), "ini")
+        .when(text.rlike(_INI_START), "ini")
         .otherwise("unknown")
     )
-    texts = F.array_compact(F.array_append(tags["value"], ini))
-    powers = F.filter("found", lambda found: found["property"].isin(*POWER_PROPERTIES))
-    summary = F.array(
-        _property(F.lit("layout"), layout),
-        _property(F.lit("objective_power"), F.get(powers, 0)["value"]),
+    content = (
+        F.when(F.col("layout") == "tiff", CLASSIC_TIFF.value(entry, kind))
+        .when(F.col("layout") == "bigtiff", BIG_TIFF.value(entry, kind))
+        .when(F.col("layout") == "ini", text)
     )
+    tag_name = F.concat(F.lit("tiff."), F.coalesce(look_up(tag, TAG_NAMES), tag.cast("string")))
+    own = F.when(tag.isNotNull(), F.array(_property(tag_name, F.col("content"))))
+    found = F.concat(own.otherwise(F.array()), _fields(F.col("content")))
     return (
         with_heads(files)
-        .withColumns(
-            {
-                "classic": _tags(CLASSIC_TIFF),
-                "big": _tags(BIG_TIFF),
-                "ini": F.when(text.rlike(r"\A﻿?\s*\[[^\]\r\n]+\]\r?\n"), text),
-            }
-        )
-        .withColumn("tags", F.coalesce(classic, big, F.array()))
-        .withColumn("found", F.concat(tags, F.flatten(F.transform(texts, _fields))))
-        .select("file_path", F.inline(F.concat(summary, "found")))
-        .dropna(subset="value")
-        .select("file_path", file_extension("file_path").alias("extension"), "property", "value")
+        .withColumns({"classic": CLASSIC_TIFF.directory(), "big": BIG_TIFF.directory()})
+        .withColumns({"classic": CLASSIC_TIFF.entries(classic), "big": BIG_TIFF.entries(big)})
+        .withColumns({"layout": layout, "extension": file_extension("file_path")})
+        .withColumn("entry", F.explode_outer(F.coalesce(classic, big)))
+        .withColumns({"tag": tag_of(entry), "kind": kind_of(entry)})
+        .withColumn("content", content)
+        .select("file_path", "extension", "layout", F.inline_outer(found))
+        .withColumn("standard_name", look_up("property", STANDARD_NAMES))
     )
 
 
@@ -90,14 +93,6 @@ def _property(name: Column, value: Column) -> Column:
     return F.struct(name.alias("property"), value.alias("value"))
 
 
-def _tags(tiff: TiffFormat) -> Column:
-    def read(entry: Column) -> Column:
-        name = F.coalesce(look_up(tag_of(entry), TAG_NAMES), tag_of(entry).cast("string"))
-        return _property(F.concat(F.lit("tiff."), name), tiff.value(entry))
-
-    return F.transform(tiff.entries(tiff.directory()), read)
-
-
 def _fields(text: Column) -> Column:
     def matches(pattern: str) -> Column:
         names, values = (F.regexp_extract_all(text, F.lit(pattern), group) for group in (1, 2))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.base import look_up
-from trialweave.operators.columns import keep_columns, stamp_provenance
+from trialweave.operators.columns import keep_columns
 from trialweave.operators.hierarchy import flatten_hierarchy
 from trialweave.operators.joins import attach
 from trialweave.operators.reshape import stack
@@ -40,7 +40,7 @@ ALIQUOT_COLUMNS = (
 
 def sample_listing(samples: DataFrame) -> DataFrame:
     """The vendor's columns with the source file."""
-    return keep_columns(stamp_provenance(samples), ["study_id", *LISTED_COLUMNS])
+    return keep_columns(samples, ["study_id", *LISTED_COLUMNS])
 
 
 def roots(samples: DataFrame) -> DataFrame:

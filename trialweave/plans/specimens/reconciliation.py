@@ -76,12 +76,13 @@ def find_overdue(
     containers: DataFrame, samples: DataFrame, run_date: date, grace_days: int = 14
 ) -> DataFrame:
     """The specimens shipped more than ``grace_days`` ago that the biorepository has not booked."""
+    subject = F.when(F.col("shipped_time").isNotNull(), F.col("screening_number"))
     shipments = (
         _shipped(containers)
-        .dropna(subset=["specimen_id", "shipped_time"])
+        .dropna(subset="specimen_id")
         .groupBy(*SPECIMEN)
         .agg(
-            F.min("screening_number").alias("screening_number"),
+            F.min(subject).alias("screening_number"),
             F.min("shipped_time").cast("date").alias("shipped_date"),
         )
         .withColumn("days_overdue", F.datediff(F.lit(run_date), "shipped_date") - grace_days)

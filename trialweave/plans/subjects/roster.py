@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trialweave.functions.visits import RANDOMIZATION_VISIT, SCREEN_FAILURE
 from trialweave.operators.joins import hot_keys, outer_join
 from trialweave.operators.ordering import number_in_group, scan_groups
-from trialweave.operators.reshape import stack
+from trialweave.operators.reshape import add_subtotals, stack
 
 # A screening number means something only within its study.
 SUBJECT = ["study_id", "screening_number"]
@@ -58,24 +58,22 @@ def summarize_enrollment(studies: DataFrame, subjects: DataFrame, visits: DataFr
         .alias("outcome")
     )
     site = ["study_id", "site_country", "site_number"]
-    level = (
-        F.when(F.grouping("study_id") == 1, "total")
-        .when(F.grouping("site_country") == 1, "study")
-        .when(F.grouping("site_number") == 1, "country")
-        .otherwise("site")
-    )
-    outcome, failed = F.col("outcome"), F.col("screen_failed")
-    counts = {
-        "subject_records": F.count("*"),
-        "randomized": F.count_if(outcome == "randomized"),
-        "screen_failed": F.count_if(outcome == "screen_failed"),
-        "without_visits": F.count_if(outcome.isNull()),
-    }
-    return (
+    outcome = F.col("outcome")
+    counts = (
         enrolled_subjects(studies, subjects)
         .join(outcomes, "patient_rec_id", "left")
-        .rollup(*site)
-        .agg(level.alias("summary_level"), *[count.alias(key) for key, count in counts.items()])
-        .select("summary_level", *site, *counts)
-        .withColumn("failure_rate", F.try_divide(failed, failed + F.col("randomized")))
+        .groupBy(*site)
+        .agg(
+            F.count("*").alias("subject_records"),
+            F.count_if(outcome == "randomized").alias("randomized"),
+            F.count_if(outcome == "screen_failed").alias("screen_failed"),
+            F.count_if(outcome.isNull()).alias("without_visits"),
+        )
+    )
+    level = F.get(F.lit(["site", "country", "study", "total"]), "summed_over")
+    decided = F.col("screen_failed") + F.col("randomized")
+    return add_subtotals(counts, site).select(
+        level.alias("summary_level"),
+        *counts.columns,
+        F.try_divide("screen_failed", decided).alias("failure_rate"),
     )

@@ -15,3 +15,6 @@ VIEWER_BASE = "https://viewer.example/"
 
 # The name under which the central lab ships to the biorepository.
 BIOREPOSITORY = "Central Biorepository"
+
+# How many arrived files a stream takes in at a time.
+FILES_PER_BATCH = 1_000

@@ -7,6 +7,7 @@ A location is an absolute path on a share that all executors have mounted, or a
 ``pyarrow.fs`` understands.
 """
 
+import codecs
 import csv
 import io
 import os
@@ -91,8 +92,7 @@ def read_header(location: str) -> Column:
 
     def first_row(file: BinaryIO) -> list[str]:
         csv.field_size_limit(sys.maxsize)
-        lines = io.TextIOWrapper(file, encoding="utf-8-sig", errors="replace", newline="")
-        return next(filter(None, csv.reader(lines)), [])
+        return next(filter(None, csv.reader(codecs.iterdecode(file, "utf-8-sig"))), [])
 
     return F.coalesce(_per_file(first_row, "array<string>")(location), F.array())
 
@@ -106,7 +106,7 @@ def _per_file(read: Callable[[BinaryIO], object], result_type: str) -> Callable[
             try:
                 with storage.open(location) as file:
                     return read(file)
-            except (FileNotFoundError, PermissionError, UnicodeDecodeError):
+            except (FileNotFoundError, PermissionError, UnicodeDecodeError, csv.Error):
                 return None
 
         return pd.Series([read_one(location) for location in locations], dtype=object)
@@ -185,7 +185,7 @@ class _Storage:
 
     def open(self, location: str) -> BinaryIO:
         store, path = self._resolve(location)
-        return open(path, "rb") if store is None else store.open_input_file(path)
+        return open(path, "rb") if store is None else io.BufferedReader(store.open_input_file(path))
 
     def _resolve(self, location: str) -> tuple[fs.FileSystem | None, str]:
         if location.startswith(("/", "file:")):

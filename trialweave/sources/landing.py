@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.csv_text import header_labels, record_texts, split_cells
 from trialweave.operators.ranking import latest_per_key
+from trialweave.operators.sizing import spread_for_parsing
 from trialweave.sources.filesystem import crawl, read_header, read_text
 from trialweave.sources.tables import read_table
 
@@ -69,7 +70,8 @@ def current_headers(landing: DataFrame) -> DataFrame:
 
 
 def with_text(files: DataFrame) -> DataFrame:
-    """Make sure that the files have their ``file_text``."""
+    """Make sure that the files have their ``file_text``, and are spread out for parsing it."""
+    files = spread_for_parsing(files, "file_path")
     if "file_text" in files.columns:
         return files
     return files.withColumn("file_text", read_text("location"))

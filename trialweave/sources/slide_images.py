@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialweave.operators.sizing import spread_for_parsing
 from trialweave.sources.filesystem import crawl, read_head
 
 # How much of a file is read when the table has no heads.
@@ -67,9 +68,9 @@ class TiffFormat:
         text = F.rtrim(F.make_valid_utf8(_bytes(start, length).cast("string")), F.lit("\0"))
         return F.when(length - 1 <= F.length("head_bytes") - start, text)
 
-    def value(self, entry: Column) -> Column:
+    def value(self, entry: Column, kind: Column) -> Column:
         """An entry's text, or its single number as text; null for values of other kinds."""
-        kind, field = _number(entry + 2, 2), entry + 4 + self.pointer_width
+        field = entry + 4 + self.pointer_width
         return (
             F.when(kind.isin(_BYTE, _ASCII), self.text(entry))
             .when(_number(entry + 4, self.pointer_width) != 1, None)
@@ -90,7 +91,8 @@ def read_image_share(spark: SparkSession, mount: str) -> DataFrame:
 
 
 def with_heads(files: DataFrame) -> DataFrame:
-    """Make sure that the files have their ``head_bytes``."""
+    """Make sure that the files have their ``head_bytes``, and are spread out for decoding them."""
+    files = spread_for_parsing(files, "file_path")
     if "head_bytes" in files.columns:
         return files
     return files.withColumn("head_bytes", read_head("file_path", HEAD_BYTES))
@@ -101,6 +103,11 @@ def tag_of(entry: Column) -> Column:
     return _number(entry, 2)
 
 
+def kind_of(entry: Column) -> Column:
+    """The value type of the directory entry at an offset."""
+    return _number(entry + 2, 2)
+
+
 def with_magnification(files: DataFrame) -> DataFrame:
     """Replace each file's head by its ``max_magnification`` and the ``outcome`` of looking for it.
 

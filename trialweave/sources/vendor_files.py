@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.dates import parse_date, parse_timestamp
 from trialweave.functions.specimens import specimen_id
-from trialweave.functions.text import normalize_id, null_if_missing, strip_literal
-from trialweave.operators.columns import require_columns
-from trialweave.operators.joins import attach, fetch_if_small
+from trialweave.functions.text import clean_id, null_if_missing, strip_literal
+from trialweave.operators.columns import require_columns, stamp_provenance
+from trialweave.operators.joins import attach
 from trialweave.operators.ranking import latest_per_key
+from trialweave.operators.sizing import fetch_if_small
 from trialweave.sources.delimited import comparable_location, read_by_label
 from trialweave.sources.filesystem import crawl, read_header
 from trialweave.sources.tables import read_table
@@ -25,12 +26,8 @@ from trialweave.sources.tables import read_table
 FILE = ("study_id", "file_path", "file_modified")
 FILE_ORDER = ("file_modified", "file_path")
 
-_MAX_BROADCAST_FILES = 100_000
-_MAX_PUSHED_DOWN_FILES = 1_000
-
-
-def _id(cell: str) -> Column:
-    return normalize_id(null_if_missing(cell))
+MAX_BROADCAST_FILES = 100_000
+MAX_PUSHED_DOWN_FILES = 1_000
 
 
 def _visit_label(cell: str) -> Column:
@@ -51,7 +48,16 @@ class VendorLayout:
     @cached_property
     def cleaned(self) -> dict[str, Column]:
         """The cleaned value of each column, as an expression of the raw row."""
-        return {name: clean(name) for name, (_, clean) in self.columns.items()}
+        values = {name: clean(name) for name, (_, clean) in self.columns.items()}
+        # Spark gives a repeated expression a method of its own. Inline, a row's dates would make
+        # the generated code too long for the JVM to compile, and cleaning would take twice as long.
+        return values | {name: F.greatest(values[name], values[name]) for name in self.date_columns}
+
+    @property
+    def date_columns(self) -> list[str]:
+        """The columns that hold date text."""
+        parsers = (parse_date, parse_timestamp)
+        return [name for name, (_, clean) in self.columns.items() if clean in parsers]
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """Replace the raw cells with cleaned values; fail if a column is absent."""
@@ -61,11 +67,11 @@ class VendorLayout:
 
 LAB_LAYOUT = VendorLayout(
     {
-        "patient_id": ("Patient ID", _id),
-        "screening_number": ("Screening Number", _id),
-        "accession_number": ("Accession Number", _id),
-        "container_number": ("Container Number", _id),
-        "container_barcode": ("Container Barcode", _id),
+        "patient_id": ("Patient ID", clean_id),
+        "screening_number": ("Screening Number", clean_id),
+        "accession_number": ("Accession Number", clean_id),
+        "container_number": ("Container Number", clean_id),
+        "container_barcode": ("Container Barcode", clean_id),
         "visit_code": ("Protocol Visit Code", _visit_label),
         "visit_description": ("Visit Description", _visit_label),
         "visit_time": ("Visit Date/Time", parse_timestamp),
@@ -83,8 +89,8 @@ LAB_LAYOUT = VendorLayout(
 SAMPLE_LAYOUT = VendorLayout(
     {
         "visit_name": ("VISIT_NAME", null_if_missing),
-        "enrollment_number": ("ENROLLMENTNUM", _id),
-        "screening_number": ("SCREENINGNUM", _id),
+        "enrollment_number": ("ENROLLMENTNUM", clean_id),
+        "screening_number": ("SCREENINGNUM", clean_id),
         "sample_id": ("SAMPLEID", null_if_missing),
         "barcode": ("EXTERNAL_BARCODE", null_if_missing),
         "parent_barcode": ("PARENT_EXTERNAL_BARCODE", null_if_missing),
@@ -104,8 +110,8 @@ def raw_specimen_id() -> Column:
 
 def clean_containers(lab_rows: DataFrame) -> DataFrame:
     """Clean raw lab rows and add each container's ``specimen_id``."""
-    cleaned = LAB_LAYOUT.clean(lab_rows)
-    return cleaned.withColumn("specimen_id", specimen_id("accession_number", "container_number"))
+    specimen = specimen_id("accession_number", "container_number")
+    return LAB_LAYOUT.clean(lab_rows).withColumn("specimen_id", specimen)
 
 
 def current_containers(
@@ -146,8 +152,8 @@ def recent_files(files: DataFrame, count: int) -> DataFrame:
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
-    """The rows of each study's current file."""
-    return rows_of(rows, current_files(files_of(rows)))
+    """The rows of each study's current file, with its ``file_name`` and ``file_date``."""
+    return rows_of(rows, stamp_provenance(current_files(files_of(rows))))
 
 
 def rows_of(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -156,10 +162,10 @@ def rows_of(rows: DataFrame, files: DataFrame) -> DataFrame:
     A short list of files is broadcast, so the rows are not shuffled, and also handed to the scan,
     which then skips the other files' row groups. A long one is joined the ordinary way.
     """
-    few = fetch_if_small(files, _MAX_BROADCAST_FILES)
+    few = fetch_if_small(files, MAX_BROADCAST_FILES)
     if few is None:
         return attach(rows, files, FILE, "inner")
-    if few.num_rows <= _MAX_PUSHED_DOWN_FILES:
+    if few.num_rows <= MAX_PUSHED_DOWN_FILES:
         rows = rows.where(F.col("file_path").isin(few["file_path"].to_pylist()))
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(few, files.schema)), list(FILE))
 
@@ -172,7 +178,7 @@ def read_newest_files(
     *,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read the newest CSV file of each study's dataset folder into raw rows.
+    """Read the newest CSV file of each study's dataset folder, as :func:`current_rows` gives it.
 
     ``folders`` maps study ids to folders, and ``labels`` maps header labels to columns where they
     differ from the layout's. Older files are never opened. A folder without a CSV file and a file
@@ -205,4 +211,4 @@ def read_newest_files(
         F.col("modified_at").alias("file_modified"),
         comparable_location(F.col("location")).alias("location"),
     )
-    return cells.join(F.broadcast(files), "location").select(*FILE, *layout.columns)
+    return cells.join(F.broadcast(stamp_provenance(files)), "location").drop("location")

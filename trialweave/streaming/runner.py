@@ -24,12 +24,10 @@ STATE_SETTINGS = {
 }
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000
-) -> DataFrame:
-    """Stream the Parquet files that arrive in ``folder``, with the schema of a raw table."""
+def read_arrivals(spark: SparkSession, arrivals: str, table: str, files_per_batch: int) -> DataFrame:
+    """Stream the Parquet files that arrive in ``<arrivals>/<table>``, with that table's schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{arrivals}/{table}")
 
 
 @dataclass(frozen=True)

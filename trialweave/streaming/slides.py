@@ -10,7 +10,6 @@ from trialweave.operators.ranking import latest_per_key
 from trialweave.plans.slides.inventory import not_yet_stored
 from trialweave.plans.slides.scans import library_scans
 from trialweave.plans.slides.share import images_by_scan_path
-from trialweave.settings import IMAGE_MOUNT, LIBRARY_PREFIX
 from trialweave.streaming.runner import StoredStream
 
 
@@ -30,12 +29,7 @@ def daily_scans(scans: DataFrame, location: str) -> StoredStream:
 
 
 def newest_scans(
-    scans: DataFrame,
-    files: DataFrame,
-    location: str,
-    *,
-    prefix: str = LIBRARY_PREFIX,
-    mount: str = IMAGE_MOUNT,
+    scans: DataFrame, files: DataFrame, location: str, prefix: str, mount: str
 ) -> StoredStream:
     """Keep each slide's newest scan that has an image in the fixed table ``files``, with its size."""
     imaged = library_scans(scans, prefix).join(images_by_scan_path(files, mount), "file_path")
@@ -45,7 +39,7 @@ def newest_scans(
 
 
 def unseen_scan_queue(
-    scans: DataFrame, stored: DataFrame, location: str, *, prefix: str = LIBRARY_PREFIX
+    scans: DataFrame, stored: DataFrame, location: str, prefix: str
 ) -> StoredStream:
     """Queue, once each, the barcodes and scan times that the typed inventory ``stored`` lacks."""
     timed = library_scans(scans, prefix).select("barcode", "scan_date").dropna()
@@ -56,9 +50,8 @@ def scan_file_pairs(
     scans: DataFrame,
     files: DataFrame,
     location: str,
-    *,
+    mount: str,
     max_delay: timedelta = timedelta(hours=24),
-    mount: str = IMAGE_MOUNT,
 ) -> StoredStream:
     """Pair scans with the images that were written within ``max_delay``, whichever arrives first.
 
