@@ -267,10 +267,16 @@ def _landing_zone(draw: _Draw) -> dict[str, list[dict]]:
             for width in widths
         ]
         text = csv_text([labels, *records, *records[:1]], draw.choice(["\n", "\r\n", "\n\n"]))
-        return draw.choice([text] * 6 + ["\ufeff" + text, "\r\n" + text, text.rstrip("\r\n"), "", None])
+        return draw.choice(
+            [text] * 6 + ["\ufeff" + text, "\r\n" + text, text.rstrip("\r\n"), "", None]
+        )
 
     def rule_file() -> str | None:
-        keys = {"op": ["rename", 7], "oldColumnName": [*LABELS, None], "newColumnName": [*NEW_NAMES, []]}
+        keys = {
+            "op": ["rename", 7],
+            "oldColumnName": [*LABELS, None],
+            "newColumnName": [*NEW_NAMES, []],
+        }
         rules = [{**rule, "scope": {"op": "x"}} for rule in draw.rows(20, **keys)] + [{}]
         text = json.dumps(rules, indent=draw.choice([None, 1]))
         broken = [text[:-5], text + " x", json.dumps(rules[0]), json.dumps([*rules, None]), "[1]"]
@@ -282,12 +288,18 @@ def _landing_zone(draw: _Draw) -> dict[str, list[dict]]:
         for kind in ("H_Inv", "m_INVENTORY", "h_res", "H_Res_Invalid", "BIOPSY")
     ] + [f"feeds/Feed {number}+é" for number in range(10)]
     stems = ["cytokine", "cytokine", "dosing", "Dosing", "idmap_v2"]
-    texts = {"status/flow.done": "", "top.csv": "a", "landing/loose.csv": "a", "landing/bare/x/y.csv": "a"}
+    texts = {
+        "status/flow.done": "",
+        "top.csv": "a",
+        "landing/loose.csv": "a",
+        "landing/bare/x/y.csv": "a",
+    }
     for dataset in datasets:
         for _ in range(draw.choice([1, 2, 5])):
             day = draw.choice(["20230101", "20231202", "20231340", "20240101", "final"])
             texts[f"{dataset}/{draw.choice(stems)}_{day}.csv"] = snapshot(dataset)
-        texts[f"{dataset}/{draw.choice(['z.csv', 'z.CSV', '_hold/z.csv', '.keep'])}"] = [*texts.values()][-1]
+        copy = draw.choice(["z.csv", "z.CSV", "_hold/z.csv", ".keep"])
+        texts[f"{dataset}/{copy}"] = [*texts.values()][-1]
         for name in draw.sample(["rules.json", "more.json", "old/rules.json"], draw.randrange(4)):
             texts[f"{dataset}/{name}"] = rule_file()
     files = [

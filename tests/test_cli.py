@@ -9,7 +9,12 @@ from trialweave import cli
 from trialweave.streaming.jobs import stream_daily_scans
 
 SCANS = [
-    {"slide_id": day, "barcode": f"B{day}", "file_path": "2020/a", "scan_date": datetime(2020, 1, day)}
+    {
+        "slide_id": day,
+        "barcode": f"B{day}",
+        "file_path": "2020/a",
+        "scan_date": datetime(2020, 1, day),
+    }
     for day in (1, 5)
 ]
 
@@ -27,13 +32,16 @@ def test_list_shows_jobs_with_their_parameters(capsys):
 def test_run_passes_typed_parameters_and_writes_the_result(spark, tmp_path):
     tables = write_tables(tmp_path / "in", slides=SCANS)
     settings = "--set prefix=2020 --set run_date=2020-01-08 --set lookback_days=3"
-    cli.main(f"run recent_scans --tables {tables} --result {tmp_path}/out --format csv {settings}".split())
+    result = f"--result {tmp_path}/out --format csv"
+    cli.main(f"run recent_scans --tables {tables} {result} {settings}".split())
     assert rows_of(spark.read.csv(f"{tmp_path}/out", header=True), "barcode") == bag([("B5",)])
 
 
 def test_stream_catches_up_and_ends(spark, tmp_path):
     write_rows(tmp_path / "in" / "slides" / "0.parquet", "slides", SCANS)
-    cli.main(f"stream stream_daily_scans --arrivals {tmp_path}/in --location {tmp_path}/out".split())
+    cli.main(
+        f"stream stream_daily_scans --arrivals {tmp_path}/in --location {tmp_path}/out".split()
+    )
     assert stream_daily_scans(spark, f"{tmp_path}/in", f"{tmp_path}/out").read().count() == 2
 
 

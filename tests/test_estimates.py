@@ -33,7 +33,9 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
 def test_repeats_do_not_change_the_estimate_of_a_large_study(spark):
     ids = dict.fromkeys(["screening_number", "accession_number", "specimen_id"], F.hex("id"))
     once = spark.range(200_000).withColumns({"study_id": F.lit("S"), **ids})
-    first, again = (estimate_counts(rows).first() for rows in (once, once.union(once).repartition(5)))
+    first, again = (
+        estimate_counts(rows).first() for rows in (once, once.union(once).repartition(5))
+    )
     assert first.specimens == again.specimens == pytest.approx(200_000, rel=0.03)
 
 
@@ -47,7 +49,8 @@ def test_quantiles_are_within_one_percent_in_rank(spark, tables):
         group = values[study, assay]
         assert count == len(group) and quantiles == sorted(quantiles)
         for share, estimate in zip((0.05, 0.5, 0.95), quantiles):
-            first, last = bisect.bisect_left(group, estimate) + 1, bisect.bisect_right(group, estimate)
+            first = bisect.bisect_left(group, estimate) + 1
+            last = bisect.bisect_right(group, estimate)
             slack = 0.01 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 

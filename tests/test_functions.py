@@ -20,7 +20,14 @@ EXAMPLES = {
     ),
     "clean_id": (
         text.clean_id,
-        {"1001.00": "1001", "-7.0": "-7", "10.05": "10.05", "007": "007", "1.0\n": "1.0\n", "NA": None},
+        {
+            "1001.00": "1001",
+            "-7.0": "-7",
+            "10.05": "10.05",
+            "007": "007",
+            "1.0\n": "1.0\n",
+            "NA": None,
+        },
     ),
     "id_from_number": (
         lambda cell: text.id_from_number(cell.cast("double")),
@@ -42,11 +49,20 @@ EXAMPLES = {
         lambda cell: specimens.specimen_id(F.lit("650"), cell),
         {"3": "65003", "12": "65012", "123": "650123", None: None},
     ),
-    "specimen_type": (specimens.decode_specimen_type, {"SM09": "Serum", "SM10": "Plasma", "SM08": None}),
-    "timepoint": (specimens.decode_timepoint, {"SM01": "", "SM04": "2HR", "sm04": None, None: None}),
+    "specimen_type": (
+        specimens.decode_specimen_type, {"SM09": "Serum", "SM10": "Plasma", "SM08": None}
+    ),
+    "timepoint": (
+        specimens.decode_timepoint, {"SM01": "", "SM04": "2HR", "sm04": None, None: None}
+    ),
     "visit_to_status": (
         visits.visit_to_status,
-        {"Randomization Visit": "Randomized", "Screening": "Screening", "W4": "OTHER", None: "OTHER"},
+        {
+            "Randomization Visit": "Randomized",
+            "Screening": "Screening",
+            "W4": "OTHER",
+            None: "OTHER",
+        },
     ),
     "parse_timestamp": (
         dates.parse_timestamp,
@@ -55,7 +71,9 @@ EXAMPLES = {
             "1/6/2020": datetime(2020, 1, 6),
             "29-fEb-2020 23:59:59": datetime(2020, 2, 29, 23, 59, 59),
             "1500-01-01": datetime(1500, 1, 1),
-            **dict.fromkeys(["29-Feb-2021", "01-ANF-2020", "2020-1-6", "2020-01-06T10:00", "43846"]),
+            **dict.fromkeys(
+                ["29-Feb-2021", "01-ANF-2020", "2020-1-6", "2020-01-06T10:00", "43846"]
+            ),
             **dict.fromkeys(["2020-01-06 24:00", "2020-01-06 10:00:60", "0000-01-01", "", None]),
         },
     ),
@@ -81,9 +99,15 @@ EXAMPLES = {
     "file_stem": (paths.file_stem, {"/a/b.c.svs": "b", "a/.keep": "", "a.b/c": "c"}),
     "file_date": (
         paths.file_date,
-        {"a/lab_a_20201110.x.csv": date(2020, 11, 10), "lab_20201340.csv": None, "a_20201110/b": None},
+        {
+            "a/lab_a_20201110.x.csv": date(2020, 11, 10),
+            "lab_20201340.csv": None,
+            "a_20201110/b": None,
+        },
+    ),
+    "relative_path": (
+        lambda cell: paths.relative_path(cell, "/m"), {"/m/a/b": "a/b", "/mm/a": None}
     ),
-    "relative_path": (lambda cell: paths.relative_path(cell, "/m"), {"/m/a/b": "a/b", "/mm/a": None}),
     "study_label": (slides.study_label, {"19-0042-(3)": "[19-0042]", "19-0042": "[]", None: "[]"}),
     "viewer_url": (
         lambda cell: slides.viewer_url(cell, "u/"),
@@ -127,8 +151,8 @@ def test_csv_text_oddities(spark):
     long_cell = 'x"\n' * 100_000
     expected = {
         None: [[]],
-        "﻿": [[]],
-        '﻿"a,b",\r\n\r\n1': [["a,b", ""], ["1"]],
+        "\ufeff": [[]],
+        '\ufeff"a,b",\r\n\r\n1': [["a,b", ""], ["1"]],
         'size,n\nPunch 1/8",2\nnext,3': [["size", "n"], ['Punch 1/8"', "2"], ["next", "3"]],
         csv_text([["a"], [long_cell]]): [["a"], [long_cell]],
     }

@@ -86,7 +86,11 @@ def test_nearest_roots(spark, links):
 
 def test_descendants(spark, links):
     scopes = {scope for scope, _, _ in links}
-    starts = [(scope, *start) for scope in scopes for start in (("n1", "x"), ("n2", "x"), ("n2", "y"))]
+    starts = [
+        (scope, *start)
+        for scope in scopes
+        for start in (("n1", "x"), ("n2", "x"), ("n2", "y"))
+    ]
     below = {
         (scope, node, origin)
         for (scope, node), above in distances_up(links).items()

@@ -10,7 +10,10 @@ from trialweave import workspace
 from trialweave.cli import BATCH_JOBS
 
 # Operators that compare all pairs or call Python, and a window over a whole table.
-UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|Window .*\n.*Sort .*\n.*SinglePartition"
+UNSCALABLE = (
+    r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
+    r"|Window .*\n.*Sort .*\n.*SinglePartition"
+)
 
 
 def sql_for(name):

@@ -52,7 +52,9 @@ def test_a_dataset_asked_for_by_name_must_have_a_snapshot(spark, tmp_path):
 
 def test_a_manifest_is_rewritten_only_on_a_day_when_its_job_ran(spark, tmp_path):
     def run(day, *markers):
-        texts = dict.fromkeys([f"feeds/a/dosing_2020120{day}.csv", "x/a/dosing_20200101.csv", *markers])
+        texts = dict.fromkeys(
+            [f"feeds/a/dosing_2020120{day}.csv", "x/a/dosing_20200101.csv", *markers]
+        )
         tables = landing_tables(tmp_path / f"day{day}", texts, day)
         options = {"dataset_roots": ["feeds"], "run_date": date(2024, 2, day)}
         jobs.input_manifests(spark, tables, output=f"{tmp_path}/out", **options)
@@ -74,7 +76,9 @@ def test_a_biopsy_form_without_a_label_is_reported_and_not_replaced(spark, tmp_p
         "r/B_BIOPSY/1.csv": complete,
         "r/B_BIOPSY/2.csv": ",".join(labels[:-2]) + "\nST1",
     }
-    tables = landing_tables(tmp_path / "in", texts, studies=[{"study_id": "ST1"}, {"study_id": "ST2"}])
+    tables = landing_tables(
+        tmp_path / "in", texts, studies=[{"study_id": "ST1"}, {"study_id": "ST2"}]
+    )
     extract = jobs.biopsy_extract(spark, tables, study_ids=["ST1"], output=f"{tmp_path}/report")
     assert rows_of(extract, "study_id", "specimen_type") == bag([("ST1", "Tissue")])
     reported = rows_of(spark.read.parquet(f"{tmp_path}/report"), "file_path", "missing_labels")

@@ -113,7 +113,9 @@ def test_clusters_are_as_tight_as_the_best_of_many_local_runs(spark):
     assert squared_error(points, clusters) <= 1.01 * min(errors)
 
 
-@pytest.mark.parametrize("levels", [[], [3.0] * 3, [0.0, 9.0, 9.0], [0.0, 1.0, 2.0, 30.0, 50.0, 4e3, 1e300]])
+@pytest.mark.parametrize(
+    "levels", [[], [3.0] * 3, [0.0, 9.0, 9.0], [0.0, 1.0, 2.0, 30.0, 50.0, 4e3, 1e300]]
+)
 def test_clusters_of_a_few_samples_equal_the_best_division(spark, tmp_path, levels):
     unusable = [None, -1.0, float("nan"), float("inf")]
     rows = [{**dict.fromkeys(CELL_MARKERS, 1.0), "cd8": level} for level in [*levels, *unusable]]

@@ -151,6 +151,11 @@ def test_spark_splits_a_hot_key_that_is_attached_to_its_own_totals(spark, how):
         assert "skew=true" in plan_of(attached)
 
 
+def test_keys_of_different_types_are_refused(spark, lopsided):
+    with pytest.raises(TypeError, match="id of type int to bigint"):
+        joins.attach(lopsided, spark.range(1), ["id"])
+
+
 @pytest.mark.parametrize("decoys", [0, 500])
 def test_join_containing_with_few_and_with_many_needles(spark, decoys):
     texts = ["abab", "abab", "a%c", "", "é😀", None]

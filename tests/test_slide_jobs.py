@@ -28,7 +28,12 @@ def test_refresh_takes_in_unseen_scans_from_a_real_share(spark, tmp_path, caplog
     tables = write_tables(
         tmp_path / "in",
         slides=[
-            {"slide_id": n, "barcode": barcode, "scan_date": time, "file_path": f"lib/{barcode}.svs"}
+            {
+                "slide_id": n,
+                "barcode": barcode,
+                "scan_date": time,
+                "file_path": f"lib/{barcode}.svs",
+            }
             for n, (barcode, time) in enumerate(scanned.items())
         ],
         slide_inventory=[
@@ -36,7 +41,12 @@ def test_refresh_takes_in_unseen_scans_from_a_real_share(spark, tmp_path, caplog
             for n, (barcode, time) in enumerate(stored.items())
         ],
     )
-    options = {"prefix": "lib", "mount": f"{tmp_path}/share", "crawl": True, "output": f"{tmp_path}/out"}
+    options = {
+        "prefix": "lib",
+        "mount": f"{tmp_path}/share",
+        "crawl": True,
+        "output": f"{tmp_path}/out",
+    }
 
     first = jobs.slide_inventory_refresh(spark, tables, **options)
     assert rows_of(first, "barcode", "scan_date", "max_magnification") == bag(
@@ -63,7 +73,11 @@ def test_a_sheet_export_is_numbered_in_file_order_and_imported_once(spark, tmp_p
 
     imported = jobs.inventory_sheet_import(spark, "unused", **options)
     assert rows_of(imported, "sheet_row", "barcode", "scan_date", "date_form") == bag(
-        [(1, "z", datetime(2020, 1, 16, 12), "serial"), (2, "NA", None, "blank"), (3, "", None, "unreadable")]
+        [
+            (1, "z", datetime(2020, 1, 16, 12), "serial"),
+            (2, "NA", None, "blank"),
+            (3, "", None, "unreadable"),
+        ]
     )
     with pytest.raises(FileExistsError):
         jobs.inventory_sheet_import(spark, "unused", **options)
@@ -113,7 +127,18 @@ def test_scanner_properties_in_each_layout(spark, tmp_path):
     assert ("NoLayers", "1") in rows_of(found, "property", "value")
 
 
-def test_no_corruption_of_a_head_stops_the_run(spark, tmp_path):
+def test_a_directory_behind_the_pixel_data_is_found(spark, tmp_path):
+    pixels, head = 5_000_000, tiff_head("v1|AppMag = 40", ">", text_first=True)
+    (directory,) = struct.unpack_from(">I", head, 4)
+    moved = head[:4] + struct.pack(">I", directory + pixels) + head[8:directory]
+    write_file(tmp_path / "far.svs", moved + bytes(pixels) + head[directory:])
+    write_file(tmp_path / "big.svs", big_tiff(270, 2, "v1|AppMag = 20"))
+    found = jobs.slide_magnification(spark, "unused", mount=str(tmp_path), crawl=True)
+    assert rows_of(found, "max_magnification") == bag([("40x",), ("20x",)])
+
+
+@pytest.mark.parametrize("crawl", [False, True])
+def test_no_corruption_of_a_head_stops_the_run(spark, tmp_path, crawl):
     sound = [tiff_head("AppMag=40"), big_tiff(270, 2, "AppMag=40")]
     heads = [
         head[:at] + damage + head[at + len(damage) : len(head) if damage else 0]
@@ -122,6 +147,9 @@ def test_no_corruption_of_a_head_stops_the_run(spark, tmp_path):
         for damage in (b"", b"\0", b"\xff", b"\xff\xff\xff\x7f", b"\xff" * 7 + b"\x7f", b"\xff" * 8)
     ]
     files = [{"file_path": f"{n}.svs", "head_bytes": head} for n, head in enumerate(heads)]
+    for file in files:
+        write_file(tmp_path / "share" / file["file_path"], file["head_bytes"])
     tables = write_tables(tmp_path, slide_files=files)
     for job in (jobs.slide_magnification, jobs.slide_vendor_format_properties):
-        assert len({row.file_path for row in job(spark, tables).collect()}) == len(heads)
+        found = job(spark, tables, mount=f"{tmp_path}/share", crawl=crawl)
+        assert len({row.file_path for row in found.collect()}) == len(heads)

@@ -27,7 +27,13 @@ def vendor_file(labels, *rows):
 
 @pytest.mark.parametrize("paths_per_visit", [3, 500])
 def test_crawl_finds_every_file_once(spark, tmp_path, paths_per_visit):
-    names = ["top", "_SUCCESS", ".git/_x/.keep", "a b/é%20+[1].csv", *[f"big/{n}" for n in range(20)]]
+    names = [
+        "top",
+        "_SUCCESS",
+        ".git/_x/.keep",
+        "a b/é%20+[1].csv",
+        *[f"big/{n}" for n in range(20)],
+    ]
     for size, name in enumerate(names):
         write_file(tmp_path / "one" / name, "x" * size, OLD)
     write_file(tmp_path / "two" / "top", "", NEW)
@@ -74,16 +80,33 @@ def test_a_crawled_landing_zone_gives_the_results_of_its_table(spark, hostile, l
 
 def test_lab_folders_give_only_their_newest_files_matched_by_label(spark, tmp_path):
     labels = list(LAB_LAYOUT.labels)
-    first = {"Accession Number": "650.0", "Container Number": "3", "Visit Description": '*A "b",\nc'}
-    second = {"Accession Number": "651", "Container Number": "NA", "Container Receipt Date": "1/6/2020"}
+    first = {
+        "Accession Number": "650.0",
+        "Container Number": "3",
+        "Visit Description": '*A "b",\nc',
+    }
+    second = {
+        "Accession Number": "651",
+        "Container Number": "NA",
+        "Container Receipt Date": "1/6/2020",
+    }
     folders = {"A": tmp_path / "a [1]+%20", "B": tmp_path / "b"}
     write_file(folders["A"] / "lab_20990101.csv", "not even,a lab file", OLD)
-    write_file(folders["A"] / "lab_20201110.csv", "﻿" + vendor_file(labels, first, first), NEW)
+    write_file(folders["A"] / "lab_20201110.csv", "\ufeff" + vendor_file(labels, first, first), NEW)
     write_file(folders["A"] / "archive" / "z.csv", "", NEW)
-    write_file(folders["B"] / "lab.csv", vendor_file(["Extra", *labels[::-1], "Extra"], second), OLD)
+    write_file(
+        folders["B"] / "lab.csv", vendor_file(["Extra", *labels[::-1], "Extra"], second), OLD
+    )
 
     loaded = lab_container_load(spark, "unused", folders={s: str(f) for s, f in folders.items()})
-    shown = ["study_id", "specimen_id", "visit_description", "receipt_date", "file_name", "file_date"]
+    shown = [
+        "study_id",
+        "specimen_id",
+        "visit_description",
+        "receipt_date",
+        "file_name",
+        "file_date",
+    ]
     assert rows_of(loaded, *shown) == {
         ("A", "65003", 'A "b",\nc', None, "lab_20201110.csv", date(2020, 11, 10)): 2,
         ("B", None, None, date(2020, 1, 6), "lab.csv", None): 1,
@@ -128,4 +151,8 @@ def test_database_slices_cover_every_row_once(spark, tmp_path):
     assert sliced.rdd.getNumPartitions() == 3
     assert rows_of(sliced) == bag(rows)
     none = database.extract(spark, "SELECT * FROM t WHERE id = 0", f"{tmp_path}/t", split_by="id")
-    assert none.isEmpty() and none.dtypes == [("id", "bigint"), ("note", "string"), ("seen", "date")]
+    assert none.isEmpty() and none.dtypes == [
+        ("id", "bigint"),
+        ("note", "string"),
+        ("seen", "date"),
+    ]

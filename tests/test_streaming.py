@@ -59,14 +59,19 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, tmp_path,
 
 def test_rejected_feed_input_is_quarantined_with_the_reason(spark, tmp_path):
     good, bad = "feeds/a/x_20240101.csv", "feeds/a/y.csv"
-    texts = {good: "date,subject\n1/2/2024\n1/2/2024,NA\n,1\nsoon,1\n1/2/2024,7.0", bad: "subject\n1\n2"}
+    texts = {
+        good: "date,subject\n1/2/2024\n1/2/2024,NA\n,1\nsoon,1\n1/2/2024,7.0",
+        bad: "subject\n1\n2",
+    }
     files = [
         {"file_path": path, "file_text": text, "modified_at": datetime(2024, 1, 1)}
         for path, text in texts.items()
     ]
     write_rows(tmp_path / "in" / "landing_files" / "0.parquet", "landing_files", files)
     ingested = jobs.stream_feed_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out").catch_up()
-    assert accepted_readings(ingested).collect() == [(good, 5, date(2024, 1, 1), "7", date(2024, 1, 2), None)]
+    assert accepted_readings(ingested).collect() == [
+        (good, 5, date(2024, 1, 1), "7", date(2024, 1, 2), None)
+    ]
     assert rows_of(quarantined_input(ingested)) == bag(
         [
             (good, 1, "ragged_record", "1/2/2024"),

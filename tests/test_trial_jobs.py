@@ -43,7 +43,12 @@ def test_a_recorded_status_wins_over_the_latest_visit(spark, tmp_path):
         studies=STUDIES,
         subjects=people(5),
         visits=[
-            {"visit_id": n, "patient_rec_id": who, "visit_date": date(2020, 1, day), "visit_name": name}
+            {
+                "visit_id": n,
+                "patient_rec_id": who,
+                "visit_date": date(2020, 1, day),
+                "visit_name": name,
+            }
             for n, (who, day, name) in enumerate(visits)
         ],
         source_subjects=[
@@ -51,7 +56,8 @@ def test_a_recorded_status_wins_over_the_latest_visit(spark, tmp_path):
             for line in lines
         ],
         source_attributes=[
-            {**line, "attribute_name": "SUBJECT_STATUS", "attribute_value": "Completed"} for line in lines
+            {**line, "attribute_name": "SUBJECT_STATUS", "attribute_value": "Completed"}
+            for line in lines
         ],
     )
     result = subjects.subject_status(spark, tables, study_ids=["ST1"], run_date=date(2021, 3, 1))
@@ -97,7 +103,11 @@ def test_the_dashboard_loses_no_row_and_invents_no_match(spark, tmp_path):
         for barcode, subject in (("6501", "9"), ("6504", "1"), ("stray", "9"))
     ]
     tables = write_tables(
-        tmp_path / "in", studies=STUDIES, subjects=people(2), lab_containers=containers, repo_samples=samples
+        tmp_path / "in",
+        studies=STUDIES,
+        subjects=people(2),
+        lab_containers=containers,
+        repo_samples=samples,
     )
     extract = trial_dashboard(spark, tables, study_ids=["ST1"], publish_to=f"{tmp_path}/out")
     shown = ["clin_screening_number", "lab_specimen_id", "repo_l1_barcode"]
@@ -138,7 +148,8 @@ def test_unpivot_takes_anchors_and_the_first_assay(spark, tmp_path):
 
 
 def test_merging_lab_files_survives_a_stop_and_any_order(spark, hostile, tmp_path, monkeypatch):
-    rows, register = read_table(spark, hostile, "lab_containers"), ContainerRegister(spark, str(tmp_path))
+    rows = read_table(spark, hostile, "lab_containers")
+    register = ContainerRegister(spark, str(tmp_path))
     register.merge(rows, vendor_files.current_files(vendor_files.files_of(rows)))
     before, write = rows_of(register.containers()), VersionedTable.write
 
@@ -164,7 +175,8 @@ def test_merging_lab_files_survives_a_stop_and_any_order(spark, hostile, tmp_pat
 def test_quarantine_and_passed_rows_hold_each_delivered_row_once(spark, hostile, tmp_path):
     report = lab.lab_quality_report(spark, hostile, output=str(tmp_path))
     delivered = vendor_files.current_rows(read_table(spark, hostile, "lab_containers"))
-    passed, faulty = (spark.read.parquet(f"{tmp_path}/verdict={v}") for v in ("passed", "quarantined"))
+    passed = spark.read.parquet(f"{tmp_path}/version_number=1/verdict=passed")
+    faulty = spark.read.parquet(f"{tmp_path}/version_number=1/verdict=quarantined")
     assert rows_of(passed.union(faulty), *delivered.columns) == rows_of(delivered)
     assert passed.count() == sum(row.passing_rows for row in report.collect())
     assert all(row.faults for row in faulty.collect())
@@ -173,7 +185,9 @@ def test_quarantine_and_passed_rows_hold_each_delivered_row_once(spark, hostile,
 def test_a_day_without_deliveries_leaves_the_summaries_alone(spark, hostile, tmp_path):
     lab.freshness_gated_publish(spark, hostile, output=str(tmp_path))
     published = files_below(tmp_path)
-    later = lab.freshness_gated_publish(spark, hostile, run_date=date(2024, 2, 2), output=str(tmp_path))
+    later = lab.freshness_gated_publish(
+        spark, hostile, run_date=date(2024, 2, 2), output=str(tmp_path)
+    )
     assert files_below(tmp_path) == published
     assert_matches_sql(later, lab_sql.FRESHNESS_GATED_PUBLISH, hostile)
 

@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a batch job")
     run.add_argument("job", choices=BATCH_JOBS, metavar="JOB")
     run.add_argument("--tables", required=True, help="the folder that holds the input tables")
-    run.add_argument("--result", help="the folder to replace with the result; default: show a few rows")
+    run.add_argument("--result", help="a new folder for the result; default: show a few rows")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
 
     stream = commands.add_parser("stream", help="bring a stream's table up to date")
@@ -109,7 +109,11 @@ def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
             values[name] = text if takes_text else _value(text)
         except ValueError as error:
             raise ValueError(f"{name} must be a date or JSON, not {text}") from error
-    unset = [name for name, each in settable.items() if each.default is each.empty and name not in values]
+    unset = [
+        name
+        for name, each in settable.items()
+        if each.default is each.empty and name not in values
+    ]
     if unset:
         raise ValueError(f"{job.__name__} needs --set for {', '.join(unset)}")
     return values
@@ -132,4 +136,4 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     elif options.format == "csv":
         export_csv(result, options.result)
     else:
-        result.write.parquet(options.result, mode="overwrite")
+        result.write.parquet(options.result)

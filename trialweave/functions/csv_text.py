@@ -14,8 +14,10 @@ from trialweave.functions.base import ColumnOrName, as_column
 from trialweave.functions.text import null_if_missing
 
 # Every repetition is possessive, so matching needs no stack however long a cell is.
-_CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_ROW = rf"(?!\A\uFEFF|\r?\n|\z){_CELL}(?:,{_CELL})*+"
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_LONE_CR = r"\r(?!\n)"
+_CELL = rf"(?:{_QUOTED})?+[^,]*+"
+_ROW = rf'(?!\A\uFEFF|\r?\n|\z)(?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|{_LONE_CR})*+'
 
 
 def split_cells(row: ColumnOrName) -> Column:

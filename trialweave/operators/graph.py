@@ -66,7 +66,9 @@ def chain_ends(links: DataFrame) -> DataFrame:
         ahead = stack(progress, *finished).toDF(*_PARENT, "beyond", "further", "arrived")
         finished.append(progress.where("done"))
         steps = F.col("steps") + F.col("further")
-        jumped = attach(unfinished, ahead, _PARENT, "inner").select(*_NODE, "beyond", steps, "arrived")
+        jumped = attach(unfinished, ahead, _PARENT, "inner").select(
+            *_NODE, "beyond", steps, "arrived"
+        )
         progress = materialize(jumped.toDF(*progress.columns))
     return stack(progress, *finished).select(*_NODE, F.col("parent").alias("root"), "steps")
 

@@ -44,7 +44,7 @@ def attach(
     """
     lookup_keys = [f"_lookup_{key}" for key in keys]
     lookup = lookup.withColumnsRenamed(dict(zip(keys, lookup_keys)))
-    condition = _same_hash(keys, lookup_keys) & _same_keys(keys, lookup_keys, match_nulls)
+    condition = _hashed_equality(rows, keys, lookup, lookup_keys, match_nulls)
     if also is not None:
         condition &= also
     return rows.join(lookup, condition, how).drop(*lookup_keys)
@@ -70,7 +70,7 @@ def outer_join(
     The two sides must not share a column name.
     """
     columns = [*left.columns, *right.columns]
-    condition = _same_hash(left_keys, right_keys) & _same_keys(left_keys, right_keys, match_nulls)
+    condition = _hashed_equality(left, left_keys, right, right_keys, match_nulls)
     salts = []
     if hot_left is not None:
         left = _deal_out(left, left_keys, hot_left, "_left")
@@ -138,8 +138,20 @@ def join_containing(rows: DataFrame, text: str, needles: DataFrame) -> DataFrame
     return attach(rows, attach(texts, needles, [needle], "left_semi"), [text], "inner")
 
 
-def _same_hash(left: Sequence[str], right: Sequence[str]) -> Column:
-    return F.xxhash64(*map(quoted, left)) == F.xxhash64(*map(quoted, right))
+def _hashed_equality(
+    left: DataFrame,
+    left_keys: Sequence[str],
+    right: DataFrame,
+    right_keys: Sequence[str],
+    match_nulls: bool,
+) -> Column:
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for one, other in zip(left_keys, right_keys):
+        # Equal numbers of different types hash differently and would silently fail to match.
+        if left_types[one] != right_types[other]:
+            raise TypeError(f"Cannot join {one} of type {left_types[one]} to {right_types[other]}")
+    same_hash = F.xxhash64(*map(quoted, left_keys)) == F.xxhash64(*map(quoted, right_keys))
+    return same_hash & _same_keys(left_keys, right_keys, match_nulls)
 
 
 def _same_keys(left: Sequence[str], right: Sequence[str], match_nulls: bool) -> Column:

@@ -1,13 +1,18 @@
-"""Choosing one row per key."""
+"""Choosing one row or value per key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.base import quoted
 
 
+def most_common(value: str, count: str) -> Column:
+    """Aggregate: the value with the greatest count, the least such value on a tie."""
+    return F.min_by(value, F.struct(-F.col(count), value))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``order`` values, nulls counting as least.
 

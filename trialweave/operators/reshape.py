@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from trialweave.functions.base import as_column, quoted
-from trialweave.functions.text import is_present
+from trialweave.functions.text import null_if_missing
 from trialweave.operators.columns import require_columns
 
 
@@ -65,9 +65,13 @@ def unpivot_present(
     by itself, so nothing is shuffled and values never move between rows that share an anchor.
     """
     require_columns(rows.columns, [*anchors, *measures])
-    cells = [
-        F.struct(F.lit(measure), as_column(measure).cast("string")) for measure in measures
-    ]
-    pairs = F.array(*cells).cast("array<struct<name: string, value: string>>")
-    present = F.filter(pairs, lambda pair: is_present(pair["value"]))
-    return rows.select(*map(quoted, anchors), F.inline_outer(present).alias(name, value))
+    cells = {measure: null_if_missing(as_column(measure).cast("string")) for measure in measures}
+    nothing = F.when(F.coalesce(*map(quoted, measures)).isNull(), "")
+    is_real = F.col(name) != "_nothing"
+    return (
+        rows.withColumns(cells)
+        .withColumn("_nothing", nothing)
+        .unpivot([*map(quoted, anchors)], [*map(quoted, measures), "_nothing"], name, value)
+        .dropna(subset=value)
+        .withColumns({column: F.when(is_real, F.col(column)) for column in (name, value)})
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trialweave.operators.joins import attach
 from trialweave.operators.ranking import latest_per_key
+from trialweave.workspace import materialize
 
 # How many of a set's first-ranked members make a bucket, from loose to strict.
 _BUCKET_DEPTHS = (2, 3, 4, 5, 6, 8, 11, 16, 24, 36, 54, 80)
@@ -35,9 +36,10 @@ def one_edit_pairs(few: DataFrame, many: DataFrame, within: str) -> DataFrame:
     whole_or_cut = F.when(place > F.length(known), key(no_gap, F.col(known))).otherwise(
         key(place, cut(known))
     )
+    sought = F.explode(F.array(replaced, omitted, added)).alias("key")
     candidates = attach(
         places(many, known).select(within, known, whole_or_cut.alias("key")),
-        places(few, typed).select(within, typed, F.explode(F.array(replaced, omitted, added)).alias("key")),
+        materialize(places(few, typed).select(within, typed, sought)),
         ["key", within],
         "inner",
     )
@@ -45,7 +47,7 @@ def one_edit_pairs(few: DataFrame, many: DataFrame, within: str) -> DataFrame:
     return confirmed.select(within, typed, known).distinct()
 
 
-def nearest_sets(seekers: DataFrame, donors: DataFrame, rankings: int = 48) -> DataFrame:
+def nearest_sets(seekers: DataFrame, donors: DataFrame, rankings: int = 32) -> DataFrame:
     """Find for each seeker a donor whose set is about the most similar. Approximate.
 
     Both sides have a unique ``name`` and an array of distinct ``members``. The result has
@@ -57,12 +59,17 @@ def nearest_sets(seekers: DataFrame, donors: DataFrame, rankings: int = 48) -> D
     linear however crowded a bucket is. More ``rankings`` give better matches.
     """
     by_fit = F.struct(F.array_size("members"), F.xxhash64("bucket", "name"))
-    elected = (
-        _into_buckets(donors, rankings).groupBy("bucket").agg(F.min_by("name", by_fit).alias("donor"))
+    offers = _into_buckets(donors, rankings)
+    elected = materialize(offers.groupBy("bucket").agg(F.min_by("name", by_fit).alias("donor")))
+    # Spark would take the exploded sets for as small as the sets, and might broadcast them.
+    sought = materialize(_into_buckets(seekers, rankings).select("name", "bucket"))
+    met = attach(sought, elected, ["bucket"], "inner")
+    pairs = attach(
+        met.select("name", "donor").distinct().join(seekers, "name"),
+        donors.select("name", "members").toDF("donor", "offered"),
+        ["donor"],
+        "inner",
     )
-    met = attach(_into_buckets(seekers, rankings).select("name", "bucket"), elected, ["bucket"], "inner")
-    pairs = met.select("name", "donor").distinct().join(seekers, "name")
-    pairs = attach(pairs, donors.select("name", "members").toDF("donor", "offered"), ["donor"], "inner")
     shared = F.array_size(F.array_intersect("members", "offered"))
     similarity = shared / (F.array_size("members") + F.array_size("offered") - shared)
     scored = pairs.select("name", "donor", similarity.alias("similarity"))

@@ -112,11 +112,15 @@ def change_from_baseline(results: DataFrame) -> DataFrame:
     """Each subject's mean level per later visit and assay, beside the level at screening."""
     visit = ["study_id", "screening_id", "visit_code"]
     means = [
-        F.avg(F.when(is_finite(F.col(assay)), F.col(assay))).alias(assay) for assay in NUMERIC_ASSAYS
+        F.avg(F.when(is_finite(F.col(assay)), F.col(assay))).alias(assay)
+        for assay in NUMERIC_ASSAYS
     ]
-    levels = results.dropna(subset=visit).distinct().groupBy(*visit).agg(F.struct(*means).alias("levels"))
+    tests = results.dropna(subset=visit).distinct()
+    levels = tests.groupBy(*visit).agg(F.struct(*means).alias("levels"))
     at_screening = F.col("visit_code") == SCREENING_VISIT
-    baselines = levels.where(at_screening).select("study_id", "screening_id", F.col("levels").alias("baselines"))
+    baselines = levels.where(at_screening).select(
+        "study_id", "screening_id", F.col("levels").alias("baselines")
+    )
     per_assay = [
         F.struct(
             F.lit(assay).alias("assay"),

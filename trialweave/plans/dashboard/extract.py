@@ -41,7 +41,9 @@ def combine(
         ["repo_study_id", "repo_l1_barcode"],
     )
     visits = visits.select("study_id", "screening_number", "visit_name", "visit_date")
-    activity = stack(prefix_columns(visits, "clin_", keep=["study_id", "screening_number"]), specimens)
+    activity = stack(
+        prefix_columns(visits, "clin_", keep=["study_id", "screening_number"]), specimens
+    )
     subject = F.coalesce("screening_number", "lab_screening_number", "repo_l1_screening_number")
     activity = activity.withColumns(
         {

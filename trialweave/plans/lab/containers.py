@@ -35,7 +35,7 @@ _SKETCH_BITS = 14
 
 
 def container_listing(containers: DataFrame) -> DataFrame:
-    """The vendor's columns with the source file, the padded container number and the specimen id."""
+    """The vendor's columns with the source file, padded container number and specimen id."""
     padded = containers.withColumn("container_number_padded", zero_pad("container_number"))
     added = ["file_name", "file_date", "container_number_padded", "specimen_id"]
     return keep_columns(padded, ["study_id", *LAB_LAYOUT.columns, *added])
@@ -52,7 +52,7 @@ def decode_classes(containers: DataFrame) -> DataFrame:
 
 
 def count_timepoints(containers: DataFrame) -> DataFrame:
-    """Count a visit's received and unrejected specimens per timepoint, and say if none is lacking."""
+    """Count a visit's received and unrejected specimens per timepoint; say if none is lacking."""
     visit = ["study_id", "screening_number", "visit_code", "specimen_type"]
     timepoint = F.col("timepoint")
     usable = F.col("receipt_date").isNotNull() & ~F.col("specimen_status").eqNullSafe(REJECTED)
@@ -123,7 +123,11 @@ def estimate_counts(containers: DataFrame) -> DataFrame:
     Theta sketches keep a study's smallest hashes, so neither repeated rows nor their order change
     an estimate. Studies share no ids, so the overall figures are sums.
     """
-    counted = {"subjects": "screening_number", "kits": "accession_number", "specimens": "specimen_id"}
+    counted = {
+        "subjects": "screening_number",
+        "kits": "accession_number",
+        "specimens": "specimen_id",
+    }
     estimates = [
         F.theta_sketch_estimate(F.theta_sketch_agg(column, _SKETCH_BITS)).alias(name)
         for name, column in counted.items()

@@ -24,16 +24,22 @@ def snapshot_changes(lab_rows: DataFrame) -> DataFrame:
     Cleaned values are compared, so a new spelling of the same value is no change. Both files go
     through one aggregate instead of being joined.
     """
-    compared = {"status": "specimen_status", "receipt_date": "receipt_date", "shipped_to": "shipped_to"}
+    compared = {
+        "status": "specimen_status",
+        "receipt_date": "receipt_date",
+        "shipped_to": "shipped_to",
+    }
     in_file = {"old": F.col("recency") == 2, "new": F.col("recency") == 1}
     values = {
         f"{side}_{name}": F.max(F.when(is_side, F.col(column)))
         for name, column in compared.items()
         for side, is_side in in_file.items()
     }
-    old, new = (F.struct(*[F.col(f"{side}_{name}").alias(name) for name in compared]) for side in in_file)
+    differences = [~F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in compared]
     change = (
-        F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed").when(old != new, "changed")
+        F.when(~F.col("in_old"), "added")
+        .when(~F.col("in_new"), "removed")
+        .when(F.greatest(*differences), "changed")
     )
     last_two = vendor_files.recent_files(vendor_files.files_of(lab_rows), 2)
     return (
@@ -58,7 +64,9 @@ class ContainerRegister:
 
     def __init__(self, spark: SparkSession, location: str):
         self._containers = KeyedTable(spark, f"{location}/containers", _CONTAINER_SCHEMA, SPECIMEN)
-        self._quarantine = VersionedTable(spark, f"{location}/quarantine", SCHEMAS["lab_containers"])
+        self._quarantine = VersionedTable(
+            spark, f"{location}/quarantine", SCHEMAS["lab_containers"]
+        )
         self._ledger = VersionedTable(spark, f"{location}/merged_files", _LEDGER_SCHEMA)
 
     def merge(self, lab_rows: DataFrame, files: DataFrame | None = None) -> None:
@@ -68,16 +76,16 @@ class ContainerRegister:
         """
         committed = self._ledger.latest_version()
         files = vendor_files.files_of(lab_rows) if files is None else files
-        merged = [self._ledger.read()] if committed else []
-        new_files = materialize(files.join(merged[0], list(FILE), "left_anti") if merged else files)
+        merged = self._ledger.read()
+        new_files = materialize(files.join(merged, list(FILE), "left_anti"))
         if new_files.isEmpty():
             return
         delivered = vendor_files.rows_of(lab_rows, new_files)
-        changes = _merge_containers(self._containers.read(committed), delivered)
-        self._containers.upsert(changes, committed + 1)
+        affected = attach(self._containers.read(committed), new_files, ["study_id"], "left_semi")
+        self._containers.upsert(_merge_containers(affected, delivered), committed + 1)
         without_id = delivered.where(vendor_files.raw_specimen_id().isNull())
         self._quarantine.write(without_id, committed + 1)
-        self._ledger.write(stack(new_files, *merged), committed + 1)
+        self._ledger.write(stack(merged, new_files), committed + 1)
 
     def containers(self) -> DataFrame:
         """Each container as last reported. It is withdrawn if the current file no longer has it."""

@@ -73,7 +73,9 @@ def lab_snapshot_changes(spark: SparkSession, tables: str) -> DataFrame:
     return history.snapshot_changes(read_table(spark, tables, "lab_containers"))
 
 
-def lab_container_upsert(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
+def lab_container_upsert(
+    spark: SparkSession, tables: str, *, output: str | None = None
+) -> DataFrame:
     """Merge successive lab files into a stored table of containers, marking the withdrawn ones.
 
     The studies' first files are committed first, then those between, then the current ones, so
@@ -102,7 +104,7 @@ def freshness_gated_publish(
 ) -> DataFrame:
     """Republish a study's lab summary only if its newest file arrived on the run date.
 
-    A study that has no summary yet first gets that of its first file. Returns all that is published.
+    A study that has no summary yet first gets that of its first file. Returns every study's.
     """
     rows = read_table(spark, tables, "lab_containers")
     summaries = StudyExtracts(spark, output or new_folder(spark, "lab-summaries"))
@@ -122,7 +124,7 @@ def study_extract_refresh(
 ) -> DataFrame:
     """Refresh some studies' extracts in place from their current files, leaving the others alone.
 
-    A study that has no extract yet first gets that of its first file. Returns all that is published.
+    A study that has no extract yet first gets that of its first file. Returns every study's.
     """
     rows = read_table(spark, tables, "lab_containers")
     extracts = StudyExtracts(spark, output or new_folder(spark, "study-extracts"))

@@ -33,7 +33,9 @@ def status_summary(lab_rows: DataFrame, *, refreshed: bool) -> DataFrame:
     )
 
 
-def republish_fresh_summaries(lab_rows: DataFrame, summaries: StudyExtracts, run_date: date) -> None:
+def republish_fresh_summaries(
+    lab_rows: DataFrame, summaries: StudyExtracts, run_date: date
+) -> None:
     """Replace the summary of each study whose current file arrived on the run date.
 
     For any other study the upstream job has not run, so its last good summary stays.

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.text import is_present
 from trialweave.operators.joins import attach
+from trialweave.sinks.versioned import replace_table
 from trialweave.sources.vendor_files import LAB_LAYOUT, raw_specimen_id
+from trialweave.workspace import materialize
 
 FAULTS = (
     "no_specimen_id",
@@ -27,7 +29,8 @@ def find_faults(lab_rows: DataFrame, enrolled: DataFrame) -> DataFrame:
             **{f"_{name}": LAB_LAYOUT.cleaned[name] for name in dates},
         }
     )
-    shared = rows.groupBy("study_id", "_specimen").count().where(F.col("count") > 1)
+    # Once stored, the shared ids have a known size, and if they are few the rows are not shuffled.
+    shared = materialize(rows.groupBy("study_id", "_specimen").count().where(F.col("count") > 1))
     known = enrolled.groupBy("study_id", F.col("screening_number").alias("_subject")).agg(
         F.lit(True).alias("_enrolled")
     )
@@ -40,7 +43,7 @@ def find_faults(lab_rows: DataFrame, enrolled: DataFrame) -> DataFrame:
         "unreadable_date": F.greatest(*unreadable),
         "received_before_collected": F.col("_receipt_date") < F.col("_collection_date"),
     }
-    faults = F.array_remove(F.array(*[F.when(tests[name], name).otherwise("") for name in FAULTS]), "")
+    faults = F.array_compact(F.array(*[F.when(tests[name], name) for name in FAULTS]))
     rows = attach(attach(rows, shared, ["study_id", "_specimen"]), known, ["study_id", "_subject"])
     return rows.select(*lab_rows.columns, faults.alias("faults"))
 
@@ -51,9 +54,7 @@ def separate_faulty(checked: DataFrame, location: str) -> DataFrame:
     One write makes both, so that together they always hold every row once.
     """
     verdict = F.when(F.array_size("faults") == 0, "passed").otherwise("quarantined")
-    judged = checked.withColumn("verdict", verdict)
-    judged.write.parquet(location, mode="overwrite", partitionBy="verdict")
-    return checked.sparkSession.read.schema(judged.schema).parquet(location)
+    return replace_table(checked.withColumn("verdict", verdict), location, ["verdict"])
 
 
 def count_faults(checked: DataFrame) -> DataFrame:

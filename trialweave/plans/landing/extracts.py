@@ -115,10 +115,11 @@ def unpivot_result_files(landing: DataFrame) -> DataFrame:
             F.get("cells", index + len(ANCHORS)).alias("assay_result"),
         ),
     )
+    present = F.filter(results, lambda result: is_present(result["assay_result"]))
     return (
         zone.records(zone.with_labels(files).withColumn("assays", assays), "file_path", "assays")
         .withColumns({name: cell_at("cells", place) for place, name in enumerate(ANCHORS, 1)})
-        .select("*", F.inline_outer(F.filter(results, lambda cell: is_present(cell["assay_result"]))))
+        .select("*", F.inline_outer(present))
         .select("file_path", "record_number", "label_position", *ANCHORS, "assay", "assay_result")
     )
 

@@ -22,11 +22,12 @@ from trialweave.plans.landing import (
 )
 from trialweave.settings import RUN_DATE, TRAINING_CUTOFF
 from trialweave.sinks.reports import report
+from trialweave.sinks.versioned import replace_table
 from trialweave.sources import landing as zone
 from trialweave.sources.landing import read_landing_zone
 from trialweave.sources.rules import invalid_rule_files, renames, rules
 from trialweave.sources.tables import read_table
-from trialweave.workspace import new_folder, store
+from trialweave.workspace import new_folder
 
 # The audited kinds of dataset, each with the patterns that a name must have, in any case.
 AUDITED_KINDS = {"inventory": ("_h", "_inv"), "results": ("_h", "_res")}
@@ -59,7 +60,7 @@ def input_manifests(
     root: str | None = None,
     dataset_roots: Sequence[str] | None = None,
     templates: Mapping[str, str] = manifests.TEMPLATES,
-    consumers: Sequence[manifests.Consumer] = manifests.CONSUMERS,
+    markers: Mapping[str, str] = manifests.MARKERS,
     run_date: date = RUN_DATE,
     output: str | None = None,
 ) -> DataFrame:
@@ -67,7 +68,7 @@ def input_manifests(
     landing = read_landing_zone(spark, tables, root)
     matched = manifests.match_templates(landing, templates, dataset_roots)
     location = output or new_folder(spark, "manifests")
-    return manifests.write_manifests(landing, matched, consumers, run_date, location)
+    return manifests.write_manifests(landing, matched, markers, run_date, location)
 
 
 def csv_header_labels(spark: SparkSession, tables: str, *, root: str | None = None) -> DataFrame:
@@ -104,7 +105,9 @@ def header_drift_history(spark: SparkSession, tables: str, *, root: str | None =
     return labels.drift_history(zone.headers(read_landing_zone(spark, tables, root)))
 
 
-def label_spelling_variants(spark: SparkSession, tables: str, *, root: str | None = None) -> DataFrame:
+def label_spelling_variants(
+    spark: SparkSession, tables: str, *, root: str | None = None
+) -> DataFrame:
     """Group current labels that differ only in case, spacing or punctuation."""
     return labels.spelling_variants(zone.current_headers(read_landing_zone(spark, tables, root)))
 
@@ -119,7 +122,7 @@ def approx_frequent_labels(
 def approx_nearest_header(
     spark: SparkSession, tables: str, *, root: str | None = None, min_similarity: float = 0.4
 ) -> DataFrame:
-    """For datasets without renames, find one with a similar header whose rules they could borrow."""
+    """For datasets without renames, find one with a similar header to borrow rules from."""
     landing = read_landing_zone(spark, tables, root)
     return labels.suggest_donors(zone.current_headers(landing), renames(landing), min_similarity)
 
@@ -155,7 +158,9 @@ def rename_audit(
     return renaming.audit_renames(rules(landing))
 
 
-def rename_chain_resolution(spark: SparkSession, tables: str, *, root: str | None = None) -> DataFrame:
+def rename_chain_resolution(
+    spark: SparkSession, tables: str, *, root: str | None = None
+) -> DataFrame:
     """Follow each dataset's renames to the name that each column ends up with."""
     return renaming.resolve_chains(renames(read_landing_zone(spark, tables, root)))
 
@@ -179,7 +184,7 @@ def label_synonym_groups(spark: SparkSession, tables: str, *, root: str | None =
 def label_mapping_model(
     spark: SparkSession, tables: str, *, root: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn from the rules written before ``cutoff`` to suggest the later labels' standard names."""
+    """Learn from the rules written before ``cutoff`` to suggest later labels' standard names."""
     return name_model.suggest_names(renames(read_landing_zone(spark, tables, root)), cutoff)
 
 
@@ -189,12 +194,16 @@ def landing_conformance(spark: SparkSession, tables: str, *, root: str | None =
     return profiling.check_structure(zone.with_text(snapshots))
 
 
-def landing_column_profile(spark: SparkSession, tables: str, *, root: str | None = None) -> DataFrame:
+def landing_column_profile(
+    spark: SparkSession, tables: str, *, root: str | None = None
+) -> DataFrame:
     """Profile what lies under each label in the current files: how full, how varied, what type."""
     return profiling.profile_columns(zone.current_snapshots(read_landing_zone(spark, tables, root)))
 
 
-def inventory_files_union(spark: SparkSession, tables: str, *, root: str | None = None) -> DataFrame:
+def inventory_files_union(
+    spark: SparkSession, tables: str, *, root: str | None = None
+) -> DataFrame:
     """Stack all deliveries of inventory files by label, stamping each row with its source."""
     return extracts.stack_inventories(read_landing_zone(spark, tables, root))
 
@@ -204,7 +213,7 @@ def harmonized_inventory(
 ) -> DataFrame:
     """Rename each vendor's newest inventory by its rules and store all as one standard table."""
     inventory = extracts.harmonize_inventories(read_landing_zone(spark, tables, root))
-    return store(inventory, output or new_folder(spark, "harmonized-inventory"))
+    return replace_table(inventory, output or new_folder(spark, "harmonized-inventory"))
 
 
 def assay_files_unpivot(spark: SparkSession, tables: str, *, root: str | None = None) -> DataFrame:
@@ -226,6 +235,8 @@ def biopsy_extract(
     return extracts.extract_biopsies(landing, read_table(spark, tables, "studies", study_ids))
 
 
-def biopsy_receipt_tracking(spark: SparkSession, tables: str, *, root: str | None = None) -> DataFrame:
+def biopsy_receipt_tracking(
+    spark: SparkSession, tables: str, *, root: str | None = None
+) -> DataFrame:
     """Reconcile the biopsies that sites recorded with the specimens in vendors' inventories."""
     return extracts.track_biopsies(read_landing_zone(spark, tables, root))

@@ -3,28 +3,31 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.text import ascii_lower, label_key
 from trialweave.operators.joins import attach
 from trialweave.operators.ordering import last_before, scan_groups
+from trialweave.operators.ranking import most_common
 from trialweave.operators.similarity import nearest_sets
 from trialweave.sources.landing import SNAPSHOT_ORDER, current_headers, dataset_matches
 from trialweave.workspace import materialize
 
 
 def headers_by_kind(landing: DataFrame, kinds: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each dataset's current header, once for every ``dataset_kind`` whose patterns its name has."""
-    matching: Column = F.array_compact(
+    """Each dataset's current header, once per ``dataset_kind`` whose patterns its name has."""
+    matching = F.array_compact(
         F.array(*[F.when(dataset_matches(patterns), kind) for kind, patterns in kinds.items()])
     )
     chosen = current_headers(landing.where(F.array_size(matching) > 0))
-    return chosen.select(F.explode(matching).alias("dataset_kind"), "dataset", "file_path", "labels")
+    return chosen.select(
+        F.explode(matching).alias("dataset_kind"), "dataset", "file_path", "labels"
+    )
 
 
 def list_labels(headers: DataFrame, *keep: str) -> DataFrame:
-    """One row per label of each header: the columns to ``keep``, ``label_position`` and ``label``."""
+    """One row per label of each header: the columns to ``keep``, its position and its text."""
     labels = headers.select(*keep, F.posexplode("labels").alias("label_position", "label"))
     return labels.withColumn("label_position", F.col("label_position") + 1)
 
@@ -52,13 +55,13 @@ def frequent_labels(headers: DataFrame, share: float = 0.005) -> DataFrame:
 
 
 def spelling_variants(headers: DataFrame) -> DataFrame:
-    """The labels that differ from another only in case, spacing or punctuation, with the usual one."""
+    """The labels that differ only in case, spacing or punctuation, each with the usual spelling."""
     spellings = (
         count_labels(headers)
         .select("label", label_key("label").alias("label_key"), "occurrences")
         .where(F.col("label_key") != "")
     )
-    usual = F.min_by("label", F.struct(-F.col("occurrences"), "label"))
+    usual = most_common("label", "occurrences")
     contested = (
         spellings.groupBy("label_key")
         .agg(usual.alias("usual_label"), F.count("*").alias("spellings"))
@@ -69,7 +72,9 @@ def spelling_variants(headers: DataFrame) -> DataFrame:
 
 def drift_history(headers: DataFrame) -> DataFrame:
     """The snapshots whose labels differ from those of the dataset's last snapshot that had any."""
-    labelled = headers.where(F.array_size("labels") > 0).select("dataset", *SNAPSHOT_ORDER, "labels")
+    labelled = headers.where(F.array_size("labels") > 0).select(
+        "dataset", *SNAPSHOT_ORDER, "labels"
+    )
     in_sequence = scan_groups(
         labelled, ["dataset"], SNAPSHOT_ORDER, previous=last_before(F.struct("file_path", "labels"))
     )
@@ -90,13 +95,15 @@ def drift_history(headers: DataFrame) -> DataFrame:
     )
 
 
-def suggest_donors(headers: DataFrame, renames: DataFrame, min_similarity: float = 0.4) -> DataFrame:
+def suggest_donors(
+    headers: DataFrame, renames: DataFrame, min_similarity: float = 0.4
+) -> DataFrame:
     """For datasets without renames, find one that has some and about the most similar header.
 
     Datasets with equal labels are searched for, or stand as donor, only once.
     """
     with_renames = renames.groupBy("dataset").agg(F.lit(True).alias("is_donor"))
-    members = F.sort_array(F.array_distinct(F.transform("labels", lambda label: ascii_lower(label))))
+    members = F.sort_array(F.array_distinct(F.transform("labels", ascii_lower)))
     datasets = materialize(
         headers.where(F.array_size("labels") > 0)
         .select("dataset", members.alias("members"))

@@ -1,7 +1,6 @@
 """Manifests that tell downstream jobs which delivered files are their current input."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,42 +22,31 @@ TEMPLATES = {
     "dosing": "dose_<DATE>",
 }
 
-MANIFEST_COLUMNS = ("file_path", "file_name", "original_name")
+# The file that each consumer's job touches when it has run.
+MARKERS = {"cytokine": "status/cytokine.done", "flow": "status/flow.done"}
 
+MANIFEST_COLUMNS = ("file_path", "file_name", "original_name")
 
-@dataclass(frozen=True)
-class Consumer:
-    """A downstream job, the ``marker`` file that it touches when it has run, and what it reads.
 
-    With ``last_only`` it gets one file per stem, that with the greatest path. For the stems in
-    ``without_last`` it gets all files but that one.
-    """
+def last_of_each_stem(matched: DataFrame) -> DataFrame:
+    """Each stem's file with the greatest path."""
+    return latest_per_key(matched, ["stem"], ["file_path"])
 
-    name: str
-    marker: str
-    last_only: bool = False
-    without_last: Sequence[str] = ()
 
-    def choose(self, matched: DataFrame) -> DataFrame:
-        """This consumer's share of the matched files."""
-        last = latest_per_key(matched, ["stem"], ["file_path"])
-        chosen = last if self.last_only else matched
-        if not self.without_last:
-            return chosen
-        unwanted = last.where(F.col("stem").isin(*self.without_last))
-        return chosen.join(unwanted.select("file_path"), "file_path", "left_anti")
+def all_but_the_cytokine_file(matched: DataFrame) -> DataFrame:
+    """Every file except the cytokine file with the greatest path."""
+    cytokine = last_of_each_stem(matched.where(F.col("stem") == "cytokine"))
+    return matched.join(cytokine.select("file_path"), "file_path", "left_anti")
 
 
-CONSUMERS = (
-    Consumer("cytokine", "status/cytokine.done", last_only=True),
-    Consumer("flow", "status/flow.done", without_last=("cytokine",)),
-)
+# Which of the matched files each consumer reads.
+ROUTES = {"cytokine": last_of_each_stem, "flow": all_but_the_cytokine_file}
 
 
 def match_templates(
     landing: DataFrame, templates: Mapping[str, str], roots: Sequence[str] | None = None
 ) -> DataFrame:
-    """The current snapshots named ``<stem>_<eight digits>.csv``, below the top folders ``roots``."""
+    """The current snapshots named ``<stem>_<eight digits>.csv`` in the top folders ``roots``."""
     files = snapshots(landing.select(*SNAPSHOT_ORDER))
     if roots is not None:
         files = files.where(F.substring_index("file_path", "/", 1).isin(list(roots)))
@@ -74,7 +62,7 @@ def match_templates(
 def write_manifests(
     landing: DataFrame,
     matched: DataFrame,
-    consumers: Sequence[Consumer],
+    markers: Mapping[str, str],
     run_date: date,
     location: str,
 ) -> DataFrame:
@@ -83,16 +71,16 @@ def write_manifests(
     Any other manifest stays, so that it still describes the consumer's last successful run.
     Returns every consumer's files and whether they were ``written``.
     """
-    is_marker = F.col("file_path").isin([consumer.marker for consumer in consumers])
+    is_marker = F.col("file_path").isin(list(markers.values()))
     fresh = landing.where(is_marker & is_fresh("modified_at", run_date)).select("file_path")
     fresh_markers = {row.file_path for row in fresh.collect()}
     matched = materialize(matched)
     manifests = []
-    for consumer in consumers:
-        files = consumer.choose(matched).select(*MANIFEST_COLUMNS)
-        written = consumer.marker in fresh_markers
+    for consumer, choose in ROUTES.items():
+        files = choose(matched).select(*MANIFEST_COLUMNS)
+        written = markers.get(consumer) in fresh_markers
         if written:
-            export_csv(files, f"{location}/{consumer.name}")
-        name = F.lit(consumer.name).alias("manifest")
+            export_csv(files, f"{location}/{consumer}")
+        name = F.lit(consumer).alias("manifest")
         manifests.append(files.select(name, *MANIFEST_COLUMNS, F.lit(written).alias("written")))
     return stack(*manifests)

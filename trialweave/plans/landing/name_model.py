@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.text import label_key
 from trialweave.operators.joins import attach
-from trialweave.operators.ranking import latest_per_key
+from trialweave.operators.ranking import latest_per_key, most_common
 from trialweave.plans.landing.renaming import final_renames
 from trialweave.workspace import materialize
 
@@ -37,7 +37,7 @@ def suggest_names(renames: DataFrame, cutoff: date) -> DataFrame:
         .agg(F.sum("count").alias("count"))
     )
     votes = seen.groupBy(*clue).agg(
-        F.min_by("standard_name", F.struct(-F.col("count"), "standard_name")).alias("predicted_name"),
+        most_common("standard_name", "count").alias("predicted_name"),
         F.pow(F.max("count") / (F.sum("count") + 1), 2).cast("decimal(9, 8)").alias("weight"),
     )
 
@@ -60,9 +60,8 @@ def _clues(label: Column) -> Column:
 
     key = label_key(label)
     bounded = F.concat(F.lit("^"), key, F.lit("$"))
-    fragments = F.concat(
-        *[F.regexp_extract_all(bounded, F.lit(f"(?=(.{{{length}}}))")) for length in _FRAGMENT_LENGTHS]
-    )
+    overlapping = [F.lit(f"(?=(.{{{length}}}))") for length in _FRAGMENT_LENGTHS]
+    fragments = F.concat(*[F.regexp_extract_all(bounded, pattern) for pattern in overlapping])
     return F.concat(
         F.array(clue(_EXACT_LABEL, label), clue(_KEY, key), clue(_ANY_LABEL, F.lit(""))),
         F.transform(F.array_distinct(fragments), lambda fragment: clue(_FRAGMENT, fragment)),

@@ -15,22 +15,24 @@ def check_structure(files: DataFrame) -> DataFrame:
     """Count each file's structural faults. Every file is judged in place, without a shuffle."""
     labels, rows = F.col("labels"), F.col("records")
     width = F.array_size(labels)
+    ragged = F.filter(rows, lambda cells: F.array_size(cells) != width)
+    # Spark finds repeated texts by hashing, but repeated arrays by comparing all pairs.
+    texts = F.transform(rows, lambda cells: F.to_json(cells))
     faults = {
         "blank_labels": F.array_size(F.filter(labels, lambda label: F.trim(label) == "")),
         "repeated_labels": _repeats(labels),
-        "ragged_records": F.array_size(F.filter(rows, lambda cells: F.array_size(cells) != width)).cast("bigint"),
+        "ragged_records": F.array_size(ragged).cast("bigint"),
     }
     conforms = F.col("has_file_date") & (F.col("record_count") > 0) & (F.greatest(*faults) == 0)
     return (
         with_labels(files)
-        .withColumn("records", F.transform(record_texts("file_text"), lambda row: split_cells(row)))
+        .withColumn("records", F.transform(record_texts("file_text"), split_cells))
         .select(
             "file_path",
             width.alias("column_count"),
             F.array_size(rows).cast("bigint").alias("record_count"),
             *[count.alias(name) for name, count in faults.items()],
-            # Spark finds repeated texts by hashing, but repeated arrays by comparing all pairs.
-            _repeats(F.transform(rows, lambda cells: F.to_json(cells))).cast("bigint").alias("repeated_records"),
+            _repeats(texts).cast("bigint").alias("repeated_records"),
             file_date("file_path").isNotNull().alias("has_file_date"),
         )
         .withColumn("conforms", conforms)

@@ -102,7 +102,8 @@ INPUT_MANIFESTS = rf"""
 WITH {SNAPSHOTS}, matched AS (
     SELECT file_path, {file_name("file_path")} AS file_name, stem, original_name,
         file_path = max(file_path) OVER (PARTITION BY stem) AS is_last
-    FROM snapshots JOIN (VALUES ('cytokine', 'il6_<DATE> or il-6_<DATE>'), ('idmap', 'pt-id_<DATE>'),
+    FROM snapshots
+    JOIN (VALUES ('cytokine', 'il6_<DATE> or il-6_<DATE>'), ('idmap', 'pt-id_<DATE>'),
         ('reaction', 'irr_<DATE>'), ('dosing', 'dose_<DATE>')) templates(stem, original_name)
         ON regexp_full_match({file_name("file_path")}, stem || '_\d{{8}}\.csv')
     WHERE is_current
@@ -181,7 +182,8 @@ WITH {_ONLY_RULES} SELECT file_path, rule_number, operation, old_name, new_name
 RULE_FILE_PROBLEMS = rf"""
 WITH {_ONLY_RULES}
 SELECT dataset, file_path,
-    CASE WHEN file_text IS NULL THEN 'not_text' WHEN regexp_full_match(file_text, '\s*') THEN 'empty'
+    CASE WHEN file_text IS NULL THEN 'not_text'
+        WHEN regexp_full_match(file_text, '\s*') THEN 'empty'
         WHEN NOT json_valid(file_text) THEN 'not_json' ELSE 'not_an_array_of_objects' END AS problem
 FROM rule_files ANTI JOIN rules USING (file_path)
 WHERE NOT regexp_full_match(coalesce(file_text, ''), '\s*\[\s*\]\s*')
@@ -283,7 +285,8 @@ FROM under GROUP BY label
 INVENTORY_FILES_UNION = f"""
 WITH {SNAPSHOTS}, inventory AS (
     SELECT *, [list_position(labels, l) FOR l IN [
-        'Specimen ID', 'Study ID', 'Screening ID', 'Visit Code', 'Received Date', 'Status']] AS taken
+        'Specimen ID', 'Study ID', 'Screening ID', 'Visit Code', 'Received Date', 'Status'
+    ]] AS taken
     FROM records WHERE contains(lower(dataset), '_inv')
 )
 SELECT file_path, record_number, {file_name("file_path")} AS file_name,
@@ -349,7 +352,8 @@ WITH {SNAPSHOTS}, forms AS (
     SELECT {clean_id(cell("bx_ref"))} AS specimen_id, count(*) AS n FROM records
     WHERE is_current AND ends_with(dataset, '_BIOPSY') GROUP BY ALL
 ), held AS (SELECT specimen_id, count(*) AS n FROM ({HARMONIZED_INVENTORY}) GROUP BY ALL)
-SELECT specimen_id, coalesce(forms.n, 0) AS biopsy_records, coalesce(held.n, 0) AS inventory_records,
+SELECT specimen_id, coalesce(forms.n, 0) AS biopsy_records,
+    coalesce(held.n, 0) AS inventory_records,
     CASE WHEN forms.n > 0 AND held.n > 0 THEN 'received' WHEN forms.n > 0 THEN 'not_received'
         ELSE 'not_recorded' END AS outcome
 FROM forms FULL JOIN held USING (specimen_id) WHERE specimen_id IS NOT NULL

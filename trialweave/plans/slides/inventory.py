@@ -90,7 +90,9 @@ def review_unseen(scans: DataFrame, stored: DataFrame, files: DataFrame, mount:
     """The last scans that are not stored, with whether the slide is known and the image there."""
     latest = last_booked(scans.select("barcode", "slide_id", "scan_date", "file_path"))
     known = stored.groupBy("barcode").agg(F.lit(True).alias("known_barcode"))
-    imaged = share.images_by_scan_path(files, mount).select("file_path", F.lit(True).alias("has_image"))
+    imaged = share.images_by_scan_path(files, mount).select(
+        "file_path", F.lit(True).alias("has_image")
+    )
     unseen = not_yet_stored(latest.join(known, "barcode", "left"), stored)
     return attach(unseen, imaged, ["file_path"]).drop("file_path").fillna(False)
 
@@ -118,7 +120,7 @@ class SlideInventory:
         self._slides.write(type_sheet(sheet))
 
     def refresh(self, scans: DataFrame, files: DataFrame, mount: str, viewer_base: str) -> None:
-        """Take in each slide's last scan if it is unseen and has an image; keep the newest per slide.
+        """Take in the last scans that are unseen and have an image; keep the newest per slide.
 
         Only the heads of those images are read. Slides that left the database stay, and on equal
         times a stored row wins over a new one and an earlier sheet row over a later one.

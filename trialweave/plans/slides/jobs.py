@@ -22,9 +22,13 @@ from trialweave.workspace import new_folder
 
 
 def latest_slides(
-    spark: SparkSession, tables: str, *, prefix: str = LIBRARY_PREFIX, viewer_base: str = VIEWER_BASE
+    spark: SparkSession,
+    tables: str,
+    *,
+    prefix: str = LIBRARY_PREFIX,
+    viewer_base: str = VIEWER_BASE,
 ) -> DataFrame:
-    """List each slide's last booked scan, newest first, with its study, file type and viewer link."""
+    """List each slide's last booked scan, newest first, with study, file type and viewer link."""
     latest = scans.last_booked(_library(spark, tables, prefix))
     order = [F.desc_nulls_first("scan_date"), "barcode"]
     return number_rows(scans.describe_scans(latest, viewer_base), order, "row_position", start=1)
@@ -39,16 +43,22 @@ def recent_scans(
     prefix: str = LIBRARY_PREFIX,
 ) -> DataFrame:
     """List the slides whose last booked scan falls in the look-back period."""
-    library = _library(spark, tables, prefix).select("barcode", "slide_id", "scan_date", "file_path")
+    library = _library(spark, tables, prefix).select(
+        "barcode", "slide_id", "scan_date", "file_path"
+    )
     return scans.scanned_lately(scans.last_booked(library), run_date, lookback_days)
 
 
-def slide_rescan_history(spark: SparkSession, tables: str, *, prefix: str = LIBRARY_PREFIX) -> DataFrame:
+def slide_rescan_history(
+    spark: SparkSession, tables: str, *, prefix: str = LIBRARY_PREFIX
+) -> DataFrame:
     """Trace each rescanned slide's scans, showing where last by id and last by time disagree."""
     return scans.rescan_history(_library(spark, tables, prefix))
 
 
-def slide_tissue_gaps(spark: SparkSession, tables: str, *, prefix: str = LIBRARY_PREFIX) -> DataFrame:
+def slide_tissue_gaps(
+    spark: SparkSession, tables: str, *, prefix: str = LIBRARY_PREFIX
+) -> DataFrame:
     """Find animals that lack a slide of a tissue which most animals of their request have."""
     return scans.tissue_gaps(_library(spark, tables, prefix))
 

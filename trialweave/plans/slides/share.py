@@ -121,7 +121,10 @@ def storage_summary(slides: DataFrame, files: DataFrame, mount: str) -> DataFram
     )
     last_ids = scans.groupBy("barcode").agg(F.max("slide_id").alias("last_id"))
     superseded, size = F.col("last_id") > F.col("slide_id"), F.col("size_bytes")
-    labels = {"study_label": study_label("request_id"), "extension": paths.file_extension("file_path")}
+    labels = {
+        "study_label": study_label("request_id"),
+        "extension": paths.file_extension("file_path"),
+    }
     return (
         attach(owned, last_ids, ["barcode"])
         .withColumns(labels)

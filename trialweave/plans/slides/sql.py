@@ -162,7 +162,8 @@ SELECT * REPLACE (
     CASE WHEN {_IS_SERIAL}
         THEN TIMESTAMP '1899-12-30' + to_seconds(round(scan_date::DECIMAL(25, 20) * 86400)::BIGINT)
         ELSE {timestamp("scan_date")} END AS scan_date,
-    CASE WHEN regexp_full_match(size_bytes, '\d{{1,18}}') THEN size_bytes::BIGINT END AS size_bytes),
+    CASE WHEN regexp_full_match(size_bytes, '\d{{1,18}}') THEN size_bytes::BIGINT END AS size_bytes
+    ),
     CASE WHEN {_IS_SERIAL} THEN 'serial' WHEN {timestamp("sheet.scan_date")} IS NOT NULL THEN 'text'
         WHEN sheet.scan_date = '' THEN 'blank' ELSE 'unreadable' END AS date_form
 FROM slide_inventory sheet

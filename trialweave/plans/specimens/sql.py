@@ -137,7 +137,8 @@ SELECT coalesce(lab.study_id, repo.study_id) AS study_id,
     coalesce(lab.screening_number, repo.screening_number) AS screening_number,
     coalesce(lab.visit, repo.visit) AS visit_label, coalesce(lab.n, 0) AS shipped_rows,
     coalesce(repo.n, 0) AS received_rows, shipped_rows - received_rows AS shortfall
-FROM lab FULL JOIN repo ON lab.study_id = repo.study_id AND lab.visit IS NOT DISTINCT FROM repo.visit
+FROM lab FULL JOIN repo ON lab.study_id = repo.study_id
+    AND lab.visit IS NOT DISTINCT FROM repo.visit
     AND lab.screening_number IS NOT DISTINCT FROM repo.screening_number
 """
 

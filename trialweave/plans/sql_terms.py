@@ -24,7 +24,7 @@ def timestamp(cell: str) -> str:
     shape = r"(\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d-[A-Za-z]{3}-\d{4})( \d\d:\d\d(:\d\d)?)?"
     days, times = ("%Y-%m-%d", "%m/%d/%Y", "%d-%b-%Y"), ("", " %H:%M", " %H:%M:%S")
     formats = [day + time for day in days for time in times]
-    return f"(CASE WHEN regexp_full_match({cell}, '{shape}') THEN try_strptime({cell}, {formats}) END)"
+    return f"try_strptime(regexp_extract({cell}, '^{shape}$'), {formats})"
 
 
 def compact_date(text: str) -> str:

@@ -45,7 +45,9 @@ def number_visits(studies: DataFrame, subjects: DataFrame, visits: DataFrame) ->
         [*shown, "patient_rec_id", "visit_id"],
         row_position=number_in_group(),
     )
-    return numbered.select("study_id", "row_position", "screening_number", "visit_name", "visit_date")
+    return numbered.select(
+        "study_id", "row_position", "screening_number", "visit_name", "visit_date"
+    )
 
 
 def summarize_enrollment(studies: DataFrame, subjects: DataFrame, visits: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Outputs that other tools read at a fixed address."""
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -13,9 +14,17 @@ from trialweave.sources.delimited import CSV_DIALECT
 # Times are exported as date text, so that they read back like any vendor's.
 _CSV_OPTIONS = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "multiLine": "true"}
 
+_EXPORTED_NAME = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
+
 
 def export_csv(rows: DataFrame, location: str) -> None:
-    """Replace the folder ``location`` with the rows as CSV files, each with a header."""
+    """Replace the folder ``location`` with the rows as CSV files, each with a header.
+
+    A folder that holds anything but an earlier export is refused, so a wrong path costs no data.
+    """
+    names = folders.names_in(rows.sparkSession, location)
+    if not all(_EXPORTED_NAME.fullmatch(name) for name in names):
+        raise FileExistsError(f"{location} holds files that are not part of an export")
     rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(location)
 
 

@@ -4,7 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from trialweave.workspace import new_folder, store
+from trialweave.sinks.versioned import replace_table
+from trialweave.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -12,5 +13,5 @@ logger = logging.getLogger(__name__)
 def report(problems: DataFrame, subject: str, location: str | None = None) -> None:
     """Store ``problems`` as a table, by default in the shared folder, and warn if there are any."""
     location = location or new_folder(problems.sparkSession, subject.replace(" ", "-"))
-    if not store(problems, location).isEmpty():
+    if not replace_table(problems, location).isEmpty():
         logger.warning("There are %s. They are listed in %s", subject, location)

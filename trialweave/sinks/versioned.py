@@ -7,7 +7,7 @@ Complete versions are never removed; expire old ones with the storage's own rete
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import takewhile
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,27 +41,41 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The newest complete version."""
-        version = self.latest_version()
-        if not version:
-            raise FileNotFoundError(f"{self._location} has no complete version")
-        return self.read_versions([version]).drop("version_number")
+        return self.read_versions(list(islice(self.versions(), 1))).drop("version_number")
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of several versions, with their ``version_number``."""
-        reader = self._spark.read.option("basePath", self._location)
-        return reader.load([self._folder(version) for version in versions], "parquet", self._schema)
+        """The rows of the given versions, with their ``version_number``.
+
+        Without any version, a table that has a declared schema is empty.
+        """
+        if versions:
+            reader = self._spark.read.option("basePath", self._location)
+            return reader.load([*map(self._folder, versions)], "parquet", self._schema)
+        if self._schema is None:
+            raise FileNotFoundError(f"{self._location} has no complete version")
+        empty = self._spark.createDataFrame([], self._schema).limit(0)
+        return empty.withColumn("version_number", F.lit(0))
 
-    def write(self, rows: DataFrame, version: int | None = None) -> int:
+    def write(
+        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+    ) -> int:
         """Store ``rows`` as ``version``, by default the next, replacing an unfinished attempt."""
         version = version or self.latest_version() + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(version), mode="overwrite")
+        writer.partitionBy(*partition_by).parquet(self._folder(version), mode="overwrite")
         return version
 
     def _folder(self, version: int) -> str:
         return f"{self._location}/version_number={version}"
 
 
+def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the newest version of the table at ``location`` and return a scan of it."""
+    table = VersionedTable(rows.sparkSession, location, rows.schema)
+    table.write(rows, partition_by=partition_by)
+    return table.read()
+
+
 class KeyedTable:
     """A table with one row per key, where an upsert writes only the rows that changed.
 
@@ -77,8 +91,6 @@ class KeyedTable:
         keys: Sequence[str],
         max_change_sets: int = 16,
     ):
-        self._spark = spark
-        self._schema = schema
         self._keys = keys
         self._max_change_sets = max_change_sets
         self._snapshots = VersionedTable(spark, f"{location}/snapshots", schema)
@@ -86,30 +98,27 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, one per key, as ``version``. A version may be done again."""
-        _, change_sets = self._layers(version - 1)
+        snapshots, change_sets = self._layers(version - 1)
         if len(change_sets) < self._max_change_sets:
             self._changes.write(rows, version)
         else:
             newest = rows.withColumn("version_number", F.lit(version))
-            self._snapshots.write(self._overlay([*self._scans(version - 1), newest]), version)
+            self._snapshots.write(self._overlay(snapshots, change_sets, newest), version)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the version ``through``."""
-        scans = self._scans(through)
-        if not scans:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._overlay(scans)
+        return self._overlay(*self._layers(through))
 
-    def _layers(self, through: int | None) -> tuple[int, list[int]]:
-        """The last snapshot, 0 if there is none, and the change sets after it."""
+    def _layers(self, through: int | None) -> tuple[list[int], list[int]]:
+        """The last snapshot, if there is one, and the change sets after it."""
         snapshot = self._snapshots.latest_version(through)
         later = takewhile(lambda version: version > snapshot, self._changes.versions(through))
-        return snapshot, list(later)
-
-    def _scans(self, through: int | None) -> list[DataFrame]:
-        snapshot, change_sets = self._layers(through)
-        scans = [self._snapshots.read_versions([snapshot])] if snapshot else []
-        return scans + ([self._changes.read_versions(change_sets)] if change_sets else [])
-
-    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        return latest_per_key(stack(*layers), self._keys, ["version_number"]).drop("version_number")
+        return [snapshot] if snapshot else [], list(later)
+
+    def _overlay(self, snapshots: list[int], change_sets: list[int], *more: DataFrame) -> DataFrame:
+        layers = stack(
+            self._snapshots.read_versions(snapshots),
+            self._changes.read_versions(change_sets),
+            *more,
+        )
+        return latest_per_key(layers, self._keys, ["version_number"]).drop("version_number")

@@ -80,7 +80,7 @@ def comparable_location(location: Column) -> Column:
 
 
 def _exact_uri(location: str) -> str:
-    """Spell a file's location so that Spark takes it neither as a pattern nor as on its own disk."""
+    """Spell a location so that Spark takes it literally, and a bare path as a mounted one."""
     if location.rpartition("/")[2].startswith(("_", ".")):
         raise ValueError(f"Spark would skip {location}, because its name marks it as hidden")
     escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)

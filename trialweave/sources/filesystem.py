@@ -19,23 +19,24 @@ from functools import partial
 from itertools import islice
 from typing import BinaryIO
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from trialweave.operators.reshape import stack
 from trialweave.workspace import materialize
 
-# These are the library's only functions that run in Python workers. Sending them along with the
-# tasks spares installing the package on the executors.
+# Sending this module along with its tasks spares installing the package on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FOUND = "root string, file_path string, size_bytes bigint, modified_at timestamp_ntz"
 _FOUND_TYPES = (pa.string(), pa.string(), pa.int64(), pa.timestamp("us"))
-_ROWS_PER_BATCH = 10_000
+_LISTED_PER_BATCH = 10_000
+_OPENED_PER_BATCH = 16
 
 
 def crawl(
@@ -73,46 +74,54 @@ def crawl(
         pending = pending.repartition(tasks, "root", "file_path")
 
 
-def read_text(location: str) -> Column:
-    """The UTF-8 text of the file named in a column; null if it is binary or gone."""
+def read_texts(files: DataFrame, location: str, name: str) -> DataFrame:
+    """Add each file's UTF-8 text as the column ``name``; null if the file is binary or gone."""
+    return read_each(files, location, pa.field(name, pa.string()), _text)
 
-    def decode(file: BinaryIO) -> str:
-        return file.read().decode("utf-8")
 
-    return _per_file(decode, "string")(location)
+def read_headers(files: DataFrame, location: str, name: str) -> DataFrame:
+    """Add each CSV file's labels as the column ``name``, reading no further than they go."""
+    headers = read_each(files, location, pa.field(name, pa.list_(pa.string())), _first_row)
+    return headers.withColumn(name, F.coalesce(name, F.array()))
 
 
-def read_head(location: str, size: int) -> Column:
-    """The first ``size`` bytes of the file named in a column; null if it is gone."""
-    return _per_file(lambda file: file.read(size), "binary")(location)
-
+def read_each(
+    files: DataFrame, location: str, result: pa.Field, read: Callable[[BinaryIO], object]
+) -> DataFrame:
+    """Open the file named in each row's ``location`` column and add what ``read`` gets from it.
 
-def read_header(location: str) -> Column:
-    """The labels of the CSV file named in a column, reading no further than they go."""
+    The result is null for a file that is gone, forbidden or cannot be decoded. Any other error,
+    such as one of the network, fails the task so that Spark tries it again.
+    """
 
-    def first_row(file: BinaryIO) -> list[str]:
-        csv.field_size_limit(sys.maxsize)
-        return next(filter(None, csv.reader(codecs.iterdecode(file, "utf-8-sig"))), [])
+    def read_one(storage: _Storage, path: str) -> object:
+        try:
+            with storage.open(path) as file:
+                return read(file)
+        except (FileNotFoundError, PermissionError, UnicodeDecodeError, csv.Error):
+            return None
 
-    return F.coalesce(_per_file(first_row, "array<string>")(location), F.array())
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = _Storage()
+        for batch in batches:
+            for start in range(0, batch.num_rows, _OPENED_PER_BATCH):
+                part = batch.slice(start, _OPENED_PER_BATCH)
+                values = [read_one(storage, path) for path in part[location].to_pylist()]
+                yield part.append_column(result, pa.array(values, result.type))
 
+    # The size of a listing says nothing about the work of reading its files.
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, location)
+    schema = StructType([*files.schema, *from_arrow_schema(pa.schema([result]))])
+    return spread.mapInArrow(read_batches, schema)
 
-def _per_file(read: Callable[[BinaryIO], object], result_type: str) -> Callable[[str], Column]:
-    @F.pandas_udf(result_type)
-    def read_files(locations: pd.Series) -> pd.Series:
-        storage = _Storage()
 
-        def read_one(location: str) -> object:
-            try:
-                with storage.open(location) as file:
-                    return read(file)
-            except (FileNotFoundError, PermissionError, UnicodeDecodeError, csv.Error):
-                return None
+def _text(file: BinaryIO) -> str:
+    return file.read().decode("utf-8")
 
-        return pd.Series([read_one(location) for location in locations], dtype=object)
 
-    # Files can change, and this also keeps Spark from reading one again for every use of it.
-    return read_files.asNondeterministic()
+def _first_row(file: BinaryIO) -> list[str]:
+    csv.field_size_limit(sys.maxsize)
+    return next(filter(None, csv.reader(codecs.iterdecode(file, "utf-8-sig"))), [])
 
 
 def _visit_batches(
@@ -125,7 +134,7 @@ def _visit_batches(
         for start in batch.to_pylist()
         for found in _visit(storage, start["root"], start["file_path"], max_depth, budget)
     )
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+    while chunk := list(islice(rows, _LISTED_PER_BATCH)):
         columns = [pa.array(values, kind) for values, kind in zip(zip(*chunk), _FOUND_TYPES)]
         yield pa.record_batch(columns, names=["root", "file_path", "size_bytes", "modified_at"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trialweave.functions.csv_text import header_labels, record_texts, split_cells
 from trialweave.operators.ranking import latest_per_key
 from trialweave.operators.sizing import spread_for_parsing
-from trialweave.sources.filesystem import crawl, read_header, read_text
+from trialweave.sources.filesystem import crawl, read_headers, read_texts
 from trialweave.sources.tables import read_table
 
 SNAPSHOT_ORDER = ("modified_at", "file_path")
@@ -71,17 +71,16 @@ def current_headers(landing: DataFrame) -> DataFrame:
 
 def with_text(files: DataFrame) -> DataFrame:
     """Make sure that the files have their ``file_text``, and are spread out for parsing it."""
-    files = spread_for_parsing(files, "file_path")
     if "file_text" in files.columns:
-        return files
-    return files.withColumn("file_text", read_text("location"))
+        return spread_for_parsing(files, "file_path")
+    return read_texts(files, "location", "file_text")
 
 
 def with_labels(files: DataFrame) -> DataFrame:
     """Add the cells of each file's header as ``labels``."""
-    in_table = "file_text" in files.columns
-    labels = header_labels("file_text") if in_table else read_header("location")
-    return files.withColumn("labels", labels)
+    if "file_text" in files.columns:
+        return files.withColumn("labels", header_labels("file_text"))
+    return read_headers(files, "location", "labels")
 
 
 def label_positions(labels: Mapping[str, str]) -> Column:

@@ -9,14 +9,13 @@ tagged entries, each of which holds its value or points to it. Pixel data is nev
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialweave.operators.sizing import spread_for_parsing
-from trialweave.sources.filesystem import crawl, read_head
-
-# How much of a file is read when the table has no heads.
-HEAD_BYTES = 64 * 1024
+from trialweave.sources.filesystem import crawl, read_each
+from trialweave.sources.image_heads import fetch_head
 
 DESCRIPTION_TAG = 270
 OBJECTIVE_POWER_KEY = "AppMag"
@@ -92,10 +91,9 @@ def read_image_share(spark: SparkSession, mount: str) -> DataFrame:
 
 def with_heads(files: DataFrame) -> DataFrame:
     """Make sure that the files have their ``head_bytes``, and are spread out for decoding them."""
-    files = spread_for_parsing(files, "file_path")
     if "head_bytes" in files.columns:
-        return files
-    return files.withColumn("head_bytes", read_head("file_path", HEAD_BYTES))
+        return spread_for_parsing(files, "file_path")
+    return read_each(files, "file_path", pa.field("head_bytes", pa.binary()), fetch_head)
 
 
 def tag_of(entry: Column) -> Column:

@@ -20,7 +20,7 @@ from trialweave.operators.joins import attach
 from trialweave.operators.ranking import latest_per_key
 from trialweave.operators.sizing import fetch_if_small
 from trialweave.sources.delimited import comparable_location, read_by_label
-from trialweave.sources.filesystem import crawl, read_header
+from trialweave.sources.filesystem import crawl, read_headers
 from trialweave.sources.tables import read_table
 
 FILE = ("study_id", "file_path", "file_modified")
@@ -193,7 +193,7 @@ def read_newest_files(
     newest = latest_per_key(csv_files, ["root"], ["modified_at", "file_path"])
 
     # One row per folder that the caller named.
-    headers = newest.select("root", "location", read_header("location").alias("labels")).collect()
+    headers = read_headers(newest, "location", "labels").collect()
     empty = {folder.rstrip("/") for folder in folders.values()} - {file.root for file in headers}
     if empty:
         raise FileNotFoundError(f"There is no CSV file in {', '.join(sorted(empty))}")

@@ -25,7 +25,13 @@ def current_file_catalog(arrivals: DataFrame, location: str) -> StoredStream:
         .select("dataset", snapshot.alias("snapshot"))
         .groupBy("dataset")
         .agg(F.max("snapshot").alias("current"), F.count("*").alias("snapshots"))
-        .select("dataset", "current.file_path", "current.modified_at", "current.column_count", "snapshots")
+        .select(
+            "dataset",
+            "current.file_path",
+            "current.modified_at",
+            "current.column_count",
+            "snapshots",
+        )
     )
     return StoredStream(catalog, location, keys=["dataset"])
 

@@ -24,7 +24,9 @@ STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, arrivals: str, table: str, files_per_batch: int) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, arrivals: str, table: str, files_per_batch: int
+) -> DataFrame:
     """Stream the Parquet files that arrive in ``<arrivals>/<table>``, with that table's schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{arrivals}/{table}")
@@ -44,7 +46,9 @@ class StoredStream:
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
-    def start(self, *, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self, *, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Process what has arrived and stop or, given an interval such as ``5 minutes``, go on.
 
         ``state_partitions`` defaults to the session's shuffle partitions. The first run fixes it.
@@ -70,7 +74,9 @@ class StoredStream:
         return reader.parquet(f"{self.location}/table")
 
     def _keyed_table(self) -> KeyedTable:
-        return KeyedTable(self.rows.sparkSession, f"{self.location}/table", self.rows.schema, self.keys)
+        return KeyedTable(
+            self.rows.sparkSession, f"{self.location}/table", self.rows.schema, self.keys
+        )
 
     def _writer(self) -> DataStreamWriter:
         writer = self.rows.writeStream

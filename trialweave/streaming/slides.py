@@ -31,7 +31,7 @@ def daily_scans(scans: DataFrame, location: str) -> StoredStream:
 def newest_scans(
     scans: DataFrame, files: DataFrame, location: str, prefix: str, mount: str
 ) -> StoredStream:
-    """Keep each slide's newest scan that has an image in the fixed table ``files``, with its size."""
+    """Keep each slide's newest scan that has an image among the fixed ``files``, with its size."""
     imaged = library_scans(scans, prefix).join(images_by_scan_path(files, mount), "file_path")
     shown = imaged.select("barcode", "slide_id", "scan_date", "file_path", "size_bytes")
     newest = latest_per_key(shown, ["barcode"], ["scan_date", "slide_id"])

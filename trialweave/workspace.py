@@ -33,8 +33,8 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def store(rows: DataFrame, location: str) -> DataFrame:
-    """Replace the Parquet table at ``location`` with ``rows`` and return a scan of it."""
-    rows.write.mode("overwrite").parquet(location)
+    """Write ``rows`` as a new Parquet table at ``location`` and return a scan of it."""
+    rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
