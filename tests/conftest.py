@@ -6,6 +6,7 @@ from tests.hostile import hostile_tables
 from tests.support import write_tables
 from trialweave.operators import joins
 from trialweave.session import build_session, session_settings
+from trialweave.sources.database import Database
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,8 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Queries on a few rows end before the optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
@@ -37,6 +40,13 @@ def as_at_scale(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def database(spark, tmp_path):
+    """An empty Derby database in this process's memory."""
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+    return Database(f"jdbc:derby:memory:{tmp_path.name};create=true")
+
+
 @pytest.fixture(scope="session")
 def hostile(tmp_path_factory):
     """The folder of a full set of tables that are dense with awkward rows."""

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import importlib
 import io
 import math
 import os
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from trialweave.cli import BATCH_JOBS
 from trialweave.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -65,6 +67,12 @@ def write_file(path: Path, content: str | bytes, modified: datetime | None = Non
         os.utime(path, (seconds, seconds))
 
 
+def sql_for(job: str) -> str | None:
+    """The SQL that states a batch job's result, if there is any."""
+    area = BATCH_JOBS[job].__module__.removesuffix(".jobs")
+    return getattr(importlib.import_module(f"{area}.sql"), job.upper(), None)
+
+
 def run_sql(sql: str, tables: str) -> duckdb.DuckDBPyRelation:
     """Evaluate DuckDB SQL over a folder of raw tables."""
     connection = duckdb.connect()

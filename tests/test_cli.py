@@ -1,10 +1,11 @@
 """The command line."""
 
+import json
 from datetime import datetime
 
 import pytest
 
-from tests.support import bag, rows_of, write_rows, write_tables
+from tests.support import bag, rows_of, write_file, write_rows, write_tables
 from trialweave import cli
 from trialweave.streaming.jobs import stream_daily_scans
 
@@ -45,6 +46,22 @@ def test_stream_catches_up_and_ends(spark, tmp_path):
     assert stream_daily_scans(spark, f"{tmp_path}/in", f"{tmp_path}/out").read().count() == 2
 
 
+def test_crawl_lists_several_roots(tmp_path, capsys):
+    write_file(tmp_path / "a" / "_first.csv", "")
+    write_file(tmp_path / "b" / ".second", "")
+    cli.main(["crawl", f"{tmp_path}/a", f"{tmp_path}/b"])
+    shown = capsys.readouterr().out
+    assert "_first.csv" in shown and ".second" in shown
+
+
+def test_extract_takes_its_connection_from_a_file(spark, database, tmp_path):
+    spark.range(3).toDF("ID").write.jdbc(database.url, "t")
+    write_file(tmp_path / "connection.json", json.dumps({"url": database.url}))
+    options = f"--split-by id --result {tmp_path}/out".split()
+    cli.main(["extract", f"{tmp_path}/connection.json", "SELECT * FROM t WHERE id > 0", *options])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "id") == bag([(1,), (2,)])
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [

@@ -1,11 +1,10 @@
 """Every job that has an exact result, against the SQL beside it."""
 
-import importlib
 import re
 
 import pytest
 
-from tests.support import assert_matches_sql, plan_of, sample_tables
+from tests.support import assert_matches_sql, plan_of, sample_tables, sql_for
 from trialweave import workspace
 from trialweave.cli import BATCH_JOBS
 
@@ -15,12 +14,6 @@ UNSCALABLE = (
     r"|Window .*\n.*Sort .*\n.*SinglePartition"
 )
 
-
-def sql_for(name):
-    area = BATCH_JOBS[name].__module__.removesuffix(".jobs")
-    return getattr(importlib.import_module(f"{area}.sql"), name.upper(), None)
-
-
 EXACT_JOBS = [name for name in BATCH_JOBS if sql_for(name)]
 
 

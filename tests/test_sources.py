@@ -7,14 +7,20 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.hostile import csv_text, hostile_tables
-from tests.support import assert_matches_sql, bag, plan_of, rows_of, sample_tables, write_file
-from tests.test_jobs_match_sql import sql_for
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    plan_of,
+    rows_of,
+    sample_tables,
+    sql_for,
+    write_file,
+)
 from trialweave.cli import BATCH_JOBS
 from trialweave.operators.columns import MissingColumnsError
 from trialweave.plans.lab.jobs import lab_container_load, specimen_class_decode
 from trialweave.plans.specimens.jobs import sample_list_load
 from trialweave.sources import vendor_files
-from trialweave.sources.database import Database
 from trialweave.sources.filesystem import crawl
 from trialweave.sources.vendor_files import LAB_LAYOUT, SAMPLE_LAYOUT
 
@@ -140,10 +146,7 @@ def test_too_many_files_to_broadcast_give_the_same_rows(spark, hostile, monkeypa
     assert_matches_sql(lab_container_load(spark, hostile), sql_for("lab_container_load"), hostile)
 
 
-def test_database_slices_cover_every_row_once(spark, tmp_path):
-    # Derby runs inside this process, in memory.
-    database = Database("jdbc:derby:memory:slices;create=true")
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+def test_database_slices_cover_every_row_once(spark, database, tmp_path):
     rows = [(None, "", None), (-5, "é ", date(1931, 5, 4)), (7, None, None), (2**40, "x", None)] * 2
     spark.createDataFrame(rows, "ID bigint, NOTE string, SEEN date").write.jdbc(database.url, "t")
 

@@ -1,4 +1,4 @@
-"""The command line: ``python -m trialweave list | run | stream``."""
+"""The command line: ``python -m trialweave list | run | stream | crawl | extract``."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +15,14 @@ from trialweave.plans.assays import jobs as assays
 from trialweave.plans.dashboard import jobs as dashboard
 from trialweave.plans.lab import jobs as lab
 from trialweave.plans.landing import jobs as landing
+from trialweave.plans.landing.deliveries import describe_tree
 from trialweave.plans.slides import jobs as slides
 from trialweave.plans.specimens import jobs as specimens
 from trialweave.plans.subjects import jobs as subjects
 from trialweave.session import build_session
 from trialweave.sinks.exports import export_csv
+from trialweave.sources.database import Database
+from trialweave.sources.filesystem import crawl
 from trialweave.streaming import jobs as streams
 
 
@@ -40,43 +44,80 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(level=logging.WARNING)
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        _print_jobs("run", BATCH_JOBS)
-        _print_jobs("stream", STREAM_JOBS)
-        return
-
-    job = (BATCH_JOBS if options.command == "run" else STREAM_JOBS)[options.job]
-    try:
-        parameters = _parameters(job, options.set)
-    except ValueError as error:
-        parser.error(str(error))
-    spark = build_session(options.master)
-    if options.command == "run":
-        _deliver(job(spark, options.tables, **parameters), options)
-    else:
-        stream = job(spark, options.arrivals, options.location, **parameters)
-        stream.start(every=options.every).awaitTermination()
+    if "job" in options:
+        try:
+            options.parameters = _parameters(options.jobs[options.job], options.set)
+        except ValueError as error:
+            parser.error(str(error))
+    options.command(options)
+
+
+def _list(options: argparse.Namespace) -> None:
+    for command, jobs in (("run", BATCH_JOBS), ("stream", STREAM_JOBS)):
+        for name, job in jobs.items():
+            print(command, name, *[f"[{parameter}]" for parameter in _settable(job)])
+            print("   ", inspect.getdoc(job).splitlines()[0])
+
+
+def _run(options: argparse.Namespace) -> None:
+    job, spark = BATCH_JOBS[options.job], build_session(options.master)
+    _deliver(job(spark, options.tables, **options.parameters), options)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    job, spark = STREAM_JOBS[options.job], build_session(options.master)
+    stream = job(spark, options.arrivals, options.location, **options.parameters)
+    stream.start(every=options.every).awaitTermination()
+
+
+def _crawl(options: argparse.Namespace) -> None:
+    _deliver(describe_tree(crawl(build_session(options.master), options.roots)), options)
+
+
+def _extract(options: argparse.Namespace) -> None:
+    connection = json.loads(options.connection.read_text())
+    database, spark = Database(connection.pop("url"), connection), build_session(options.master)
+    rows = database.query(spark, options.sql, split_by=options.split_by, slices=options.slices)
+    _deliver(rows, options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trialweave")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs and their parameters")
+    commands = parser.add_subparsers(required=True)
+    listing = commands.add_parser("list", help="list the jobs and their parameters")
+    listing.set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run a batch job")
+    run.set_defaults(command=_run, jobs=BATCH_JOBS)
     run.add_argument("job", choices=BATCH_JOBS, metavar="JOB")
     run.add_argument("--tables", required=True, help="the folder that holds the input tables")
-    run.add_argument("--result", help="a new folder for the result; default: show a few rows")
-    run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
 
     stream = commands.add_parser("stream", help="bring a stream's table up to date")
+    stream.set_defaults(command=_stream, jobs=STREAM_JOBS)
     stream.add_argument("job", choices=STREAM_JOBS, metavar="JOB")
     stream.add_argument("--arrivals", required=True, help="holds a folder of new files per table")
     stream.add_argument("--location", required=True, help="where table and progress are kept")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
 
-    for command in (run, stream):
+    tree = commands.add_parser("crawl", help="list every file below one or more folders")
+    tree.set_defaults(command=_crawl)
+    tree.add_argument("roots", nargs="+", help="absolute paths or URIs")
+
+    extract = commands.add_parser("extract", help="run a query in a database")
+    extract.set_defaults(command=_extract)
+    extract.add_argument("connection", type=Path, help="a JSON file of JDBC options, with the url")
+    extract.add_argument("sql", help="the query, in the database's own dialect")
+    extract.add_argument("--split-by", required=True, help="a number or date column of the result")
+    extract.add_argument("--slices", type=int, default=8, help="the number of connections")
+
+    for command in (run, stream, tree, extract):
         command.add_argument("--master", help="the Spark master, such as 'local[8]'")
+    for command in (run, tree, extract):
+        command.add_argument(
+            "--result", help="a new folder for the result; default: show some rows"
+        )
+        command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    for command in (run, stream):
         command.add_argument(
             "--set",
             action="append",
@@ -92,12 +133,6 @@ def _settable(job: Callable) -> dict[str, inspect.Parameter]:
     return {name: each for name, each in parameters.items() if each.kind == each.KEYWORD_ONLY}
 
 
-def _print_jobs(command: str, jobs: dict[str, Callable]) -> None:
-    for name, job in jobs.items():
-        print(command, name, *[f"[{parameter}]" for parameter in _settable(job)])
-        print("   ", inspect.getdoc(job).splitlines()[0])
-
-
 def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
     settable, values = _settable(job), {}
     for assignment in assignments:

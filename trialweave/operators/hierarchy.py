@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialweave.operators.columns import drop_columns, prefix_columns
+from trialweave.operators.columns import keep_columns, prefix_columns
 from trialweave.operators.joins import hot_keys, outer_join
 
 
@@ -28,7 +28,7 @@ def flatten_hierarchy(
     depth are left out.
 
     Trees of every depth share the same ``levels - 1`` joins, which salt parents with very many
-    children.
+    children. They run from the bottom up, so that ended paths never pile up under a null key.
     """
 
     def block(level: int) -> DataFrame:
@@ -38,13 +38,12 @@ def flatten_hierarchy(
     def keys(level: int, link: str) -> list[str]:
         return [f"l{level}_{name}" for name in (*within, link)]
 
-    paths = block(1)
-    unwanted = [f"l1_{name}" for name in rows.columns if name not in root_columns]
-    for level in range(2, levels + 1):
-        children, child_keys = block(level), keys(level, parent)
-        hot = hot_keys(children, child_keys)
-        paths = outer_join(
-            paths, children, keys(level - 1, node), child_keys, "left", hot_right=hot
-        )
-        unwanted += [f"l{level}_{name}" for name in rows.columns if name not in child_columns]
-    return drop_columns(paths, unwanted)
+    paths = block(levels)
+    for level in range(levels - 1, 0, -1):
+        below = keys(level + 1, parent)
+        hot = hot_keys(paths, below)
+        paths = outer_join(block(level), paths, keys(level, node), below, "left", hot_right=hot)
+    shown = [root_columns, *[child_columns] * (levels - 1)]
+    return keep_columns(
+        paths, [f"l{level}_{name}" for level, names in enumerate(shown, 1) for name in names]
+    )

@@ -3,9 +3,9 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Compressed bytes whose parsing is worth a task, and the size of Spark's usual file split.
+# Compressed bytes whose parsing is worth a task, and the size of Spark's smallest file split.
 _PARSED_BYTES_PER_TASK = 256 * 1024
-_SPLIT_BYTES = 128 * 1024 * 1024
+_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:

@@ -7,7 +7,6 @@ from trialweave.functions.text import normalize_id
 from trialweave.operators.columns import drop_columns, prefix_columns
 from trialweave.operators.joins import hot_keys, outer_join
 from trialweave.operators.reshape import stack
-from trialweave.workspace import materialize
 
 # The order of the extract, ascending with nulls first. The barcodes at the end only break ties,
 # so that a run of otherwise equal rows can be sorted by several tasks.
@@ -36,7 +35,7 @@ def combine(
     """
     specimens = _full_join(
         prefix_columns(containers, "lab_"),
-        prefix_columns(materialize(lineage), "repo_"),
+        prefix_columns(lineage, "repo_"),
         ["lab_study_id", "lab_specimen_id"],
         ["repo_study_id", "repo_l1_barcode"],
     )
@@ -51,7 +50,7 @@ def combine(
             "screening_number": normalize_id(subject),
         }
     )
-    subjects = prefix_columns(materialize(statuses), "clin_")
+    subjects = prefix_columns(statuses, "clin_")
     extract = _full_join(
         subjects.withColumn("subject", normalize_id("clin_screening_number")),
         activity,

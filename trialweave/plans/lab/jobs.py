@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialweave.plans.lab import containers, history, publishing, quality, rejection
 from trialweave.plans.subjects.roster import enrolled_subjects
-from trialweave.settings import RUN_DATE, TRAINING_CUTOFF
+from trialweave.settings import ACTIVE_STUDIES, RUN_DATE, TRAINING_CUTOFF
 from trialweave.sinks.exports import StudyExtracts
 from trialweave.sources.tables import read_table, read_tables
 from trialweave.sources.vendor_files import (
@@ -119,7 +119,7 @@ def study_extract_refresh(
     spark: SparkSession,
     tables: str,
     *,
-    study_ids: Sequence[str] = ("ZT30100",),
+    study_ids: Sequence[str] = ACTIVE_STUDIES,
     output: str | None = None,
 ) -> DataFrame:
     """Refresh some studies' extracts in place from their current files, leaving the others alone.

@@ -5,6 +5,9 @@ from datetime import date
 # The day for which a run is made.
 RUN_DATE = date(2024, 2, 1)
 
+# The studies whose extracts are refreshed.
+ACTIVE_STUDIES = ("ZT30100",)
+
 # Models learn from what was known before this day and are judged on what came after.
 TRAINING_CUTOFF = date(2023, 7, 1)
 

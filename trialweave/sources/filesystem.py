@@ -199,7 +199,9 @@ class _Storage:
     def _resolve(self, location: str) -> tuple[fs.FileSystem | None, str]:
         if location.startswith(("/", "file:")):
             return None, location.removeprefix("file:")
-        scheme, _, rest = location.partition("://")
+        scheme, separator, rest = location.partition("://")
+        if not separator:
+            raise ValueError(f"{location} is neither an absolute path nor a URI")
         authority, _, path = rest.partition("/")
         uri = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
         if uri not in self._stores:
