@@ -3,9 +3,8 @@
 import pytest
 
 from tests.hostile import hostile_tables
-from tests.support import write_tables
-from trialweave.operators import joins
-from trialweave.session import build_session, session_settings
+from tests.support import large_input_plans, write_tables
+from trialweave.session import build_session
 from trialweave.sources.database import Database
 
 
@@ -14,8 +13,6 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # Queries on a few rows end before the optimizing compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
@@ -27,16 +24,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_at_scale(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: many pieces, no broadcasts, salted keys."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(joins, "MIN_SEARCHED_BYTES", 0)
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with session_settings(spark, settings):
+def as_at_scale(spark):
+    with large_input_plans(spark):
         yield
 
 

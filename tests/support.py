@@ -1,21 +1,23 @@
 """Helpers for building small inputs and comparing results."""
 
 import importlib
-import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trialweave.cli import BATCH_JOBS
+from trialweave.operators import joins
+from trialweave.session import session_settings
 from trialweave.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -88,9 +90,20 @@ def files_below(folder: Path) -> set[str]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; the final one if the result has been collected."""
-    with redirect_stdout(io.StringIO()) as plan:
-        result.explain()
-    return plan.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def large_input_plans(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths of large ones: many pieces, no broadcasts, salted keys."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    low_thresholds = mock.patch.multiple(joins, HOT_KEY_ROWS=3, MIN_SEARCHED_BYTES=0)
+    with session_settings(spark, settings), low_thresholds:
+        yield
 
 
 def rows_of(result: DataFrame, *columns: str) -> Counter:

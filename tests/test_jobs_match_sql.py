@@ -1,39 +1,66 @@
 """Every job that has an exact result, against the SQL beside it."""
 
 import re
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, plan_of, sample_tables, sql_for
+from tests.support import assert_matches_sql, large_input_plans, plan_of, sample_tables, sql_for
 from trialweave import workspace
 from trialweave.cli import BATCH_JOBS
 
+EXACT_JOBS = [name for name in BATCH_JOBS if sql_for(name)]
+
 # Operators that compare all pairs or call Python, and a window over a whole table.
 UNSCALABLE = (
     r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
     r"|Window .*\n.*Sort .*\n.*SinglePartition"
 )
 
-EXACT_JOBS = [name for name in BATCH_JOBS if sql_for(name)]
 
+def side_by_side(request, check):
+    """Run ``check`` for all selected jobs at once, since a small job leaves most cores idle."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = {test.callspec.params["name"] for test in tests}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, name) for name in EXACT_JOBS if name in names}
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_tables(spark, name):
-    tables = sample_tables("sf0.01")
-    assert_matches_sql(BATCH_JOBS[name](spark, tables), sql_for(name), tables)
 
+@pytest.fixture(scope="module")
+def sample_checks(request, spark):
+    def check(name):
+        tables = sample_tables("sf0.01")
+        assert_matches_sql(BATCH_JOBS[name](spark, tables), sql_for(name), tables)
 
-@pytest.mark.usefixtures("as_at_scale")
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_hostile_tables_with_the_plans_of_large_ones(spark, hostile, monkeypatch, name):
-    plans, store = [], workspace.store
+    return side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def hostile_checks(request, spark, hostile):
+    """A check's result is the plans of the job's stored steps and of its last one."""
+    job, store = threading.local(), workspace.store
 
     def noting_plan(rows, location):
-        plans.append(plan_of(rows))
+        job.plans.append(plan_of(rows))
         return store(rows, location)
 
-    monkeypatch.setattr(workspace, "store", noting_plan)
-    result = BATCH_JOBS[name](spark, hostile)
-    plans.append(plan_of(result))
-    assert_matches_sql(result, sql_for(name), hostile)
-    assert not re.findall(UNSCALABLE, "\n".join(plans))
+    def check(name):
+        job.plans = []
+        result = BATCH_JOBS[name](spark, hostile)
+        assert_matches_sql(result, sql_for(name), hostile)
+        return "\n".join([*job.plans, plan_of(result)])
+
+    with large_input_plans(spark), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(workspace, "store", noting_plan)
+        return side_by_side(request, check)
+
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_on_sample_tables(sample_checks, name):
+    sample_checks[name].result()
+
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_on_hostile_tables_with_the_plans_of_large_ones(hostile_checks, name):
+    assert not re.findall(UNSCALABLE, hostile_checks[name].result())

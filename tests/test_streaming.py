@@ -1,7 +1,7 @@
 """Each stream, fed in pieces and restarted, against the same transformation run as one batch."""
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 from tests.hostile import hostile_tables
 from tests.support import bag, rows_of, write_rows
 from trialweave.cli import STREAM_JOBS
+from trialweave.session import session_settings
 from trialweave.sinks.versioned import KeyedTable
 from trialweave.sources.tables import read_table
 from trialweave.streaming import jobs
 from trialweave.streaming.landing import accepted_readings, quarantined_input
+from trialweave.streaming.runner import STATE_SETTINGS
 
 STREAMED = ("slides", "slide_files", "visits", "lab_containers", "landing_files")
 WITH_FIXED_TABLES = ("stream_slide_inventory", "stream_unseen_scans")
@@ -57,6 +59,29 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, tmp_path,
     assert stream.catch_up().collect() == [(1, 1, date(2024, 1, 9), "Randomized", 2)]
 
 
+def test_a_limit_on_lateness_frees_state_and_keeps_timely_pairs(spark, tmp_path):
+    def deliver(table, month):
+        time, path = datetime(2023, month, 1, 23), f"{month}.svs"
+        scan = {"slide_id": month, "file_path": path, "scan_date": time}
+        image = {"file_path": f"/m/{path}", "modified_at": time + timedelta(hours=2)}
+        row = scan if table == "slides" else image
+        write_rows(tmp_path / "in" / table / f"{month}.parquet", table, [row])
+
+    for month in (1, 2, 6):
+        deliver("slides", month)
+        deliver("slide_files", month)
+    deliver("slides", 5)
+    stream = jobs.stream_scan_file_match(
+        spark, f"{tmp_path}/in", f"{tmp_path}/out", mount="/m", max_lateness_days=31
+    )
+    stream.catch_up(state_partitions=1)
+    deliver("slide_files", 5)
+    assert rows_of(stream.catch_up(), "slide_id") == bag(zip([1, 2, 5, 6]))
+    with session_settings(spark, STATE_SETTINGS):
+        state = spark.read.load(f"{tmp_path}/out/progress", "statestore", joinSide="left")
+        assert rows_of(state, "value.slide_id") == bag(zip([5, 6]))
+
+
 def test_rejected_feed_input_is_quarantined_with_the_reason(spark, tmp_path):
     good, bad = "feeds/a/x_20240101.csv", "feeds/a/y.csv"
     texts = {

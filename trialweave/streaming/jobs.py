@@ -57,12 +57,13 @@ def stream_scan_file_match(
     location: str,
     *,
     mount: str = IMAGE_MOUNT,
+    max_lateness_days: int | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StoredStream:
     """Pair scans with their images as both arrive, confirming that each landed within a day."""
     scans = read_arrivals(spark, arrivals, "slides", files_per_batch)
     files = read_arrivals(spark, arrivals, "slide_files", files_per_batch)
-    return slides.scan_file_pairs(scans, files, location, mount)
+    return slides.scan_file_pairs(scans, files, location, mount, max_lateness_days)
 
 
 def stream_subject_status(

@@ -1,7 +1,7 @@
 """Running a stream into a stored table so that it can be stopped and resumed at any point.
 
-Input may be months late and must still count, so these streams set no watermark and keep one
-entry of state per key. That state lives in RocksDB, on disk and not on the executors' heaps.
+Input may be months late and must still count, so by default these streams set no watermark and keep
+one entry of state per key. That state lives in RocksDB, on disk and not on the executors' heaps.
 """
 
 from collections.abc import Sequence

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.dates import seconds_between
@@ -12,6 +12,9 @@ from trialweave.plans.slides.scans import library_scans
 from trialweave.plans.slides.share import images_by_scan_path
 from trialweave.streaming.runner import StoredStream
 
+# How long after its scan an image may be written.
+MAX_FILE_DELAY = timedelta(days=1)
+
 
 def daily_scans(scans: DataFrame, location: str) -> StoredStream:
     """Keep the scanning throughput per day and slide type, however late a scan is booked."""
@@ -51,29 +54,37 @@ def scan_file_pairs(
     files: DataFrame,
     location: str,
     mount: str,
-    max_delay: timedelta = timedelta(hours=24),
+    max_lateness_days: int | None = None,
 ) -> StoredStream:
-    """Pair scans with the images that were written within ``max_delay``, whichever arrives first.
+    """Pair scans with the images that were written within a day, whichever arrives first.
 
-    An image is filed under every day on which its scan can have been made. Joining on the day as
+    An image is filed under both days on which its scan can have been made. Joining on the day as
     well as the path spreads a path that is scanned over again and again.
+
+    Every row is kept in case a partner comes. ``max_lateness_days`` bounds that state instead, at
+    the price of ignoring rows that arrive so far behind the newest.
     """
     made, written = F.col("scan_date"), F.col("modified_at")
-    possible_days = F.sequence((written - max_delay).cast("date"), written.cast("date"))
+    possible_days = F.array(_midnight(written - MAX_FILE_DELAY), _midnight(written))
+    scans = scans.dropna(subset="scan_date").select(
+        "slide_id", "barcode", made, "file_path", _midnight(made).alias("day")
+    )
     images = images_by_scan_path(files, mount).select(
         "file_path", written, "size_bytes", F.explode(possible_days).alias("day")
     )
+    if max_lateness_days is not None:
+        # A row's day lies up to two days before its time.
+        delay = f"{max_lateness_days + 2} days"
+        scans, images = scans.withWatermark("day", delay), images.withWatermark("day", delay)
     pairs = (
-        scans.select("slide_id", "barcode", made, "file_path", made.cast("date").alias("day"))
-        .join(images, ["file_path", "day"])
-        .where(written.between(made, made + max_delay))
-        .select(
-            "slide_id",
-            "barcode",
-            made,
-            written,
-            "size_bytes",
-            seconds_between(made, written).alias("delay_seconds"),
-        )
+        scans.join(images, ["file_path", "day"])
+        .where(written.between(made, made + MAX_FILE_DELAY))
+        .withColumn("delay_seconds", seconds_between(made, written))
+        .drop("file_path", "day")
     )
     return StoredStream(pairs, location)
+
+
+def _midnight(time: Column) -> Column:
+    """The start of a time's day as an instant, the only type that can carry a watermark."""
+    return time.cast("date").cast("timestamp")
