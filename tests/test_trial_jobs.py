@@ -9,6 +9,7 @@ from tests.support import assert_matches_sql, bag, files_below, rows_of, write_t
 from trialweave.plans.assays.jobs import assay_unpivot
 from trialweave.plans.dashboard.extract import DISPLAY_ORDER
 from trialweave.plans.dashboard.jobs import trial_dashboard
+from trialweave.plans.dashboard.sql import DASHBOARD_WITH_EVERY_STATUS
 from trialweave.plans.lab import jobs as lab
 from trialweave.plans.lab import sql as lab_sql
 from trialweave.plans.lab.history import ContainerRegister
@@ -126,6 +127,11 @@ def test_the_dashboard_loses_no_row_and_invents_no_match(spark, tmp_path):
     assert published.select(*shown).collect() == expected
 
 
+def test_the_dashboard_can_pair_every_status(spark, hostile):
+    extract = trial_dashboard(spark, hostile, every_status=True)
+    assert_matches_sql(extract, DASHBOARD_WITH_EVERY_STATUS, hostile)
+
+
 @pytest.mark.parametrize(("match_nulls", "shortfalls"), [(True, [0]), (False, [-1, 1])])
 def test_unlabelled_rows_meet_only_if_nulls_match(spark, tmp_path, match_nulls, shortfalls):
     shipped = {**FILE, "shipped_to": "Central Biorepository"}

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from trialweave.functions.text import normalize_id
 from trialweave.operators.columns import drop_columns, prefix_columns
 from trialweave.operators.joins import hot_keys, outer_join
+from trialweave.operators.ranking import latest_per_key
 from trialweave.operators.reshape import stack
+from trialweave.plans.subjects.roster import SUBJECT
+from trialweave.workspace import materialize
 
 # The order of the extract, ascending with nulls first. The barcodes at the end only break ties,
 # so that a run of otherwise equal rows can be sorted by several tasks.
@@ -24,7 +27,12 @@ DISPLAY_ORDER = (
 
 
 def combine(
-    statuses: DataFrame, visits: DataFrame, containers: DataFrame, lineage: DataFrame
+    statuses: DataFrame,
+    visits: DataFrame,
+    containers: DataFrame,
+    lineage: DataFrame,
+    *,
+    every_status: bool = False,
 ) -> DataFrame:
     """Join the four listings so that no row of any is lost, in display order.
 
@@ -32,6 +40,10 @@ def combine(
     their own, since nothing links a visit to a container. Each row then gets the subject of the
     first screening number it has: the visit's, the container's or the root's. Columns start with
     ``clin_``, ``lab_`` or ``repo_`` after their source, and null keys match nothing.
+
+    A subject who is in several exports has several status rows. The newest is paired with the
+    visits and containers and the others stand alone, so that nothing is counted once per export.
+    With ``every_status`` all of them are paired.
     """
     specimens = _full_join(
         prefix_columns(containers, "lab_"),
@@ -39,10 +51,8 @@ def combine(
         ["lab_study_id", "lab_specimen_id"],
         ["repo_study_id", "repo_l1_barcode"],
     )
-    visits = visits.select("study_id", "screening_number", "visit_name", "visit_date")
-    activity = stack(
-        prefix_columns(visits, "clin_", keep=["study_id", "screening_number"]), specimens
-    )
+    visits = visits.select(*SUBJECT, "visit_name", "visit_date")
+    activity = stack(prefix_columns(visits, "clin_", keep=SUBJECT), specimens)
     subject = F.coalesce("screening_number", "lab_screening_number", "repo_l1_screening_number")
     activity = activity.withColumns(
         {
@@ -51,13 +61,15 @@ def combine(
         }
     )
     subjects = prefix_columns(statuses, "clin_")
-    extract = _full_join(
-        subjects.withColumn("subject", normalize_id("clin_screening_number")),
-        activity,
-        ["clin_study_id", "subject"],
-        ["study_id", "screening_number"],
-    )
-    keys = ["subject", "study_id", "screening_number", "lab_study_id", "repo_study_id"]
+    subjects = subjects.withColumn("subject", normalize_id("clin_screening_number"))
+    person = ["clin_study_id", "subject"]
+    if every_status:
+        extract = _full_join(subjects, activity, person, SUBJECT)
+    else:
+        subjects = materialize(subjects)
+        newest = latest_per_key(subjects, person, ["clin_file_date", *subjects.columns])
+        extract = stack(_full_join(newest, activity, person, SUBJECT), subjects.exceptAll(newest))
+    keys = ["subject", *SUBJECT, "lab_study_id", "repo_study_id"]
     study = F.coalesce("study_id", "clin_study_id").alias("study_id")
     return extract.select(study, *drop_columns(extract, keys).columns).orderBy(*DISPLAY_ORDER)
 

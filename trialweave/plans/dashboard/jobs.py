@@ -28,11 +28,13 @@ def trial_dashboard(
     *,
     study_ids: Sequence[str] | None = None,
     run_date: date = RUN_DATE,
+    every_status: bool = False,
     publish_to: str | None = None,
 ) -> DataFrame:
     """Put subjects, visits, lab containers and aliquot lineage into one wide extract.
 
-    With ``publish_to``, each study's part also replaces its CSV extract below that folder.
+    Visits and containers carry their subject's newest status or, with ``every_status``, are
+    repeated for each. With ``publish_to``, each study's CSV extract below that folder is replaced.
     """
     studies = read_table(spark, tables, "studies", study_ids)
     combined = extract.combine(
@@ -40,6 +42,7 @@ def trial_dashboard(
         roster_visits(studies, *read_tables(spark, tables, "subjects", "visits")),
         container_listing(current_containers(spark, tables, study_ids)),
         flatten_lineage(current_samples(spark, tables, study_ids)),
+        every_status=every_status,
     )
     if publish_to is not None:
         StudyExtracts(spark, publish_to, "csv").publish(combined, order=extract.DISPLAY_ORDER)

@@ -6,9 +6,20 @@ from trialweave.plans.sql_terms import present
 from trialweave.plans.subjects.sql import SUBJECT_STATUS, SUBJECT_VISITS
 
 _NO_TAIL = r"'^(-?[0-9]+)\.0+$', '\1'"
+_STATUS_ORDER = """file_date therapeutic_area full_title molecule_name screening_number
+    patient_number arm_name cohort_name indication gender dob site_number site_name site_country
+    principal_investigator subject_status file_name""".split()
+_NEWEST_FIRST = ", ".join(f"clin_{name} DESC NULLS LAST" for name in _STATUS_ORDER)
 
-TRIAL_DASHBOARD = rf"""
-WITH clin AS (SELECT COLUMNS(*) AS 'clin_\0' FROM ({SUBJECT_STATUS})),
+
+def _dashboard(paired: str) -> str:
+    return rf"""
+WITH statuses AS (SELECT COLUMNS(*) AS 'clin_\0' FROM ({SUBJECT_STATUS})),
+clin AS (
+    SELECT *, regexp_replace(clin_screening_number, {_NO_TAIL}) AS subject,
+        row_number() OVER (PARTITION BY clin_study_id, subject ORDER BY {_NEWEST_FIRST}) AS recency
+    FROM statuses
+),
 lab AS (SELECT COLUMNS(*) AS 'lab_\0' FROM ({LAB_CONTAINER_LOAD})),
 repo AS (SELECT COLUMNS(*) AS 'repo_\0' FROM ({SPECIMEN_LINEAGE})),
 activity AS (
@@ -20,12 +31,16 @@ activity AS (
         * EXCLUDE (lab_study_id, repo_study_id)
     FROM lab FULL JOIN repo ON lab_study_id = repo_study_id AND lab_specimen_id = repo_l1_barcode
 )
-SELECT coalesce(study_id, clin_study_id) AS study_id, * EXCLUDE (study_id, screening_number)
+SELECT coalesce(study_id, clin_study_id) AS study_id,
+    * EXCLUDE (study_id, screening_number, subject, recency)
 FROM clin FULL JOIN activity ON clin_study_id = study_id
-    AND regexp_replace(clin_screening_number, {_NO_TAIL})
-        = regexp_replace(screening_number, {_NO_TAIL})
+    AND if({paired}, subject, NULL) = regexp_replace(screening_number, {_NO_TAIL})
 """
 
+
+TRIAL_DASHBOARD = _dashboard("recency = 1")
+DASHBOARD_WITH_EVERY_STATUS = _dashboard("true")
+
 _SUBJECT_TEXTS = """screening_number patient_number arm_name cohort_name indication gender
     site_number site_name site_country principal_investigator""".split()
 
