@@ -12,7 +12,7 @@ from trialweave.sources.landing import records, with_labels
 
 
 def check_structure(files: DataFrame) -> DataFrame:
-    """Count each file's structural faults. Every file is judged in place, without a shuffle."""
+    """Count each file's structural faults. Its records are checked in place, not shuffled."""
     labels, rows = F.col("labels"), F.col("records")
     width = F.array_size(labels)
     ragged = F.filter(rows, lambda cells: F.array_size(cells) != width)

@@ -86,7 +86,7 @@ def not_yet_stored(scans: DataFrame, stored: DataFrame) -> DataFrame:
     return attach(scans, stored.select(*scan).distinct(), scan, "left_anti", match_nulls=True)
 
 
-def review_unseen(scans: DataFrame, stored: DataFrame, files: DataFrame, mount: str) -> DataFrame:
+def find_unseen(scans: DataFrame, stored: DataFrame, files: DataFrame, mount: str) -> DataFrame:
     """The last scans that are not stored, with whether the slide is known and the image there."""
     latest = last_booked(scans.select("barcode", "slide_id", "scan_date", "file_path"))
     known = stored.groupBy("barcode").agg(F.lit(True).alias("known_barcode"))

@@ -164,7 +164,7 @@ def unseen_scans(
 ) -> DataFrame:
     """Find the last scans that the inventory sheet lacks, and whether each can be taken in."""
     library, files = _library(spark, tables, prefix), _files(spark, tables, mount, crawl)
-    return inventory.review_unseen(library, _typed_sheet(spark, tables), files, mount)
+    return inventory.find_unseen(library, _typed_sheet(spark, tables), files, mount)
 
 
 def slide_inventory_refresh(

@@ -8,7 +8,7 @@ RUN_DATE = date(2024, 2, 1)
 # The studies whose extracts are refreshed.
 ACTIVE_STUDIES = ("ZT30100",)
 
-# Models learn from what was known before this day and are judged on what came after.
+# Models learn from what was known before this day and are scored on what came after.
 TRAINING_CUTOFF = date(2023, 7, 1)
 
 # Where the image share is mounted, how the slide library's paths start, and the slide viewer.

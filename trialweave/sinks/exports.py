@@ -36,7 +36,8 @@ def is_fresh(modified: str, run_date: date) -> Column:
 class StudyExtracts:
     """One extract per study, in the folder ``extract_study=<study id in lower case>``.
 
-    Below that, a folder named by the exact id keeps apart studies that differ only in case.
+    Below that, a folder named by the id's exact spelling keeps apart studies that differ only in
+    case. Folder names are percent-encoded, so any id is safe on any file system.
     """
 
     def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet"):
@@ -49,7 +50,7 @@ class StudyExtracts:
         """The rows whose study has no extract yet."""
         if not folders.exists(self._spark, self._location):
             return rows
-        published = self.read(StructType().add("study_id", "string")).select("study_id")
+        published = self.read("study_id string").select("study_id")
         return rows.join(published.distinct(), "study_id", "left_anti")
 
     def publish(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
@@ -57,19 +58,22 @@ class StudyExtracts:
 
         Each file is sorted by ``order``.
         """
+        address = {
+            "extract_study": F.url_encode(F.lower("study_id")),
+            "spelling": F.url_encode("study_id"),
+        }
         (
-            rows.withColumn("extract_study", F.lower("study_id"))
-            .sortWithinPartitions("extract_study", "study_id", *order)
+            rows.withColumns(address)
+            .sortWithinPartitions(*address, *order)
             .write.mode("overwrite")
             .options(partitionOverwriteMode="dynamic", **self._options)
-            .partitionBy("extract_study", "study_id")
+            .partitionBy(*address)
             .save(self._location, self._format)
         )
 
-    def read(self, schema: StructType) -> DataFrame:
-        """Everything that is published, given the schema of the published rows."""
-        with_folder = StructType(list(schema)).add("extract_study", "string")
-        reader = self._spark.read.options(**self._options)
-        # Spark names the folder of an empty id as it would that of a null.
-        rows = reader.load(self._location, self._format, with_folder)
-        return rows.fillna("", ["extract_study", "study_id"]).select("extract_study", *schema.names)
+    def read(self, schema: StructType | str) -> DataFrame:
+        """Everything that is published, given its schema, with the ``extract_study`` in front."""
+        reader = self._spark.read.options(recursiveFileLookup="true", **self._options)
+        # CSV reads an empty id as null.
+        rows = reader.load(self._location, self._format, schema).fillna("", "study_id")
+        return rows.select(F.lower("study_id").alias("extract_study"), "*")

@@ -64,7 +64,7 @@ def feed_ingest(arrivals: DataFrame, location: str, *, feed_root: str = FEED_ROO
         .when(F.col("date").isNull(), "missing_date")
         .when(F.col("reading_date").isNull(), "unreadable_date")
     )
-    judged = records.withColumn("reason", fault).select(
+    checked = records.withColumn("reason", fault).select(
         "file_path",
         F.when(has_labels, F.col("index") + 1).cast("bigint").alias("record_number"),
         file_date("file_path").alias("file_date"),
@@ -75,7 +75,7 @@ def feed_ingest(arrivals: DataFrame, location: str, *, feed_root: str = FEED_ROO
         F.when(reason.isNotNull(), F.col("record")).alias("record"),
         F.when(reason.isNull(), "accepted").otherwise("quarantined").alias("verdict"),
     )
-    return StoredStream(judged, location, partition_by=["verdict"])
+    return StoredStream(checked, location, partition_by=["verdict"])
 
 
 def accepted_readings(ingested: DataFrame) -> DataFrame:
