@@ -24,6 +24,7 @@ from trialweave.sinks.exports import export_csv
 from trialweave.sources.database import Database
 from trialweave.sources.filesystem import crawl
 from trialweave.streaming import jobs as streams
+from trialweave.workspace import temporary_steps
 
 
 def _jobs_in(*modules) -> dict[str, Callable]:
@@ -61,7 +62,8 @@ def _list(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job, spark = BATCH_JOBS[options.job], build_session(options.master)
-    _deliver(job(spark, options.tables, **options.parameters), options)
+    with temporary_steps(spark):
+        _deliver(job(spark, options.tables, **options.parameters), options)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -71,7 +73,9 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _crawl(options: argparse.Namespace) -> None:
-    _deliver(describe_tree(crawl(build_session(options.master), options.roots)), options)
+    spark = build_session(options.master)
+    with temporary_steps(spark):
+        _deliver(describe_tree(crawl(spark, options.roots)), options)
 
 
 def _extract(options: argparse.Namespace) -> None:

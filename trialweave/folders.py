@@ -1,22 +1,24 @@
-"""Looking into an output folder, through the same file system that Spark writes it with."""
+"""Output folders, reached through the same file system that Spark writes them with."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
-    files, path = _resolve(spark, location)
+    files, path = resolve(spark, location)
     return files.exists(path)
 
 
 def names_in(spark: SparkSession, location: str) -> list[str]:
     """The names directly in a folder; none if it does not exist."""
-    files, path = _resolve(spark, location)
+    files, path = resolve(spark, location)
     if not files.exists(path):
         return []
     return [entry.getPath().getName() for entry in files.listStatus(path)]
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a location, and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

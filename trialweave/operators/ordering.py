@@ -7,11 +7,11 @@ then corrected by what the pieces before it add up to.
 Rows that tie on the whole order stay in one piece, so end the order with a unique column.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trialweave.functions.base import ColumnOrName, as_column, quoted
@@ -79,42 +79,44 @@ def scan_groups(
     all groups from 0, by keys and then order.
     """
     pieces = _sort_into_pieces(rows, [*keys, *order])
-    group = F.struct(*keys).alias("_group")
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_pieces = before.partitionBy("_group").orderBy("_piece")
-    earlier_rows = before.partitionBy("_piece", *keys).orderBy("_place")
-
-    # Only a piece's first group can have begun earlier, so this has at most one row per piece.
-    carried = (
-        pieces.groupBy(*keys, "_piece")
-        .agg(*[each.fold(each.value).alias(name) for name, each in running.items()])
-        .select(group, "_piece", *running)
-        .select(
-            "_group",
-            "_piece",
-            F.count("*").over(earlier_pieces).alias("_pieces_before"),
-            F.struct(
-                *[
-                    each.fold(F.col(name)).over(earlier_pieces).alias(name)
-                    for name, each in running.items()
-                ]
-            ).alias("_carried"),
-        )
-        .where(F.col("_pieces_before") > 0)
-    )
+    earlier_rows = _preceding(["_piece", *keys], "_place")
     results = [
         each.finish(F.col("_carried")[name], each.fold(each.value).over(earlier_rows)).alias(name)
         for name, each in running.items()
     ]
     if table_index is not None:
         results.insert(0, _rows_before(pieces).alias(table_index))
+    grouped = pieces.withColumn("_group", F.struct(*keys))
     return (
-        pieces.select("*", group)
-        .join(F.broadcast(carried), ["_piece", "_group"], "left")
+        grouped.repartitionById(len(pieces.inputFiles()), "_piece")
+        .join(F.broadcast(_carried_over(grouped, running)), ["_piece", "_group"], "left")
         .select(*map(quoted, rows.columns), *results)
     )
 
 
+def _preceding(within: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _carried_over(pieces: DataFrame, running: Mapping[str, Running]) -> DataFrame:
+    """What a group adds up to in the pieces before each of its pieces.
+
+    Only a piece's first group can have begun earlier, so there are at most two rows per piece.
+    """
+    first_groups = pieces.where((F.col("_piece") > 0) & (F.col("_place") == 0)).select("_group")
+    earlier_pieces = _preceding(["_group"], "_piece")
+    totals = [each.fold(each.value).alias(name) for name, each in running.items()]
+    carried = [
+        each.fold(F.col(name)).over(earlier_pieces).alias(name) for name, each in running.items()
+    ]
+    return (
+        pieces.join(F.broadcast(first_groups), "_group", "left_semi")
+        .groupBy("_group", "_piece")
+        .agg(*totals)
+        .select("_group", "_piece", F.struct(*carried).alias("_carried"))
+    )
+
+
 def _sort_into_pieces(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort, and note each row's ``_piece`` and its ``_place`` in it.
 
@@ -122,8 +124,8 @@ def _sort_into_pieces(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFra
     """
     numbered = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
     place = F.col("_place")
-    parts = {"_piece": F.shiftright(place, _COUNTER_BITS), "_place": place % 2**_COUNTER_BITS}
-    return materialize(numbered.withColumns(parts))
+    piece = F.shiftright(place, _COUNTER_BITS).cast("int")
+    return materialize(numbered.withColumns({"_piece": piece, "_place": place % 2**_COUNTER_BITS}))
 
 
 def _rows_before(pieces: DataFrame) -> Column:
@@ -131,4 +133,4 @@ def _rows_before(pieces: DataFrame) -> Column:
     sizes = dict(pieces.groupBy("_piece").count().collect())
     starts = accumulate((sizes.get(piece, 0) for piece in range(max(sizes, default=0))), initial=0)
     piece_starts = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
-    return F.get(piece_starts, F.col("_piece").cast("int")) + F.col("_place")
+    return F.get(piece_starts, "_piece") + F.col("_place")

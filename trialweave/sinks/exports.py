@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trialweave.sinks import folders
+from trialweave import folders
 from trialweave.sources.delimited import CSV_DIALECT
 
 # Times are exported as date text, so that they read back like any vendor's.

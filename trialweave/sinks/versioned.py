@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trialweave import folders
 from trialweave.operators.ranking import latest_per_key
 from trialweave.operators.reshape import stack
-from trialweave.sinks import folders
 
 
 class VersionedTable:

@@ -5,10 +5,17 @@ Intermediate results are written there as tables, so a lost executor costs only
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialweave import folders
+
+_steps_to_remove: ContextVar[list[str]] = ContextVar("steps_to_remove")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -44,4 +51,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table lets later steps read only some columns, and it gives the
     planner a true size instead of an estimate that is multiplied by every join of a loop.
     """
-    return store(rows, new_folder(rows.sparkSession, "step"))
+    step = new_folder(rows.sparkSession, "step")
+    _steps_to_remove.get([]).append(step)
+    return store(rows, step)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that :func:`materialize` made inside it.
+
+    A job's result may read from those, so write it out before the block ends.
+    """
+    steps: list[str] = []
+    token = _steps_to_remove.set(steps)
+    try:
+        yield
+    finally:
+        _steps_to_remove.reset(token)
+        for step in steps:
+            files, path = folders.resolve(spark, step)
+            files.delete(path, True)
