@@ -108,7 +108,8 @@ def test_scanner_properties_in_each_layout(spark, tmp_path):
         "h.tiff": None,
     }
     files = [{"file_path": path, "head_bytes": head} for path, head in heads.items()]
-    found = jobs.slide_vendor_format_properties(spark, write_tables(tmp_path, slide_files=files))
+    tables = write_tables(tmp_path, slide_files=files)
+    found = jobs.slide_vendor_format_properties(spark, tables)
     assert set(rows_of(found, "file_path", "layout")) == set(
         zip(heads, ["tiff", "tiff", "bigtiff", "bigtiff", "ini", "unknown", "unknown", "unknown"])
     )
@@ -126,6 +127,11 @@ def test_scanner_properties_in_each_layout(spark, tmp_path):
     )
     assert ("NoLayers", "1") in rows_of(found, "property", "value")
 
+    measured = jobs.slide_magnification(spark, tables, any_format=True)
+    assert rows_of(measured, "file_path", "max_magnification") == bag(
+        zip(heads, ["40x", "2.5x", "20x", "10x", "20x", "Null", "Null", "Null"])
+    )
+
 
 def test_a_directory_behind_the_pixel_data_is_found(spark, tmp_path):
     pixels, head = 5_000_000, tiff_head("v1|AppMag = 40", ">", text_first=True)

@@ -1,6 +1,7 @@
 """The slide inventory: one row per glass slide, kept from run to run."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,10 +120,17 @@ class SlideInventory:
             raise FileExistsError(f"There is already an inventory in {self._location}")
         self._slides.write(type_sheet(sheet))
 
-    def refresh(self, scans: DataFrame, files: DataFrame, mount: str, viewer_base: str) -> None:
+    def refresh(
+        self,
+        scans: DataFrame,
+        files: DataFrame,
+        mount: str,
+        viewer_base: str,
+        measure: Callable[[DataFrame], DataFrame] = with_magnification,
+    ) -> None:
         """Take in the last scans that are unseen and have an image; keep the newest per slide.
 
-        Only the heads of those images are read. Slides that left the database stay, and on equal
+        Only those images are passed to ``measure``. Slides that left the database stay. On equal
         times a stored row wins over a new one and an earlier sheet row over a later one.
         """
         stored = self.read()
@@ -133,7 +141,7 @@ class SlideInventory:
             ["scan_path"],
             "inner",
         )
-        measured = with_magnification(located).withColumn("file_path", F.col("scan_path"))
+        measured = measure(located).withColumn("file_path", F.col("scan_path"))
         version = self._slides.latest_version() + 1
         self._intake.write(measured.select(*INVENTORY_COLUMNS, "outcome"), version)
         if not self.unreadable_images().isEmpty():

@@ -6,7 +6,7 @@ that stores something does so below ``output``, by default in a new folder of th
 space.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,10 +101,18 @@ def slide_storage_summary(
 
 
 def slide_magnification(
-    spark: SparkSession, tables: str, *, mount: str = IMAGE_MOUNT, crawl: bool = False
+    spark: SparkSession,
+    tables: str,
+    *,
+    mount: str = IMAGE_MOUNT,
+    crawl: bool = False,
+    any_format: bool = False,
 ) -> DataFrame:
-    """Read the scanning magnification of every image from its header."""
-    measured = with_magnification(share.images(_files(spark, tables, mount, crawl)))
+    """Read the scanning magnification of every image from its header.
+
+    With ``any_format``, lens tags, XML and INI headers count as well as TIFF descriptions.
+    """
+    measured = _measure(any_format)(share.images(_files(spark, tables, mount, crawl)))
     return measured.select("file_path", "max_magnification", "outcome")
 
 
@@ -175,17 +183,18 @@ def slide_inventory_refresh(
     viewer_base: str = VIEWER_BASE,
     mount: str = IMAGE_MOUNT,
     crawl: bool = False,
+    any_format: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Merge unseen scans, with size and magnification, into the inventory stored at ``output``.
 
-    The first run imports the inventory sheet.
+    The first run imports the inventory sheet. For ``any_format``, see :func:`slide_magnification`.
     """
     stored = inventory.SlideInventory(spark, output or new_folder(spark, "slide-inventory"))
     if not stored.exists():
         stored.import_sheet(read_table(spark, tables, "slide_inventory"))
     library, files = _library(spark, tables, prefix), _files(spark, tables, mount, crawl)
-    stored.refresh(library, files, mount, viewer_base)
+    stored.refresh(library, files, mount, viewer_base, _measure(any_format))
     return stored.read()
 
 
@@ -214,6 +223,10 @@ def _library(spark: SparkSession, tables: str, prefix: str) -> DataFrame:
     return scans.library_scans(read_table(spark, tables, "slides"), prefix)
 
 
+def _measure(any_format: bool) -> Callable[[DataFrame], DataFrame]:
+    return properties.with_any_magnification if any_format else with_magnification
+
+
 def _typed_sheet(spark: SparkSession, tables: str) -> DataFrame:
     return inventory.type_sheet(read_table(spark, tables, "slide_inventory"))
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.base import look_up
 from trialweave.functions.paths import file_extension
+from trialweave.functions.text import normalize_id
+from trialweave.operators.joins import attach
 from trialweave.sources.slide_images import (
     BIG_TIFF,
     CLASSIC_TIFF,
@@ -12,7 +14,9 @@ from trialweave.sources.slide_images import (
     kind_of,
     tag_of,
     with_heads,
+    with_magnification,
 )
+from trialweave.workspace import materialize
 
 # The TIFF tags that are known by name. Others are reported by number.
 TAG_NAMES = {
@@ -89,6 +93,24 @@ def scanner_properties(files: DataFrame) -> DataFrame:
     )
 
 
+def with_any_magnification(files: DataFrame) -> DataFrame:
+    """As ``with_magnification``, but where that finds none, take any format's objective power."""
+    heads = materialize(with_heads(files))
+    powers = (
+        scanner_properties(heads)
+        .where(F.col("standard_name") == "objective_power")
+        .groupBy("file_path")
+        .agg(F.max(normalize_id("value")).alias("power"))
+    )
+    other = F.when(F.col("outcome") != "found", F.concat("power", F.lit("x")))
+    completed = {
+        "max_magnification": F.coalesce(other, "max_magnification"),
+        "outcome": F.when(other.isNotNull(), "found").otherwise(F.col("outcome")),
+    }
+    measured = attach(with_magnification(heads), powers, ["file_path"])
+    return measured.withColumns(completed).drop("power")
+
+
 def _property(name: Column, value: Column) -> Column:
     return F.struct(name.alias("property"), value.alias("value"))
 
