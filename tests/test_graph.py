@@ -119,6 +119,13 @@ def test_connected_components(spark, links):
     assert partition_of(graph.connected_components(frame(spark, links))) == expected
 
 
+def test_unknown_second_parents_do_not_slow_a_long_chain(spark):
+    chain = long_chain()[:CHAIN]
+    links = chain + [(scope, node, "absent") for scope, node, _ in chain]
+    expected = [("chain", f"n{at}", "n0", at) for at in range(CHAIN)]
+    assert rows_of(graph.nearest_roots(frame(spark, links))) == bag(expected)
+
+
 def test_chain_ends(spark):
     chain = long_chain()[:CHAIN]
     expected = [("chain", f"n{at}", "n0", at) for at in range(CHAIN)]

@@ -2,6 +2,7 @@
 
 import re
 import string
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +16,15 @@ MISSING_MARKERS = ("", "NA", "N/A", "NULL", "NaN")
 QUALIFIERS = ("Samples.", "Specimens.", "Sample.", "Specimen.", "Assays.", "Study.")
 
 
+@cache
+def _missing_markers() -> Column:
+    return F.lit(list(MISSING_MARKERS))
+
+
 def is_present(cell: ColumnOrName) -> Column:
     """Whether a cell is not a missing marker; null for a null cell."""
     # With isin, the code generated for a wide row grows past what the JVM will compile.
-    return ~F.array_contains(F.lit(list(MISSING_MARKERS)), as_column(cell))
+    return ~F.array_contains(_missing_markers(), as_column(cell))
 
 
 def null_if_missing(cell: ColumnOrName) -> Column:

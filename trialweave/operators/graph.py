@@ -8,7 +8,8 @@ not restart the walk. Long chains take a number of passes that grows with the lo
 length, and no step pairs a node's parents with its children.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ _NODE = ["scope", "node"]
 _PARENT = ["scope", "parent"]
 
 _PASSES_PER_RANKING = 4
+_PASSES_PER_COMPACTION = 8
 
 
 def nearest_roots(links: DataFrame) -> DataFrame:
@@ -36,10 +38,8 @@ def nearest_roots(links: DataFrame) -> DataFrame:
         *_NODE, F.struct(F.lit(0).alias("steps"), F.col("node").alias("root")).alias("label")
     )
 
-    def one_link_further(label: Column) -> Column:
-        return label.withField("steps", label["steps"] + F.col("steps"))
-
-    reached = _hand_down(_with_shortcuts(links), roots, advance=one_link_further)
+    further = F.col("label").withField("steps", F.col("label.steps") + F.col("steps"))
+    reached = _reach(links, roots, _Relay(offer=further))
     return (
         stack(reached, links.select(*_NODE))
         .groupBy(*_NODE)
@@ -76,13 +76,11 @@ def chain_ends(links: DataFrame) -> DataFrame:
 def descendants(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Extend ``starts`` (``scope``, ``node``, ``origin``) to all nodes below, once per origin.
 
-    ``starts`` must be distinct, and should be stored, since every pass reads it.
+    ``starts`` should be stored, since they are read several times.
     """
-    starts = starts.withColumn("label", F.lit(0))
-    if starts.isEmpty():
-        return starts.drop("label")
     links = materialize(links.where(F.col("parent").isNotNull()).distinct())
-    return _hand_down(_with_shortcuts(links), starts, apart_by=["origin"]).drop("label")
+    reached = _reach(links, starts.withColumn("label", F.lit(0)), _Relay(F.lit(0), ["origin"]))
+    return reached.drop("label").distinct()
 
 
 def cycle_groups(links: DataFrame) -> DataFrame:
@@ -154,6 +152,10 @@ def _as_parents(nodes: DataFrame) -> DataFrame:
     return nodes.withColumnRenamed("node", "parent")
 
 
+def _parent_nodes(links: DataFrame) -> DataFrame:
+    return links.select(*_PARENT).distinct().toDF(*_NODE)
+
+
 def _ranked(node: str, seed: int = 0) -> Column:
     """A node as a value that sorts in a scrambled order, which no numbering scheme lines up."""
     return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
@@ -165,14 +167,20 @@ def _move_nodes(links: DataFrame, merged_into: DataFrame) -> DataFrame:
 
 
 def _with_shortcuts(links: DataFrame) -> DataFrame:
-    """Add links that skip 2, 4, 8, ... ``steps`` along each node's line of least parents.
+    """Add links that skip 2, 4, 8, ... ``steps`` along one line of each node's parents.
 
+    The line goes by the least parent that has a parent itself, so shallow trees drop out at once.
     A shortcut remembers the least node that it passes. Two halves with the same least node have
     gone around a cycle and are not joined, which ends the doubling on any graph.
     """
     links = links.where(F.col("node") != F.col("parent"))
     levels = [links.withColumn("steps", F.lit(1))]
-    jumps = links.groupBy(*_NODE).agg(F.min("parent").alias("parent"), F.col("node").alias("least"))
+    with_parents = _as_parents(links.select(*_NODE).distinct())
+    jumps = materialize(
+        attach(links, with_parents, _PARENT, "left_semi")
+        .groupBy(*_NODE)
+        .agg(F.min("parent").alias("parent"), F.col("node").alias("least"))
+    )
     while True:
         second_halves = jumps.toDF(*_PARENT, "beyond", "least_beyond")
         jumps = materialize(
@@ -189,30 +197,51 @@ def _with_shortcuts(links: DataFrame) -> DataFrame:
         levels.append(jumps.select(*_NODE, "parent", F.lit(2 ** len(levels)).alias("steps")))
 
 
-def _hand_down(
-    links: DataFrame,
-    starts: DataFrame,
-    *,
-    apart_by: Sequence[str] = (),
-    advance: Callable[[Column], Column] = lambda label: label,
-) -> DataFrame:
-    """Hand each node's ``label`` to its children until no node is offered a lesser one.
+@dataclass(frozen=True)
+class _Relay:
+    """How nodes pass a ``label`` to their children, each of which keeps the least it is offered.
 
-    Returns every label that a node ever accepted. Only labels that just changed are handed on.
-    Labels with different ``apart_by`` values don't compete.
+    ``offer`` is an expression of the parent's label and the link's ``steps``. Labels with different
+    ``apart_by`` values don't compete.
     """
-    holder = [*_NODE, *apart_by]
-    accepted = changed = starts
-    while True:
-        offers = attach(links, _as_parents(changed), _PARENT, "inner").select(
-            *holder, advance(F.col("label")).alias("offer")
-        )
-        is_held = F.col("label") <= F.col("offer")
-        better = attach(offers, accepted, holder, "left_anti", also=is_held)
-        changed = materialize(better.groupBy(*holder).agg(F.min("offer").alias("label")))
-        if changed.isEmpty():
-            return accepted
-        accepted = stack(accepted, changed)
+
+    offer: Column
+    apart_by: Sequence[str] = ()
+
+    def once(self, links: DataFrame, labels: DataFrame) -> DataFrame:
+        """The labels that are offered one link further down."""
+        offers = attach(links, _as_parents(labels), _PARENT, "inner")
+        return offers.select(*_NODE, *self.apart_by, self.offer.alias("label"))
+
+    def until_settled(self, links: DataFrame, starts: DataFrame) -> list[DataFrame]:
+        """The labels that nodes go on to accept. Only those that just changed are passed on."""
+        holder = [*_NODE, *self.apart_by]
+
+        def least(labels: DataFrame) -> DataFrame:
+            return materialize(labels.groupBy(*holder).agg(F.min("label").alias("label")))
+
+        changed, accepted = starts, []
+        while True:
+            held = stack(starts, *accepted).withColumnRenamed("label", "held")
+            offers, no_better = self.once(links, changed), F.col("held") <= F.col("label")
+            changed = least(attach(offers, held, holder, "left_anti", also=no_better))
+            if changed.isEmpty():
+                return accepted
+            accepted.append(changed)
+            if len(accepted) > _PASSES_PER_COMPACTION:
+                accepted = [least(stack(*accepted))]
+
+
+def _reach(links: DataFrame, starts: DataFrame, relay: _Relay) -> DataFrame:
+    """Labels for the ``starts`` and all nodes below them, among which is each node's least.
+
+    Most nodes are leaves and pass nothing on. The loop runs without them, and one join serves them.
+    """
+    links = links.where(F.col("parent").isNotNull())
+    inner = materialize(attach(links, _parent_nodes(links), _NODE, "left_semi"))
+    feeding = materialize(attach(starts, _parent_nodes(inner), _NODE, "left_semi"))
+    labels = stack(starts, *relay.until_settled(_with_shortcuts(inner), feeding))
+    return stack(labels, relay.once(links.withColumn("steps", F.lit(1)), labels))
 
 
 def _trim(links: DataFrame) -> DataFrame:
@@ -223,9 +252,8 @@ def _trim(links: DataFrame) -> DataFrame:
     """
     links, remaining = links.withColumn("far", F.col("parent")), None
     for passes in count(1):
-        with_children = links.select(*_PARENT).distinct().toDF(*_NODE)
         onward = links.groupBy(*_NODE).agg(F.when(F.count("*") == 1, F.min("far")))
-        inner = attach(links, with_children, _NODE, "left_semi")
+        inner = attach(links, _parent_nodes(links), _NODE, "left_semi")
         links = materialize(
             attach(inner, onward.toDF("scope", "far", "beyond"), ["scope", "far"], "inner").select(
                 *_NODE, "parent", F.coalesce("beyond", "far").alias("far")
@@ -246,10 +274,10 @@ def _first_above_and_below(links: DataFrame) -> DataFrame:
     nodes = stack(links, _reversed(links)).select(*_NODE).distinct()
     nodes = nodes.withColumn("label", _ranked("node"))
     paths = _with_shortcuts(links)
-    labels = _hand_down(
-        stack(facing(paths, True), facing(_reversed(paths), False)),
-        stack(facing(nodes, True), facing(nodes, False)),
-    ).select("scope.*", "node", "label")
+    both_ways = stack(facing(paths, True), facing(_reversed(paths), False))
+    starts = materialize(stack(facing(nodes, True), facing(nodes, False)))
+    accepted = _Relay(F.col("label")).until_settled(materialize(both_ways), starts)
+    labels = stack(starts, *accepted).select("scope.*", "node", "label")
     return labels.groupBy(*_NODE).agg(
         F.min(F.when(F.col("down"), F.col("label")))["node"].alias("above"),
         F.min(F.when(~F.col("down"), F.col("label")))["node"].alias("below"),
