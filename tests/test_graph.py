@@ -126,6 +126,11 @@ def test_unknown_second_parents_do_not_slow_a_long_chain(spark):
     assert rows_of(graph.nearest_roots(frame(spark, links))) == bag(expected)
 
 
+def test_compacting_labels_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_PASSES_PER_COMPACTION", 1)
+    test_nearest_roots(spark, tangle())
+
+
 def test_chain_ends(spark):
     chain = long_chain()[:CHAIN]
     expected = [("chain", f"n{at}", "n0", at) for at in range(CHAIN)]
