@@ -28,7 +28,7 @@ def side_by_side(request, check):
 
 
 @pytest.fixture(scope="module")
-def sample_checks(request, spark):
+def sample_outcomes(request, spark):
     def check(name):
         tables = sample_tables("sf0.01")
         assert_matches_sql(BATCH_JOBS[name](spark, tables), sql_for(name), tables)
@@ -37,7 +37,7 @@ def sample_checks(request, spark):
 
 
 @pytest.fixture(scope="module")
-def hostile_checks(request, spark, hostile):
+def hostile_outcomes(request, spark, hostile):
     """A check's result is the plans of the job's stored steps and of its last one."""
     job, store = threading.local(), workspace.store
 
@@ -57,10 +57,10 @@ def hostile_checks(request, spark, hostile):
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_tables(sample_checks, name):
-    sample_checks[name].result()
+def test_on_sample_tables(sample_outcomes, name):
+    sample_outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_hostile_tables_with_the_plans_of_large_ones(hostile_checks, name):
-    assert not re.findall(UNSCALABLE, hostile_checks[name].result())
+def test_on_hostile_tables_with_the_plans_of_large_ones(hostile_outcomes, name):
+    assert not re.findall(UNSCALABLE, hostile_outcomes[name].result())
