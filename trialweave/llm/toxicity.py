@@ -51,7 +51,7 @@ class ToxicityModel:
         """Add as ``into`` the probability that each whole text is toxic. Nothing is shuffled.
 
         The score depends on the text alone, so repeated rows tie. A null text counts as empty, and
-        a text without words scores 0. An empty table stays empty. Columns of any name pass
+        a blank text scores 0. An empty table stays empty. Columns of any name pass
         through, nulls included; one named ``into`` is replaced.
         """
         features, raw, calibrated = (spare_name(documents, n) for n in ("features", "raw", "fit"))
@@ -63,8 +63,7 @@ class ToxicityModel:
             curve = self.calibration
             columns = {curve.featuresCol: raw, curve.predictionCol: calibrated}
             rows = curve.transform(_with_vote(rows, self.trees, features, raw), columns)
-        has_words = F.col(features)[FEATURES.index("log_words")] > 0
-        score = F.when(has_words, F.col(calibrated)).otherwise(0.0)
+        score = F.when(or_empty(text).rlike(r"\S"), F.col(calibrated)).otherwise(0.0)
         return rows.withColumn(into, score).drop(features, raw, calibrated)
 
     def drop_toxic(

@@ -56,8 +56,8 @@ _BLANK_OUT[list(b"\"'(),-./:;<=>[\\]_`{|}~")] = ord(" ")
 _HIT_KINDS = ["listed", *(f"abuse_{level}" for level in PURITY_LEVELS)]
 _RATE_KINDS = [*LEXICONS, *_STYLES, "second_person", "masked", "masked_abuse", "aimed_abuse"]
 
+# A text's length is left out on purpose: a very long clean text must not look like a toxic one.
 FEATURES = [
-    "log_words",
     *(f"{kind}_rate" for kind in _RATE_KINDS),
     *(f"{kind}_{measure}" for kind in _HIT_KINDS for measure in ("rate", "recurring_rate")),
     "listed_peak",
@@ -147,7 +147,6 @@ def dense_features(texts: pa.Array, learned: Mapping[str, float]) -> pa.Array:
     in_passage = np.searchsorted(listed, listed + _PASSAGE_WORDS) - np.arange(len(listed))
 
     features = {
-        "log_words": np.log1p(n_words),
         "listed_peak": tokens.greatest(listed, in_passage),
         "second_person_closeness": tokens.greatest(places["abuse"], closeness),
     }
