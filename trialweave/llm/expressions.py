@@ -1,7 +1,6 @@
 """Column expressions and naming helpers that the corpus operators share."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +18,6 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(r"\S+"), 0)
 
 
-def lower_ascii(text: Column) -> Column:
-    """The text with A to Z in lower case and every other character as it is."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row.
 

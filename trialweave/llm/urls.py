@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.base import ColumnOrName, as_column, quoted
-from trialweave.llm.expressions import let, lower_ascii, or_empty, spare_name
+from trialweave.functions.text import ascii_lower
+from trialweave.llm.expressions import let, or_empty, spare_name
 from trialweave.llm.quality import failed_rules, measure
 from trialweave.operators.joins import attach
 from trialweave.workspace import materialize
@@ -61,7 +62,7 @@ class TemplateSettings:
 
 def host_of(url: ColumnOrName) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
-    return lower_ascii(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
+    return ascii_lower(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
 
 
 def path_of(url: ColumnOrName) -> Column:
