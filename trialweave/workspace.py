@@ -3,12 +3,10 @@
 Intermediate results are written there as tables, so a lost executor costs only its running tasks.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,19 +16,18 @@ _steps_to_remove: ContextVar[list[str]] = ContextVar("steps_to_remove")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, or else one in the session's warehouse.
+
+    A cluster whose warehouse is a local path must name one.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("/", "file:")) and context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return _local_folder()
-
-
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="trialweave-")
+    return f"{warehouse.rstrip('/')}/checkpoints"
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -51,9 +48,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table lets later steps read only some columns, and it gives the
     planner a true size instead of an estimate that is multiplied by every join of a loop.
     """
-    step = new_folder(rows.sparkSession, "step")
-    _steps_to_remove.get([]).append(step)
-    return store(rows, step)
+    return store(rows, _new_step(rows.sparkSession))
+
+
+class Passes:
+    """The successive states of a loop, of which only the newest is kept on disk."""
+
+    def __init__(self) -> None:
+        self._newest: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state and remove the one before, which must not be read again."""
+        spent, self._newest = self._newest, _new_step(rows.sparkSession)
+        stored = store(rows, self._newest)
+        if spent:
+            _remove_step(rows.sparkSession, spent)
+        return stored
 
 
 @contextmanager
@@ -69,5 +79,15 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
     finally:
         _steps_to_remove.reset(token)
         for step in steps:
-            files, path = folders.resolve(spark, step)
-            files.delete(path, True)
+            _remove_step(spark, step)
+
+
+def _new_step(spark: SparkSession) -> str:
+    step = new_folder(spark, "step")
+    _steps_to_remove.get([]).append(step)
+    return step
+
+
+def _remove_step(spark: SparkSession, step: str) -> None:
+    files, path = folders.resolve(spark, step)
+    files.delete(path, True)
