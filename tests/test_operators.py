@@ -21,6 +21,7 @@ from trialweave.operators.ranking import latest_per_key
 from trialweave.operators.reshape import stack, unpivot_present
 from trialweave.operators.similarity import one_edit_pairs
 from trialweave.session import session_settings
+from trialweave.workspace import materialize
 
 
 @pytest.fixture
@@ -118,21 +119,38 @@ def test_scan_groups_equals_window_functions_yet_splits_the_hot_group(lopsided):
 def test_salting_does_not_change_an_outer_join(spark, lopsided, how, match_nulls):
     keys = ["hot"] * 5 + ["a", "lone"] + ["hot but unmatched", None] * 7
     right = spark.createDataFrame(list(enumerate(keys)), "number int, other string")
-    salted = joins.outer_join(
-        lopsided,
-        right,
-        ["key"],
-        ["other"],
-        how,
-        hot_left=joins.hot_keys(lopsided, ["key"]),
-        hot_right=joins.hot_keys(right, ["other"]),
-        match_nulls=match_nulls,
-    )
+    salted = joins.outer_join(lopsided, right, ["key"], ["other"], how, match_nulls=match_nulls)
     plain = lopsided.join(right, F.expr("key <=> other" if match_nulls else "key = other"), how)
     assert rows_of(salted) == rows_of(plain)
     assert largest_share(salted) < 0.5 < largest_share(plain)
 
 
+@pytest.mark.usefixtures("as_at_scale")
+@pytest.mark.parametrize(("n_left", "n_right"), [(3, 9000), (9000, 3), (300, 300)])
+def test_identical_rows_of_one_partition_are_dealt_out_evenly(spark, monkeypatch, n_left, n_right):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 400)
+    left = spark.range(n_left, numPartitions=1).select(F.lit("hot").alias("key"))
+    right = spark.range(n_right, numPartitions=1).select(F.lit("hot").alias("other"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = joins.outer_join(materialize(left), materialize(right), ["key"], ["other"])
+        assert rows_of(joined) == {("hot", "hot"): n_left * n_right}
+        assert largest_share(joined) < 0.2
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_the_search_for_hot_keys_does_not_compute_a_side_again(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    keys = spark.range(100).select(F.col("id") % 2).toDF("key").mapInArrow(counting, "key long")
+    assert joins.outer_join(keys, spark.range(3), ["key"], ["id"]).count() == 101
+    assert seen.value == 100
+
+
 @pytest.mark.usefixtures("as_at_scale")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spark_splits_a_hot_key_that_is_attached_to_its_own_totals(spark, how):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.operators.columns import keep_columns, prefix_columns
-from trialweave.operators.joins import hot_keys, outer_join
+from trialweave.operators.joins import outer_join
 
 
 def flatten_hierarchy(
@@ -40,9 +40,7 @@ def flatten_hierarchy(
 
     paths = block(levels)
     for level in range(levels - 1, 0, -1):
-        below = keys(level + 1, parent)
-        hot = hot_keys(paths, below)
-        paths = outer_join(block(level), paths, keys(level, node), below, "left", hot_right=hot)
+        paths = outer_join(block(level), paths, keys(level, node), keys(level + 1, parent), "left")
     shown = [root_columns, *[child_columns] * (levels - 1)]
     return keep_columns(
         paths, [f"l{level}_{name}" for level, names in enumerate(shown, 1) for name in names]

@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.base import as_column, quoted
-from trialweave.operators.sizing import fetch_if_small, input_bytes
+from trialweave.operators.sizing import fetch_if_small, input_bytes, is_plain_scan
+from trialweave.workspace import materialize
 
-# A key with more rows than this is dealt out over several tasks.
+# A key that gives a join more rows than this is dealt out over several tasks.
 HOT_KEY_ROWS = 100_000
 
-# An input below this size is not searched for hot keys, since one task can take all of it.
+# Inputs below this size are not searched for hot keys, since one task can take all of them.
 MIN_SEARCHED_BYTES = 16 * 1024 * 1024
 
+# A list of files is broadcast up to the first length, and handed to the scan up to the second.
+MAX_BROADCAST_FILES = 100_000
+MAX_PUSHED_DOWN_FILES = 1_000
+
 # At most this many keys are dealt out. Any further key has under a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
-_SAMPLED_ROWS_PER_TASK = 50
 _MAX_INLINE_NEEDLES = 200
 
 
@@ -50,6 +54,21 @@ def attach(
     return rows.join(lookup, condition, how).drop(*lookup_keys)
 
 
+def attach_files(rows: DataFrame, files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that belong to one of ``files``, with any further columns that ``files`` has.
+
+    ``keys`` include ``file_path``. A short list of files is broadcast, so the rows are not
+    shuffled, and also handed to the scan, which then skips the other files' row groups. A long one
+    is joined the ordinary way.
+    """
+    few = fetch_if_small(files, MAX_BROADCAST_FILES)
+    if few is None:
+        return attach(rows, files, keys, "inner")
+    if few.num_rows <= MAX_PUSHED_DOWN_FILES:
+        rows = rows.where(F.col("file_path").isin(few["file_path"].to_pylist()))
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(few, files.schema)), list(keys))
+
+
 def outer_join(
     left: DataFrame,
     right: DataFrame,
@@ -57,61 +76,35 @@ def outer_join(
     right_keys: Sequence[str],
     how: str = "full",
     *,
-    hot_left: DataFrame | None = None,
-    hot_right: DataFrame | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
     """A ``left`` or ``full`` join that keeps both sides' key columns and salts the hot keys.
 
-    Adaptive execution cannot split the right side of a left join, or either side of a full join.
-    Pass what :func:`hot_keys` finds on those sides: the rows of such a key are dealt out over
+    Adaptive execution cannot split the right side of a left join or either side of a full join,
+    and it does not see a key whose few rows on each side make very many pairs. So the keys of large
+    inputs are counted first. A hot key's rows on its larger side are dealt out by position over
     several slots, and their partners are copied to each. The result is the same either way.
 
+    An input that is more than a scan is stored first. It is then computed only once, and a task
+    that is run again meets its rows in the same order and deals them alike.
+
     The two sides must not share a column name.
     """
     columns = [*left.columns, *right.columns]
     condition = _hashed_equality(left, left_keys, right, right_keys, match_nulls)
-    salts = []
-    if hot_left is not None:
-        left = _deal_out(left, left_keys, hot_left, "_left")
-        right = _copy_to_slots(right, right_keys, hot_left, "_left", match_nulls)
-        salts.append("_left")
-    if hot_right is not None:
-        right = _deal_out(right, right_keys, hot_right, "_right")
-        left = _copy_to_slots(left, left_keys, hot_right, "_right", match_nulls)
-        salts.append("_right")
-    for salt in salts:
-        condition &= F.col(f"{salt}_slot") == F.col(f"{salt}_copy")
-    joined = left.join(right, condition, how)
-    for salt in salts:
-        # A copied row has partners in some slot, so a copy that found none is not unmatched.
-        joined = joined.where(F.col(f"{salt}_slots").isNull() | F.col(f"{salt}_slot").isNotNull())
-    return joined.select(*map(quoted, columns)) if salts else joined
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Find the keys with more rows than one task should take, or ``None`` if there are none.
-
-    The result has the key columns and then the number of slots for the key. Sizes are estimated
-    from a sample, since a wrong estimate affects only the balance of a join.
-    """
-    if input_bytes(rows) < MIN_SEARCHED_BYTES:
-        return None
-    spark = rows.sparkSession
-    sampled_per_task = min(_SAMPLED_ROWS_PER_TASK, HOT_KEY_ROWS)
-    max_slots = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slots = F.least(F.ceil(F.count("*") / sampled_per_task), F.lit(max_slots))
-    hottest = (
-        rows.select(*map(quoted, keys))
-        .sample(sampled_per_task / HOT_KEY_ROWS, seed=0)
-        .groupBy(*map(quoted, keys))
-        .agg(slots.cast("int").alias("_slots"))
-        .where(F.col("_slots") > 1)
-        .orderBy(F.desc("_slots"))
-        .limit(_MAX_HOT_KEYS)
-    )
-    found = hottest.toArrow()
-    return spark.createDataFrame(found, hottest.schema) if found.num_rows else None
+    hot = None
+    if max(input_bytes(left), input_bytes(right)) >= MIN_SEARCHED_BYTES:
+        left, right = (side if is_plain_scan(side) else materialize(side) for side in (left, right))
+        hot = _hot_keys(left, right, left_keys, right_keys, match_nulls)
+    if hot is None:
+        return left.join(right, condition, how)
+
+    left, right = _salted(left, left_keys, hot, "_left"), _salted(right, right_keys, hot, "_right")
+    one, other = F.col("_left_slot"), F.col("_right_slot")
+    # A copied row has partners in some slot, so a copy that found none is not unmatched.
+    is_spare = (one.isNull() | other.isNull()) & F.coalesce("_left_is_copy", "_right_is_copy")
+    joined = left.join(right, condition & (one == other), how)
+    return joined.where(~is_spare).select(*map(quoted, columns))
 
 
 def join_containing(rows: DataFrame, text: str, needles: DataFrame) -> DataFrame:
@@ -159,25 +152,44 @@ def _same_keys(left: Sequence[str], right: Sequence[str], match_nulls: bool) ->
     return reduce(and_, [a.eqNullSafe(b) if match_nulls else a == b for a, b in pairs])
 
 
-def _with_slots(
-    rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str, match_nulls: bool
-) -> DataFrame:
-    """Add the number of slots of each row's key as ``name``; null for a key that is not hot."""
-    hot_names = [f"_hot_{key}" for key in keys]
-    hot = F.broadcast(hot.toDF(*hot_names, name))
-    return rows.join(hot, _same_keys(keys, hot_names, match_nulls), "left").drop(*hot_names)
-
-
-def _deal_out(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
-    # Dealing by input partition separates identical rows too, and a retried task deals alike.
-    slot = f"{salt}_slot"
-    rows = _with_slots(rows, keys, hot, slot, match_nulls=True)
-    return rows.withColumn(slot, F.spark_partition_id() % F.coalesce(slot, F.lit(1)))
+def _hot_keys(
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: Sequence[str],
+    right_keys: Sequence[str],
+    match_nulls: bool,
+) -> DataFrame | None:
+    """The hot keys with their number of ``_slots`` and which side, if any, is ``_copied``."""
+    spark, keys = left.sparkSession, [f"_hot_{number}" for number in range(len(left_keys))]
+    both = left.select(*map(quoted, left_keys), F.lit(True)).union(
+        right.select(*map(quoted, right_keys), F.lit(False))
+    )
+    on_left, on_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    meet = _same_keys(keys, keys, match_nulls) & (on_left > 0) & (on_right > 0)
+    joined_rows = F.when(meet, on_left.cast("double") * on_right).otherwise(on_left + on_right)
+    max_slots = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slots = F.least(F.ceil(F.col("rows") / HOT_KEY_ROWS), F.lit(max_slots)).cast("int")
+    copied = F.when(meet, F.when(on_left < on_right, "_left").otherwise("_right"))
+    hottest = (
+        both.toDF(*keys, "is_left")
+        .groupBy(*keys)
+        .agg(joined_rows.alias("rows"), copied.alias("_copied"))
+        .where(F.col("rows") > HOT_KEY_ROWS)
+        .orderBy(F.desc("rows"))
+        .limit(_MAX_HOT_KEYS)
+        .select(*keys, slots.alias("_slots"), "_copied")
+    )
+    found = hottest.toArrow()
+    return spark.createDataFrame(found, hottest.schema) if found.num_rows else None
 
 
-def _copy_to_slots(
-    rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str, match_nulls: bool
-) -> DataFrame:
-    rows = _with_slots(rows, keys, hot, f"{salt}_slots", match_nulls)
-    last_slot = F.coalesce(f"{salt}_slots", F.lit(1)) - 1
-    return rows.withColumn(f"{salt}_copy", F.explode(F.sequence(F.lit(0), last_slot)))
+def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame, side: str) -> DataFrame:
+    slots, is_copy = F.coalesce("_slots", F.lit(1)), F.col("_copied").eqNullSafe(side)
+    turn = F.pmod(F.hash(F.monotonically_increasing_id()), slots)
+    places = F.when(is_copy, F.sequence(F.lit(0), slots - 1)).otherwise(F.array("_turn"))
+    return (
+        rows.join(F.broadcast(hot), _same_keys(keys, hot.columns[: len(keys)], True), "left")
+        .withColumns({"_turn": turn, f"{side}_is_copy": is_copy})
+        .withColumn(f"{side}_slot", F.explode(places))
+        .drop("_turn", *hot.columns)
+    )

@@ -20,6 +20,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` only filter and project one table, so that reading them twice is cheap."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.children().isEmpty()
+
+
 def spread_for_parsing(rows: DataFrame, key: str) -> DataFrame:
     """Deal out an input that is too small to give every core a split, yet is slow to parse.
 

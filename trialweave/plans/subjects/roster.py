@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.visits import RANDOMIZATION_VISIT, SCREEN_FAILURE
-from trialweave.operators.joins import hot_keys, outer_join
+from trialweave.operators.joins import outer_join
 from trialweave.operators.ordering import number_in_group, scan_groups
 from trialweave.operators.reshape import add_subtotals, stack
 
@@ -31,9 +31,7 @@ def roster_visits(studies: DataFrame, subjects: DataFrame, visits: DataFrame) ->
     """The roster with each subject's visits; a subject without any has one null visit."""
     roster = study_roster(studies, subjects).select(*SUBJECT, "patient_rec_id")
     visits = visits.withColumnRenamed("patient_rec_id", "visitor")
-    hot = hot_keys(visits, ["visitor"])
-    paired = outer_join(roster, visits, ["patient_rec_id"], ["visitor"], "left", hot_right=hot)
-    return paired.drop("visitor")
+    return outer_join(roster, visits, ["patient_rec_id"], ["visitor"], "left").drop("visitor")
 
 
 def number_visits(studies: DataFrame, subjects: DataFrame, visits: DataFrame) -> DataFrame:

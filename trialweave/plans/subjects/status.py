@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialweave.functions.visits import RANDOMIZATION_VISIT, latest_visit, visit_to_status
-from trialweave.operators.joins import attach, hot_keys, outer_join
+from trialweave.operators.joins import attach, outer_join
 from trialweave.operators.ranking import latest_per_key
 from trialweave.plans.subjects.roster import SUBJECT, enrolled_subjects, study_roster
 
@@ -52,8 +52,7 @@ def resolve_status(
 
     recorded_for = [f"recorded_{key}" for key in SUBJECT]
     recorded = recorded.withColumnsRenamed(dict(zip(SUBJECT, recorded_for)))
-    hot = hot_keys(recorded, recorded_for)
-    return outer_join(roster, recorded, SUBJECT, recorded_for, "left", hot_right=hot).select(
+    return outer_join(roster, recorded, SUBJECT, recorded_for, "left").select(
         *STUDY_COLUMNS,
         *SUBJECT_COLUMNS,
         F.coalesce("recorded_status", "implied_status").alias("subject_status"),
