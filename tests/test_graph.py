@@ -6,8 +6,8 @@ from collections import defaultdict
 import pytest
 
 from tests.support import bag, rows_of
+from trialweave import folders, workspace
 from trialweave.operators import graph
-from trialweave.workspace import materialize
 
 CHAIN = 300
 
@@ -36,16 +36,17 @@ def links(request):
 
 
 @pytest.fixture(autouse=True)
-def few_passes(monkeypatch):
-    """Fail a walk that goes along a long chain link by link."""
-    passes = []
+def stored_steps(monkeypatch):
+    """Where a walk stores its steps. Fails one that goes along a long chain link by link."""
+    steps, store = [], workspace.store
 
-    def counted(rows):
-        passes.append(rows)
-        assert len(passes) < CHAIN / 5
-        return materialize(rows)
+    def counted(rows, location):
+        steps.append(location)
+        assert len(steps) < CHAIN / 5
+        return store(rows, location)
 
-    monkeypatch.setattr(graph, "materialize", counted)
+    monkeypatch.setattr(workspace, "store", counted)
+    return steps
 
 
 def frame(spark, rows, last="parent"):
@@ -126,9 +127,30 @@ def test_unknown_second_parents_do_not_slow_a_long_chain(spark):
     assert rows_of(graph.nearest_roots(frame(spark, links))) == bag(expected)
 
 
-def test_compacting_labels_changes_no_result(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_PASSES_PER_COMPACTION", 1)
-    test_nearest_roots(spark, tangle())
+def pooled_chains(depth):
+    """A chain whose every tube has a second, lesser parent that leads nowhere, and a ladder."""
+    links = [("pooled", "n0", None), ("ladder", "l0", None), ("ladder", "r0", None)]
+    for at in range(1, depth + 1):
+        branch = [f"n{at}", f"a{at}", f"b{at}", f"c{at}", "absent"]
+        links.append(("pooled", f"n{at}", f"n{at - 1}"))
+        links += [("pooled", *link) for link in zip(branch, branch[1:])]
+        links += [("ladder", f"{own}{at}", f"{other}{at - 1}") for own in "lr" for other in "lr"]
+    return links
+
+
+def test_pooled_chains_take_logarithmically_many_passes_and_leave_none_behind(spark, stored_steps):
+    counts = []
+    for depth in (16, 256):
+        stored_steps.clear()
+        test_nearest_roots(spark, pooled_chains(depth))
+        counts.append(len(stored_steps))
+    assert counts[1] - counts[0] <= 2 * 4
+    assert sum(folders.exists(spark, step) for step in stored_steps) == 3
+
+
+def test_a_pooled_chain_has_no_cycle(spark):
+    links = [link for link in pooled_chains(256) if link[0] == "pooled"]
+    assert graph.cycle_groups(frame(spark, links)).isEmpty()
 
 
 def test_chain_ends(spark):

@@ -3,13 +3,12 @@
 A graph is a table of links with the columns ``scope``, ``node`` and ``parent``. Nodes of different
 scopes are unrelated. A node may have several parents, and links may form cycles.
 
-Every pass of a loop is written to the shared folder, so plans stay short and a lost executor does
-not restart the walk. Long chains take a number of passes that grows with the logarithm of their
-length, and no step pairs a node's parents with its children.
+Every pass of a loop is written to the shared folder and replaces the one before, so plans stay
+short and a lost executor does not restart the walk. Long chains take a number of passes that grows
+with the logarithm of their length, and no step pairs many parents of a node with its children.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +17,15 @@ from pyspark.sql import functions as F
 from trialweave.operators.columns import rename_columns
 from trialweave.operators.joins import attach
 from trialweave.operators.reshape import stack
-from trialweave.workspace import materialize
+from trialweave.workspace import Passes, materialize
 
 _NODE = ["scope", "node"]
 _PARENT = ["scope", "parent"]
 
 _PASSES_PER_RANKING = 4
-_PASSES_PER_COMPACTION = 8
+
+# A node with up to this many links takes over all links of a parent that has no more than that.
+_FEW_LINKS = 4
 
 
 def nearest_roots(links: DataFrame) -> DataFrame:
@@ -39,9 +40,8 @@ def nearest_roots(links: DataFrame) -> DataFrame:
     )
 
     further = F.col("label").withField("steps", F.col("label.steps") + F.col("steps"))
-    reached = _reach(links, roots, _Relay(offer=further))
     return (
-        stack(reached, links.select(*_NODE))
+        stack(_reach(links, roots, further), links.select(*_NODE))
         .groupBy(*_NODE)
         .agg(F.min("label").alias("label"))
         .select(*_NODE, "label.root", "label.steps")
@@ -79,7 +79,7 @@ def descendants(links: DataFrame, starts: DataFrame) -> DataFrame:
     ``starts`` should be stored, since they are read several times.
     """
     links = materialize(links.where(F.col("parent").isNotNull()).distinct())
-    reached = _reach(links, starts.withColumn("label", F.lit(0)), _Relay(F.lit(0), ["origin"]))
+    reached = _reach(links, starts.withColumn("label", F.lit(0)), F.lit(0), ["origin"])
     return reached.drop("label").distinct()
 
 
@@ -115,8 +115,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     new random ranking shrinks any graph by a constant factor; keeping it for a few passes lets a
     hub that has just merged draw in all its other neighbours.
     """
-    links = materialize(links.distinct())
-    merges = []
+    remaining, merges = Passes(), []
+    links = remaining.store(links.distinct())
     for number in count():
         seed = number // _PASSES_PER_RANKING
         both_ways = stack(links, _reversed(links))
@@ -124,7 +124,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged_into = materialize(both_ways.groupBy(*_NODE).agg(first.alias("group")))
         merges.append(merged_into)
         moved = _move_nodes(_reversed(_move_nodes(links, merged_into)), merged_into)
-        links = materialize(
+        links = remaining.store(
             moved.where(F.col("node") != F.col("parent"))
             .select(
                 "scope",
@@ -166,101 +166,94 @@ def _move_nodes(links: DataFrame, merged_into: DataFrame) -> DataFrame:
     return moved.select("scope", F.col("group").alias("node"), "parent")
 
 
-def _with_shortcuts(links: DataFrame) -> DataFrame:
-    """Add links that skip 2, 4, 8, ... ``steps`` along one line of each node's parents.
-
-    The line goes by the least parent that has a parent itself, so shallow trees drop out at once.
-    A shortcut remembers the least node that it passes. Two halves with the same least node have
-    gone around a cycle and are not joined, which ends the doubling on any graph.
-    """
-    links = links.where(F.col("node") != F.col("parent"))
-    levels = [links.withColumn("steps", F.lit(1))]
-    with_parents = _as_parents(links.select(*_NODE).distinct())
-    jumps = materialize(
-        attach(links, with_parents, _PARENT, "left_semi")
-        .groupBy(*_NODE)
-        .agg(F.min("parent").alias("parent"), F.col("node").alias("least"))
-    )
-    while True:
-        second_halves = jumps.toDF(*_PARENT, "beyond", "least_beyond")
-        jumps = materialize(
-            attach(jumps, second_halves, _PARENT, "inner")
-            .where((F.col("least") != F.col("least_beyond")) & (F.col("node") != F.col("beyond")))
-            .select(
-                *_NODE,
-                F.col("beyond").alias("parent"),
-                F.least("least", "least_beyond").alias("least"),
-            )
-        )
-        if jumps.isEmpty():
-            return stack(*levels)
-        levels.append(jumps.select(*_NODE, "parent", F.lit(2 ** len(levels)).alias("steps")))
+def _with_degrees(links: DataFrame) -> DataFrame:
+    """Give each link the number of links of its node, as ``degree``."""
+    return attach(links, links.groupBy(*_NODE).agg(F.count("*").alias("degree")), _NODE, "inner")
 
 
-@dataclass(frozen=True)
-class _Relay:
-    """How nodes pass a ``label`` to their children, each of which keeps the least it is offered.
+def _skip_parents(links: DataFrame) -> DataFrame:
+    """Replace each link by links to what its parent is linked to, adding up their ``steps``.
 
-    ``offer`` is an expression of the parent's label and the link's ``steps``. Labels with different
-    ``apart_by`` values don't compete.
+    A link to a node without links ends, so side branches fall away and stop holding up a chain. A
+    link that would multiply beyond ``_FEW_LINKS`` waits at its parent until that has fewer.
     """
+    degree = F.col("degree")
+    onward = links.where(degree <= _FEW_LINKS).select(*_NODE, degree, "parent", "steps")
+    waiting = links.where(degree > 1).select(*_NODE, degree, "node", F.lit(0)).distinct()
+    choices = onward.union(waiting).toDF(*_PARENT, "its_degree", "beyond", "further")
+    skips = (F.col("its_degree") == 1) | (F.greatest("its_degree", degree) <= _FEW_LINKS)
+    return (
+        attach(links, choices, _PARENT, "inner", also=skips == (F.col("further") > 0))
+        .where(F.col("node") != F.col("beyond"))
+        .groupBy(*_NODE, F.col("beyond").alias("parent"))
+        .agg(F.min(F.try_add("steps", "further")).alias("steps"))
+        # Only a link that has gone around a cycle many times can be too long to count.
+        .dropna(subset="steps")
+    )
 
-    offer: Column
-    apart_by: Sequence[str] = ()
 
-    def once(self, links: DataFrame, labels: DataFrame) -> DataFrame:
-        """The labels that are offered one link further down."""
-        offers = attach(links, _as_parents(labels), _PARENT, "inner")
-        return offers.select(*_NODE, *self.apart_by, self.offer.alias("label"))
+def _settle(
+    links: DataFrame, labels: DataFrame, offer: Column, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """The least ``label`` that each node has or is offered from above, at any distance.
 
-    def until_settled(self, links: DataFrame, starts: DataFrame) -> list[DataFrame]:
-        """The labels that nodes go on to accept. Only those that just changed are passed on."""
-        holder = [*_NODE, *self.apart_by]
+    ``offer`` is an expression of a parent's label and the link's ``steps``. Labels with different
+    ``apart_by`` values don't compete. In each pass the nodes take their parents' offers and then
+    skip these parents. Once no offer is taken, none from further up would be.
+    """
+    holder, link_passes, label_passes = [*_NODE, *apart_by], Passes(), Passes()
+    links = links.where(F.col("node") != F.col("parent")).withColumn("steps", F.lit(1))
+    while not (links := link_passes.store(_with_degrees(links))).isEmpty():
+        offers = _offers(links, labels, offer, apart_by)
+        least = stack(offers, labels.withColumn("held", F.col("label"))).groupBy(*holder)
+        is_new = ~F.min("label").eqNullSafe(F.min("held"))
+        updated = label_passes.store(least.agg(F.min("label").alias("label"), is_new.alias("new")))
+        labels = updated.drop("new")
+        if updated.where("new").isEmpty():
+            break
+        links = _skip_parents(links)
+    return labels
 
-        def least(labels: DataFrame) -> DataFrame:
-            return materialize(labels.groupBy(*holder).agg(F.min("label").alias("label")))
 
-        changed, accepted = starts, []
-        while True:
-            held = stack(starts, *accepted).withColumnRenamed("label", "held")
-            offers, no_better = self.once(links, changed), F.col("held") <= F.col("label")
-            changed = least(attach(offers, held, holder, "left_anti", also=no_better))
-            if changed.isEmpty():
-                return accepted
-            accepted.append(changed)
-            if len(accepted) > _PASSES_PER_COMPACTION:
-                accepted = [least(stack(*accepted))]
+def _offers(
+    links: DataFrame, labels: DataFrame, offer: Column, apart_by: Sequence[str]
+) -> DataFrame:
+    offered = attach(links, _as_parents(labels), _PARENT, "inner")
+    return offered.select(*_NODE, *apart_by, offer.alias("label"))
 
 
-def _reach(links: DataFrame, starts: DataFrame, relay: _Relay) -> DataFrame:
+def _reach(
+    links: DataFrame, starts: DataFrame, offer: Column, apart_by: Sequence[str] = ()
+) -> DataFrame:
     """Labels for the ``starts`` and all nodes below them, among which is each node's least.
 
     Most nodes are leaves and pass nothing on. The loop runs without them, and one join serves them.
     """
     links = links.where(F.col("parent").isNotNull())
-    inner = materialize(attach(links, _parent_nodes(links), _NODE, "left_semi"))
-    feeding = materialize(attach(starts, _parent_nodes(inner), _NODE, "left_semi"))
-    labels = stack(starts, *relay.until_settled(_with_shortcuts(inner), feeding))
-    return stack(labels, relay.once(links.withColumn("steps", F.lit(1)), labels))
+    parents = _parent_nodes(links)
+    inner, feeding = (attach(rows, parents, _NODE, "left_semi") for rows in (links, starts))
+    labels = _settle(inner, feeding, offer, apart_by)
+    return stack(starts, _offers(links.withColumn("steps", F.lit(1)), labels, offer, apart_by))
 
 
 def _trim(links: DataFrame) -> DataFrame:
     """Cut off links that are plainly on no cycle: from childless nodes, and into dead ends.
 
-    Each pass doubles how ``far`` a link looks up a line of sole parents, so that a chain of any
+    Each step doubles how ``far`` a link looks up a line of sole parents, so that a chain of any
     length is gone by the time the passes stop.
     """
-    links, remaining = links.withColumn("far", F.col("parent")), None
-    for passes in count(1):
-        onward = links.groupBy(*_NODE).agg(F.when(F.count("*") == 1, F.min("far")))
-        inner = attach(links, _parent_nodes(links), _NODE, "left_semi")
-        links = materialize(
-            attach(inner, onward.toDF("scope", "far", "beyond"), ["scope", "far"], "inner").select(
-                *_NODE, "parent", F.coalesce("beyond", "far").alias("far")
-            )
-        )
+
+    def step(rows: DataFrame) -> DataFrame:
+        onward = rows.groupBy(*_NODE).agg(F.when(F.count("*") == 1, F.min("far")))
+        inner = attach(rows, _parent_nodes(rows), _NODE, "left_semi")
+        alive = attach(inner, onward.toDF("scope", "far", "beyond"), ["scope", "far"], "inner")
+        return alive.select(*_NODE, "parent", F.coalesce("beyond", "far").alias("far"))
+
+    links, remaining, passes = links.withColumn("far", F.col("parent")), None, Passes()
+    for number in count(1):
+        links = passes.store(step(links))
         before, remaining = remaining, links.count()
-        if remaining == before or 2 * remaining < 2**passes:
+        if remaining == before or 2 * remaining < 2**number:
             break
     return links.drop("far")
 
@@ -273,11 +266,9 @@ def _first_above_and_below(links: DataFrame) -> DataFrame:
 
     nodes = stack(links, _reversed(links)).select(*_NODE).distinct()
     nodes = nodes.withColumn("label", _ranked("node"))
-    paths = _with_shortcuts(links)
-    both_ways = stack(facing(paths, True), facing(_reversed(paths), False))
-    starts = materialize(stack(facing(nodes, True), facing(nodes, False)))
-    accepted = _Relay(F.col("label")).until_settled(materialize(both_ways), starts)
-    labels = stack(starts, *accepted).select("scope.*", "node", "label")
+    both_ways = stack(facing(links, True), facing(_reversed(links), False))
+    starts = stack(facing(nodes, True), facing(nodes, False))
+    labels = _settle(both_ways, starts, F.col("label")).select("scope.*", "node", "label")
     return labels.groupBy(*_NODE).agg(
         F.min(F.when(F.col("down"), F.col("label")))["node"].alias("above"),
         F.min(F.when(~F.col("down"), F.col("label")))["node"].alias("below"),
