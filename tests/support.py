@@ -4,7 +4,8 @@ import importlib
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -13,6 +14,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from trialweave.cli import BATCH_JOBS
@@ -39,6 +41,8 @@ _SPARK_TYPES = {
 
 def sample_tables(scale: str) -> str:
     """The folder of the sample tables of a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -83,6 +87,14 @@ def run_sql(sql: str, tables: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """Call ``run`` for the jobs of all selected tests at once, as a small job leaves cores idle."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def files_below(folder: Path) -> set[str]:
     """The data files in an output folder. Spark names them anew whenever it writes."""
     return {str(path) for path in folder.rglob("part-*")}

@@ -2,35 +2,34 @@
 
 import re
 import threading
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, large_input_plans, plan_of, sample_tables, sql_for
+from tests.support import (
+    assert_matches_sql,
+    large_input_plans,
+    plan_of,
+    sample_tables,
+    side_by_side,
+    sql_for,
+)
 from trialweave import workspace
 from trialweave.cli import BATCH_JOBS
 
 EXACT_JOBS = [name for name in BATCH_JOBS if sql_for(name)]
 
-# Operators that compare all pairs or call Python, and a window over a whole table.
+# Operators that compare all pairs or leave the JVM, and a window over a whole table.
 UNSCALABLE = (
-    r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
+    r"CartesianProduct|NestedLoopJoin|ArrowEval|BatchEval|InPandas|InArrow"
     r"|Window .*\n.*Sort .*\n.*SinglePartition"
 )
 
 
-def side_by_side(request, check):
-    """Run ``check`` for all selected jobs at once, since a small job leaves most cores idle."""
-    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
-    names = {test.callspec.params["name"] for test in tests}
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        return {name: pool.submit(check, name) for name in EXACT_JOBS if name in names}
-
-
 @pytest.fixture(scope="module")
 def sample_outcomes(request, spark):
+    tables = sample_tables("sf0.01")
+
     def check(name):
-        tables = sample_tables("sf0.01")
         assert_matches_sql(BATCH_JOBS[name](spark, tables), sql_for(name), tables)
 
     return side_by_side(request, check)
@@ -63,4 +62,6 @@ def test_on_sample_tables(sample_outcomes, name):
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_hostile_tables_with_the_plans_of_large_ones(hostile_outcomes, name):
-    assert not re.findall(UNSCALABLE, hostile_outcomes[name].result())
+    plans = hostile_outcomes[name].result()
+    assert not re.findall(UNSCALABLE, plans)
+    assert not re.findall(r"(?:Sort |Aggregate\().*file_text", plans)

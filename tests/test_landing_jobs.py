@@ -43,6 +43,36 @@ def test_header_and_rename_audits(spark, tmp_path, caplog):
     assert "invalid rule files" in caplog.text
 
 
+def test_a_rule_file_is_valid_only_if_its_whole_text_is_an_array_of_objects(spark, tmp_path):
+    sound = '[{"oldColumnName":"a","newColumnName":"b"}]'
+    problems = {
+        sound + ', "x": 1': "not_json",
+        sound + ', "closed": true} junk': "not_json",
+        sound + ',"x"]': "not_json",
+        sound + "," + sound: "not_json",
+        sound + sound: "not_json",
+        sound.replace('"', "'"): "not_json",
+        sound[:-1]: "not_json",
+        json.dumps(sound): "not_an_array_of_objects",
+        '[{}, "{}"]': "not_an_array_of_objects",
+        "[{}, []]": "not_an_array_of_objects",
+        "null": "not_an_array_of_objects",
+        " ": "empty",
+    }
+    entries = {
+        '[{"op":{"k":1,"k":2},"oldColumnName":"c","newColumnName":"d"}]': (None, "c", "d"),
+        '[{"op":1e999,"oldColumnName":["x"],"newColumnName":true}]': (None, None, None),
+        r' [{"o\u0070":"","oldColumnName":"_\"1\\","newColumnName":"{}"}] ': ("", '_"1\\', "{}"),
+        '[{"_op":"x","nested":{"op":"y"}}]': (None, None, None),
+    }
+    texts = {f"r/d/{number}.json": text for number, text in enumerate([*problems, *entries, "[]"])}
+    tables = landing_tables(tmp_path, texts)
+    reported = jobs.rule_file_problems(spark, tables).collect()
+    assert {texts[row.file_path]: row.problem for row in reported} == problems
+    read = jobs.rule_file_entries(spark, tables).collect()
+    assert {texts[row.file_path]: row[2:] for row in read} == entries
+
+
 def test_a_dataset_asked_for_by_name_must_have_a_snapshot(spark, tmp_path):
     tables = landing_tables(tmp_path, {"r/full/a.csv": "", "r/bare/a.txt": ""})
     assert jobs.newest_file_per_dataset(spark, tables, required=["r/full"]).count() == 2

@@ -15,7 +15,7 @@ from trialweave.sources.landing import (
     dataset_name,
     is_dataset_file,
     snapshots,
-    with_text,
+    with_digest,
 )
 
 
@@ -52,12 +52,12 @@ def newest_files(landing: DataFrame, required: Sequence[str] = ()) -> DataFrame:
 
 def delivery_report(landing: DataFrame, run_date: date, stale_after_days: int = 30) -> DataFrame:
     """Each dataset's delivery rhythm. Texts are compared by SHA-256, so that none is shuffled."""
-    deliveries = with_text(snapshots(landing)).select(
+    deliveries = with_digest(snapshots(landing)).select(
         "dataset",
         *SNAPSHOT_ORDER,
         F.col("modified_at").cast("date").alias("day"),
         file_date("file_path").alias("file_date"),
-        F.sha2("file_text", 256).alias("digest"),
+        "digest",
     )
     in_sequence = scan_groups(
         deliveries,

@@ -56,7 +56,7 @@ def stack_inventories(landing: DataFrame) -> DataFrame:
 
     ``other_cells`` counts the values that this leaves behind.
     """
-    files = zone.with_text(zone.snapshots(landing.where(zone.dataset_matches(INVENTORY_DATASETS))))
+    files = zone.spread(zone.snapshots(landing.where(zone.dataset_matches(INVENTORY_DATASETS))))
     located = _locate(stamp_provenance(files), INVENTORY_LABELS)
     located = located.withColumn("width", F.array_size("labels"))
     rows = zone.records(located, "file_path", "file_name", "file_date", "positions", "width")
@@ -82,14 +82,13 @@ def harmonize_inventories(landing: DataFrame) -> DataFrame:
         for wanted in INVENTORY_LABELS
     ]
     positions = (
-        list_labels(zone.current_headers(landing), "dataset")
+        list_labels(zone.current_headers(landing), "dataset", "file_path")
         .join(chains, ["dataset", "label"], "left")
-        .groupBy("dataset")
+        .groupBy("file_path")
         .agg(F.struct(*leftmost).alias("positions"))
     )
-    files = zone.current_snapshots(landing).join(positions, "dataset")
     return (
-        zone.records(files, "dataset", "positions")
+        zone.records(zone.listed_snapshots(landing, positions), "dataset", "positions")
         .withColumns(_cells(INVENTORY_LABELS))
         .select("dataset", "record_number", *INVENTORY_LABELS)
         .withColumns(

@@ -25,9 +25,9 @@ from trialweave.sinks.reports import report
 from trialweave.sinks.versioned import replace_table
 from trialweave.sources import landing as zone
 from trialweave.sources.landing import read_landing_zone
-from trialweave.sources.rules import invalid_rule_files, renames, rules
+from trialweave.sources.rules import invalid_rule_files, parse_rule_files, renames, rules
 from trialweave.sources.tables import read_table
-from trialweave.workspace import new_folder
+from trialweave.workspace import materialize, new_folder
 
 # The audited kinds of dataset, each with the patterns that a name must have, in any case.
 AUDITED_KINDS = {"inventory": ("_h", "_inv"), "results": ("_h", "_res")}
@@ -132,8 +132,7 @@ def rule_file_entries(
 ) -> DataFrame:
     """Read all rule files into one row per rule. Invalid files are reported at ``output``."""
     landing = read_landing_zone(spark, tables, root)
-    report(invalid_rule_files(landing), "invalid rule files", output)
-    return rules(landing).drop("dataset", "modified_at")
+    return _reported_rules(landing, output).drop("dataset", "modified_at")
 
 
 def rule_file_problems(spark: SparkSession, tables: str, *, root: str | None = None) -> DataFrame:
@@ -154,8 +153,7 @@ def rename_audit(
     Invalid rule files are reported at ``output``.
     """
     landing = read_landing_zone(spark, tables, root).where(zone.dataset_matches(patterns))
-    report(invalid_rule_files(landing), "invalid rule files", output)
-    return renaming.audit_renames(rules(landing))
+    return renaming.audit_renames(_reported_rules(landing, output))
 
 
 def rename_chain_resolution(
@@ -191,7 +189,7 @@ def label_mapping_model(
 def landing_conformance(spark: SparkSession, tables: str, *, root: str | None = None) -> DataFrame:
     """Check every snapshot for structural faults before anything loads it."""
     snapshots = zone.snapshots(read_landing_zone(spark, tables, root))
-    return profiling.check_structure(zone.with_text(snapshots))
+    return profiling.check_structure(zone.spread(snapshots))
 
 
 def landing_column_profile(
@@ -240,3 +238,9 @@ def biopsy_receipt_tracking(
 ) -> DataFrame:
     """Reconcile the biopsies that sites recorded with the specimens in vendors' inventories."""
     return extracts.track_biopsies(read_landing_zone(spark, tables, root))
+
+
+def _reported_rules(landing: DataFrame, output: str | None) -> DataFrame:
+    parsed = materialize(parse_rule_files(landing))
+    report(invalid_rule_files(parsed), "invalid rule files", output)
+    return rules(parsed)

@@ -12,27 +12,21 @@ from trialweave.sources.landing import records, with_labels
 
 
 def check_structure(files: DataFrame) -> DataFrame:
-    """Count each file's structural faults. Its records are checked in place, not shuffled."""
-    labels, rows = F.col("labels"), F.col("records")
-    width = F.array_size(labels)
-    ragged = F.filter(rows, lambda cells: F.array_size(cells) != width)
-    # Spark finds repeated texts by hashing, but repeated arrays by comparing all pairs.
-    texts = F.transform(rows, lambda cells: F.to_json(cells))
-    faults = {
-        "blank_labels": F.array_size(F.filter(labels, lambda label: F.trim(label) == "")),
-        "repeated_labels": _repeats(labels),
-        "ragged_records": F.array_size(ragged).cast("bigint"),
-    }
-    conforms = F.col("has_file_date") & (F.col("record_count") > 0) & (F.greatest(*faults) == 0)
+    """Count each file's structural faults."""
+    labels = F.col("labels")
+    faults = F.greatest("blank_labels", "repeated_labels", "ragged_records")
+    conforms = F.col("has_file_date") & (F.col("record_count") > 0) & (faults == 0)
+    count_records = _count_in_place if "file_text" in files.columns else _count_streamed
     return (
-        with_labels(files)
-        .withColumn("records", F.transform(record_texts("file_text"), split_cells))
+        count_records(with_labels(files))
         .select(
             "file_path",
-            width.alias("column_count"),
-            F.array_size(rows).cast("bigint").alias("record_count"),
-            *[count.alias(name) for name, count in faults.items()],
-            _repeats(texts).cast("bigint").alias("repeated_records"),
+            F.array_size(labels).alias("column_count"),
+            "record_count",
+            F.array_size(F.filter(labels, lambda label: F.trim(label) == "")).alias("blank_labels"),
+            _repeats(labels).alias("repeated_labels"),
+            "ragged_records",
+            "repeated_records",
             file_date("file_path").isNotNull().alias("has_file_date"),
         )
         .withColumn("conforms", conforms)
@@ -67,5 +61,37 @@ def profile_columns(files: DataFrame) -> DataFrame:
     )
 
 
+def _count_in_place(files: DataFrame) -> DataFrame:
+    """For files whose text is one value: their records are checked without a shuffle."""
+    rows = F.col("records")
+    counts = {
+        "record_count": F.array_size(rows),
+        "ragged_records": F.array_size(F.filter(rows, _is_ragged)),
+        # Spark finds repeated texts by hashing, but repeated arrays by comparing all pairs.
+        "repeated_records": _repeats(F.transform(rows, lambda cells: F.to_json(cells))),
+    }
+    split = files.withColumn("records", F.transform(record_texts("file_text"), split_cells))
+    return split.withColumns({name: count.cast("bigint") for name, count in counts.items()})
+
+
+def _count_streamed(files: DataFrame) -> DataFrame:
+    """For files of any size. Records are compared by SHA-256."""
+    cells, size = F.col("cells"), F.count("*")
+    counts = (
+        records(files, "file_path", "labels")
+        .groupBy("file_path")
+        .agg(
+            size.alias("record_count"),
+            F.count_if(_is_ragged(cells)).alias("ragged_records"),
+            (size - F.count_distinct(F.sha2(F.to_json(cells), 256))).alias("repeated_records"),
+        )
+    )
+    return files.join(counts, "file_path", "left").fillna(0)
+
+
+def _is_ragged(cells: Column) -> Column:
+    return F.array_size(cells) != F.array_size("labels")
+
+
 def _repeats(values: Column) -> Column:
     return F.array_size(values) - F.array_size(F.array_distinct(values))

@@ -7,14 +7,15 @@ A location is an absolute path on a share that all executors have mounted, or a
 ``pyarrow.fs`` understands.
 """
 
-import codecs
 import csv
+import hashlib
 import io
 import os
+import re
 import stat
 import sys
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 from typing import BinaryIO
@@ -36,7 +37,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _FOUND = "root string, file_path string, size_bytes bigint, modified_at timestamp_ntz"
 _FOUND_TYPES = (pa.string(), pa.string(), pa.int64(), pa.timestamp("us"))
 _LISTED_PER_BATCH = 10_000
-_OPENED_PER_BATCH = 16
+_READ_BYTES_PER_BATCH = 4 * 1024 * 1024
+_VALUES_PER_BATCH = 10_000
+
+# What is wrong with a file whose reading raises one of these.
+_READ_ERRORS = {
+    FileNotFoundError: "gone",
+    PermissionError: "forbidden",
+    UnicodeError: "not_utf8",
+    csv.Error: "not_csv",
+}
+
+_UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
 
 def crawl(
@@ -44,13 +56,14 @@ def crawl(
     roots: str | Sequence[str],
     *,
     max_depth: int | None = None,
+    missing_ok: bool = False,
     paths_per_visit: int = 500,
 ) -> DataFrame:
     """List every file below the ``roots``, empty and hidden ones too, without opening any.
 
     Gives ``root``, the relative ``file_path``, ``size_bytes``, ``modified_at`` in UTC, and the
     full ``location``. ``max_depth=1`` keeps to the files directly in a root. Links to folders are
-    not followed, and a root that does not exist is an error.
+    not followed, and a root that does not exist is an error unless ``missing_ok``.
 
     A task looks at up to ``paths_per_visit`` paths below each path it is given and hands back the
     rest, which the next pass deals out anew. So a lopsided tree keeps all executors busy.
@@ -60,7 +73,8 @@ def crawl(
     pending = spark.range(1, numPartitions=1).select(
         F.explode(distinct_roots).alias("root"), F.lit("").alias("file_path")
     )
-    visit = partial(_visit_batches, max_depth=max_depth, budget=paths_per_visit)
+    options = {"max_depth": max_depth, "budget": paths_per_visit, "missing_ok": missing_ok}
+    visit = partial(_visit_batches, **options)
     tasks = spark.sparkContext.defaultParallelism
     if len(roots) > 1:
         pending = pending.repartition(min(len(roots), tasks))
@@ -75,64 +89,121 @@ def crawl(
 
 
 def read_texts(files: DataFrame, location: str, name: str) -> DataFrame:
-    """Add each file's UTF-8 text as the column ``name``; null if the file is binary or gone."""
-    return read_each(files, location, pa.field(name, pa.string()), _text)
+    """Add each file's UTF-8 text as the column ``name``, and its ``read_error``."""
+    return read_each(files, location, pa.field(name, pa.string()), lambda f: [f.read().decode()])
+
+
+def read_digests(files: DataFrame, location: str, name: str) -> DataFrame:
+    """Add each file's SHA-256 in hex as the column ``name``, and its ``read_error``."""
+    return read_each(files, location, pa.field(name, pa.string()), _digest)
 
 
 def read_headers(files: DataFrame, location: str, name: str) -> DataFrame:
-    """Add each CSV file's labels as the column ``name``, reading no further than they go."""
-    headers = read_each(files, location, pa.field(name, pa.list_(pa.string())), _first_row)
+    """Add each CSV file's labels as the column ``name``, and its ``read_error``."""
+    headers = read_each(files, location, pa.field(name, pa.list_(pa.string())), _header)
     return headers.withColumn(name, F.coalesce(name, F.array()))
 
 
+def read_records(files: DataFrame, location: str, name: str) -> DataFrame:
+    """One row per record of each CSV file, with its ``record_number`` and ``cells`` in ``name``.
+
+    A file is streamed, so it may be of any size. Bytes in a record that are not UTF-8 are read as
+    U+FFFD, and the file then gets a further row with that ``read_error``.
+    """
+    record = pa.struct({"record_number": pa.int64(), "cells": pa.list_(pa.string())})
+    return read_each(files, location, pa.field(name, record), _records)
+
+
 def read_each(
-    files: DataFrame, location: str, result: pa.Field, read: Callable[[BinaryIO], object]
+    files: DataFrame, location: str, result: pa.Field, read: Callable[[BinaryIO], Iterable]
 ) -> DataFrame:
-    """Open the file named in each row's ``location`` column and add what ``read`` gets from it.
+    """Open the file in each row's ``location``, and give a row for each value that ``read`` finds.
 
-    The result is null for a file that is gone, forbidden or cannot be decoded. Any other error,
-    such as one of the network, fails the task so that Spark tries it again.
+    A file that is gone, forbidden or cannot be decoded gets a row without a value whose
+    ``read_error`` says so. Any other error, such as one of the network, fails the task so that
+    Spark tries it again.
     """
+    added = pa.schema([result, pa.field("read_error", pa.string())])
 
-    def read_one(storage: _Storage, path: str) -> object:
+    def outcomes(storage: _Storage, path: str) -> Iterator[tuple[object, str | None, int]]:
+        """Each value or error, with the number of bytes that it holds."""
         try:
             with storage.open(path) as file:
-                return read(file)
-        except (FileNotFoundError, PermissionError, UnicodeDecodeError, csv.Error):
-            return None
+                yield from ((value, None, _size_of(value)) for value in read(file))
+        except tuple(_READ_ERRORS) as error:
+            yield None, next(n for kind, n in _READ_ERRORS.items() if isinstance(error, kind)), 0
+
+    def extended(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+        rows, *columns = zip(*found)
+        arrays = [pa.array(values, field.type) for values, field in zip(columns, added)]
+        names = batch.schema.names + added.names
+        return pa.record_batch(batch.take(list(rows)).columns + arrays, names)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage = _Storage()
         for batch in batches:
-            for start in range(0, batch.num_rows, _OPENED_PER_BATCH):
-                part = batch.slice(start, _OPENED_PER_BATCH)
-                values = [read_one(storage, path) for path in part[location].to_pylist()]
-                yield part.append_column(result, pa.array(values, result.type))
+            found, held = [], 0
+            for row, path in enumerate(batch[location].to_pylist()):
+                for value, error, size in outcomes(storage, path):
+                    found.append((row, value, error))
+                    held += size
+                    if held > _READ_BYTES_PER_BATCH or len(found) == _VALUES_PER_BATCH:
+                        yield extended(batch, found)
+                        found, held = [], 0
+            if found:
+                yield extended(batch, found)
 
     # The size of a listing says nothing about the work of reading its files.
     spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, location)
-    schema = StructType([*files.schema, *from_arrow_schema(pa.schema([result]))])
-    return spread.mapInArrow(read_batches, schema)
+    return spread.mapInArrow(read_batches, StructType([*files.schema, *from_arrow_schema(added)]))
+
 
+def _size_of(value: object) -> int:
+    if isinstance(value, (list, tuple)):
+        return sum(map(_size_of, value))
+    return len(value) if isinstance(value, (str, bytes)) else 8
 
-def _text(file: BinaryIO) -> str:
-    return file.read().decode("utf-8")
 
+def _digest(file: BinaryIO) -> Iterator[str]:
+    digest = hashlib.sha256()
+    while block := file.read(_READ_BYTES_PER_BATCH):
+        digest.update(block)
+    yield digest.hexdigest()
 
-def _first_row(file: BinaryIO) -> list[str]:
+
+def _csv_rows(file: BinaryIO) -> Iterator[list[str]]:
+    """The rows that are not empty. A file whose header is not UTF-8 is no text at all."""
     csv.field_size_limit(sys.maxsize)
-    return next(filter(None, csv.reader(codecs.iterdecode(file, "utf-8-sig"))), [])
+    lines = io.TextIOWrapper(file, "utf-8-sig", errors="surrogateescape", newline="\n")
+    rows = filter(None, csv.reader(lines))
+    header = next(rows, [])
+    if _UNDECODED_BYTE.search("".join(header)):
+        raise UnicodeError
+    yield header
+    yield from rows
+
+
+def _header(file: BinaryIO) -> Iterator[list[str]]:
+    return islice(_csv_rows(file), 1)
+
+
+def _records(file: BinaryIO) -> Iterator[tuple[int, list[str]]]:
+    is_damaged = False
+    for number, cells in islice(enumerate(_csv_rows(file)), 1, None):
+        if _UNDECODED_BYTE.search("".join(cells)):
+            cells, is_damaged = [_UNDECODED_BYTE.sub("\ufffd", cell) for cell in cells], True
+        yield number, cells
+    if is_damaged:
+        raise UnicodeError
 
 
-def _visit_batches(
-    batches: Iterator[pa.RecordBatch], max_depth: int | None, budget: int
-) -> Iterator[pa.RecordBatch]:
+def _visit_batches(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
     storage = _Storage()
     rows = (
         (start["root"], *found)
         for batch in batches
         for start in batch.to_pylist()
-        for found in _visit(storage, start["root"], start["file_path"], max_depth, budget)
+        for found in _visit(storage, start["root"], start["file_path"], **options)
     )
     while chunk := list(islice(rows, _LISTED_PER_BATCH)):
         columns = [pa.array(values, kind) for values, kind in zip(zip(*chunk), _FOUND_TYPES)]
@@ -140,7 +211,7 @@ def _visit_batches(
 
 
 def _visit(
-    storage: "_Storage", root: str, start: str, max_depth: int | None, budget: int
+    storage: "_Storage", root: str, start: str, max_depth: int | None, budget: int, missing_ok: bool
 ) -> Iterator[tuple[str, int | None, int | None]]:
     """Yield path, size and time of the files at or below ``start``, or a bare path left undone."""
     queue = deque([start])
@@ -159,7 +230,7 @@ def _visit(
                     queue.append(folder + name)
                 else:
                     yield folder + name, None, None
-        elif not path:
+        elif not path and not missing_ok:
             raise FileNotFoundError(f"There is no folder {root}")
 
 

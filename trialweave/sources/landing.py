@@ -2,7 +2,8 @@
 
 It is described by a table with one row per file: a relative ``file_path``, ``modified_at``, and
 either the ``file_text`` or a ``location`` from which to read it. In the second form a file is
-opened only once a job has narrowed its choice down to it.
+opened only once a job has narrowed its choice down to it, and one that cannot be read in full is
+reported.
 
 A dataset is a folder one level under a top folder, such as ``landing/ZT30137_Inventory``. Its
 snapshots are the CSV files directly in it, ordered by time and then path; the last is current.
@@ -16,10 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialweave.functions.csv_text import header_labels, record_texts, split_cells
+from trialweave.operators.joins import attach_files
 from trialweave.operators.ranking import latest_per_key
 from trialweave.operators.sizing import spread_for_parsing
-from trialweave.sources.filesystem import crawl, read_headers, read_texts
+from trialweave.sinks.reports import report
+from trialweave.sources import filesystem
 from trialweave.sources.tables import read_table
+from trialweave.workspace import materialize
 
 SNAPSHOT_ORDER = ("modified_at", "file_path")
 
@@ -28,7 +32,7 @@ def read_landing_zone(spark: SparkSession, tables: str, root: str | None = None)
     """The files below the folder ``root`` or, without one, those in the ``landing_files`` table."""
     if root is None:
         return read_table(spark, tables, "landing_files")
-    return crawl(spark, root).select("file_path", "modified_at", "location")
+    return filesystem.crawl(spark, root).select("file_path", "modified_at", "location")
 
 
 def dataset_name() -> Column:
@@ -53,8 +57,15 @@ def snapshots(landing: DataFrame) -> DataFrame:
 
 
 def current_snapshots(landing: DataFrame) -> DataFrame:
-    """Each dataset's current snapshot, with its ``file_text``."""
-    return with_text(latest_per_key(snapshots(landing), ["dataset"], SNAPSHOT_ORDER))
+    """Each dataset's current snapshot. It is chosen by time and path, before any text is read."""
+    listing = snapshots(landing).select("dataset", *SNAPSHOT_ORDER)
+    current = latest_per_key(listing, ["dataset"], SNAPSHOT_ORDER)
+    return listed_snapshots(landing, current.select("file_path"))
+
+
+def listed_snapshots(landing: DataFrame, files: DataFrame) -> DataFrame:
+    """The snapshots whose ``file_path`` is in ``files``, with that table's further columns."""
+    return attach_files(spread(snapshots(landing)), files, ["file_path"])
 
 
 def headers(landing: DataFrame) -> DataFrame:
@@ -69,18 +80,30 @@ def current_headers(landing: DataFrame) -> DataFrame:
     return with_labels(latest_per_key(snapshots(landing), ["dataset"], SNAPSHOT_ORDER))
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """The files, dealt out for parsing. Those that are still to be opened are dealt out then."""
+    return spread_for_parsing(files, "file_path") if "file_text" in files.columns else files
+
+
 def with_text(files: DataFrame) -> DataFrame:
-    """Make sure that the files have their ``file_text``, and are spread out for parsing it."""
+    """Give the files their whole ``file_text``, or the ``read_error`` that keeps it null."""
     if "file_text" in files.columns:
-        return spread_for_parsing(files, "file_path")
-    return read_texts(files, "location", "file_text")
+        return spread(files).withColumn("read_error", F.lit(None).cast("string"))
+    return _reported(filesystem.read_texts(files, "location", "file_text"))
+
+
+def with_digest(files: DataFrame) -> DataFrame:
+    """Add the SHA-256 of each file as ``digest``."""
+    if "file_text" in files.columns:
+        return spread(files).withColumn("digest", F.sha2("file_text", 256))
+    return _reported(filesystem.read_digests(files, "location", "digest")).drop("read_error")
 
 
 def with_labels(files: DataFrame) -> DataFrame:
     """Add the cells of each file's header as ``labels``."""
     if "file_text" in files.columns:
         return files.withColumn("labels", header_labels("file_text"))
-    return read_headers(files, "location", "labels")
+    return _reported(filesystem.read_headers(files, "location", "labels")).drop("read_error")
 
 
 def label_positions(labels: Mapping[str, str]) -> Column:
@@ -92,6 +115,19 @@ def label_positions(labels: Mapping[str, str]) -> Column:
 
 def records(files: DataFrame, *keep: str) -> DataFrame:
     """One row per record of each file: the columns to ``keep``, ``record_number`` and ``cells``."""
+    if "file_text" not in files.columns:
+        located = files.select(*dict.fromkeys([*keep, "file_path", "location"]))
+        found = _reported(filesystem.read_records(located, "location", "_record"))
+        return found.where(F.col("read_error").isNull()).select(*keep, "_record.*")
     rows = files.select(*keep, F.posexplode(record_texts("file_text")).alias("_index", "_record"))
     number = (F.col("_index") + 1).cast("bigint")
     return rows.select(*keep, number.alias("record_number"), split_cells("_record").alias("cells"))
+
+
+def _reported(read: DataFrame) -> DataFrame:
+    """Store what was read, so that a file is opened once, and report the files that gave errors."""
+    read = materialize(read)
+    failed = read.where(F.col("read_error").isNotNull()).select("file_path", "read_error")
+    if not failed.isEmpty():
+        report(failed, "unreadable files")
+    return read
