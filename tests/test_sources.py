@@ -1,8 +1,10 @@
 """Reading real files, folders and a database."""
 
 import os
+import re
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
@@ -15,13 +17,16 @@ from tests.support import (
     sample_tables,
     sql_for,
     write_file,
+    write_tables,
 )
 from trialweave.cli import BATCH_JOBS
+from trialweave.operators import joins
 from trialweave.operators.columns import MissingColumnsError
 from trialweave.plans.lab.jobs import lab_container_load, specimen_class_decode
+from trialweave.plans.landing.extracts import BIOPSY_LABELS
+from trialweave.plans.landing.jobs import biopsy_extract
 from trialweave.plans.specimens.jobs import sample_list_load
-from trialweave.sources import vendor_files
-from trialweave.sources.filesystem import crawl
+from trialweave.sources.filesystem import crawl, read_each, read_records
 from trialweave.sources.vendor_files import LAB_LAYOUT, SAMPLE_LAYOUT
 
 OLD, NEW = datetime(2021, 3, 14, 2, 30), datetime(2024, 2, 1, 6, 0, 0, 250_000)
@@ -75,6 +80,8 @@ def landing_root(tmp_path_factory):
         "header_column_counts",
         "rule_file_problems",
         "landing_conformance",
+        "landing_column_profile",
+        "assay_files_unpivot",
         "harmonized_inventory",
         "input_manifests",
     ],
@@ -84,17 +91,46 @@ def test_a_crawled_landing_zone_gives_the_results_of_its_table(spark, hostile, l
     assert_matches_sql(result, sql_for(name), hostile)
 
 
+def test_files_that_cannot_be_read_in_full_are_reported(spark, tmp_path, caplog):
+    # The damage is made up for the test: one Latin-1 letter, and a file in UTF-16.
+    form = ",".join(BIOPSY_LABELS.values()) + "\nST1,1\nST1,Zoë\nST1,3"
+    write_file(tmp_path / "zone" / "r" / "A_BIOPSY" / "a.csv", form.encode("latin-1"))
+    write_file(tmp_path / "zone" / "r" / "B_BIOPSY" / "b.csv", form.encode("utf-16"))
+    tables = write_tables(tmp_path / "in", studies=[{"study_id": "ST1"}])
+
+    extract = biopsy_extract(spark, tables, root=f"{tmp_path}/zone", output=f"{tmp_path}/rejected")
+    assert rows_of(extract, "enrollment_id") == bag(zip(["1", "Zo\ufffd", "3"]))
+    rejected = spark.read.parquet(f"{tmp_path}/rejected")
+    assert rows_of(rejected, "file_path") == bag([("r/B_BIOPSY/b.csv",)])
+    reports = re.findall(r"unreadable files. They are listed in (\S+)", caplog.text)
+    reported = {row[:2] for place in reports for row in spark.read.parquet(place).collect()}
+    assert reported == {("r/A_BIOPSY/a.csv", "not_utf8"), ("r/B_BIOPSY/b.csv", "not_utf8")}
+
+
+def test_gone_and_forbidden_files_give_an_error_and_large_ones_are_streamed(spark, tmp_path):
+    def refuse(file):
+        raise PermissionError
+
+    write_file(tmp_path / "big.csv", "a,b\n" + "1,2\n" * 25_000)
+    files = spark.createDataFrame([(f"{tmp_path}/big.csv",), (f"{tmp_path}/gone",)], "path string")
+    refused = read_each(files, "path", pa.field("text", pa.string()), refuse)
+    assert rows_of(refused, "read_error") == bag([("forbidden",), ("gone",)])
+    records = rows_of(read_records(files, "path", "record"), "record.cells", "read_error")
+    assert records == {(("1", "2"), None): 25_000, (None, "gone"): 1}
+
+
 def test_lab_folders_give_only_their_newest_files_matched_by_label(spark, tmp_path):
-    labels = list(LAB_LAYOUT.labels)
+    names = {f"Lab {name}": name for name in LAB_LAYOUT.columns}
+    labels = list(names)
     first = {
-        "Accession Number": "650.0",
-        "Container Number": "3",
-        "Visit Description": '*A "b",\nc',
+        "Lab accession_number": "650.0",
+        "Lab container_number": "3",
+        "Lab visit_description": '*A "b",\nc',
     }
     second = {
-        "Accession Number": "651",
-        "Container Number": "NA",
-        "Container Receipt Date": "1/6/2020",
+        "Lab accession_number": "651",
+        "Lab container_number": "NA",
+        "Lab receipt_date": "1/6/2020",
     }
     folders = {"A": tmp_path / "a [1]+%20", "B": tmp_path / "b"}
     write_file(folders["A"] / "lab_20990101.csv", "not even,a lab file", OLD)
@@ -104,7 +140,8 @@ def test_lab_folders_give_only_their_newest_files_matched_by_label(spark, tmp_pa
         folders["B"] / "lab.csv", vendor_file(["Extra", *labels[::-1], "Extra"], second), OLD
     )
 
-    loaded = lab_container_load(spark, "unused", folders={s: str(f) for s, f in folders.items()})
+    paths = {study: str(folder) for study, folder in folders.items()}
+    loaded = lab_container_load(spark, "unused", folders=paths, labels=names)
     shown = [
         "study_id",
         "specimen_id",
@@ -130,7 +167,7 @@ def test_sample_labels_are_renamed_all_at_once(spark, tmp_path):
 def test_an_unusable_dataset_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no CSV file"):
         sample_list_load(spark, "unused", folders={"A": str(tmp_path)})
-    write_file(tmp_path / "list.csv", vendor_file(list(SAMPLE_LAYOUT.labels)[:-1]))
+    write_file(tmp_path / "list.csv", vendor_file(list(SAMPLE_LAYOUT.columns)[:-1]))
     with pytest.raises(MissingColumnsError, match="list.csv .* storage_location"):
         sample_list_load(spark, "unused", folders={"A": str(tmp_path)})
 
@@ -142,7 +179,7 @@ def test_current_rows_are_pruned_at_the_scan_and_not_shuffled(spark):
 
 
 def test_too_many_files_to_broadcast_give_the_same_rows(spark, hostile, monkeypatch):
-    monkeypatch.setattr(vendor_files, "MAX_BROADCAST_FILES", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FILES", 1)
     assert_matches_sql(lab_container_load(spark, hostile), sql_for("lab_container_load"), hostile)
 
 

@@ -38,7 +38,7 @@ def lab_container_load(
     """Load each study's newest lab file, cleaned, with specimen ids and the source file.
 
     Given ``folders``, a dataset folder per study id, it reads their newest CSV files instead of
-    the table. ``labels`` maps unusual header labels to column names.
+    the table. ``labels`` maps the vendor's header labels to column names.
     """
     if folders is None:
         rows = current_rows(read_table(spark, tables, "lab_containers"))

@@ -5,20 +5,20 @@ file's ``study_id``, ``file_path`` and ``file_modified``. A study's files are or
 then path, and the last is the current one; the date in a file's name has no say.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialweave.functions.dates import parse_date, parse_timestamp
 from trialweave.functions.specimens import specimen_id
 from trialweave.functions.text import clean_id, null_if_missing, strip_literal
 from trialweave.operators.columns import require_columns, stamp_provenance
-from trialweave.operators.joins import attach
+from trialweave.operators.joins import attach_files
 from trialweave.operators.ranking import latest_per_key
-from trialweave.operators.sizing import fetch_if_small
 from trialweave.sources.delimited import comparable_location, read_by_label
 from trialweave.sources.filesystem import crawl, read_headers
 from trialweave.sources.tables import read_table
@@ -26,9 +26,6 @@ from trialweave.sources.tables import read_table
 FILE = ("study_id", "file_path", "file_modified")
 FILE_ORDER = ("file_modified", "file_path")
 
-MAX_BROADCAST_FILES = 100_000
-MAX_PUSHED_DOWN_FILES = 1_000
-
 
 def _visit_label(cell: str) -> Column:
     return strip_literal(null_if_missing(cell), "*")
@@ -36,19 +33,14 @@ def _visit_label(cell: str) -> Column:
 
 @dataclass(frozen=True)
 class VendorLayout:
-    """The columns of a vendor's file, each with its usual header label and its cleaning."""
-
-    columns: Mapping[str, tuple[str, Callable[[str], Column]]]
+    """The columns of a vendor's file, each with its cleaning."""
 
-    @property
-    def labels(self) -> dict[str, str]:
-        """The column that each usual header label stands for."""
-        return {label: name for name, (label, _) in self.columns.items()}
+    columns: Mapping[str, Callable[[str], Column]]
 
     @cached_property
     def cleaned(self) -> dict[str, Column]:
         """The cleaned value of each column, as an expression of the raw row."""
-        values = {name: clean(name) for name, (_, clean) in self.columns.items()}
+        values = {name: clean(name) for name, clean in self.columns.items()}
         # Spark gives a repeated expression a method of its own. Inline, a row's dates would make
         # the generated code too long for the JVM to compile, and cleaning would take twice as long.
         return values | {name: F.greatest(values[name], values[name]) for name in self.date_columns}
@@ -57,7 +49,7 @@ class VendorLayout:
     def date_columns(self) -> list[str]:
         """The columns that hold date text."""
         parsers = (parse_date, parse_timestamp)
-        return [name for name, (_, clean) in self.columns.items() if clean in parsers]
+        return [name for name, clean in self.columns.items() if clean in parsers]
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """Replace the raw cells with cleaned values; fail if a column is absent."""
@@ -67,38 +59,38 @@ class VendorLayout:
 
 LAB_LAYOUT = VendorLayout(
     {
-        "patient_id": ("Patient ID", clean_id),
-        "screening_number": ("Screening Number", clean_id),
-        "accession_number": ("Accession Number", clean_id),
-        "container_number": ("Container Number", clean_id),
-        "container_barcode": ("Container Barcode", clean_id),
-        "visit_code": ("Protocol Visit Code", _visit_label),
-        "visit_description": ("Visit Description", _visit_label),
-        "visit_time": ("Visit Date/Time", parse_timestamp),
-        "collection_date": ("Specimen Collection Date", parse_date),
-        "collection_time": ("Specimen Collection Time", null_if_missing),
-        "receipt_date": ("Container Receipt Date", parse_date),
-        "specimen_class": ("Specimen Class", null_if_missing),
-        "specimen_class_description": ("Specimen Class Description", null_if_missing),
-        "specimen_status": ("Specimen Status", null_if_missing),
-        "shipped_to": ("Shipped To Location Organization Name", null_if_missing),
-        "shipped_time": ("Shipped On Date/Time", parse_timestamp),
+        "patient_id": clean_id,
+        "screening_number": clean_id,
+        "accession_number": clean_id,
+        "container_number": clean_id,
+        "container_barcode": clean_id,
+        "visit_code": _visit_label,
+        "visit_description": _visit_label,
+        "visit_time": parse_timestamp,
+        "collection_date": parse_date,
+        "collection_time": null_if_missing,
+        "receipt_date": parse_date,
+        "specimen_class": null_if_missing,
+        "specimen_class_description": null_if_missing,
+        "specimen_status": null_if_missing,
+        "shipped_to": null_if_missing,
+        "shipped_time": parse_timestamp,
     }
 )
 
 SAMPLE_LAYOUT = VendorLayout(
     {
-        "visit_name": ("VISIT_NAME", null_if_missing),
-        "enrollment_number": ("ENROLLMENTNUM", clean_id),
-        "screening_number": ("SCREENINGNUM", clean_id),
-        "sample_id": ("SAMPLEID", null_if_missing),
-        "barcode": ("EXTERNAL_BARCODE", null_if_missing),
-        "parent_barcode": ("PARENT_EXTERNAL_BARCODE", null_if_missing),
-        "sample_type": ("SAMPLETYPE", null_if_missing),
-        "sample_status": ("SAMPLESTATUS", null_if_missing),
-        "received_by": ("FIRSTCUSTODIALDEPARTMENT", null_if_missing),
-        "received_date": ("FIRST_RECEIVED_DATE", parse_date),
-        "storage_location": ("LOCATION", null_if_missing),
+        "visit_name": null_if_missing,
+        "enrollment_number": clean_id,
+        "screening_number": clean_id,
+        "sample_id": null_if_missing,
+        "barcode": null_if_missing,
+        "parent_barcode": null_if_missing,
+        "sample_type": null_if_missing,
+        "sample_status": null_if_missing,
+        "received_by": null_if_missing,
+        "received_date": parse_date,
+        "storage_location": null_if_missing,
     }
 )
 
@@ -144,11 +136,15 @@ def first_files(files: DataFrame) -> DataFrame:
     return first.select("study_id", "first.file_path", "first.file_modified")
 
 
-def recent_files(files: DataFrame, count: int) -> DataFrame:
-    """Each study's last ``count`` files, with a ``recency`` of 1 for the current one."""
+def ranked_files(files: DataFrame) -> DataFrame:
+    """The files with their ``recency`` in their study, which is 1 for the current one."""
     newest_first = Window.partitionBy("study_id").orderBy(*map(F.desc, FILE_ORDER))
-    ranked = files.withColumn("recency", F.row_number().over(newest_first))
-    return ranked.where(F.col("recency") <= count)
+    return files.withColumn("recency", F.row_number().over(newest_first))
+
+
+def recent_files(files: DataFrame, count: int) -> DataFrame:
+    """Each study's last ``count`` files, with their ``recency``."""
+    return ranked_files(files).where(F.col("recency") <= count)
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
@@ -157,58 +153,64 @@ def current_rows(rows: DataFrame) -> DataFrame:
 
 
 def rows_of(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows that belong to one of ``files``, with any further columns that ``files`` has.
+    """The rows that belong to one of ``files``, with any further columns that ``files`` has."""
+    return attach_files(rows, files, FILE)
 
-    A short list of files is broadcast, so the rows are not shuffled, and also handed to the scan,
-    which then skips the other files' row groups. A long one is joined the ordinary way.
+
+def find_newest_files(spark: SparkSession, folders: Iterable[str]) -> dict[str, Row]:
+    """The newest CSV file of each folder that has one: its ``location``, ``labels`` and more.
+
+    Files are chosen from the listing, and only the header of the chosen ones is read.
     """
-    few = fetch_if_small(files, MAX_BROADCAST_FILES)
-    if few is None:
-        return attach(rows, files, FILE, "inner")
-    if few.num_rows <= MAX_PUSHED_DOWN_FILES:
-        rows = rows.where(F.col("file_path").isin(few["file_path"].to_pylist()))
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(few, files.schema)), list(FILE))
+    folders = list(folders)
+    listing = crawl(spark, folders, max_depth=1, missing_ok=True)
+    csv_files = listing.where(F.col("file_path").endswith(".csv"))
+    newest = latest_per_key(csv_files, ["root"], ["modified_at", "file_path"])
+    found = {file.root: file for file in read_headers(newest, "location", "labels").collect()}
+    return {folder: found[root] for folder in folders if (root := folder.rstrip("/")) in found}
 
 
-def read_newest_files(
+def read_files(
     spark: SparkSession,
-    folders: Mapping[str, str],
+    files: Mapping[str, Row],
     layout: VendorLayout,
     labels: Mapping[str, str] | None = None,
     *,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read the newest CSV file of each study's dataset folder, as :func:`current_rows` gives it.
+    """Read one of :func:`find_newest_files` per study id, as :func:`current_rows` gives it.
 
-    ``folders`` maps study ids to folders, and ``labels`` maps header labels to columns where they
-    differ from the layout's. Older files are never opened. A folder without a CSV file and a file
-    without a required column are errors.
+    ``labels`` maps the vendor's header labels to the layout's columns. A file that cannot be read
+    or lacks a column is an error.
     """
-    studies = spark.createDataFrame(
-        [(study, folder.rstrip("/")) for study, folder in folders.items()],
-        "study_id string, root string",
-    )
-    listing = crawl(spark, list(folders.values()), max_depth=1)
-    csv_files = listing.where(F.col("file_path").endswith(".csv"))
-    newest = latest_per_key(csv_files, ["root"], ["modified_at", "file_path"])
+    for file in files.values():
+        if file.read_error:
+            raise OSError(f"Cannot read {file.location}: {file.read_error}")
+    headers = {file.location: file.labels for file in files.values()}
+    cells = read_by_label(spark, headers, list(layout.columns), labels or {}, multiline=multiline)
+    described = {
+        "study_id": list(files),
+        "file_path": [file.location for file in files.values()],
+        "file_modified": [file.modified_at for file in files.values()],
+    }
+    # A local table has a known size, by which Spark decides whether to broadcast it.
+    schema = "study_id string, file_path string, file_modified timestamp_ntz"
+    sources = stamp_provenance(spark.createDataFrame(pa.table(described), schema))
+    sources = sources.withColumn("location", comparable_location(F.col("file_path")))
+    return cells.join(sources, "location").drop("location")
 
-    # One row per folder that the caller named.
-    headers = read_headers(newest, "location", "labels").collect()
-    empty = {folder.rstrip("/") for folder in folders.values()} - {file.root for file in headers}
-    if empty:
-        raise FileNotFoundError(f"There is no CSV file in {', '.join(sorted(empty))}")
 
-    cells = read_by_label(
-        spark,
-        {file.location: file.labels for file in headers},
-        list(layout.columns),
-        {**layout.labels, **(labels or {})},
-        multiline=multiline,
-    )
-    files = newest.join(studies, "root").select(
-        "study_id",
-        F.col("location").alias("file_path"),
-        F.col("modified_at").alias("file_modified"),
-        comparable_location(F.col("location")).alias("location"),
-    )
-    return cells.join(F.broadcast(stamp_provenance(files)), "location").drop("location")
+def read_newest_files(
+    spark: SparkSession,
+    folders: Mapping[str, str],
+    layout: VendorLayout,
+    labels: Mapping[str, str] | None = None,
+    *,
+    multiline: bool = True,
+) -> DataFrame:
+    """Read the newest CSV file of each study id's folder. A folder without one is an error."""
+    newest = find_newest_files(spark, folders.values())
+    if empty := set(folders.values()) - set(newest):
+        raise FileNotFoundError(f"There is no CSV file in {', '.join(sorted(empty))}")
+    files = {study: newest[folder] for study, folder in folders.items()}
+    return read_files(spark, files, layout, labels, multiline=multiline)
