@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, bag, files_below, rows_of, write_tables
 from trialweave.plans.assays.jobs import assay_unpivot
-from trialweave.plans.dashboard.extract import DISPLAY_ORDER
-from trialweave.plans.dashboard.jobs import trial_dashboard
-from trialweave.plans.dashboard.sql import DASHBOARD_WITH_EVERY_STATUS
 from trialweave.plans.lab import jobs as lab
 from trialweave.plans.lab import sql as lab_sql
 from trialweave.plans.lab.history import ContainerRegister
@@ -94,44 +91,6 @@ def test_lineage_goes_as_deep_as_each_type(spark, tmp_path):
     assert rows_of(excluded.where("sample_type = 'Serum'"), "barcode") == bag([("R5",)])
 
 
-def test_the_dashboard_loses_no_row_and_invents_no_match(spark, tmp_path):
-    containers = [
-        {**FILE, "accession_number": "65", "container_number": tube, "screening_number": subject}
-        for tube, subject in (("1", "1.0"), ("2", "1"), ("3", None), ("4", None))
-    ]
-    samples = [
-        {**FILE, "sample_type": "Blood", "barcode": barcode, "screening_number": subject}
-        for barcode, subject in (("6501", "9"), ("6504", "1"), ("stray", "9"))
-    ]
-    tables = write_tables(
-        tmp_path / "in",
-        studies=STUDIES,
-        subjects=people(2),
-        lab_containers=containers,
-        repo_samples=samples,
-    )
-    extract = trial_dashboard(spark, tables, study_ids=["ST1"], publish_to=f"{tmp_path}/out")
-    shown = ["clin_screening_number", "lab_specimen_id", "repo_l1_barcode"]
-    expected = [
-        (None, "6503", None),
-        (None, None, "stray"),
-        ("1", None, None),
-        ("1", "6504", "6504"),
-        ("1", "6502", None),
-        ("1", "6501", "6501"),
-        ("2", None, None),
-    ]
-    assert set(DISPLAY_ORDER) <= set(extract.columns)
-    assert extract.select(*shown).collect() == expected
-    published = spark.read.csv(f"{tmp_path}/out/extract_study=st1", header=True)
-    assert published.select(*shown).collect() == expected
-
-
-def test_the_dashboard_can_pair_every_status(spark, hostile):
-    extract = trial_dashboard(spark, hostile, every_status=True)
-    assert_matches_sql(extract, DASHBOARD_WITH_EVERY_STATUS, hostile)
-
-
 @pytest.mark.parametrize(("match_nulls", "shortfalls"), [(True, [0]), (False, [-1, 1])])
 def test_unlabelled_rows_meet_only_if_nulls_match(spark, tmp_path, match_nulls, shortfalls):
     shipped = {**FILE, "shipped_to": "Central Biorepository"}

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.text import normalize_id
 from trialweave.operators.columns import drop_columns, prefix_columns
-from trialweave.operators.joins import hot_keys, outer_join
-from trialweave.operators.ranking import latest_per_key
+from trialweave.operators.joins import outer_join
 from trialweave.operators.reshape import stack
 from trialweave.plans.subjects.roster import SUBJECT
-from trialweave.workspace import materialize
 
 # The order of the extract, ascending with nulls first. The barcodes at the end only break ties,
 # so that a run of otherwise equal rows can be sorted by several tasks.
@@ -25,27 +23,25 @@ DISPLAY_ORDER = (
     "repo_l1_barcode",
 )
 
+# What a run's summary needs of the extract.
+COUNTED_COLUMNS = """study_id string, clin_study_id string, lab_file_name string,
+    repo_l1_file_name string"""
+
 
 def combine(
-    statuses: DataFrame,
-    visits: DataFrame,
-    containers: DataFrame,
-    lineage: DataFrame,
-    *,
-    every_status: bool = False,
+    statuses: DataFrame, visits: DataFrame, containers: DataFrame, lineage: DataFrame
 ) -> DataFrame:
-    """Join the four listings so that no row of any is lost, in display order.
+    """Join the four listings so that no row of any is lost.
 
     A container meets the lineage paths whose root has its specimen id. Visits stand on rows of
     their own, since nothing links a visit to a container. Each row then gets the subject of the
     first screening number it has: the visit's, the container's or the root's. Columns start with
     ``clin_``, ``lab_`` or ``repo_`` after their source, and null keys match nothing.
 
-    A subject who is in several exports has several status rows. The newest is paired with the
-    visits and containers and the others stand alone, so that nothing is counted once per export.
-    With ``every_status`` all of them are paired.
+    A subject who is in several exports, or moved between sites, has several status rows. Each is
+    paired with all of the subject's visits and containers, so filter on one before counting those.
     """
-    specimens = _full_join(
+    specimens = outer_join(
         prefix_columns(containers, "lab_"),
         prefix_columns(lineage, "repo_"),
         ["lab_study_id", "lab_specimen_id"],
@@ -62,20 +58,32 @@ def combine(
     )
     subjects = prefix_columns(statuses, "clin_")
     subjects = subjects.withColumn("subject", normalize_id("clin_screening_number"))
-    person = ["clin_study_id", "subject"]
-    if every_status:
-        extract = _full_join(subjects, activity, person, SUBJECT)
-    else:
-        subjects = materialize(subjects)
-        newest = latest_per_key(subjects, person, ["clin_file_date", *subjects.columns])
-        extract = stack(_full_join(newest, activity, person, SUBJECT), subjects.exceptAll(newest))
+    extract = outer_join(subjects, activity, ["clin_study_id", "subject"], SUBJECT)
     keys = ["subject", *SUBJECT, "lab_study_id", "repo_study_id"]
     study = F.coalesce("study_id", "clin_study_id").alias("study_id")
-    return extract.select(study, *drop_columns(extract, keys).columns).orderBy(*DISPLAY_ORDER)
+    return extract.select(study, *drop_columns(extract, keys).columns)
 
 
-def _full_join(
-    left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str]
-) -> DataFrame:
-    hot_left, hot_right = hot_keys(left, left_keys), hot_keys(right, right_keys)
-    return outer_join(left, right, left_keys, right_keys, hot_left=hot_left, hot_right=hot_right)
+def summarize_run(deliveries: DataFrame, published: DataFrame) -> DataFrame:
+    """Give each study with its ``lab_file`` and ``sample_file`` an ``outcome`` and its row counts.
+
+    The counts are null for a study that was not published for want of a file.
+    """
+    has_container, has_root = (F.col(f"{s}_file_name").isNotNull() for s in ("lab", "repo_l1"))
+    counts = {
+        "extract_rows": F.count("*"),
+        "lab_rows": F.count_if(has_container),
+        "sample_rows": F.count_if(has_root),
+        "matched_rows": F.count_if(has_container & has_root),
+        "rows_without_subject": F.count_if(F.col("clin_study_id").isNull()),
+    }
+    counted = published.groupBy("study_id").agg(*[c.alias(name) for name, c in counts.items()])
+    outcome = (
+        F.when(F.col("lab_file").isNull(), "no_lab_file")
+        .when(F.col("sample_file").isNull(), "no_sample_file")
+        .otherwise("published")
+    )
+    shown = [F.when(outcome == "published", F.zeroifnull(name)).alias(name) for name in counts]
+    return deliveries.join(counted, "study_id", "left").select(
+        "study_id", outcome.alias("outcome"), "lab_file", "sample_file", *shown
+    )

@@ -4,22 +4,28 @@
 ``output``, by default in a new folder of the cluster's shared space.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trialweave.plans.dashboard import extract
+from trialweave.plans.dashboard import extract, tissue
 from trialweave.plans.lab.containers import container_listing
+from trialweave.plans.landing import extracts as landing_extracts
 from trialweave.plans.specimens.lineage import flatten_lineage
 from trialweave.plans.subjects import jobs as subject_jobs
-from trialweave.plans.subjects.roster import roster_visits
+from trialweave.plans.subjects.roster import enrolled_subjects, roster_visits
 from trialweave.settings import RUN_DATE
 from trialweave.sinks.exports import StudyExtracts, export_csv
+from trialweave.sinks.reports import report
+from trialweave.sources import vendor_files
 from trialweave.sources.delimited import read_csv
+from trialweave.sources.landing import read_landing_zone
 from trialweave.sources.tables import read_table, read_tables
-from trialweave.sources.vendor_files import current_containers, current_samples
-from trialweave.workspace import new_folder
+from trialweave.sources.vendor_files import LAB_LAYOUT, SAMPLE_LAYOUT
+from trialweave.workspace import materialize, new_folder
 
 
 def trial_dashboard(
@@ -27,26 +33,100 @@ def trial_dashboard(
     tables: str,
     *,
     study_ids: Sequence[str] | None = None,
+    lab_folders: Mapping[str, str] | None = None,
+    sample_folders: Mapping[str, str] | None = None,
+    labels: Mapping[str, str] | None = None,
     run_date: date = RUN_DATE,
-    every_status: bool = False,
-    publish_to: str | None = None,
+    file_format: str = "csv",
+    output: str | None = None,
 ) -> DataFrame:
-    """Put subjects, visits, lab containers and aliquot lineage into one wide extract.
+    """Publish each study's subjects, visits, containers and lineage as one wide, sorted extract.
 
-    Visits and containers carry their subject's newest status or, with ``every_status``, are
-    repeated for each. With ``publish_to``, each study's CSV extract below that folder is replaced.
+    The result is read back from ``output``. Given ``lab_folders`` or ``sample_folders``, a dataset
+    folder per study id, their newest CSV files take the place of that table. ``labels`` maps the
+    vendors' header labels to column names.
     """
+
+    def current(table: str, layout: vendor_files.VendorLayout, folders: Mapping | None):
+        if folders is None:
+            return vendor_files.current_rows(read_table(spark, tables, table, study_ids))
+        chosen = {study: folders[study] for study in folders if study in (study_ids or folders)}
+        return materialize(vendor_files.read_newest_files(spark, chosen, layout, labels))
+
+    lab_rows = current("lab_containers", LAB_LAYOUT, lab_folders)
+    sample_rows = current("repo_samples", SAMPLE_LAYOUT, sample_folders)
+    extracts = StudyExtracts(spark, output or new_folder(spark, "dashboard"), file_format)
+    return _publish_dashboard(tables, lab_rows, sample_rows, study_ids, run_date, extracts)
+
+
+def dashboard_folder_run(
+    spark: SparkSession,
+    tables: str,
+    *,
+    root: str,
+    folders: Mapping[str, Sequence[str]],
+    labels: Mapping[str, str] | None = None,
+    run_date: date = RUN_DATE,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the dashboard from the studies' dataset folders, and report on each known study.
+
+    ``folders`` gives each study id its lab folder and its sample folder, below ``root``. A study
+    that lacks either file is skipped and keeps its earlier extract. Counts are taken from the
+    published files.
+    """
+    known = read_table(spark, tables, "studies").select("study_id").distinct()
+    asked = [study for (study,) in known.where(F.col("study_id").isin(list(folders))).collect()]
+    paths = {study: [f"{root.rstrip('/')}/{name}" for name in folders[study]] for study in asked}
+    newest = vendor_files.find_newest_files(spark, (p for pair in paths.values() for p in pair))
+    lab, samples = ({s: newest.get(pair[side]) for s, pair in paths.items()} for side in (0, 1))
+
+    def read(files: Mapping, layout: vendor_files.VendorLayout) -> DataFrame:
+        chosen = {study: files[study] for study in ready}
+        return materialize(vendor_files.read_files(spark, chosen, layout, labels))
+
+    if ready := [study for study in asked if lab[study] and samples[study]]:
+        extracts = StudyExtracts(spark, output or new_folder(spark, "dashboard"), "csv")
+        rows = read(lab, LAB_LAYOUT), read(samples, SAMPLE_LAYOUT)
+        published = _publish_dashboard(tables, *rows, ready, run_date, extracts)
+    else:
+        published = spark.createDataFrame([], extract.COUNTED_COLUMNS)
+
+    def names(files: Mapping) -> pa.Array:
+        return pa.array([file and file.file_path for file in files.values()], pa.string())
+
+    studies = pa.array(asked, pa.string())
+    found = pa.table({"study_id": studies, "lab_file": names(lab), "sample_file": names(samples)})
+    deliveries = known.join(spark.createDataFrame(found), "study_id", "left")
+    return extract.summarize_run(deliveries, published)
+
+
+def tissue_dashboard(
+    spark: SparkSession,
+    tables: str,
+    *,
+    root: str | None = None,
+    study_ids: Sequence[str] | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Track each visit's tissue from the biopsy form through inventories to results, per study.
+
+    The tracker is published in ``<output>/tracker`` and read back. Biopsy forms that lack labels
+    are listed in ``<output>/rejected``.
+    """
+    output = output or new_folder(spark, "tissue-dashboard")
+    landing = read_landing_zone(spark, tables, root)
     studies = read_table(spark, tables, "studies", study_ids)
-    combined = extract.combine(
-        subject_jobs.subject_status(spark, tables, study_ids=study_ids, run_date=run_date),
-        roster_visits(studies, *read_tables(spark, tables, "subjects", "visits")),
-        container_listing(current_containers(spark, tables, study_ids)),
-        flatten_lineage(current_samples(spark, tables, study_ids)),
-        every_status=every_status,
-    )
-    if publish_to is not None:
-        StudyExtracts(spark, publish_to, "csv").publish(combined, order=extract.DISPLAY_ORDER)
-    return combined
+    rejected = landing_extracts.rejected_biopsy_forms(landing)
+    report(rejected, "rejected biopsy forms", f"{output}/rejected")
+    tracker = tissue.track_tissue(
+        landing_extracts.extract_biopsies(landing, studies),
+        landing_extracts.harmonize_inventories(landing),
+        landing_extracts.unpivot_result_files(landing),
+        enrolled_subjects(studies, read_table(spark, tables, "subjects")),
+    ).join(studies, "study_id", "left_semi")
+    extracts = StudyExtracts(spark, f"{output}/tracker")
+    return extracts.publish_sorted(tracker, tissue.VISIT, study_ids)
 
 
 def csv_export_round_trip(
@@ -56,3 +136,22 @@ def csv_export_round_trip(
     rows, location = read_table(spark, tables, table), output or new_folder(spark, "csv-export")
     export_csv(rows, location)
     return read_csv(spark, location, rows.schema)
+
+
+def _publish_dashboard(
+    tables: str,
+    lab_rows: DataFrame,
+    sample_rows: DataFrame,
+    study_ids: Sequence[str] | None,
+    run_date: date,
+    extracts: StudyExtracts,
+) -> DataFrame:
+    spark = lab_rows.sparkSession
+    studies = read_table(spark, tables, "studies", study_ids)
+    combined = extract.combine(
+        subject_jobs.subject_status(spark, tables, study_ids=study_ids, run_date=run_date),
+        roster_visits(studies, *read_tables(spark, tables, "subjects", "visits")),
+        container_listing(vendor_files.clean_containers(lab_rows)),
+        flatten_lineage(SAMPLE_LAYOUT.clean(sample_rows)),
+    )
+    return extracts.publish_sorted(combined, extract.DISPLAY_ORDER, study_ids)

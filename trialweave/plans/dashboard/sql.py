@@ -1,25 +1,16 @@
 """The dashboard jobs restated in DuckDB SQL, for the tests to compare them with."""
 
 from trialweave.plans.lab.sql import LAB_CONTAINER_LOAD
+from trialweave.plans.landing.sql import ASSAY_FILES_UNPIVOT, BIOPSY_EXTRACT, HARMONIZED_INVENTORY
 from trialweave.plans.specimens.sql import SPECIMEN_LINEAGE
-from trialweave.plans.sql_terms import present
+from trialweave.plans.sql_terms import ENROLLED, present
 from trialweave.plans.subjects.sql import SUBJECT_STATUS, SUBJECT_VISITS
 
 _NO_TAIL = r"'^(-?[0-9]+)\.0+$', '\1'"
-_STATUS_ORDER = """file_date therapeutic_area full_title molecule_name screening_number
-    patient_number arm_name cohort_name indication gender dob site_number site_name site_country
-    principal_investigator subject_status file_name""".split()
-_NEWEST_FIRST = ", ".join(f"clin_{name} DESC NULLS LAST" for name in _STATUS_ORDER)
 
-
-def _dashboard(paired: str) -> str:
-    return rf"""
+TRIAL_DASHBOARD = rf"""
 WITH statuses AS (SELECT COLUMNS(*) AS 'clin_\0' FROM ({SUBJECT_STATUS})),
-clin AS (
-    SELECT *, regexp_replace(clin_screening_number, {_NO_TAIL}) AS subject,
-        row_number() OVER (PARTITION BY clin_study_id, subject ORDER BY {_NEWEST_FIRST}) AS recency
-    FROM statuses
-),
+clin AS (SELECT *, regexp_replace(clin_screening_number, {_NO_TAIL}) AS subject FROM statuses),
 lab AS (SELECT COLUMNS(*) AS 'lab_\0' FROM ({LAB_CONTAINER_LOAD})),
 repo AS (SELECT COLUMNS(*) AS 'repo_\0' FROM ({SPECIMEN_LINEAGE})),
 activity AS (
@@ -32,14 +23,40 @@ activity AS (
     FROM lab FULL JOIN repo ON lab_study_id = repo_study_id AND lab_specimen_id = repo_l1_barcode
 )
 SELECT coalesce(study_id, clin_study_id) AS study_id,
-    * EXCLUDE (study_id, screening_number, subject, recency)
+    * EXCLUDE (study_id, screening_number, subject)
 FROM clin FULL JOIN activity ON clin_study_id = study_id
-    AND if({paired}, subject, NULL) = regexp_replace(screening_number, {_NO_TAIL})
+    AND subject = regexp_replace(screening_number, {_NO_TAIL})
 """
 
-
-TRIAL_DASHBOARD = _dashboard("recency = 1")
-DASHBOARD_WITH_EVERY_STATUS = _dashboard("true")
+TISSUE_DASHBOARD = f"""
+WITH {ENROLLED}, events AS (
+    SELECT study_id, visit_kit_type AS visit_code, collect_datetime, 'form' AS origin, (
+        SELECT first(screening_number ORDER BY patient_rec_id DESC) FROM enrolled e
+        WHERE e.study_id = b.study_id AND patient_number = regexp_replace(enrollment_id, {_NO_TAIL})
+    ) AS screening_number
+    FROM ({BIOPSY_EXTRACT}) b
+    UNION ALL BY NAME
+    SELECT study_id, visit_code, received_date, 'stock' AS origin, screening_id AS screening_number
+    FROM ({HARMONIZED_INVENTORY})
+    UNION ALL BY NAME
+    SELECT study_id, visit_code, assay_result, file_path || '#' || record_number AS result_record,
+        regexp_replace(screening_id, {_NO_TAIL}) AS screening_number
+    FROM ({ASSAY_FILES_UNPIVOT})
+), last_records AS (
+    FROM enrolled
+    QUALIFY patient_rec_id = max(patient_rec_id) OVER (PARTITION BY study_id, screening_number)
+)
+SELECT study_id, screening_number, visit_code, arm_name, site_number,
+    count(*) FILTER (origin = 'form') AS biopsies,
+    count(*) FILTER (origin = 'stock') AS inventory_records,
+    count(DISTINCT result_record) AS result_records, count(assay_result) AS results,
+    min(collect_datetime) AS first_collected, min(received_date) AS first_received,
+    CASE WHEN results > 0 THEN 'tested' WHEN inventory_records + result_records > 0 THEN 'received'
+        ELSE 'collected' END AS stage
+FROM events LEFT JOIN last_records USING (study_id, screening_number)
+WHERE study_id IN (SELECT study_id FROM studies)
+GROUP BY study_id, screening_number, visit_code, arm_name, site_number
+"""
 
 _SUBJECT_TEXTS = """screening_number patient_number arm_name cohort_name indication gender
     site_number site_name site_country principal_investigator""".split()

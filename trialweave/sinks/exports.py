@@ -71,9 +71,21 @@ class StudyExtracts:
             .save(self._location, self._format)
         )
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """Everything that is published, given its schema, with the ``extract_study`` in front."""
-        reader = self._spark.read.options(recursiveFileLookup="true", **self._options)
-        # CSV reads an empty id as null.
-        rows = reader.load(self._location, self._format, schema).fillna("", "study_id")
+    def read(self, schema: StructType | str, study_ids: Sequence[str] | None = None) -> DataFrame:
+        """The published rows of some or all studies, with the ``extract_study`` in front."""
+        # Naming some other text as null keeps a quoted empty text in a CSV file from being one.
+        reader = self._spark.read.options(nullValue="\0\0", **self._options)
+        rows = reader.load(self._location, self._format, schema, recursiveFileLookup=True)
+        if study_ids is not None:
+            rows = rows.where(F.col("study_id").isin(list(study_ids)))
         return rows.select(F.lower("study_id").alias("extract_study"), "*")
+
+    def publish_sorted(
+        self, rows: DataFrame, order: Sequence[str], study_ids: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Publish ``rows`` so that a study's files follow each other in order, and read them back.
+
+        ``order`` starts with the study id. A large study is sorted and written by many tasks.
+        """
+        self.publish(rows.repartitionByRange(*order), order)
+        return self.read(rows.schema, study_ids).drop("extract_study")
