@@ -138,9 +138,71 @@ def test_a_directory_behind_the_pixel_data_is_found(spark, tmp_path):
     (directory,) = struct.unpack_from(">I", head, 4)
     moved = head[:4] + struct.pack(">I", directory + pixels) + head[8:directory]
     write_file(tmp_path / "far.svs", moved + bytes(pixels) + head[directory:])
-    write_file(tmp_path / "big.svs", big_tiff(270, 2, "v1|AppMag = 20"))
     found = jobs.slide_magnification(spark, "unused", mount=str(tmp_path), crawl=True)
-    assert rows_of(found, "max_magnification") == bag([("40x",), ("20x",)])
+    assert rows_of(found, "max_magnification") == bag([("40x",)])
+
+
+def classic_tiff(order: str, values: dict[int, tuple[int, int, bytes]]) -> bytes:
+    """A head with the type, count and bytes given for each tag."""
+    entries, data = b"", b""
+    for tag, (kind, count, value) in values.items():
+        pointer = struct.pack(f"{order}I", 14 + 12 * len(values) + len(data))
+        entries += struct.pack(f"{order}HHI4s", tag, kind, count, pointer if value[4:] else value)
+        data += value
+    start = (b"II" if order == "<" else b"MM") + struct.pack(f"{order}HIH", 42, 8, len(values))
+    return start + entries + bytes(4) + data
+
+
+def from_table_and_share(spark, folder, job, heads, **options):
+    """A job's rows by file name, which must be the same from the table and from real files."""
+    for name, head in heads.items():
+        write_file(folder / "share" / name, head)
+    files = [{"file_path": f"{folder}/share/{n}", "head_bytes": head} for n, head in heads.items()]
+    tables = write_tables(folder, slide_files=files)
+    listed, crawled = (
+        rows_of(job(spark, tables, mount=f"{folder}/share", crawl=crawl, **options))
+        for crawl in (False, True)
+    )
+    assert listed == crawled
+    return {(path.rpartition("/")[2], *rest) for path, *rest in listed}
+
+
+def test_lists_of_every_number_type_are_decoded(spark, tmp_path):
+    lists = {
+        3: ("3H", [8, 8, 65535], "8 8 65535"),
+        4: ("2I", [1, 2**32 - 1], "1 4294967295"),
+        5: ("4I", [72, 1, 1, 3], "72/1 1/3"),
+        6: ("2b", [-128, 127], "-128 127"),
+        7: ("2B", [1, 255], "01 FF"),
+        9: ("i", [-2], "-2"),
+        10: ("2i", [-1, 2], "-1/2"),
+        11: ("2f", [-2.5, 0], "-2.5 0.0"),
+        12: ("d", [0.2527], "0.2527"),
+        16: ("Q", [2**64 - 1], "18446744073709551615"),
+    }
+    heads = {}
+    for name, order in (("little.tif", "<"), ("big.tif", ">")):
+        values = {
+            1000 + kind: (kind, len(text.split()), struct.pack(order + code, *numbers))
+            for kind, (code, numbers, text) in lists.items()
+        }
+        heads[name] = classic_tiff(order, values)
+    found = from_table_and_share(spark, tmp_path, jobs.slide_vendor_format_properties, heads)
+    expected = {(n, f"tiff.{1000 + kind}", each[2]) for n in heads for kind, each in lists.items()}
+    assert {(name, tag, value) for name, _, _, tag, value, _ in found} == expected
+
+
+@pytest.mark.parametrize(("any_format", "other"), [(False, "Null"), (True, "20x")])
+def test_very_large_headers_lose_nothing(spark, tmp_path, any_format, other):
+    comment, description = b"x" * 17_000_000, b"v1|AppMag = 40"
+    heads = {
+        "long.svs": classic_tiff("<", {269: (2, len(comment), comment), 270: (2, 15, description)}),
+        "long.vms": b"[Specimen]\n" + b"Layer=0123456789\n" * 5000 + b"SourceLens=20\n",
+        "big.svs": big_tiff(270, 2, "v1|AppMag = 20"),
+    }
+    job = jobs.slide_magnification
+    found = from_table_and_share(spark, tmp_path, job, heads, any_format=any_format)
+    assert {row[:2] for row in found} == set(zip(heads, ["40x", other, other]))
 
 
 @pytest.mark.parametrize("crawl", [False, True])

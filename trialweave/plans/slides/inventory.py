@@ -4,14 +4,14 @@ import logging
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialweave.functions.dates import is_serial, repair_serial_date
+from trialweave.functions.dates import format_timestamp, is_serial, repair_serial_date
 from trialweave.functions.paths import relative_path
 from trialweave.functions.text import whole_number
 from trialweave.operators.columns import keep_columns
-from trialweave.operators.joins import attach
+from trialweave.operators.joins import attach, attach_files
 from trialweave.operators.ordering import number_in_group, number_rows, scan_groups
 from trialweave.operators.ranking import latest_per_key
 from trialweave.operators.reshape import stack
@@ -20,6 +20,7 @@ from trialweave.plans.slides.scans import describe_scans, last_booked
 from trialweave.sinks.versioned import VersionedTable
 from trialweave.sources.delimited import read_string_table
 from trialweave.sources.slide_images import with_magnification
+from trialweave.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -98,6 +99,54 @@ def find_unseen(scans: DataFrame, stored: DataFrame, files: DataFrame, mount: st
     return attach(unseen, imaged, ["file_path"]).drop("file_path").fillna(False)
 
 
+def measure_images(
+    scans: DataFrame,
+    files: DataFrame,
+    mount: str,
+    measure: Callable[[DataFrame], DataFrame] = with_magnification,
+) -> DataFrame:
+    """The size and magnification of the scans' images, by the ``file_path`` that a scan gives.
+
+    The files are narrowed down to these paths first, so no other head is fetched or decoded.
+    """
+    absolute = F.concat(F.lit(mount.rstrip("/") + "/"), "file_path")
+    wanted = scans.select(absolute.alias("file_path")).dropna().distinct()
+    images = attach_files(share.images(files), wanted, ["file_path"])
+    return measure(images).withColumn("file_path", relative_path("file_path", mount))
+
+
+def audit_sheet(sheet: DataFrame, scans: DataFrame, files: DataFrame, mount: str) -> DataFrame:
+    """One row per cell of the all-text sheet that disagrees with its slide's described last scan.
+
+    A row whose barcode has no scan is reported once, under ``barcode``. Blank equals null.
+    """
+    scans = materialize(scans.select([name for name in INVENTORY_COLUMNS if name in scans.columns]))
+    compared = [name for name in INVENTORY_COLUMNS if name != "barcode"]
+    as_text = {name: F.col(name).cast("string") for name in compared}
+    as_text["scan_date"] = format_timestamp("scan_date")
+    sources = attach(scans, measure_images(scans, files, mount), ["file_path"]).select(
+        "barcode", F.struct(*[text.alias(name) for name, text in as_text.items()]).alias("source")
+    )
+    meanings = {
+        "scan_date": format_timestamp(repair_serial_date("scan_date")),
+        "size_bytes": whole_number("size_bytes").cast("string"),
+    }
+
+    def finding(name: str, source: Column) -> Column:
+        named = F.lit(name).alias("column_name"), F.col("barcode")
+        return F.struct(*named, F.col(name).alias("stored_value"), source.alias("source_value"))
+
+    def if_different(name: str) -> Column:
+        source = F.col("source")[name]
+        meant, stated = (F.coalesce(v, F.lit("")) for v in (meanings.get(name, name), source))
+        return F.when(meant != stated, finding(name, source))
+
+    no_scan = F.array(finding("barcode", F.lit(None).cast("string")))
+    cells = F.array_compact(F.array(*map(if_different, compared)))
+    findings = F.when(F.col("source").isNull(), no_scan).otherwise(cells)
+    return attach(sheet, sources, ["barcode"]).select("sheet_row", F.inline(findings))
+
+
 class SlideInventory:
     """The stored inventory. Every refresh makes a new version, so a stop harms no reader."""
 
@@ -135,13 +184,9 @@ class SlideInventory:
         """
         stored = self.read()
         unseen = not_yet_stored(last_booked(scans.select("slide_id", *SCAN_COLUMNS)), stored)
-        located = attach(
-            describe_scans(unseen, viewer_base).withColumnRenamed("file_path", "scan_path"),
-            share.images(files).withColumn("scan_path", relative_path("file_path", mount)),
-            ["scan_path"],
-            "inner",
-        )
-        measured = measure(located).withColumn("file_path", F.col("scan_path"))
+        unseen = materialize(describe_scans(unseen, viewer_base))
+        images = measure_images(unseen, files, mount, measure)
+        measured = attach(unseen, images, ["file_path"], "inner")
         version = self._slides.latest_version() + 1
         self._intake.write(measured.select(*INVENTORY_COLUMNS, "outcome"), version)
         if not self.unreadable_images().isEmpty():

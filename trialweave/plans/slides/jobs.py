@@ -198,6 +198,25 @@ def slide_inventory_refresh(
     return stored.read()
 
 
+def slide_inventory_audit(
+    spark: SparkSession,
+    tables: str,
+    *,
+    prefix: str = LIBRARY_PREFIX,
+    viewer_base: str = VIEWER_BASE,
+    mount: str = IMAGE_MOUNT,
+    crawl: bool = False,
+) -> DataFrame:
+    """Find inventory cells that disagree with the slide database or the images.
+
+    A refresh takes in only unseen scans, so it never notices that a stored row has gone stale.
+    """
+    library = _library(spark, tables, prefix).select("slide_id", *inventory.SCAN_COLUMNS)
+    latest = scans.describe_scans(scans.last_booked(library), viewer_base)
+    sheet = read_table(spark, tables, "slide_inventory")
+    return inventory.audit_sheet(sheet, latest, _files(spark, tables, mount, crawl), mount)
+
+
 def slide_inventory_versions(
     spark: SparkSession,
     tables: str,

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,22 +39,18 @@ def predict_magnification(images: DataFrame, cutoff: date) -> DataFrame:
     ).withColumns({flag: F.col("extension") == value for flag, value in _TYPE_FLAGS.items()})
     shown = ["file_path", "known_magnification", "in_training"]
     counts = examples.where("in_training").groupBy(*_INPUTS, "known_magnification").count()
-
-    # The classes are the values that prevail for some input. There are some 5,000 possible inputs.
-    prevailing = counts.groupBy(*_INPUTS).agg(
-        F.max(F.struct("count", "known_magnification"))["known_magnification"].alias("value")
-    )
-    classes = sorted(row.value for row in prevailing.select("value").distinct().collect())
+    counts = materialize(counts)
+    indexer = StringIndexer(inputCol="known_magnification", outputCol="label").fit(counts)
+    classes = indexer.labels
     if len(classes) < 2:
         only = F.lit(classes[0] if classes else None).cast("string")
         return examples.select(*shown, only.alias("predicted_magnification"))
 
-    label = F.array_position(F.lit(classes), F.col("known_magnification")) - 1
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=_INPUTS, outputCol="features"),
             DecisionTreeClassifier(weightCol="count", maxDepth=5, maxBins=128, seed=0),
         ]
-    ).fit(counts.withColumn("label", label).where(F.col("label") >= 0))
+    ).fit(indexer.transform(counts))
     predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
     return model.transform(examples).select(*shown, predicted.alias("predicted_magnification"))

@@ -62,7 +62,8 @@ def scanner_properties(files: DataFrame) -> DataFrame:
     of its first directory and the fields in their texts, be they ``key = value`` or XML. An INI
     file gives its keys. Any other head gives one row with the layout ``unknown``.
 
-    A value is null if it is a list or lies beyond the head. Side files are not opened.
+    A list has spaces between its items, and a value that lies beyond the head is null. Side files
+    are not opened.
     """
     text = F.make_valid_utf8(F.col("head_bytes").cast("string"))
     classic, big, entry, kind, tag = map(F.col, ("classic", "big", "entry", "kind", "tag"))

@@ -204,6 +204,38 @@ FROM candidates QUALIFY row_number() OVER (
     PARTITION BY barcode ORDER BY scan_date DESC NULLS LAST, sheet_row NULLS LAST) = 1
 """
 
+_AUDITED_TEXTS = """file_path slide_type block_id request_id dose_group animal species treatment
+    dosage tissue_type_name pathologist study_label file_extension viewer_url
+    max_magnification""".split()
+_TEXT_FINDINGS = " UNION ALL ".join(
+    f"""SELECT cell.sheet_row, '{name}', cell.barcode, cell.{name}, source.{name} FROM pairs
+    WHERE coalesce(cell.{name}, '') <> coalesce(source.{name}, '')"""
+    for name in _AUDITED_TEXTS
+)
+
+SLIDE_INVENTORY_AUDIT = f"""
+WITH {SHARE}, source AS MATERIALIZED (
+    SELECT latest.*, size_bytes, max_magnification FROM ({LATEST_SLIDES}) latest
+    LEFT JOIN images ON relative_path = latest.file_path
+    LEFT JOIN ({SLIDE_MAGNIFICATION}) m ON m.file_path = images.file_path
+), pairs AS MATERIALIZED (
+    SELECT cell, typed, source FROM slide_inventory cell
+    JOIN ({INVENTORY_SHEET_IMPORT}) typed ON typed.sheet_row = cell.sheet_row
+    JOIN source ON source.barcode = cell.barcode
+)
+SELECT sheet_row, 'barcode' AS column_name, barcode, barcode AS stored_value,
+    NULL::VARCHAR AS source_value
+FROM slide_inventory ANTI JOIN source USING (barcode)
+UNION ALL
+SELECT cell.sheet_row, 'scan_date', cell.barcode, cell.scan_date,
+    strftime(source.scan_date, '%Y-%m-%d %H:%M:%S')
+FROM pairs WHERE typed.scan_date IS DISTINCT FROM date_trunc('second', source.scan_date)
+UNION ALL
+SELECT cell.sheet_row, 'size_bytes', cell.barcode, cell.size_bytes, source.size_bytes::VARCHAR
+FROM pairs WHERE typed.size_bytes IS DISTINCT FROM source.size_bytes
+UNION ALL {_TEXT_FINDINGS}
+"""
+
 SLIDE_INVENTORY_VERSIONS = f"""
 WITH {SCANS}, offers AS (
     SELECT version_number, barcode, slide_id, scan_date, file_path FROM scans

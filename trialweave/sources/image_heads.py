@@ -1,8 +1,10 @@
 """Fetching the header of an image file without its pixel data."""
 
 import io
+import re
 import struct
 import sys
+from collections.abc import Collection
 from typing import BinaryIO
 
 from pyspark import cloudpickle
@@ -10,37 +12,49 @@ from pyspark import cloudpickle
 # Sending this module along with its tasks spares installing the package on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How much is taken of a file that is not a sound TIFF.
-_PLAIN_HEAD_BYTES = 64 * 1024
+# The width in bytes of each TIFF value type.
+TYPE_WIDTHS = {
+    **dict.fromkeys((1, 2, 6, 7), 1),
+    **dict.fromkeys((3, 8), 2),
+    **dict.fromkeys((4, 9, 11, 13), 4),
+    **dict.fromkeys((5, 10, 12, 16, 17, 18), 8),
+}
 
-# A directory or text that claims to be larger than this is taken as damage.
-_MAX_PART_BYTES = 16 * 1024 * 1024
+# How much of a file is looked at to tell its layout.
+_START_BYTES = 64 * 1024
+
+_INI_START = re.compile(rb"(?:\xef\xbb\xbf)?\s*\[[^\]\r\n]+\]\r?\n")
 
 # By the file's first four bytes: byte order, and the struct codes of entry counts and pointers.
 _TIFF_VARIANTS = {b"II*\0": "<HI", b"MM\0*": ">HI", b"II+\0": "<QQ", b"MM\0+": ">QQ"}
-_TEXT_TYPES = (1, 2)
 
 
-def fetch_head(file: BinaryIO) -> bytes:
+def fetch_head(file: BinaryIO, tags: Collection[int] | None = None) -> bytes:
     """The bytes from which an image's properties are decoded.
 
-    Scanners often write a TIFF's directory after gigabytes of tiles. So the first directory and
-    its texts are sought out and packed into a short classic TIFF. Any other file gives its start.
+    Scanners often write a TIFF's directory after gigabytes of tiles. So the first directory and the
+    values of its ``tags``, by default all, are sought out and packed into a short TIFF of the same
+    variant. An INI file is all header and is read to its end. Any other file has no properties
+    that could be decoded, and gives its start.
     """
-    start = file.read(_PLAIN_HEAD_BYTES)
+    start = file.read(_START_BYTES)
+    if _INI_START.match(start):
+        return start + file.read()
     if start[:4] not in _TIFF_VARIANTS:
         return start
     try:
-        return start[:2] + _repack(file, *_TIFF_VARIANTS[start[:4]])
-    except (EOFError, struct.error):
+        return _repack(file, tags, *_TIFF_VARIANTS[start[:4]])
+    except EOFError:
         return start
 
 
-def _repack(file: BinaryIO, order: str, count: str, pointer: str) -> bytes:
-    file_size = file.seek(0, io.SEEK_END)
+def _repack(
+    file: BinaryIO, tags: Collection[int] | None, order: str, count: str, pointer: str
+) -> bytes:
+    file_size, width = file.seek(0, io.SEEK_END), struct.calcsize(pointer)
 
     def read_at(offset: int, size: int) -> bytes:
-        if size > _MAX_PART_BYTES or offset + size > file_size:
+        if offset + size > file_size:
             raise EOFError
         file.seek(offset)
         return file.read(size)
@@ -48,18 +62,23 @@ def _repack(file: BinaryIO, order: str, count: str, pointer: str) -> bytes:
     def number_at(offset: int, code: str) -> int:
         return struct.unpack(order + code, read_at(offset, struct.calcsize(code)))[0]
 
-    width = struct.calcsize(pointer)
-    entry = struct.Struct(f"{order}HH{pointer}{width}s")
-    directory = number_at(width, pointer)
-    entries = number_at(directory, count)
-    packed, texts = struct.pack(f"{order}HIH", 42, 8, entries), b""
-    texts_start = 8 + 2 + 12 * entries + 4
-    table = read_at(directory + struct.calcsize(count), entries * entry.size)
-    for tag, kind, length, field in entry.iter_unpack(table):
-        if kind in _TEXT_TYPES and length > 4:
-            (offset,) = struct.unpack(order + pointer, field)
-            text = field[:length] if length <= width else read_at(offset, length)
-            field = struct.pack(f"{order}I", texts_start + len(texts))
-            texts += text
-        packed += struct.pack(f"{order}HHI4s", tag, kind, length, field)
-    return packed + bytes(4) + texts
+    entry, directory = struct.Struct(f"{order}HH{pointer}{pointer}"), number_at(width, pointer)
+    if directory < 2 * width:
+        raise EOFError
+    table_size = number_at(directory, count) * entry.size
+    table = read_at(directory + struct.calcsize(count), table_size + width)[:table_size]
+    wanted = [each for each in entry.iter_unpack(table) if tags is None or each[0] in tags]
+
+    packed = read_at(0, width) + struct.pack(order + pointer + count, 2 * width, len(wanted))
+    values_start, values = len(packed) + len(wanted) * entry.size + width, bytearray()
+    for tag, kind, length, field in wanted:
+        size = length * TYPE_WIDTHS.get(kind, 1)
+        if size > width:
+            # A text may lack its closing zero byte. A value outside the file stays outside.
+            if field + size - 1 <= file_size:
+                offset, field = field, values_start + len(values)
+                values += read_at(offset, min(size, file_size - offset)).ljust(size, b"\0")
+            else:
+                field = 2 ** (8 * width - 1) - 1
+        packed += entry.pack(tag, kind, length, field)
+    return packed + bytes(width) + values

@@ -7,15 +7,17 @@ Headers are decoded by column expressions that follow the TIFF layout: a pointer
 tagged entries, each of which holds its value or points to it. Pixel data is never touched.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialweave.functions.base import look_up
 from trialweave.operators.sizing import spread_for_parsing
 from trialweave.sources.filesystem import crawl, read_each
-from trialweave.sources.image_heads import fetch_head
+from trialweave.sources.image_heads import TYPE_WIDTHS, fetch_head
 
 DESCRIPTION_TAG = 270
 OBJECTIVE_POWER_KEY = "AppMag"
@@ -23,8 +25,9 @@ OBJECTIVE_POWER_KEY = "AppMag"
 # What the inventory shows for an image that does not state its magnification.
 UNKNOWN_MAGNIFICATION = "Null"
 
-# The TIFF value types that are decoded.
-_BYTE, _ASCII, _SHORT, _LONG, _FLOAT = 1, 2, 3, 4, 11
+# The TIFF value types that are not unsigned whole numbers. XMP is text of the type for bytes.
+_TEXTS, _SIGNED = (1, 2), (6, 8, 9, 17)
+_RATIONAL, _UNDEFINED, _SIGNED_RATIONAL, _FLOAT, _DOUBLE = 5, 7, 10, 11, 12
 
 
 @dataclass(frozen=True)
@@ -59,23 +62,25 @@ class TiffFormat:
 
     def text(self, entry: Column) -> Column:
         """An entry's text without its closing zero byte; null unless the head holds all of it."""
-        field = entry + 4 + self.pointer_width
         length = _number(entry + 4, self.pointer_width)
-        start = F.when(length <= self.pointer_width, field).otherwise(
-            _number(field, self.pointer_width)
-        )
+        start = self._start(entry, length)
         text = F.rtrim(F.make_valid_utf8(_bytes(start, length).cast("string")), F.lit("\0"))
         return F.when(length - 1 <= F.length("head_bytes") - start, text)
 
     def value(self, entry: Column, kind: Column) -> Column:
-        """An entry's text, or its single number as text; null for values of other kinds."""
+        """An entry's text, or its numbers with spaces between; null unless the head holds all."""
+        width = look_up(kind.cast("int"), TYPE_WIDTHS)
+        size = F.try_multiply(_number(entry + 4, self.pointer_width), width)
+        start = self._start(entry, size)
+        held = F.when(size <= F.length("head_bytes") - start, _bytes(start, size))
+        numbers = F.transform(_hex_items(held, width), lambda item: _spelt(item, kind))
+        return F.when(kind.isin(*_TEXTS), self.text(entry)).otherwise(F.array_join(numbers, " "))
+
+    def _start(self, entry: Column, size: Column) -> Column:
+        """Where a value lies: in its entry if it fits there, or else where the entry points."""
         field = entry + 4 + self.pointer_width
-        return (
-            F.when(kind.isin(_BYTE, _ASCII), self.text(entry))
-            .when(_number(entry + 4, self.pointer_width) != 1, None)
-            .when(kind == _SHORT, _number(field, 2).cast("string"))
-            .when(kind == _LONG, _number(field, 4).cast("string"))
-            .when(kind == _FLOAT, _single_precision(_number(field, 4)).cast("string"))
+        return F.when(size <= self.pointer_width, field).otherwise(
+            _number(field, self.pointer_width)
         )
 
 
@@ -89,11 +94,16 @@ def read_image_share(spark: SparkSession, mount: str) -> DataFrame:
     return files.select(F.col("location").alias("file_path"), "size_bytes", "modified_at")
 
 
-def with_heads(files: DataFrame) -> DataFrame:
-    """Make sure that the files have their ``head_bytes``, and are spread out for decoding them."""
+def with_heads(files: DataFrame, tags: Collection[int] | None = None) -> DataFrame:
+    """Make sure that the files have their ``head_bytes``, and are spread out for decoding them.
+
+    Of a TIFF that must be opened, only ``tags`` are fetched, by default all. A file that cannot be
+    opened has a null head.
+    """
     if "head_bytes" in files.columns:
         return spread_for_parsing(files, "file_path")
-    return read_each(files, "file_path", pa.field("head_bytes", pa.binary()), fetch_head)
+    head = pa.field("head_bytes", pa.binary())
+    return read_each(files, "file_path", head, lambda f: [fetch_head(f, tags)]).drop("read_error")
 
 
 def tag_of(entry: Column) -> Column:
@@ -115,7 +125,7 @@ def with_magnification(files: DataFrame) -> DataFrame:
     descriptions = F.filter(entries, lambda offset: tag_of(offset) == DESCRIPTION_TAG)
     power_field = F.lit(rf"(?:\A|\|) *{OBJECTIVE_POWER_KEY} *=([^|]*)")
     decoded = (
-        with_heads(files)
+        with_heads(files, [DESCRIPTION_TAG])
         .withColumn("_directory", CLASSIC_TIFF.directory())
         .withColumn("_entries", CLASSIC_TIFF.entries(F.col("_directory")))
         .withColumn("_entry", F.get(descriptions, 0))
@@ -141,14 +151,44 @@ def _number(offset: Column | int, width: int) -> Column:
     """The unsigned number of ``width`` bytes at ``offset``, in the head's byte order."""
     digits = F.hex(_bytes(offset, width))
     backwards = "".join(f"${byte}" for byte in range(width, 0, -1))
-    is_little_endian = F.substring("head_bytes", 1, 2) == b"II"
-    in_order = F.when(is_little_endian, F.regexp_replace(digits, "(..)" * width, backwards))
+    in_order = F.when(_is_little_endian(), F.regexp_replace(digits, "(..)" * width, backwards))
     return F.conv(in_order.otherwise(digits), 16, 10).try_cast("bigint")
 
 
-def _single_precision(bits: Column) -> Column:
-    """The value of a 32-bit float from its sign, 8 exponent bits and 23 fraction bits."""
-    sign = 1 - 2 * F.shiftright(bits, 31)
-    exponent, fraction = F.shiftright(bits, 23) % 256, bits % 2**23
-    significand = F.when(exponent > 0, fraction + 2**23).otherwise(fraction * 2)
-    return (sign * significand * F.pow(2.0, exponent - 150)).cast("float")
+def _is_little_endian() -> Column:
+    return F.substring("head_bytes", 1, 2) == b"II"
+
+
+def _hex_items(data: Column, width: Column) -> Column:
+    """The hex digits of each item of ``width`` bytes, the most significant first."""
+    item = F.format_string("(.{%d})", 2 * width)
+    backwards = F.regexp_replace(F.reverse(F.hex(data)), "(.)(.)", "$2$1")
+    turned = F.when(_is_little_endian(), F.reverse(F.regexp_extract_all(backwards, item)))
+    return turned.otherwise(F.regexp_extract_all(F.hex(data), item))
+
+
+def _spelt(digits: Column, kind: Column) -> Column:
+    """One item of a TIFF value type as text, from its hex digits."""
+
+    def unsigned(part: Column) -> Column:
+        return F.conv(part, 16, 10)
+
+    def signed(part: Column) -> Column:
+        return F.conv(F.when(part >= "8", F.lpad(part, 16, "F")).otherwise(part), 16, -10)
+
+    def floating(java_class: str, bits: str) -> Column:
+        method = F.lit(f"{bits}BitsTo{java_class}")
+        return F.reflect(F.lit(f"java.lang.{java_class}"), method, signed(digits).cast(bits))
+
+    # Turning a little-endian fraction around as one item has put its numerator second.
+    starts = (F.when(_is_little_endian(), 10 - start).otherwise(start) for start in (1, 9))
+    halves = [F.substr(digits, start, F.lit(8)) for start in starts]
+    return (
+        F.when(kind.isin(*_SIGNED), signed(digits))
+        .when(kind == _RATIONAL, F.concat_ws("/", *map(unsigned, halves)))
+        .when(kind == _SIGNED_RATIONAL, F.concat_ws("/", *map(signed, halves)))
+        .when(kind == _FLOAT, floating("Float", "int"))
+        .when(kind == _DOUBLE, floating("Double", "long"))
+        .when(kind == _UNDEFINED, digits)
+        .otherwise(unsigned(digits))
+    )
