@@ -61,6 +61,21 @@ def test_magnification_never_learns_from_later_images(spark, tmp_path, first_see
     assert rows_of(result, "predicted_magnification") == {(predicted,): 2}
 
 
+def test_a_magnification_that_leads_at_no_single_size_is_still_learned(spark, tmp_path):
+    powers = [(step, power) for step in range(200) for power in [step + 100] * 3 + [20] * 2]
+    files = [
+        {
+            "file_path": f"{number}.svs",
+            "size_bytes": int(1e4 * 1.1**step),
+            "modified_at": EARLY,
+            "head_bytes": tiff_head(f"AppMag={power}"),
+        }
+        for number, (step, power) in enumerate(powers)
+    ]
+    result = magnification_model(spark, write_tables(tmp_path, slide_files=files))
+    assert ("20x",) in rows_of(result, "predicted_magnification")
+
+
 def test_standard_names_are_mostly_right_even_for_unseen_labels(spark):
     tables = sample_tables("sf0.1")
     result, examples = label_mapping_model(spark, tables), run_sql(MAPPING_EXAMPLES, tables)

@@ -3,10 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trialweave.plans.assays import profiles, results
+from trialweave.plans.assays import profiles, results, tracing
 from trialweave.plans.subjects.roster import enrolled_subjects
+from trialweave.sinks.versioned import replace_table
 from trialweave.sources.tables import read_table, read_tables
+from trialweave.workspace import new_folder
 
 
 def assay_unpivot(
@@ -20,6 +23,21 @@ def assay_unpivot(
     return results.unpivot_assays(read_table(spark, tables, "assay_results"), anchors, first_assay)
 
 
+def assay_result_tracing(
+    spark: SparkSession, tables: str, *, output: str | None = None
+) -> DataFrame:
+    """Trace each tested sample to its lab container, and hold back results that cannot be trusted.
+
+    All rows are stored with their assay values at ``output``, in the folders ``verdict=traced`` and
+    ``verdict=quarantined`` of a new version.
+    """
+    traced = tracing.trace_results(*read_tables(spark, tables, "assay_results", "lab_containers"))
+    verdict = F.when(F.col("outcome") == tracing.TRACED, "traced").otherwise("quarantined")
+    location = output or new_folder(spark, "traced-results")
+    stored = replace_table(traced.withColumn("verdict", verdict), location, ["verdict"])
+    return stored.select(*tracing.TRACE_COLUMNS)
+
+
 def assay_summary_by_arm(spark: SparkSession, tables: str) -> DataFrame:
     """Summarize each numeric assay by study, treatment arm and visit."""
     enrolled = enrolled_subjects(*read_tables(spark, tables, "studies", "subjects"))

@@ -1,111 +1,46 @@
 """Clustering samples into immune profiles by their cell markers."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.plans.assays.results import CELL_MARKERS, is_finite
 from trialweave.workspace import materialize
 
-_SEED_POINTS = 400
-_STARTS = 50
-_MAX_REFINEMENTS = 20
-
-# Refinement ends when a pass lowers the sum of squared distances by less than this share.
+# A fit ends only when no center moves further than this, on the logarithmic scale of the points.
 _TOLERANCE = 1e-3
+_NO_PASS_LIMIT = 2**31 - 1
 
 
-def cluster_profiles(results: DataFrame, profiles: int = 4, seed: int = 0) -> DataFrame:
+def cluster_profiles(
+    results: DataFrame, profiles: int = 4, seed: int = 0, starts: int = 8
+) -> DataFrame:
     """Give each sample that has all markers a ``cluster_id``, by k-means on log(1 + level).
 
-    One run of k-means can settle on a poor division, and many runs over all samples are costly.
-    So many starts are tried on a few hundred weighted points, and only the best is run on all
-    samples. Profiles are numbered by rising marker levels.
+    Every distinct point takes part, weighted by its number of samples. One fit can settle on a poor
+    division, so the best of several ``starts`` is kept. Profiles are numbered by rising levels.
     """
     samples = results.select("vendor_id", "sample_id", *CELL_MARKERS).dropna(subset=CELL_MARKERS)
     samples = samples.where((F.least(*CELL_MARKERS) >= 0) & is_finite(F.greatest(*CELL_MARKERS)))
-    point = [F.log1p(marker) for marker in CELL_MARKERS]
-    points = materialize(samples.select(*point).toDF(*CELL_MARKERS).groupBy(*CELL_MARKERS).count())
-    if points.isEmpty():
+    point = F.array(*map(F.log1p, CELL_MARKERS))
+    distinct = samples.groupBy(point.alias("point")).count()
+    points = materialize(distinct.sortWithinPartitions("point"))
+    profiles = min(profiles, points.count())
+    if profiles < 2:
         return samples.withColumn("cluster_id", F.lit(0))
 
-    centers = _refine(points, _best_start(*_seed_points(points, seed), profiles, seed))
-    centers = centers[np.argsort(centers.sum(axis=1))]
-    return samples.withColumn("cluster_id", _nearest(point, centers)["cluster"])
-
-
-def _nearest(point: list[Column], centers: np.ndarray) -> Column:
-    """The squared ``distance`` to the nearest center, and that center's number as ``cluster``."""
-    options = []
-    for number, center in enumerate(centers.tolist()):
-        offsets = [coordinate - value for coordinate, value in zip(point, center)]
-        distance = sum(offset * offset for offset in offsets)
-        options.append(F.struct(distance.alias("distance"), F.lit(number).alias("cluster")))
-    return F.array_min(F.array(*options))
-
-
-def _mean(value: Column) -> Column:
-    return F.sum(value * F.col("count")) / F.sum("count")
-
-
-def _seed_points(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Points and weights that stand in for all: a lightweight coreset (Bachem and others, 2018).
-
-    A point's chance grows with its distance from the mean, so a small far group is not missed.
-    """
-    point, count = [F.col(marker) for marker in CELL_MARKERS], F.col("count")
-    mean, spread = points.agg(F.array(*map(_mean, point)), sum(map(F.var_pop, point))).first()
-    importance = count * (_nearest(point, np.array([mean]))["distance"] + (spread or 1.0))
-    luck = (F.pmod(F.xxhash64(F.lit(seed), *point), F.lit(2**53)) + 1) / 2**53
-    drawn = (
-        points.withColumns({"importance": importance, "priority": importance / luck})
-        .orderBy(F.desc("priority"))
-        .limit(_SEED_POINTS)
-        .toPandas()
-    )
-    threshold = drawn["priority"].min() if len(drawn) == _SEED_POINTS else 0.0
-    weights = drawn["count"] * np.maximum(1.0, threshold / drawn["importance"])
-    return drawn[list(CELL_MARKERS)].to_numpy(), weights.to_numpy()
-
-
-def _refine(points: DataFrame, centers: np.ndarray) -> np.ndarray:
-    """Move each center to the mean of its samples until that hardly helps any more."""
-    point = [F.col(marker) for marker in CELL_MARKERS]
-    for _ in range(_MAX_REFINEMENTS):
-        clusters = (
-            points.withColumn("nearest", _nearest(point, centers))
-            .groupBy("nearest.cluster")
-            .agg(F.array(*map(_mean, point)), F.sum("count"), _mean(F.col("nearest.distance")))
-            .collect()
-        )
-        cost = gain = 0.0
-        for number, mean, size, distance in clusters:
-            cost += size * distance
-            gain += size * np.square(centers[number] - mean).sum()
-            centers[number] = mean
-        if gain <= _TOLERANCE * cost:
-            break
-    return centers
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """The best centers that weighted k-means++ finds for the seed points, over many starts."""
-    random = np.random.default_rng(seed)
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return np.square(points[:, None, :] - centers[None, :, :]).sum(axis=2)
-
-    def one_start() -> np.ndarray:
-        chosen, pull = [], weights
-        while len(chosen) < count and pull.sum() > 0:
-            chosen.append(random.choice(len(points), p=pull / pull.sum()))
-            pull = weights * distances(points[chosen]).min(axis=1)
-        centers = points[chosen]
-        for _ in range(_MAX_REFINEMENTS):
-            shares = np.eye(len(centers))[distances(centers).argmin(axis=1)].T * weights
-            totals = shares.sum(axis=1, keepdims=True)
-            centers = np.divide(shares @ points, totals, out=centers, where=totals > 0)
-        return centers
-
-    starts = (one_start() for _ in range(_STARTS))
-    return min(starts, key=lambda centers: weights @ distances(centers).min(axis=1))
+    points = points.withColumn("features", array_to_vector("point"))
+    settings = {"k": profiles, "weightCol": "count", "tol": _TOLERANCE, "maxIter": _NO_PASS_LIMIT}
+    fits = [KMeans(seed=seed * starts + start, **settings) for start in range(starts)]
+    with ThreadPoolExecutor(starts) as pool:
+        models = pool.map(lambda kmeans: kmeans.fit(points), fits)
+        best = min(models, key=lambda model: model.summary.trainingCost)
+
+    levels = [center.sum() for center in best.clusterCenters()]
+    rising = F.lit(sorted(range(len(levels)), key=levels.__getitem__))
+    number = (F.array_position(rising, F.col("prediction")) - 1).cast("int")
+    clustered = best.transform(samples.withColumn("features", array_to_vector(point)))
+    return clustered.select(*samples.columns, number.alias("cluster_id"))

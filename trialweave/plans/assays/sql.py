@@ -1,6 +1,6 @@
 """The assay jobs restated in DuckDB SQL, for the tests to compare them with."""
 
-from trialweave.plans.sql_terms import ENROLLED
+from trialweave.plans.sql_terms import CONTAINERS, ENROLLED, clean_id, present
 
 _NUMERIC = """cd3 cd4 cd8 cd20 cd68 foxp3 ki67 granzyme_b tumor_pct necrosis_pct h_score
     rna_yield""".split()
@@ -54,3 +54,24 @@ FROM levels v
 LEFT JOIN (FROM levels WHERE visit_code = 'SCR') b USING (study_id, screening_id, assay)
 WHERE v.visit_code <> 'SCR'
 """
+
+ASSAY_RESULT_TRACING = f"""
+WITH {CONTAINERS}, tested AS (
+    SELECT row_number() OVER () AS number, {present("vendor_id")} AS vendor_id,
+        {present("study_id")} AS study_id, {clean_id("sample_id")} AS sample_id,
+        {clean_id("screening_id")} AS screening_id, {present("visit_code")} AS visit_code
+    FROM assay_results
+), ever AS (SELECT DISTINCT study_id, specimen_id AS sample_id, true AS seen FROM all_containers)
+SELECT vendor_id, t.study_id, sample_id, screening_id, t.visit_code,
+    min(c.screening_number) AS lab_screening_number, min(c.visit_code) AS lab_visit_code,
+    min(c.collection_date) AS collection_date,
+    CASE WHEN t.study_id IS NULL OR sample_id IS NULL THEN 'unidentified'
+        WHEN count(c.specimen_id) = 0 THEN if(seen, 'withdrawn', 'unknown_specimen')
+        WHEN bool_or(c.screening_number <> screening_id) THEN 'subject_mismatch'
+        WHEN bool_or(c.visit_code <> t.visit_code) THEN 'visit_mismatch'
+        WHEN bool_or(specimen_status = 'Rejected') THEN 'rejected_specimen'
+        ELSE 'traced' END AS outcome
+FROM (FROM tested LEFT JOIN ever USING (study_id, sample_id)) t
+LEFT JOIN containers c ON c.study_id = t.study_id AND c.specimen_id = t.sample_id
+GROUP BY number, vendor_id, t.study_id, sample_id, screening_id, t.visit_code, seen
+"""
