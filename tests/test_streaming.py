@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.hostile import hostile_tables
-from tests.support import bag, rows_of, write_rows
+from tests.support import bag, rows_of, write_rows, write_tables
 from trialweave.cli import STREAM_JOBS
 from trialweave.session import session_settings
 from trialweave.sinks.versioned import KeyedTable
@@ -36,10 +36,27 @@ def test_arrival_order_and_restarts_do_not_matter(spark, hostile, tmp_path, monk
         stored = stream().catch_up(state_partitions=2)
 
     monkeypatch.setattr(jobs, "read_arrivals", lambda *given: read_table(spark, hostile, given[2]))
-    at_once = rows_of(stream().rows)
+    whole = stream()
+    at_once = rows_of(whole.prepare(whole.rows, None))
     assert at_once and rows_of(stored) == at_once
 
 
+def test_a_scan_is_queued_once_and_no_batch_parses_the_inventory(spark, tmp_path):
+    sheet = [{"sheet_row": 1, "barcode": "stored", "scan_date": "43846"}]
+    tables = write_tables(tmp_path / "tables", slide_inventory=sheet)
+    stream = jobs.stream_unseen_scans
+    for number, barcodes in enumerate([["stored", "new", "new"], ["new", "later"]]):
+        scan = {"scan_date": datetime(2020, 1, 16), "file_path": "lib/a.svs"}
+        scans = [{**scan, "barcode": barcode} for barcode in barcodes]
+        write_rows(tmp_path / "in" / "slides" / f"{number}.parquet", "slides", scans)
+        queue = stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", tables=tables, prefix="lib")
+        queue.catch_up()
+
+    appended = spark.read.parquet(f"{tmp_path}/out/table/changes")
+    assert rows_of(appended, "barcode", "version_number") == bag([("new", 1), ("later", 2)])
+    assert not any(tables in file for file in queue.prepare(queue.read(), None).inputFiles())
+
+
 def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, tmp_path, monkeypatch):
     def deliver(visit_id, day, name):
         visit = {"visit_id": visit_id, "patient_rec_id": 1, "visit_date": day, "visit_name": name}

@@ -80,7 +80,8 @@ class KeyedTable:
     """A table with one row per key, where an upsert writes only the rows that changed.
 
     Reading lays the change sets over the last snapshot. After ``max_change_sets`` of them the next
-    upsert writes a new snapshot, which keeps reads short.
+    upsert writes a new snapshot, which keeps reads short. A row replaces the stored one of its key
+    unless that has greater values in the columns ``order``.
     """
 
     def __init__(
@@ -89,9 +90,11 @@ class KeyedTable:
         location: str,
         schema: StructType | str,
         keys: Sequence[str],
+        order: Sequence[str] = (),
         max_change_sets: int = 16,
     ):
         self._keys = keys
+        self._order = [*order, "version_number"]
         self._max_change_sets = max_change_sets
         self._snapshots = VersionedTable(spark, f"{location}/snapshots", schema)
         self._changes = VersionedTable(spark, f"{location}/changes", schema)
@@ -121,4 +124,4 @@ class KeyedTable:
             self._changes.read_versions(change_sets),
             *more,
         )
-        return latest_per_key(layers, self._keys, ["version_number"]).drop("version_number")
+        return latest_per_key(layers, self._keys, self._order).drop("version_number")

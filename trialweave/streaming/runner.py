@@ -1,10 +1,10 @@
 """Running a stream into a stored table so that it can be stopped and resumed at any point.
 
-Input may be months late and must still count, so by default these streams set no watermark and keep
-one entry of state per key. That state lives in RocksDB, on disk and not on the executors' heaps.
+Input may be months late and must still count, so by default these streams set no watermark. Those
+that aggregate keep one entry of state per key, in RocksDB: on disk and not on the executors' heaps.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,18 +32,26 @@ def read_arrivals(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{arrivals}/{table}")
 
 
+def _as_it_is(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    return batch
+
+
 @dataclass(frozen=True)
 class StoredStream:
     """A stream with its table and its progress, both of which are kept below ``location``.
 
-    With ``keys``, ``rows`` is an aggregate and each batch upserts the keys that it changed.
-    Without, each batch appends its rows, into one folder per value of ``partition_by``. Either way
-    a batch that is done again after a stop takes the place of its first attempt.
+    With ``keys``, each batch is upserted into a :class:`KeyedTable` with this ``order``. Either
+    ``rows`` is an aggregate by those keys, or ``prepare`` makes one row per key from a batch and
+    the table before it. That runs as a batch query, in which adaptive execution splits hot keys.
+    Without ``keys``, each batch appends its rows, into one folder per value of ``partition_by``.
+    Either way a batch that is done again after a stop takes the place of its first attempt.
     """
 
     rows: DataFrame
     location: str
     keys: Sequence[str] = ()
+    order: Sequence[str] = ()
+    prepare: Callable[[DataFrame, DataFrame | None], DataFrame] = _as_it_is
     partition_by: Sequence[str] = ()
 
     def start(
@@ -74,16 +82,18 @@ class StoredStream:
         return reader.parquet(f"{self.location}/table")
 
     def _keyed_table(self) -> KeyedTable:
-        return KeyedTable(
-            self.rows.sparkSession, f"{self.location}/table", self.rows.schema, self.keys
-        )
+        spark = self.rows.sparkSession
+        schema = self.prepare(spark.createDataFrame([], self.rows.schema).limit(0), None).schema
+        return KeyedTable(spark, f"{self.location}/table", schema, self.keys, self.order)
 
     def _writer(self) -> DataStreamWriter:
         writer = self.rows.writeStream
         if self.keys:
             table = self._keyed_table()
-            return writer.outputMode("update").foreachBatch(
-                lambda changed, batch: table.upsert(changed, version=batch + 1)
-            )
+
+            def store(rows: DataFrame, batch: int) -> None:
+                table.upsert(self.prepare(rows, table.read(through=batch)), version=batch + 1)
+
+            return writer.outputMode("update").foreachBatch(store)
         writer = writer.format("parquet").option("path", f"{self.location}/table")
         return writer.partitionBy(*self.partition_by)

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.dates import seconds_between
+from trialweave.operators.joins import attach
 from trialweave.operators.ranking import latest_per_key
-from trialweave.plans.slides.inventory import not_yet_stored
+from trialweave.operators.reshape import stack
 from trialweave.plans.slides.scans import library_scans
 from trialweave.plans.slides.share import images_by_scan_path
 from trialweave.streaming.runner import StoredStream
+from trialweave.workspace import materialize
 
 # How long after its scan an image may be written.
 MAX_FILE_DELAY = timedelta(days=1)
@@ -35,18 +37,31 @@ def newest_scans(
     scans: DataFrame, files: DataFrame, location: str, prefix: str, mount: str
 ) -> StoredStream:
     """Keep each slide's newest scan that has an image among the fixed ``files``, with its size."""
-    imaged = library_scans(scans, prefix).join(images_by_scan_path(files, mount), "file_path")
-    shown = imaged.select("barcode", "slide_id", "scan_date", "file_path", "size_bytes")
-    newest = latest_per_key(shown, ["barcode"], ["scan_date", "slide_id"])
-    return StoredStream(newest, location, keys=["barcode"])
+    sizes = materialize(images_by_scan_path(files, mount).select("file_path", "size_bytes"))
+    shown, order = ["barcode", "slide_id", "scan_date", "file_path"], ["scan_date", "slide_id"]
+
+    def newest(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        on_each_path = latest_per_key(batch, ["barcode", "file_path"], order)
+        imaged = attach(on_each_path, sizes, ["file_path"], "inner")
+        return latest_per_key(imaged, ["barcode"], order)
+
+    library = library_scans(scans, prefix).select(*shown)
+    return StoredStream(library, location, keys=["barcode"], order=order, prepare=newest)
 
 
 def unseen_scan_queue(
     scans: DataFrame, stored: DataFrame, location: str, prefix: str
 ) -> StoredStream:
     """Queue, once each, the barcodes and scan times that the typed inventory ``stored`` lacks."""
-    timed = library_scans(scans, prefix).select("barcode", "scan_date").dropna()
-    return StoredStream(not_yet_stored(timed, stored).dropDuplicates(), location)
+    scan = ["barcode", "scan_date"]
+    known = materialize(stored.select(*scan).dropna().distinct())
+
+    def unseen(batch: DataFrame, queued: DataFrame | None) -> DataFrame:
+        seen = known if queued is None else stack(known, queued)
+        return batch.distinct().join(seen, scan, "left_anti")
+
+    timed = library_scans(scans, prefix).select(*scan).dropna()
+    return StoredStream(timed, location, keys=scan, prepare=unseen)
 
 
 def scan_file_pairs(
