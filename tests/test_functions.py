@@ -29,10 +29,6 @@ EXAMPLES = {
             "NA": None,
         },
     ),
-    "id_from_number": (
-        lambda cell: text.id_from_number(cell.cast("double")),
-        {"6512345678": "6512345678", "10.05": "10.05", "NaN": "NaN", None: None},
-    ),
     "strip_literal": (lambda cell: text.strip_literal(cell, "*"), {"*WEEK 4*": "WEEK 4"}),
     "split_in_two": (
         lambda cell: F.array(*text.split_in_two(cell, ".(")),

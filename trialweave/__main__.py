@@ -1,4 +1,4 @@
-"""Lets the package be run with ``python -m`` or handed to ``spark-submit``."""
+"""Lets the package be run as a module or handed to ``spark-submit``."""
 
 from trialweave.cli import main
 

@@ -1,4 +1,4 @@
-"""The command line: ``python -m trialweave list | run | stream | crawl | extract``."""
+"""The command line: ``trialweave list | run | stream | crawl | extract``."""
 
 import argparse
 import inspect

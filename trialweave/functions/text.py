@@ -46,13 +46,6 @@ def clean_id(cell: ColumnOrName) -> Column:
     return F.when(is_present(cell), normalize_id(cell))
 
 
-def id_from_number(number: ColumnOrName) -> Column:
-    """The text of an id that was stored as a number, without exponent or float tail."""
-    number = as_column(number)
-    whole = number.try_cast("decimal(38, 0)")
-    return F.when(whole == number, whole.cast("string")).otherwise(number.cast("string"))
-
-
 def strip_literal(text: ColumnOrName, literal: str) -> Column:
     """Remove every occurrence of ``literal``."""
     return F.replace(as_column(text), F.lit(literal))
