@@ -144,10 +144,10 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[dict[str, float
     groups = [*clean, *toxic]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, group in (batch.columns for batch in batches):
-            for part in slices(texts):
-                terms, counts = count_terms(texts[part], group[part].to_numpy(), len(groups))
-                yield pa.record_batch([terms, *np.ascontiguousarray(counts.T)], ["term", *groups])
+        for part in (batch[part] for batch in batches for part in slices(batch["text"])):
+            label, fold = (part[name].to_numpy() for name in ("label", "fold"))
+            terms, counts = count_terms(part["text"], label, fold, _FOLDS)
+            yield pa.record_batch([terms, *np.ascontiguousarray(counts.T)], ["term", *groups])
 
     def total(names: list[str], without: int | None = None) -> Column:
         return sum(F.col(name) for fold, name in enumerate(names) if fold != without)
@@ -157,12 +157,10 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[dict[str, float
         for fold in [*range(_FOLDS), None]
     ]
     terms = (
-        examples.select("text", F.col("label") * _FOLDS + F.col("fold"))
-        .toDF("text", "group")
-        .mapInArrow(count, ", ".join(["term string", *(f"{name} long" for name in groups)]))
+        examples.mapInArrow(count, ", ".join(["term string", *(f"{name} long" for name in groups)]))
         .groupBy("term")
         .agg(*[F.sum(name).alias(name) for name in groups])
-        .where(F.greatest(*purities) >= PURITY_LEVELS[0])
+        .where(F.greatest(*purities) >= min(PURITY_LEVELS))
         .orderBy(total(toxic).desc(), "term")
         .limit(max_terms)
         .select("term", F.array(*purities))

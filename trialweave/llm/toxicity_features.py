@@ -33,7 +33,8 @@ _SECOND_PERSON = """you your yours yourself yourselves u ur du dich dir dein dei
 _STEM_LENGTHS = (5, 6, 7)
 
 # Learned terms are counted at several levels of purity: the share of toxic texts among their own.
-PURITY_LEVELS = (0.5, 0.7, 0.9)
+# Of features that divide the examples equally well a tree takes the first, so the surest lead.
+PURITY_LEVELS = (0.9, 0.8, 0.7, 0.6, 0.5)
 
 _NEARBY_WORDS = 4
 _PASSAGE_WORDS = 100
@@ -109,15 +110,25 @@ class Tokens:
         return result
 
 
-def count_terms(texts: pa.Array, group: np.ndarray, n_groups: int) -> tuple[pa.Array, np.ndarray]:
-    """The distinct terms, and for each of them how many texts of each ``group`` hold it."""
+def count_terms(
+    texts: pa.Array, toxic: np.ndarray, fold: np.ndarray, n_folds: int
+) -> tuple[pa.Array, np.ndarray]:
+    """The distinct terms, and how many clean and then toxic texts of each fold hold them.
+
+    A toxic text that listed words already explain says nothing about its other words.
+    """
     tokens = Tokens(texts)
+    listed = tokens.places(tokens.among([word for words in LEXICONS.values() for word in words]))
+    telling = ~((toxic == 1) & (tokens.count(listed) > 1))[tokens.text]
+
     terms = pc.dictionary_encode(tokens.terms())
     terms_of_form = terms.indices.to_numpy().reshape(1 + len(_STEM_LENGTHS), -1).astype(np.int64)
-    pairs = np.sort(terms_of_form[:, tokens.form] * len(texts) + tokens.text, axis=None)
+    pairs = terms_of_form[:, tokens.form[telling]] * len(texts) + tokens.text[telling]
+    pairs = np.sort(pairs, axis=None)
     term, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
-    counts = np.bincount(term * n_groups + group[text], minlength=len(terms.dictionary) * n_groups)
-    return terms.dictionary, counts.reshape(-1, n_groups)
+    cell = (term * 2 + toxic[text]) * n_folds + fold[text]
+    counts = np.bincount(cell, minlength=len(terms.dictionary) * 2 * n_folds)
+    return terms.dictionary, counts.reshape(-1, 2 * n_folds)
 
 
 def dense_features(texts: pa.Array, learned: Mapping[str, float]) -> pa.Array:
@@ -132,7 +143,7 @@ def dense_features(texts: pa.Array, learned: Mapping[str, float]) -> pa.Array:
     forms = {kind: tokens.among(words) for kind, words in LEXICONS.items()}
     forms["listed"] = np.any(list(forms.values()), axis=0)
     forms |= {f"abuse_{level}": forms["listed"] | (purity >= level) for level in PURITY_LEVELS}
-    forms["abuse"] = forms[f"abuse_{PURITY_LEVELS[-1]}"]
+    forms["abuse"] = forms[f"abuse_{max(PURITY_LEVELS)}"]
     forms |= {kind: pc.match_substring_regex(tokens.forms, mark) for kind, mark in _STYLES.items()}
     forms["second_person"] = tokens.among(_SECOND_PERSON)
     forms["masked"] = np.asarray(tokens.masked)
