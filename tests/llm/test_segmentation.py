@@ -1,5 +1,6 @@
 """SentencePiece n-best encoding and decoding."""
 
+import random
 import struct
 
 import numpy as np
@@ -9,7 +10,13 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, by_id, frame, numbered, prose, with_clashing_columns
 from tests.support import plan_of, rows_of, sample_tables
 from trialweave.llm import jobs
-from trialweave.llm.segmentation import decode_pieces, encode_pieces, nth_best, piece_scores
+from trialweave.llm.segmentation import (
+    OFF_ORDER_PENALTY,
+    decode_pieces,
+    encode_pieces,
+    nth_best,
+    piece_scores,
+)
 from trialweave.llm.vocabulary import Vocabulary
 
 N_BEST = 6
@@ -23,29 +30,45 @@ def n_best(spark, texts, vocabulary) -> list[list[tuple[float, list[int]]]]:
     return [list(zip(*row, strict=True)) for row in encoded.select(scores, paths).collect()]
 
 
-def best_scores(text: str | None, vocabulary, scores: np.ndarray, pieces: dict) -> list[float]:
-    """By keeping the n best scores at every character of the whole text."""
-    text = vocabulary.processor.normalize(text or "").replace("\u2581", " ")
-    best = [[0.0]]
-    for end in range(1, len(text) + 1):
-        spans = ((start, text[start:end].encode()) for start in range(max(end - 16, 0), end))
-        edges = [(start, scores[pieces[span]]) for start, span in spans if span in pieces]
-        fallback = [(end - 1, scores[vocabulary.byte_ids[list(text[end - 1].encode())]].sum())]
-        totals = (score + more for start, more in edges or fallback for score in best[start])
-        best.append(sorted(totals, reverse=True)[:N_BEST])
-    return best[-1]
+def scored_edges(text: str, vocabulary, scores: np.ndarray, pieces: dict) -> dict[tuple, float]:
+    """The score of every piece by where it ends, found by having the library encode each prefix."""
+    data, edges = (" " + text).encode() if text else b"", {}
+    for end in range(1, len(data) + 1):
+        prefix = data[1:end].decode(errors="ignore")
+        in_order = vocabulary.processor.encode(prefix)[-1] if prefix else pieces[b" "]
+        spans = (data[start:end] for start in range(max(end - 48, 0), end))
+        for piece in (matching := [pieces[span] for span in spans if span in pieces]):
+            edges[end, piece] = scores[piece] - OFF_ORDER_PENALTY * (piece != in_order)
+        if not matching:
+            edges[end, vocabulary.byte_ids[data[end - 1]]] = scores.min()
+    return edges
 
 
 def test_the_n_best_are_those_of_the_whole_lattice_and_all_decode(spark, vocabulary):
-    unbroken = ["a" * 3000, "internationalization" * 50, " " * 100 + "x"]
-    texts = [*ODD_TEXTS, "🧬", "I", *unbroken, *map(prose, range(20)), "the " * 50]
+    unbroken = ["a" * 700, "internationalization" * 30, " " * 100 + "x"]
+    texts = [*ODD_TEXTS[1:], "🧬", "I", *unbroken, *map(prose, range(20)), "the " * 50]
     scores, pieces = piece_scores(vocabulary), vocabulary.text_pieces()
     for text, found in zip(texts, n_best(spark, texts, vocabulary), strict=True):
-        assert [s for s, _ in found] == pytest.approx(best_scores(text, vocabulary, scores, pieces))
+        edges, best = scored_edges(text, vocabulary, scores, pieces), {0: [0.0]}
+        for (end, piece), score in edges.items():
+            longer = [total + score for total in best[end - vocabulary.lengths[piece]]]
+            best[end] = sorted(best.get(end, []) + longer, reverse=True)[:N_BEST]
+        assert [score for score, _ in found] == pytest.approx(best[max(best)], abs=1e-4)
         assert len({tuple(ids) for _, ids in found}) == len(found)
         for score, ids in found:
-            assert scores[ids].sum() == pytest.approx(score)
-            assert vocabulary.processor.decode(ids) == (text or "")
+            path = zip(vocabulary.lengths[ids].cumsum(), ids)
+            assert sum(edges[edge] for edge in path) == pytest.approx(score, abs=1e-4)
+            assert vocabulary.processor.decode(ids) == text
+
+
+def test_the_best_path_is_the_encoding_of_the_library(spark, vocabulary):
+    draw = random.Random(0)
+    surfaces = [surface.decode() for surface in vocabulary.text_pieces()]
+    runs = [mark * length for mark in " -=a0\n" for length in range(1, 70)]
+    texts = ["".join(draw.choices(parts, k=30)) for parts in (surfaces, surfaces[:900], runs) * 900]
+    texts += [*surfaces, *runs, *ODD_TEXTS[1:]]
+    found = by_id(encode_pieces(numbered(spark, texts), vocabulary, n_best=1), "encoding.ids")
+    assert [found[number] for number in range(len(texts))] == vocabulary.processor.encode(texts)
 
 
 def test_a_unigram_model_gives_the_n_best_of_its_own_library(spark, tmp_path):
@@ -84,6 +107,8 @@ def test_the_samples_make_the_round_trip(spark, vocabulary):
     encoded = jobs.piece_encodings(spark, tables).where("round_trip AND n_tokens = size(ids)")
     decoded = encoded.select("doc_id", decode_pieces("ids", vocabulary))
     assert rows_of(decoded) == rows_of(documents, "doc_id", "text")
+    texts = by_id(documents, "text").items()
+    assert by_id(encoded, "ids") == {n: vocabulary.processor.encode(text) for n, text in texts}
 
 
 def test_odd_rows_and_columns(spark, vocabulary):

@@ -6,6 +6,7 @@ which makes sums and ties exact.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 from heapq import heappop, heappush
 from itertools import count
 
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from trialweave.llm.batches import bytes_and_offsets, offsets_of
+from trialweave.llm.merge_order import MergeOrder
 from trialweave.llm.vocabulary import Vocabulary
 
 # Stands before each word. No UTF-8 text holds this byte, so no piece reaches across it.
@@ -26,9 +28,14 @@ _FEW_WORDS = 12
 
 
 class PieceTable:
-    """The pieces of a vocabulary with their ``scores``, in a trie that reads them backwards."""
+    """The pieces of a vocabulary with their ``scores``, in a trie that reads them backwards.
 
-    def __init__(self, vocabulary: Vocabulary, scores: np.ndarray):
+    In a BPE model an edge scores ``penalty`` less unless BPE ends the text up to there with it.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, scores: np.ndarray, penalty: int):
+        self.merge_order = MergeOrder(vocabulary) if vocabulary.is_bpe else None
+        self.penalty = penalty if self.merge_order else 0
         self.scores, self.lengths, self.byte_ids = scores, vocabulary.lengths, vocabulary.byte_ids
         self.shorter = np.full(len(scores), _NO_PIECE, np.int32)
         pieces = vocabulary.text_pieces()
@@ -56,6 +63,13 @@ class PieceTable:
                 self._moves[start + byte] = child
         self._parents, self._piece_at = np.array(parents, np.int32), np.array(piece_at, np.int32)
 
+    def edge_scores(self, best_before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """The score of each piece at a node whose best path ends with the piece ``best_before``."""
+        scores = self.scores.take(pieces)
+        if self.merge_order:
+            scores -= self.penalty * ~self.merge_order.allows(best_before, pieces)
+        return scores
+
     def longest_ending_at(self, data: np.ndarray) -> np.ndarray:
         """The longest piece that ends with each byte, or else that byte's fallback piece."""
         longest = self.byte_ids[data]
@@ -112,10 +126,12 @@ class Lattice:
                     yield lost, _by_word(path, len(words))
                     continue
                 word, node = word - 1, ends[word - 1]
-            attainable, piece = forward.item(node), self.longest.item(node)
+            attainable, best_piece = forward.item(node), self.best_piece.item(node)
+            piece = self.longest.item(node)
             while piece != _NO_PIECE:
                 before = node - table.lengths.item(piece)
-                loss = attainable - forward.item(before) - table.scores.item(piece)
+                score = table.scores.item(piece) - table.penalty * (piece != best_piece)
+                loss = attainable - forward.item(before) - score
                 longer = word, piece, path
                 heappush(agenda, (lost + loss, next(newest_first), word, before, longer))
                 piece = table.shorter.item(piece)
@@ -125,7 +141,8 @@ class Lattice:
         index, pieces = np.arange(len(nodes)), self.longest.take(nodes)
         while len(index):
             before = nodes.take(index) - self.table.lengths.take(pieces)
-            yield index, pieces, self.forward.take(before) + self.table.scores.take(pieces)
+            scores = self.table.edge_scores(self.best_piece.take(before), pieces)
+            yield index, pieces, self.forward.take(before) + scores
             pieces = self.table.shorter.take(pieces)
             more = np.flatnonzero(pieces != _NO_PIECE)
             index, pieces = index.take(more), pieces.take(more)
@@ -141,18 +158,20 @@ class Lattice:
                 best[index[better]], best_piece[index[better]] = scores[better], pieces[better]
             self.forward[nodes], self.best_piece[nodes] = best, best_piece
             nodes, ends = nodes[nodes < ends] + 1, ends[nodes < ends]
-        for first, last in zip(nodes.tolist(), ends.tolist()):
-            for node in range(first, last + 1):
-                self._settle(node)
-
-    def _settle(self, node: int) -> None:
-        table, best, piece = self.table, None, self.longest.item(node)
-        while piece != _NO_PIECE:
-            score = self.forward.item(node - table.lengths.item(piece)) + table.scores.item(piece)
-            if best is None or score > best[0]:
-                best = score, piece
-            piece = table.shorter.item(piece)
-        self.forward[node], self.best_piece[node] = best
+        self._finish_forward(node for span in map(range, nodes, ends + 1) for node in span)
+
+    def _finish_forward(self, nodes: Iterator[int]) -> None:
+        table = self.table
+        edge_score = cache(lambda *pair: table.edge_scores(*np.array(pair)[:, None]).item())
+        for node in nodes:
+            best, piece = None, self.longest.item(node)
+            while piece != _NO_PIECE:
+                before = node - table.lengths.item(piece)
+                score = self.forward.item(before) + edge_score(self.best_piece.item(before), piece)
+                if best is None or score > best[0]:
+                    best = score, piece
+                piece = table.shorter.item(piece)
+            self.forward[node], self.best_piece[node] = best
 
     def _nodes_on_best_paths(self) -> np.ndarray:
         on_path = np.zeros(len(self.longest), bool)

@@ -25,6 +25,9 @@ from trialweave.llm.vocabulary import Vocabulary
 # The lattice counts log-probabilities in these units.
 SCORE_UNIT = 2.0**-24
 
+# What a piece loses, in a BPE model, where the order of merges would have put another.
+OFF_ORDER_PENALTY = 1024.0
+
 _ENCODING = """struct<ids: array<int>, score: double, alternatives: array<struct<score: double,
     edits: array<struct<start: int, replaced: int, ids: array<int>>>>>, round_trip: boolean>"""
 _EDIT = pa.struct({"start": pa.int32(), "replaced": pa.int32(), "ids": pa.list_(pa.int32())})
@@ -47,6 +50,10 @@ def encode_pieces(
     - ``round_trip``: whether decoding ``ids`` gave the text back. It does not where the model's
       normaliser changes the text, as every model's does by reading U+2581 as a space.
 
+    The best segmentation is the one that the model's own encoder gives. In a BPE model that is so
+    because a piece loses ``OFF_ORDER_PENALTY`` wherever BPE would not end the text so far with it;
+    the alternatives are then the likeliest of those that depart from BPE least often.
+
     Equal scores are ordered by the text alone, so repeated rows get equal results. A character
     without a piece is spelt in bytes. A null or empty text has no ids and scores 0. An empty table
     stays empty. Columns of any name pass through, nulls included; one named ``into`` is replaced.
@@ -56,7 +63,8 @@ def encode_pieces(
     if any(re.search(rb"[^ ] ", piece) for piece in vocabulary.text_pieces()):
         raise ValueError("The model's pieces must not reach from one word into the next.")
     scores = np.rint(piece_scores(vocabulary) / SCORE_UNIT).astype(np.int64)
-    encoder = _Encoder(vocabulary, PieceTable(vocabulary, scores), n_best)
+    table = PieceTable(vocabulary, scores, int(OFF_ORDER_PENALTY / SCORE_UNIT))
+    encoder = _Encoder(vocabulary, table, n_best)
     return documents.withColumn(into, map_texts(or_empty(text), encoder.encode, _ENCODING))
 
 
@@ -97,12 +105,11 @@ def piece_scores(vocabulary: Vocabulary) -> np.ndarray:
 
     A unigram model stores these. A BPE model stores whole numbers that only order its merges, so
     its pieces get the Zipf-Mandelbrot probability of their rank, with an offset under which one
-    piece always beats two. The best path is then a valid and short encoding, but not always the
-    one that applying the merges in order gives.
+    piece always beats two.
     """
     text_ids = vocabulary.text_ids
-    stored = np.array([vocabulary.processor.get_score(piece) for piece in text_ids.tolist()])
-    if np.array_equal(stored, np.rint(stored)):
+    stored = vocabulary.stored_scores[text_ids]
+    if vocabulary.is_bpe:
         weights = 1 / (np.arange(len(text_ids)) + np.sqrt(len(text_ids)))
         stored = np.log(weights / weights.sum())
     scores = np.full(len(vocabulary.lengths), stored.min() - 10)

@@ -57,6 +57,16 @@ class Vocabulary:
             np.array(sorted(byte_ids, key=surfaces.__getitem__), np.int32),
         )
 
+    @property
+    def stored_scores(self) -> np.ndarray:
+        """Each id's log-probability in a unigram model, or its priority in a BPE model."""
+        return np.array([self.processor.get_score(piece) for piece in range(len(self.lengths))])
+
+    @property
+    def is_bpe(self) -> bool:
+        """Whether the scores are all whole numbers, as those that order merges are."""
+        return not np.any(self.stored_scores % 1)
+
     @property
     def prefix(self) -> bytes:
         """The space, if any, that the model puts before a text."""
