@@ -13,6 +13,11 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(as_column(text), F.lit(""))
 
 
+def readable(text: ColumnOrName) -> Column:
+    """As :func:`or_empty`, with U+FFFD for bytes that are not UTF-8, which Spark lets through."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def words(text: ColumnOrName) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
     return F.regexp_extract_all(or_empty(text), F.lit(r"\S+"), 0)

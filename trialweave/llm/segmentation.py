@@ -1,12 +1,11 @@
 """SentencePiece encoding with the n best segmentations of each whole text, and decoding.
 
-No piece reaches from one word into the next, so a text's lattice is a chain of its words' lattices.
-The forward Viterbi pass runs once for each distinct word of a slice of texts. The n best paths can
-leave the best one only in the n - 1 words whose second choice loses least, so the backward A*
-search steps over all other words.
+A text is first cut wherever no piece can reach across, which mostly leaves words. Its lattice is a
+chain of theirs, and the forward Viterbi pass runs once for each distinct word of a slice of texts.
+The n best paths can leave the best one only in the n - 1 words whose second choice loses least, so
+the backward A* search steps over all other words.
 """
 
-import re
 from dataclasses import dataclass
 from itertools import islice, pairwise
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.base import ColumnOrName, as_column
 from trialweave.llm.batches import bytes_and_offsets, cut_at, map_texts, offsets_of
-from trialweave.llm.expressions import or_empty
+from trialweave.llm.expressions import readable
 from trialweave.llm.lattice import Lattice, PieceTable
 from trialweave.llm.vocabulary import Vocabulary
 
@@ -60,12 +59,10 @@ def encode_pieces(
     """
     if len(vocabulary.byte_ids) != 256:
         raise ValueError("The model must have byte fallback, so that no character is lost.")
-    if any(re.search(rb"[^ ] ", piece) for piece in vocabulary.text_pieces()):
-        raise ValueError("The model's pieces must not reach from one word into the next.")
     scores = np.rint(piece_scores(vocabulary) / SCORE_UNIT).astype(np.int64)
     table = PieceTable(vocabulary, scores, int(OFF_ORDER_PENALTY / SCORE_UNIT))
-    encoder = _Encoder(vocabulary, table, n_best)
-    return documents.withColumn(into, map_texts(or_empty(text), encoder.encode, _ENCODING))
+    encoder = _Encoder(vocabulary, vocabulary.joined_bytes(), table, n_best)
+    return documents.withColumn(into, map_texts(readable(text), encoder.encode, _ENCODING))
 
 
 def nth_best(encoding: ColumnOrName, rank: int) -> Column:
@@ -120,13 +117,14 @@ def piece_scores(vocabulary: Vocabulary) -> np.ndarray:
 @dataclass(frozen=True)
 class _Encoder:
     vocabulary: Vocabulary
+    joined: np.ndarray
     table: PieceTable
     n_best: int
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = bytes_and_offsets(self.vocabulary.normalize(texts))
-        is_space, is_cut = data == ord(" "), np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = ~self.joined[data[:-1], data[1:]]
         is_cut[text_offsets] = True
         word_offsets = np.flatnonzero(is_cut)
         first_words = np.searchsorted(word_offsets, text_offsets)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.base import ColumnOrName, quoted
 from trialweave.llm.batches import map_texts, offsets_of, slices
-from trialweave.llm.expressions import let, or_empty, spare_name
+from trialweave.llm.expressions import let, or_empty, readable, spare_name
 from trialweave.llm.vocabulary import SPACE_MARK, Vocabulary
 from trialweave.operators.joins import attach
 from trialweave.workspace import materialize
@@ -59,10 +59,10 @@ def count_tokens(
     """
     if not 0 < overlap_bytes <= chunk_bytes:
         raise ValueError("overlap_bytes must be between 1 and chunk_bytes.")
-    text, encoder = or_empty(text), _ChunkEncoder.of(vocabulary)
+    text, encoder = or_empty(text), _ChunkEncoder(vocabulary, vocabulary.joined_bytes())
     is_long = F.octet_length(text) > chunk_bytes + overlap_bytes
     digest = F.sha2(text, 256)
-    plain = F.replace(text, F.lit(SPACE_MARK), F.lit(" ")).cast("binary")
+    plain = F.replace(readable(text), F.lit(SPACE_MARK), F.lit(" ")).cast("binary")
     long_texts = documents.where(is_long).select(digest.alias("digest"), plain.alias("text"))
     spliced = _count_in_chunks(long_texts, encoder, chunk_bytes, overlap_bytes)
 
@@ -72,7 +72,7 @@ def count_tokens(
             *map(quoted, columns),
             F.when(is_long, digest).alias(key),
             F.octet_length(text).cast("long").alias(size),
-            map_texts(F.when(is_long, "").otherwise(text), encoder.count, "long").alias(own),
+            map_texts(readable(F.when(~is_long, text)), encoder.count, "long").alias(own),
         )
     )
     lookup = spliced.select("digest", F.struct("n_tokens", "n_chunks")).toDF(key, found)
@@ -88,19 +88,9 @@ def count_tokens(
 
 @dataclass(frozen=True)
 class _ChunkEncoder:
-    """``joined`` tells for any two bytes whether some piece has them side by side."""
-
     vocabulary: Vocabulary
     joined: np.ndarray
 
-    @classmethod
-    def of(cls, vocabulary: Vocabulary) -> "_ChunkEncoder":
-        joined = np.zeros((256, 256), bool)
-        for left, right in {pair for p in vocabulary.text_pieces() for pair in zip(p, p[1:])}:
-            joined[left, right] = True
-        joined[:, 0x80:0xC0] = True  # These bytes continue a character.
-        return cls(vocabulary, joined)
-
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
         encode = self.vocabulary.processor.encode

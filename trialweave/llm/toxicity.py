@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.base import ColumnOrName
 from trialweave.llm.batches import map_texts, slices
-from trialweave.llm.expressions import or_empty, spare_name
+from trialweave.llm.expressions import or_empty, readable, spare_name
 from trialweave.llm.toxicity_features import FEATURES, PURITY_LEVELS, count_terms, dense_features
 from trialweave.workspace import materialize
 
@@ -55,7 +55,7 @@ class ToxicityModel:
         through, nulls included; one named ``into`` is replaced.
         """
         features, raw, calibrated = (spare_name(documents, n) for n in ("features", "raw", "fit"))
-        rows = documents.withColumn(features, _features(or_empty(text), self.lexicon))
+        rows = documents.withColumn(features, _features(readable(text), self.lexicon))
         if self.trees is None:
             rate = F.col(features)[FEATURES.index("listed_rate")]
             rows = rows.withColumn(calibrated, rate / (rate + _UNTRAINED_RATE))
@@ -130,7 +130,7 @@ def _sample(documents: DataFrame, labels: DataFrame, size: int, seed: int) -> Da
     long_words = F.regexp_extract_all("text", F.lit(r"\S{9,}"), 0)
     least_hash = F.array_min(F.transform(long_words, lambda word: F.xxhash64(word)))
     return (
-        documents.select("doc_id", or_empty("text").alias("text"))
+        documents.select("doc_id", readable("text").alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))

@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,17 @@ class Vocabulary:
         """The id of every piece that can match text."""
         return dict(zip(self.surfaces.take(self.text_ids).to_pylist(), self.text_ids.tolist()))
 
+    def joined_bytes(self) -> np.ndarray:
+        """For any two bytes, whether a piece or a character can have them side by side.
+
+        Where it cannot, every segmentation has a boundary, and the two sides are independent.
+        """
+        joined = np.zeros((256, 256), bool)
+        for left, right in {pair for piece in self.text_pieces() for pair in pairwise(piece)}:
+            joined[left, right] = True
+        joined[:, 0x80:0xC0] = True
+        return joined
+
     def normalize(self, texts: pa.Array) -> pa.Array:
         """The texts as the model segments them, with plain spaces."""
         normal = (self.processor.normalize(text) for text in texts.to_pylist())
