@@ -18,7 +18,7 @@ from trialweave.functions.text import ascii_lower
 from trialweave.llm.expressions import let, or_empty, spare_name
 from trialweave.llm.quality import failed_rules, measure
 from trialweave.operators.joins import attach
-from trialweave.workspace import materialize
+from trialweave.workspace import Passes, materialize
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -129,7 +129,8 @@ def judge_urls(
 
 def learn_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The ``template`` and ``purity`` of each ``host`` and ``shape``, from pages labelled bad."""
-    shapes = materialize(
+    passes = Passes()
+    shapes = passes.store(
         pages.groupBy("host", "shape")
         .agg(F.count("*"), F.count("bad"), F.count_if("bad"))
         .toDF("host", "shape", *_COUNTS)
@@ -138,7 +139,7 @@ def learn_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
     )
     deepest = shapes.agg(F.max(F.size("segments"))).first()[0] or 0
     for depth in range(min(deepest, settings.max_depth)):
-        shapes = materialize(_descend(shapes, depth, settings))
+        shapes = passes.store(_descend(shapes, depth, settings))
     length = F.size("segments")
     ending = F.when(length > settings.max_depth, "/**").when(length == 0, "/")
     shapes = shapes.withColumn("template", F.concat_ws("", "template", ending))

@@ -130,9 +130,11 @@ def reassemble(records: DataFrame) -> DataFrame:
     def without_copies(ordered: Column) -> Column:
         return F.filter(ordered, lambda each, at: ~each.eqNullSafe(F.get(ordered, at - 1)))
 
+    # A segment that names no record at all stays by itself.
+    origin = F.coalesce(_header("segment-origin-id"), _header("record-id"), F.sha2("block", 256))
     groups = (
         records.where(is_segment)
-        .groupBy(F.coalesce(_header("segment-origin-id"), _header("record-id")).alias("origin"))
+        .groupBy(origin.alias("origin"))
         .agg(
             F.collect_list(F.when(number == 1, F.col("headers"))).alias("heads"),
             F.sort_array(F.collect_list(segment)).alias("parts"),
