@@ -5,13 +5,16 @@ the last return the columns that they were given, whatever their names. Any colu
 rows may repeat, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialweave.llm import jobs
 from trialweave.llm.quality import drop_low_quality
 from trialweave.llm.simhash import drop_near_duplicates
-from trialweave.workspace import materialize
+from trialweave.session import build_session
+from trialweave.workspace import new_folder, store, temporary_steps
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +61,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored and read back."""
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_steps(spark):
+            docs = store(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("result", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.result)
