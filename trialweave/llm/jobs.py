@@ -35,11 +35,13 @@ URL_RULES = (
     UrlRule("allow", "org", "/fr/"),
 )
 
+_IDS = {"documents": "doc_id", "pages": "page_id", "embeddings": "vec_id"}
+
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A table with all of its columns, spread over the cores if it is only a few splits."""
     rows = spark.read.parquet(f"{tables}/{name}.parquet")
-    return spread_for_parsing(rows, rows.columns[0])
+    return spread_for_parsing(rows, _IDS[name])
 
 
 def license_scan(spark: SparkSession, tables: str) -> DataFrame:
