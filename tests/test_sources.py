@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.errors import PySparkException
 
 from tests.hostile import csv_text, hostile_tables
@@ -26,6 +27,7 @@ from trialweave.plans.lab.jobs import lab_container_load, specimen_class_decode
 from trialweave.plans.landing.extracts import BIOPSY_LABELS
 from trialweave.plans.landing.jobs import biopsy_extract
 from trialweave.plans.specimens.jobs import sample_list_load
+from trialweave.sources import filesystem
 from trialweave.sources.filesystem import crawl, read_each, read_records
 from trialweave.sources.vendor_files import LAB_LAYOUT, SAMPLE_LAYOUT
 
@@ -58,6 +60,19 @@ def test_crawl_finds_every_file_once(spark, tmp_path, paths_per_visit):
     assert rows_of(found.drop("location")) == bag(expected)
 
 
+def test_a_store_behind_a_uri_is_listed_and_read(spark, tmp_path, monkeypatch):
+    def pose_as_a_bucket(storage):
+        storage._stores = {"s3://bucket/": (fs.LocalFileSystem(), str(tmp_path))}
+
+    # Tasks are sent the module's classes as they are here, so the stand-in reaches them.
+    monkeypatch.setattr(filesystem._Storage, "__init__", pose_as_a_bucket)
+    write_file(tmp_path / "zone" / "a b" / ".c.csv", "x,y\n1,2", NEW)
+    found = read_records(crawl(spark, "s3a://bucket/zone"), "location", "record")
+    assert rows_of(found, "file_path", "size_bytes", "modified_at", "record.cells") == bag(
+        [("a b/.c.csv", 7, NEW, ["1", "2"])]
+    )
+
+
 def test_crawl_refuses_an_absent_root(spark, tmp_path):
     with pytest.raises(PySparkException, match="There is no folder"):
         crawl(spark, f"{tmp_path}/unmounted")
