@@ -144,8 +144,8 @@ def test_pooled_chains_take_logarithmically_many_passes_and_leave_none_behind(sp
         stored_steps.clear()
         test_nearest_roots(spark, pooled_chains(depth))
         counts.append(len(stored_steps))
-    assert counts[1] - counts[0] <= 2 * 4
-    assert sum(folders.exists(spark, step) for step in stored_steps) == 3
+    assert counts[1] - counts[0] <= 4
+    assert sum(folders.exists(spark, step) for step in stored_steps) == 2
 
 
 def test_a_pooled_chain_has_no_cycle(spark):

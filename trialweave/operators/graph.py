@@ -201,18 +201,19 @@ def _settle(
     ``apart_by`` values don't compete. In each pass the nodes take their parents' offers and then
     skip these parents. Once no offer is taken, none from further up would be.
     """
-    holder, link_passes, label_passes = [*_NODE, *apart_by], Passes(), Passes()
+    holder, passes, is_link = [*_NODE, *apart_by], Passes(), F.col("parent").isNotNull()
     links = links.where(F.col("node") != F.col("parent")).withColumn("steps", F.lit(1))
-    while not (links := link_passes.store(_with_degrees(links))).isEmpty():
+    links = passes.store(_with_degrees(links))
+    while True:
         offers = _offers(links, labels, offer, apart_by)
         least = stack(offers, labels.withColumn("held", F.col("label"))).groupBy(*holder)
         is_new = ~F.min("label").eqNullSafe(F.min("held"))
-        updated = label_passes.store(least.agg(F.min("label").alias("label"), is_new.alias("new")))
-        labels = updated.drop("new")
-        if updated.where("new").isEmpty():
-            break
-        links = _skip_parents(links)
-    return labels
+        taken = least.agg(F.min("label").alias("label"), is_new.alias("new"))
+        state = passes.store(stack(taken, _with_degrees(_skip_parents(links))))
+        labels = state.where(~is_link).select(*holder, "label")
+        links = state.where(is_link).select(*links.columns)
+        if not all(state.agg(F.bool_or("new"), F.bool_or(is_link)).first()):
+            return labels
 
 
 def _offers(
@@ -251,9 +252,10 @@ def _trim(links: DataFrame) -> DataFrame:
 
     links, remaining, passes = links.withColumn("far", F.col("parent")), None, Passes()
     for number in count(1):
-        links = passes.store(step(links))
+        # The first step removes most links, after which two at a time are cheap.
+        links = passes.store(step(links) if number == 1 else step(step(links)))
         before, remaining = remaining, links.count()
-        if remaining == before or 2 * remaining < 2**number:
+        if remaining == before or 4 * remaining < 4**number:
             break
     return links.drop("far")
 
