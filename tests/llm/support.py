@@ -89,6 +89,17 @@ def assert_starts_like_sql(result: DataFrame, sql: str, tables: str) -> None:
     assert rows_of(result, *expected.columns) == bag(expected.fetchall()) != bag([])
 
 
+def text_shuffles(result: DataFrame) -> int:
+    """How many of the plan's shuffles carry the column ``text``."""
+
+    def count(step) -> int:
+        below = (step.children().apply(index) for index in range(step.children().size()))
+        carries = step.nodeName() == "Exchange" and "text" in step.schema().fieldNames()
+        return carries + sum(map(count, below))
+
+    return count(result._jdf.queryExecution().executedPlan().initialPlan())
+
+
 def is_native(result: DataFrame) -> bool:
     """Whether the plan has built-in operators only."""
     return not re.search("Arrow|Pandas|BatchEval", plan_of(result))

@@ -12,6 +12,7 @@ from tests.llm.support import (
     assert_starts_like_sql,
     frame,
     prose,
+    text_shuffles,
     with_clashing_columns,
     write_corpus,
 )
@@ -80,6 +81,7 @@ def test_blocks_passages_and_report_describe_the_same_mix(spark, as_at_scale):
     assert max(words.values()) == 2
     assert Counter(w for row in mix.passages().collect() for w in row.text.split()) == words
     taken = Counter(int(word.partition(":")[0]) for word in words.elements())
+    assert text_shuffles(mix.passages()) == 1
     assert +Counter({row.doc_id: row.taken for row in mix.report().collect()}) == taken
 
     again = mix_sources(traceable(spark).repartition(7), {"a": 5, "b": 2, "c": 1}, **options)

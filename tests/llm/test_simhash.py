@@ -14,6 +14,7 @@ from tests.llm.support import (
     numbered,
     prose,
     read_rows,
+    text_shuffles,
     with_clashing_columns,
     write_corpus,
 )
@@ -104,6 +105,10 @@ def test_fingerprints_and_components_match_brute_force(spark, tmp_path):
     assert rows_of(result) == bag(zip(range(len(texts)), map("{:016x}".format, prints), components))
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, as_at_scale):
+    assert text_shuffles(drop_near_duplicates(numbered(spark, ["a", "a", "b"]))) == 1
+
+
 def test_odd_rows_and_columns(spark):
     kept = [(1, prose(1), "a"), (1, prose(2), None), (None, prose(3), "a"), (4, None, "a")]
     copies = [*kept, (None, prose(1), "b"), (2, prose(2).upper(), "b"), (5, " ", "b")]

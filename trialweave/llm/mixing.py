@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.base import quoted
-from trialweave.llm.expressions import let, one_row_per, spare_name, words
+from trialweave.llm.expressions import let, one_row_per, row_key, spare_name, words
+from trialweave.operators.joins import attach
 from trialweave.operators.ordering import scan_groups, sum_before
 from trialweave.operators.sizing import fetch_if_small
 from trialweave.workspace import materialize
@@ -51,7 +52,7 @@ class Mix:
         place = ["source_number", "offset", "size"]
         taken = self.spans.groupBy(*place).agg(F.sum("length").alias("taken"))
         return (
-            self.layout.join(taken, place, "left")
+            attach(self.layout, taken, place)
             .fillna(0, "taken")
             .select("doc_id", "size", "source_size", "target", "taken", "source")
         )
@@ -269,9 +270,7 @@ def _multinomial_within(random: np.random.Generator, n: int, stock: np.ndarray)
 
 
 def _key() -> Column:
-    """What tells rows apart even if ids are null or repeated."""
-    content = F.xxhash64(F.col("source").isNull(), "source", "text")
-    return F.struct("doc_id", content.alias("content"))
+    return row_key(F.col("doc_id"), F.xxhash64(F.col("source").isNull(), "source", "text"))
 
 
 def _source_sizes(sized: DataFrame) -> tuple[list[str | None], list[int]]:

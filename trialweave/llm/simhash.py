@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.base import ColumnOrName
 from trialweave.llm.batches import map_texts
-from trialweave.llm.expressions import let, one_row_per, or_empty, spare_name
+from trialweave.llm.expressions import let, one_row_per, or_empty, row_key, spare_name
 from trialweave.llm.gray_index import first_connected
 from trialweave.operators.graph import connected_components
 from trialweave.operators.joins import attach
@@ -64,10 +64,9 @@ def near_duplicate_groups(
     a row. A null id links documents too, and names a component only if it has no other. An empty
     table stays empty. Further columns are ignored.
     """
-    prints, firsts = _first_of_groups(documents, shingle_words, max_distance, cell_size)
-    return attach(prints, firsts, ["fingerprint"]).select(
-        "key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
-    )
+    prints = _fingerprints(documents, F.col("doc_id"), shingle_words)
+    firsts = _first_of_groups(prints, max_distance, cell_size)
+    return attach(prints, firsts, ["fingerprint"]).toDF("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -81,10 +80,12 @@ def drop_near_duplicates(
 
     If the id repeats, one of its rows stays. Columns of any name pass through, nulls included.
     """
-    key = spare_name(documents, "key")
-    _, firsts = _first_of_groups(documents, shingle_words, max_distance, cell_size)
-    distinct = one_row_per(documents.withColumn(key, _key()), key)
-    kept = firsts.select(F.col("first").alias(key)).distinct()
+    doc_id, content, key = F.col("doc_id"), F.xxhash64("text"), spare_name(documents, "key")
+    rank = F.struct(doc_id.isNull().alias("no_id"), doc_id, content.alias("content"))
+    prints = _fingerprints(documents, rank, shingle_words)
+    firsts = _first_of_groups(prints, max_distance, cell_size).select("first.*")
+    kept = firsts.select(row_key(doc_id, F.col("content")).alias(key)).distinct()
+    distinct = one_row_per(documents.withColumn(key, row_key(doc_id, content)), key)
     return distinct.join(kept, key, "left_semi").drop(key)
 
 
@@ -121,19 +122,14 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), "big", signed=True)
 
 
-def _key() -> Column:
-    """What tells rows apart even if ids are null or repeated. It sorts by id, nulls last."""
-    no_id, content = F.col("doc_id").isNull(), F.xxhash64("text")
-    return F.struct(no_id.alias("no_id"), "doc_id", content.alias("content"))
+def _fingerprints(documents: DataFrame, rank: Column, shingle_words: int) -> DataFrame:
+    prints = documents.select(rank, fingerprint("text", shingle_words))
+    return materialize(prints.toDF("rank", "fingerprint"))
 
 
-def _first_of_groups(
-    documents: DataFrame, shingle_words: int, max_distance: int, cell_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """Every row's ``key`` and ``fingerprint``, and by fingerprint its group's ``first`` key."""
-    prints = documents.select(_key(), fingerprint("text", shingle_words)).toDF("key", "fingerprint")
-    prints = materialize(prints)
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("own")))
+def _first_of_groups(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the ``first``, that is least, ``rank`` in its group."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("rank").alias("own")))
     links = link_fingerprints(distinct.select("fingerprint"), max_distance, cell_size)
     groups = connected_components(links.withColumn("scope", F.lit(0)))
     groups = groups.select(F.col("node").alias("fingerprint"), "group")
@@ -142,7 +138,7 @@ def _first_of_groups(
     is_linked = F.col("group").isNotNull()
     firsts = members.where(is_linked).groupBy("group").agg(F.min("own").alias("first"))
     linked = attach(members.where(is_linked), firsts, ["group"]).select("fingerprint", "first")
-    return prints, linked.union(members.where(~is_linked).select("fingerprint", "own"))
+    return linked.union(members.where(~is_linked).select("fingerprint", "own"))
 
 
 def _deal_into_cells(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
