@@ -7,8 +7,9 @@ import pytest
 
 from tests.llm.support import assert_starts_like_sql, frame, with_clashing_columns, write_corpus
 from tests.support import bag, rows_of, sample_tables
-from trialweave.llm import jobs, sql
+from trialweave.llm import jobs, search, sql
 from trialweave.llm.search import top_k_search
+from trialweave.workspace import materialize
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -40,6 +41,22 @@ def test_the_best_may_all_be_negative_and_lead_in_no_slice(spark):
     assert rows_of(found) == bag([(0, 1, 50, -60), (0, 2, 51, -61)])
 
 
+def test_a_tight_cluster_is_not_listed_pair_by_pair(spark, monkeypatch):
+    def counted(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    sizes, draw = [], np.random.default_rng(0)
+    monkeypatch.setattr(search, "materialize", counted)
+    monkeypatch.setattr(search, "_SCORES_PER_STEP", 10_000)
+    vectors = np.array([200, 100] * 8) + draw.integers(-3, 4, (3000, 16))
+    candidates = list(enumerate(vectors.tolist()))
+    queries = candidates[::30]
+    found = top_k_search(frame(spark, queries, VECTORS), frame(spark, candidates, VECTORS), 5)
+    assert rows_of(found) == bag(brute_force(queries, candidates, 5))
+    assert max(sizes) < 0.06 * len(queries) * len(candidates)
+
+
 def test_the_samples_match_their_sql(spark):
     tables = sample_tables("sf0.1")
     result = jobs.nearest_embeddings(spark, tables)

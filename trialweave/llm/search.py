@@ -4,15 +4,17 @@ The method is that of Cao and Wang, "Efficient top-k query calculation in distri
 (2004). The dimensions are dealt into m slices, so a score is the sum of m partial scores. Queries
 and candidates are packed into blocks, and a task scores tiles: one slice of one block of each.
 
-1. Every tile lists its best candidates for each query. The k-th best of their full scores is a
-   cutoff that the true k best must reach.
+1. Every tile lists its best candidates for each query, and each slice's lists are merged. The k-th
+   best full score among their heads is a cutoff that the true k best must reach.
 2. The cutoffs go to all tiles. A sum reaches the cutoff only if one of its m terms reaches an m-th
    of it, so the tiles report just those partial scores. Every score not reported is below that,
    which gives upper bounds and rules out further candidates.
 3. The partial scores that the remaining candidates lack are fetched, and the sums are ranked.
 
-Phase 1 completes the scores of its entries instead of taking absent terms as zero, which keeps the
-cutoff safe for negative scores.
+Inner products have no natural zero, which calls for two refinements. Phase 1 completes the scores
+of its entries instead of taking absent terms as zero. And phase 2 measures each slice's scores from
+the end of that slice's list, or a whole cluster of similar vectors would pass in the slice where
+the cluster happens to score higher.
 """
 
 import io
@@ -32,6 +34,12 @@ from trialweave.workspace import materialize
 _PAIR = ["query_id", "vec_id"]
 _ENTRY = [*_PAIR, "slice", "score"]
 
+# A slice's merged list has this many entries per wanted result. More only tighten the cutoff.
+_LIST_FACTOR = 12
+
+# How many scores a task holds at a time.
+_SCORES_PER_STEP = 2**21
+
 # The partial score of a query with itself: below every real one.
 _NO_SCORE = np.iinfo(np.int64).min
 
@@ -50,45 +58,51 @@ def top_k_search(
     *,
     n_slices: int = 2,
     query_block: int = 512,
-    candidate_block: int = 4096,
+    candidate_block: int = 65_536,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     Both inputs have an integer ``vec_id`` and a ``vector`` of integers; further columns are
     ignored. A query never finds its own id. Ties go to the smaller id, and a query with fewer than
-    ``k`` candidates gets them all. Neither input is collected, and either may be empty.
+    ``k`` candidates gets them all. Neither input is collected, and either may be empty. The block
+    sizes are upper limits and do not affect the result.
 
     Rows with a null id or vector take no part. A repeated id counts once, with its greatest
     vector. Shorter vectors are padded with zeros. Scores are exact unless a slice's share is beyond
     ``2**62 / n_slices``, where it is held.
     """
+    if k < 1 or not 1 <= n_slices <= 64:
+        raise ValueError("k must be positive, and n_slices between 1 and 64.")
     queries = materialize(_one_per_id(queries))
     # Of equal vectors only the first k can be found, or k + 1 as one may be the query itself.
     among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     candidates = _one_per_id(candidates).withColumn("place", among_equals)
     candidates = materialize(candidates.where(F.col("place") <= k + 1).drop("place"))
+    # Enough blocks of candidates to fill the merged lists, unless they would be tiny.
+    n_candidates = candidates.count()
+    n_blocks = max(n_candidates // candidate_block, min(n_candidates // 1000, _LIST_FACTOR)) + 1
     grid = _Grid(
-        _Blocks.pack(queries, query_block, n_slices),
-        _Blocks.pack(candidates, candidate_block, n_slices),
+        _Blocks.pack(queries, queries.count() // query_block + 1, n_slices),
+        _Blocks.pack(candidates, n_blocks, n_slices),
         n_slices,
     )
 
-    listed = materialize(_sums(grid.scan(partial(_Tile.best, k=k))))
-    leaders = materialize(_ranked(grid.complete(listed), k))
+    lists = materialize(_ranked(grid.scan(partial(_Tile.best, k=k)), _LIST_FACTOR * k, "slice"))
+    leaders = materialize(_ranked(grid.complete(_sums(lists)), k))
 
-    cutoffs = _cutoffs(leaders, k)
-    reported = materialize(_sums(grid.scan(_Tile.reaching, grid.by_query_block(cutoffs))))
-    known = reported.where(F.size("slices") == n_slices).select(*_PAIR, "score")
+    thresholds = materialize(_thresholds(lists, _cutoffs(leaders, k), n_slices))
+    reported = materialize(_sums(grid.scan(_Tile.reaching, grid.by_query_block(thresholds))))
+    is_complete = F.bit_count("slices") == n_slices
+    known = reported.where(is_complete).select(*_PAIR, "score")
     leaders = materialize(_ranked(leaders.drop("rank").union(known).distinct(), k))
-    bounds = cutoffs.select("query_id", F.col("cutoff").alias("sent")).join(
-        _cutoffs(leaders, k), "query_id"
-    )
-    unreported = F.call_function("div", F.col("sent"), F.lit(n_slices))
-    lacking = n_slices - F.size("slices")
-    contenders = attach(reported.where(lacking > 0), bounds, ["query_id"], "inner").where(
-        F.col("score") + lacking * unreported >= F.col("cutoff")
-    )
 
+    in_order = F.sort_array(F.collect_list(F.struct("slice", "to_beat")))
+    sent = thresholds.groupBy("query_id").agg(in_order.to_beat.alias("sent"))
+    at_most = F.aggregate(grid.lacking(), "score", lambda s, each: s + F.get("sent", each) - 1)
+    bounds = sent.join(_cutoffs(leaders, k), "query_id")
+    contenders = attach(reported.where(~is_complete), bounds, ["query_id"], "inner").where(
+        at_most >= F.col("cutoff")
+    )
     resolved = grid.complete(materialize(contenders.select(*reported.columns)))
     best = _ranked(leaders.drop("rank").union(resolved).distinct(), k)
     return best.select("query_id", "rank", "vec_id", "score")
@@ -101,12 +115,13 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
 
 
 def _sums(entries: DataFrame) -> DataFrame:
-    totals = F.sum("score").alias("score"), F.collect_list("slice").alias("slices")
-    return entries.groupBy(*_PAIR).agg(*totals)
+    """Each pair's sum of partial scores, and as ``slices`` one bit for each slice that is in it."""
+    slices = F.bit_or(F.expr("shiftleft(1L, int(slice))"))
+    return entries.groupBy(*_PAIR).agg(F.sum("score").alias("score"), slices.alias("slices"))
 
 
-def _ranked(scores: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+def _ranked(scores: DataFrame, k: int, *within: str) -> DataFrame:
+    order = Window.partitionBy("query_id", *within).orderBy(F.desc("score"), "vec_id")
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
@@ -116,6 +131,22 @@ def _cutoffs(leaders: DataFrame, k: int) -> DataFrame:
     return last.select("query_id", "score", "vec_id").toDF("query_id", "cutoff", "holder")
 
 
+def _thresholds(lists: DataFrame, cutoffs: DataFrame, n_slices: int) -> DataFrame:
+    """Per query and slice, the partial score that it takes ``to_tie`` or ``to_beat`` the holder.
+
+    It is the slice's level, the end of its list, plus an m-th of what all levels lack together.
+    """
+    levels = lists.groupBy("query_id", "slice").agg(F.min("score").alias("level"))
+    total = F.sum(F.col("level").cast("decimal(20)")).over(Window.partitionBy("query_id"))
+    to_tie, to_beat = (
+        (F.col("level") + F.ceil((F.col("cutoff") + more - total) / n_slices)).cast("long")
+        for more in (0, 1)
+    )
+    return levels.join(cutoffs, "query_id").select(
+        "slice", "query_id", "holder", to_tie.alias("to_tie"), to_beat.alias("to_beat")
+    )
+
+
 @dataclass(frozen=True)
 class _Blocks:
     """Vectors dealt by a hash of their id into ``count`` blocks, one row per block and slice."""
@@ -124,7 +155,7 @@ class _Blocks:
     count: int
 
     @classmethod
-    def pack(cls, vectors: DataFrame, size: int, n_slices: int) -> "_Blocks":
+    def pack(cls, vectors: DataFrame, count: int, n_slices: int) -> "_Blocks":
         def to_rows(block: pa.Table) -> pa.Table:
             block = block.sort_by("vec_id").combine_chunks()
             lists = block["vector"].chunk(0)
@@ -138,7 +169,6 @@ class _Blocks:
             numbers = [block["block"][0].as_py()] * n_slices
             return pa.table({"block": numbers, "slice": range(n_slices), "packed": packed})
 
-        count = vectors.count() // size + 1
         grouped = vectors.withColumn("block", _block_of("vec_id", count)).groupBy("block")
         rows = grouped.applyInArrow(to_rows, "block long, slice long, packed binary")
         return cls(materialize(rows), count)
@@ -163,7 +193,7 @@ def _unpack(packed: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
 class _Tile:
     """One slice of a block of queries and of a block of candidates, with any ``message`` to it.
 
-    Its three answers are the positions of a query and a candidate, and their partial score.
+    Its three answers come in steps of positions of queries and candidates, and partial scores.
     """
 
     def __init__(self, row: pa.StructScalar, n_slices: int):
@@ -176,50 +206,57 @@ class _Tile:
         width = min(queries.shape[1], vectors.shape[1])
         self.queries, self.vectors = (m[:, :width].astype(exact_type) for m in (queries, vectors))
 
-    def best(self, k: int) -> tuple[np.ndarray, ...]:
+    def best(self, k: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Each query's ``k`` highest partial scores, the smaller id first on a tie."""
-        scores, query = self._all_scores(), np.arange(len(self.query_ids))
-        picks = []
-        for _ in range(min(k, len(self.vec_ids))):
-            candidate = scores.argmax(axis=1)
-            picks.append((query, candidate, scores[query, candidate]))
-            scores[query, candidate] = _NO_SCORE
-        return tuple(np.concatenate(column) for column in zip(*picks))
-
-    def reaching(self) -> tuple[np.ndarray, ...]:
-        """The partial scores of at least an m-th of what it takes to displace a cutoff's holder."""
-        query_ids, cutoffs, holders = self._message()
-        query = np.searchsorted(self.query_ids, query_ids)
-        scores = self._all_scores()[query]
-        row, candidate = np.nonzero(scores >= -(-cutoffs // self.n_slices)[:, None])
-        score = scores[row, candidate]
-        enough = score * self.n_slices >= cutoffs[row] + (self.vec_ids[candidate] > holders[row])
-        return query[row[enough]], candidate[enough], score[enough]
-
-    def requested(self) -> tuple[np.ndarray, ...]:
+        for query, scores in self._score_rows(np.arange(len(self.query_ids))):
+            row = np.arange(len(query))
+            for _ in range(min(k, len(self.vec_ids))):
+                candidate = scores.argmax(axis=1)
+                yield query, candidate, scores[row, candidate]
+                scores[row, candidate] = _NO_SCORE
+
+    def reaching(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """The partial scores that reach their threshold. A tie is enough for a smaller id."""
+        query_ids, holders, to_tie, to_beat = self._message()
+        queries = np.searchsorted(self.query_ids, query_ids)
+        for step, scores in self._score_rows(queries):
+            row, candidate = np.nonzero(scores >= to_tie[step, None])
+            score, asked = scores[row, candidate], step[row]
+            enough = (score >= to_beat[asked]) | (self.vec_ids[candidate] < holders[asked])
+            yield queries[asked[enough]], candidate[enough], score[enough]
+
+    def requested(self) -> Iterator[tuple[np.ndarray, ...]]:
         """The partial scores of the pairs asked for."""
         query_ids, vec_ids = self._message()
-        query = np.searchsorted(self.query_ids, query_ids)
-        candidate = np.searchsorted(self.vec_ids, vec_ids)
-        if len(query) * self.queries.shape[1] > len(self.query_ids) * len(self.vec_ids):
-            return query, candidate, self._all_scores()[query, candidate]
-        products = self.queries[query] * self.vectors[candidate]
-        return query, candidate, self._as_integers(products.sum(axis=1))
+        for step in _steps(len(query_ids), self.queries.shape[1]):
+            query = np.searchsorted(self.query_ids, query_ids[step])
+            candidate = np.searchsorted(self.vec_ids, vec_ids[step])
+            products = self.queries[query] * self.vectors[candidate]
+            yield query, candidate, self._as_integers(products.sum(axis=1))
 
     def _message(self) -> list[np.ndarray]:
         return [field.to_numpy() for field in self.message.values.flatten()]
 
-    def _all_scores(self) -> np.ndarray:
-        scores = self._as_integers(self.queries @ self.vectors.T)
-        _, query, same = np.intersect1d(self.query_ids, self.vec_ids, True, return_indices=True)
-        scores[query, same] = _NO_SCORE
-        return scores
+    def _score_rows(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Indexes into ``queries``, a step at a time, with their scores for all candidates."""
+        for step in _steps(len(queries), len(self.vec_ids)):
+            scores = self._as_integers(self.queries[queries[step]] @ self.vectors.T)
+            ids = self.query_ids[queries[step]]
+            own = np.searchsorted(self.vec_ids, ids) % len(self.vec_ids)
+            is_here = self.vec_ids[own] == ids
+            scores[is_here, own[is_here]] = _NO_SCORE
+            yield step, scores
 
     def _as_integers(self, scores: np.ndarray) -> np.ndarray:
         limit = 2**62 // self.n_slices
         return (scores.clip(-limit, limit) if scores.dtype == object else scores).astype(np.int64)
 
 
+def _steps(count: int, values_each: int) -> Iterator[np.ndarray]:
+    size = max(_SCORES_PER_STEP // max(values_each, 1), 1)
+    return (np.arange(start, min(start + size, count)) for start in range(0, count, size))
+
+
 @dataclass(frozen=True)
 class _Grid:
     """All tiles of a search."""
@@ -228,17 +265,19 @@ class _Grid:
     candidates: _Blocks
     n_slices: int
 
-    def scan(self, ask: Callable[[_Tile], tuple], messages: DataFrame | None = None) -> DataFrame:
+    def scan(
+        self, ask: Callable[[_Tile], Iterator[tuple]], messages: DataFrame | None = None
+    ) -> DataFrame:
         """The entries with which the tiles answer; with ``messages``, only the tiles addressed."""
         n_slices = self.n_slices
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_struct_array()):
                 tile = _Tile(row, n_slices)
-                query, candidate, score = ask(tile)
-                slices = np.full(len(score), row["slice"].as_py())
-                columns = [tile.query_ids[query], tile.vec_ids[candidate], slices, score]
-                yield pa.record_batch(columns, _ENTRY).filter(score != _NO_SCORE)
+                for query, candidate, score in ask(tile):
+                    slices = np.full(len(score), row["slice"].as_py())
+                    columns = [tile.query_ids[query], tile.vec_ids[candidate], slices, score]
+                    yield pa.record_batch(columns, _ENTRY).filter(score != _NO_SCORE)
 
         tiles = self.queries.rows.toDF("query_block", "slice", "queries")
         if messages is not None:
@@ -251,15 +290,19 @@ class _Grid:
         return tiles.mapInArrow(answer, ", ".join(f"{name} long" for name in _ENTRY))
 
     def by_query_block(self, rows: DataFrame) -> DataFrame:
-        """Rows about queries, as one message for all tiles of each block of queries."""
+        """Rows per query and ``slice``, as one message for all tiles of each block of queries."""
         block = _block_of("query_id", self.queries.count).alias("query_block")
-        return rows.groupBy(block).agg(F.collect_list(F.struct(*rows.columns)).alias("message"))
+        message = F.collect_list(F.struct(*rows.drop("slice").columns))
+        return rows.groupBy(block, "slice").agg(message.alias("message"))
+
+    def lacking(self) -> Column:
+        """The slices that are not among a sum's ``slices``."""
+        return F.filter(F.lit(list(range(self.n_slices))), lambda n: F.bit_get("slices", n) == 0)
 
     def complete(self, sums: DataFrame) -> DataFrame:
         """The full scores of pairs of which only some ``slices`` have been added up."""
-        lacking = F.array_except(F.lit(list(range(self.n_slices))).cast("array<long>"), "slices")
         requests = (
-            sums.withColumn("slice", F.explode(lacking))
+            sums.withColumn("slice", F.explode(self.lacking().cast("array<long>")))
             .groupBy(
                 _block_of("query_id", self.queries.count).alias("query_block"),
                 _block_of("vec_id", self.candidates.count).alias("block"),
