@@ -5,11 +5,22 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send tasks a few slices at a time, unless its owner has chosen a size.
+
+    Spark's default of 64 MB is copied several times outside the heap, for each running task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(4 * SLICE_BYTES))
+
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Stretches of consecutive texts of about ``SLICE_BYTES``. No text is cut."""
@@ -28,6 +39,7 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type
         for texts in batches:
             for part in slices(texts):
                 yield compute(texts[part])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(by_slice, result_type)(text)
 

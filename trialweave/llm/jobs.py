@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trialweave import settings
 from trialweave.llm import license_rules
+from trialweave.llm.batches import use_small_batches
 from trialweave.llm.licenses import scan_licenses
 from trialweave.llm.mixing import Mix, mix_sources
 from trialweave.llm.quality import judge_quality
@@ -35,11 +36,15 @@ URL_RULES = (
     UrlRule("allow", "org", "/fr/"),
 )
 
-_IDS = {"documents": "doc_id", "pages": "page_id", "embeddings": "vec_id"}
+_IDS = {"documents": "doc_id", "labels": "doc_id", "pages": "page_id", "embeddings": "vec_id"}
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """A table with all of its columns, spread over the cores if it is only a few splits."""
+    """A table with all of its columns, spread over the cores if it is only a few splits.
+
+    This also readies the session for long texts; see :func:`use_small_batches`.
+    """
+    use_small_batches(spark)
     rows = spark.read.parquet(f"{tables}/{name}.parquet")
     return spread_for_parsing(rows, _IDS[name])
 
@@ -71,8 +76,8 @@ def license_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
     """The classifier trained on the labelled documents that are not held out."""
-    labels = spark.read.parquet(f"{tables}/labels.parquet").where(~_is_held_out())
-    return train_toxicity(spark.read.parquet(f"{tables}/documents.parquet"), labels)
+    labels = read_corpus_table(spark, tables, "labels").where(~_is_held_out())
+    return train_toxicity(read_corpus_table(spark, tables, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
