@@ -88,6 +88,15 @@ def test_blocks_passages_and_report_describe_the_same_mix(spark, as_at_scale):
     assert rows_of(again.blocks()) == rows_of(mix.blocks())
 
 
+def test_each_repeat_of_a_frequent_row_is_drawn_by_itself(spark, as_at_scale):
+    repeats = frame(spark, [(None, "r0 r1 r2 r3 r4", "a")] * 300)
+    mix = mix_sources(traceable(spark).union(repeats), {"a": 1, "b": 1}, share=0.5, block_tokens=16)
+    words = Counter(word for block in mix.blocks().collect() for word in block.tokens)
+    assert Counter(w for row in mix.passages().collect() for w in row.text.split()) == words
+    taken = sum(row.taken for row in mix.report().where("doc_id IS NULL").collect())
+    assert 0 < sum(words[f"r{at}"] for at in range(5)) == taken < 5 * 300
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(None, text, None) for text in ODD_TEXTS] + [(1, prose(1), "a")] * 3
     documents = with_clashing_columns(frame(spark, [*rows, (1, prose(2, 100_000), "a")]))

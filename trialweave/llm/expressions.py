@@ -38,17 +38,3 @@ def spare_name(rows: DataFrame, name: str) -> str:
     while any(column.lower().endswith(name) for column in rows.columns):
         name = f"_{name}"
     return name
-
-
-def row_key(doc_id: Column, content_hash: Column) -> Column:
-    """What tells rows apart even if ids are null or repeated.
-
-    It is a text because a struct comes back from a stored table with another type, and the cast
-    would cost a join on it a further shuffle.
-    """
-    return F.concat_ws(":", doc_id, F.hex(content_hash))
-
-
-def one_row_per(rows: DataFrame, key: str) -> DataFrame:
-    """One row per value of a nearly unique ``key``, partitioned and sorted for a join on it."""
-    return rows.repartition(key).dropDuplicates([key])

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.base import quoted
-from trialweave.llm.expressions import let, one_row_per, row_key, spare_name, words
+from trialweave.llm.expressions import let, spare_name, words
+from trialweave.llm.identity import one_row_per, row_key
 from trialweave.operators.joins import attach
 from trialweave.operators.ordering import scan_groups, sum_before
 from trialweave.operators.sizing import fetch_if_small
@@ -84,7 +85,8 @@ class Mix:
         )
         whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(None).alias("length")))
         parts = F.when(F.col("taken") == F.col("size"), whole).otherwise(F.col("parts"))
-        rows, pieces = self._with_pieces(self.documents, in_epoch.select("key", F.inline(parts)))
+        drawn = in_epoch.select("key", "offset", F.inline(parts))
+        rows, pieces = self._with_pieces(self.documents, drawn)
 
         def cut(tokens: Column) -> Column:
             return F.transform(pieces, lambda piece: F.array_join(_tokens_of(piece, tokens), ""))
@@ -98,13 +100,16 @@ class Mix:
             .select(*map(quoted, self.documents.columns))
         )
 
-    @staticmethod
-    def _with_pieces(documents: DataFrame, pieces: DataFrame) -> tuple[DataFrame, Column]:
-        """Each distinct document once, and the column that lists its rows of ``pieces``."""
+    def _with_pieces(self, documents: DataFrame, pieces: DataFrame) -> tuple[DataFrame, Column]:
+        """The documents that have ``pieces``, and the column that lists each one's.
+
+        Repeats of a row share a key but not an offset, so no list outgrows one document.
+        """
         key, listed = spare_name(documents, "key"), spare_name(documents, "pieces")
         fields = [name for name in pieces.columns if name != "key"]
-        by_key = pieces.groupBy("key").agg(F.collect_list(F.struct(*fields))).toDF(key, listed)
-        return one_row_per(documents.withColumn(key, _key()), key).join(by_key, key), F.col(listed)
+        lists = pieces.groupBy("key", "offset").agg(F.collect_list(F.struct(*fields)))
+        texts = one_row_per(documents.withColumn(key, _key()), key, self.layout.select("key"))
+        return attach(texts, lists.drop("offset").toDF(key, listed), [key], "inner"), F.col(listed)
 
 
 def mix_sources(
