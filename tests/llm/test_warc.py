@@ -19,7 +19,7 @@ from tests.llm.support import (
     write_corpus,
 )
 from tests.support import bag, rows_of, sample_tables
-from trialweave.llm import jobs, sql
+from trialweave.llm import jobs, sql, warc
 from trialweave.llm.warc import read_archives, resolve_revisits, write_archives
 from trialweave.llm.warc_format import (
     BLANK_LINE,
@@ -131,6 +131,25 @@ def test_revisits_match_their_sql(spark, tmp_path, as_at_scale):
         assert result.where("problem IS NOT NULL").isEmpty()
 
 
+def test_every_stored_copy_of_a_segmented_record_comes_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_COPIES_PER_STEP", 16)
+    rows = [(n, "http://a.example/", prose(n)) for n in (1, 15, 16, 17, 100) for _ in range(n)]
+    rows += [(100, "http://b.example/", prose(100))] * 3
+    pages = frame(spark, rows, PAGES)
+    write_archives(pages, f"{tmp_path}/out", date(2024, 2, 1), segment_bytes=200)
+
+    captures = read_archives(spark, f"{tmp_path}/out").where("segments > 1 AND problem IS NULL")
+    expected = [(page_id, url, html.encode()) for page_id, url, html in rows]
+    assert rows_of(captures, "page_id", "url", "payload") == bag(expected)
+
+
+def test_copies_without_ids_do_not_share_a_record_id(spark, tmp_path):
+    pages = frame(spark, [(None, f"http://a.example/{n}", prose(1)) for n in range(30)], PAGES)
+    write_archives(pages, f"{tmp_path}/out", date(2024, 2, 1), segment_bytes=200)
+    captures = read_archives(spark, f"{tmp_path}/out").where("problem IS NULL")
+    assert captures.select("record_id").distinct().count() == 30
+
+
 def test_odd_rows_and_columns(spark, tmp_path):
     rows = [(page_id, "x://a\r\nWARC-Type: é", prose(1, 9000)) for page_id in (1, 1, 2, 2, None)]
     pages = with_clashing_columns(frame(spark, rows, PAGES))

@@ -35,6 +35,8 @@ from trialweave.workspace import materialize
 # Segments must leave room for their headers below the 16 MiB that ``_Writer.members`` allows.
 MAX_SEGMENT_BYTES = 8 * 1024 * 1024
 
+_COPIES_PER_STEP = 65_536
+
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _RECORDS = "file string, headers map<string, string>, block binary, problem string"
@@ -117,33 +119,12 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
 def reassemble(records: DataFrame) -> DataFrame:
     """Put segmented records together again, and add the number of ``segments`` to every record.
 
-    Only segments are shuffled, and a group holds no more than one record. A segment that is stored
-    twice counts once, but every first segment gives a row. A record that cannot be completed keeps
-    what there is of it, with the ``problem`` ``missing_segment``, ``conflicting_segments`` or
-    ``wrong_total_length``.
+    Only segments are shuffled. Those stored more than once are first reduced to a count, so a group
+    holds no more than one record, but every first segment gives a row. A record that cannot be
+    completed keeps what there is of it, with the ``problem`` ``missing_segment``,
+    ``conflicting_segments`` or ``wrong_total_length``.
     """
     is_segment = _header("segment-number").isNotNull() | _header("type").eqNullSafe("continuation")
-    number = _header("segment-number").try_cast("long")
-    total = _header("segment-total-length").try_cast("long")
-    segment = F.struct(number.alias("number"), total.alias("total"), "block")
-
-    def without_copies(ordered: Column) -> Column:
-        return F.filter(ordered, lambda each, at: ~each.eqNullSafe(F.get(ordered, at - 1)))
-
-    # A segment that names no record at all stays by itself.
-    origin = F.coalesce(_header("segment-origin-id"), _header("record-id"), F.sha2("block", 256))
-    groups = (
-        records.where(is_segment)
-        .groupBy(origin.alias("origin"))
-        .agg(
-            F.collect_list(F.when(number == 1, F.col("headers"))).alias("heads"),
-            F.sort_array(F.collect_list(segment)).alias("parts"),
-            F.min_by("file", number).alias("file"),
-            F.min("problem").alias("problem"),
-        )
-        .withColumn("parts", let(F.col("parts"), without_copies))
-        .withColumn("block", F.concat_ws("", F.col("parts.block").cast("array<string>")))
-    )
     parts, last = F.col("parts"), F.element_at("parts", -1)
     in_sequence = parts.number.eqNullSafe(F.sequence(F.lit(1).cast("long"), F.size(parts)))
     problem = (
@@ -151,15 +132,22 @@ def reassemble(records: DataFrame) -> DataFrame:
         .when(~in_sequence | last.total.isNull(), "missing_segment")
         .when(F.octet_length("block") != last.total, "wrong_total_length")
     )
-    headless = F.array(F.create_map(F.lit("warc-record-id"), "origin"))
-    joined = groups.select(
-        "file",
-        F.explode(F.when(F.size("heads") > 0, F.col("heads")).otherwise(headless)).alias("headers"),
-        F.col("block").cast("binary"),
-        F.coalesce("problem", problem).alias("problem"),
-        F.size(parts).alias("segments"),
+    headless = F.create_map(F.lit("warc-record-id"), "origin")
+    joined = (
+        _segments_by_origin(records.where(is_segment))
+        .withColumn("block", F.concat_ws("", parts.block.cast("array<string>")))
+        .withColumn("head", F.explode_outer("heads"))
+        .select(
+            "file",
+            F.coalesce(F.map_from_entries("head.fields"), headless).alias("headers"),
+            F.col("block").cast("binary"),
+            F.coalesce("problem", problem).alias("problem"),
+            F.size(parts).alias("segments"),
+            F.coalesce("head.copies", F.lit(1)).alias("copies"),
+        )
     )
-    return records.where(~is_segment).withColumn("segments", F.lit(1)).unionByName(joined)
+    whole = records.where(~is_segment).withColumn("segments", F.lit(1))
+    return whole.unionByName(_one_row_per_copy(joined))
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
@@ -222,6 +210,42 @@ def resolve_revisits(captures: DataFrame, columns: Sequence[str]) -> DataFrame:
     return captures.where(~is_revisit).unionByName(revisits.drop("original"), True)
 
 
+def _segments_by_origin(segments: DataFrame) -> DataFrame:
+    """Per ``origin``, its distinct ``parts`` in order, and as ``heads`` its first ones' headers."""
+    number = _header("segment-number").try_cast("long")
+    # A segment that names no record at all stays by itself.
+    origin = F.coalesce(_header("segment-origin-id"), _header("record-id"), F.sha2("block", 256))
+    distinct = segments.groupBy(
+        origin.alias("origin"),
+        number.alias("number"),
+        _header("segment-total-length").try_cast("long").alias("total"),
+        F.when(number == 1, F.map_entries("headers")).alias("fields"),
+        "block",
+    ).agg(F.count("*").alias("copies"), *[F.min(name).alias(name) for name in ("file", "problem")])
+
+    def without_copies(ordered: Column) -> Column:
+        return F.filter(ordered, lambda each, at: ~each.eqNullSafe(F.get(ordered, at - 1)))
+
+    head = F.when(F.col("number") == 1, F.struct("fields", "copies"))
+    groups = distinct.groupBy("origin").agg(
+        F.collect_list(head).alias("heads"),
+        F.sort_array(F.collect_list(F.struct("number", "total", "block"))).alias("parts"),
+        F.min_by("file", "number").alias("file"),
+        F.min("problem").alias("problem"),
+    )
+    return groups.withColumn("parts", let(F.col("parts"), without_copies))
+
+
+def _one_row_per_copy(records: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times, in two steps so that no array is as long as that."""
+    copies, first, step = F.col("copies"), F.col("first"), F.lit(_COPIES_PER_STEP)
+    return (
+        records.withColumn("first", F.explode(F.sequence(F.lit(1), copies, step)))
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + step - 1, copies))))
+        .drop("copies", "first", "copy")
+    )
+
+
 @dataclass(frozen=True)
 class _Writer:
     timestamp: str
@@ -251,7 +275,9 @@ class _Writer:
         original: int | None,
     ) -> Iterator[bytes]:
         """The one or more records of a page."""
-        record_id = _record_id(page_id, digest)
+        # No revisit refers to a page without an id, so its URL can tell it from its copies.
+        page = f"<{url}>" if page_id is None else page_id
+        record_id = _record_id(page, digest)
         common = {"WARC-Date": self.timestamp, "WARC-Target-URI": url and quote(url, punctuation)}
         first = {
             "WARC-Type": "response",
@@ -275,7 +301,7 @@ class _Writer:
         for number, start in enumerate(range(size, len(block), size), 2):
             continuation = {
                 "WARC-Type": "continuation",
-                "WARC-Record-ID": _record_id(page_id, digest, number),
+                "WARC-Record-ID": _record_id(page, digest, number),
                 **common,
                 "WARC-Segment-Origin-ID": record_id,
                 "WARC-Segment-Number": number,
@@ -284,9 +310,9 @@ class _Writer:
             yield format_record(continuation, block[start : start + size])
 
 
-def _record_id(page_id: int | None, digest: str, segment: int = 1) -> str:
+def _record_id(page: int | str, digest: str, segment: int = 1) -> str:
     """Derived from the content, so that a revisit can name a record that another task writes."""
-    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{digest}/{segment}').urn}>"
+    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page}/{digest}/{segment}').urn}>"
 
 
 def _gzip(record: bytes) -> bytes:
