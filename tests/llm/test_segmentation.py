@@ -71,26 +71,44 @@ def test_the_best_path_is_the_encoding_of_the_library(spark, vocabulary):
     assert [found[number] for number in range(len(texts))] == vocabulary.processor.encode(texts)
 
 
-def test_a_unigram_model_gives_the_n_best_of_its_own_library(spark, tmp_path):
+def tiny_model(folder, *, bpe: bool, byte_fallback: bool) -> Vocabulary:
+    """A model file put together by hand, with pieces for a few letters."""
+
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text: str, score: float, kind: int) -> bytes:
         return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
-    # A model file put together by hand: unknown, byte and normal pieces, with byte fallback on.
-    surfaces = "a b c \u2581 ab bc ca abc bca \u2581a \u2581ab \u2581c cc".split()
-    scores = np.random.default_rng(1).uniform(-9, -1, len(surfaces))
-    parts = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
+    surfaces = "a b c \u2581 ab bc ca abc bca \u2581a \u2581ab \u2581c cc ü aü".split()
+    likelihoods = np.random.default_rng(1).uniform(-9, -1, len(surfaces))
+    scores = -np.arange(len(surfaces)) if bpe else likelihoods
+    parts = [piece("<unk>", 0, 2)]
+    parts += [piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256) if byte_fallback]
     parts += [piece(surface, score, 1) for surface, score in zip(surfaces, scores)]
-    (tmp_path / "tiny.model").write_bytes(b"".join([*parts, field(2, b"\x98\x02\x01")]))
+    model_type, fallback = bytes([0x18, 2 if bpe else 1]), bytes([0x98, 0x02, byte_fallback])
+    (folder / "tiny.model").write_bytes(b"".join([*parts, field(2, model_type + fallback)]))
+    return Vocabulary.load(f"{folder}/tiny.model")
+
 
-    vocabulary = Vocabulary.load(f"{tmp_path}/tiny.model")
-    texts = ["abcabca", "cab  bcc ab", "abéca", "b"]
-    for text, found in zip(texts, n_best(spark, texts, vocabulary)):
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_a_unigram_model_gives_the_n_best_of_its_own_library(spark, tmp_path, byte_fallback):
+    vocabulary = tiny_model(tmp_path, bpe=False, byte_fallback=byte_fallback)
+    texts = ["abcabca", "cab  bcc ab", "abéca", "b", "xyz", "ab漢字x caü é éabcx", "x y"]
+    for text, found in zip(texts, n_best(spark, texts, vocabulary), strict=True):
         assert [ids for _, ids in found] == vocabulary.processor.nbest_encode_as_ids(text, N_BEST)
 
 
+@pytest.mark.parametrize("bpe", [True, False])
+def test_without_byte_pieces_unknown_runs_merge_as_in_the_library(spark, tmp_path, bpe):
+    vocabulary, draw = tiny_model(tmp_path, bpe=bpe, byte_fallback=False), random.Random(0)
+    parts = ["ab", "a", "bca", "ü", " ", "x", "é", "漢", "🧬"]
+    texts = ["".join(draw.choices(parts, k=number % 12)) for number in range(600)]
+    encoded = encode_pieces(numbered(spark, texts), vocabulary)
+    assert by_id(encoded, "encoding.ids") == dict(enumerate(vocabulary.processor.encode(texts)))
+    assert encoded.where("encoding.round_trip AND array_contains(encoding.ids, 0)").isEmpty()
+
+
 def test_decoding_agrees_with_the_library(spark, vocabulary):
     processor = vocabulary.processor
     lists = [processor.encode(text or "", add_bos=True, add_eos=True) for text in ODD_TEXTS]

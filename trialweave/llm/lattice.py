@@ -36,7 +36,9 @@ class PieceTable:
     def __init__(self, vocabulary: Vocabulary, scores: np.ndarray, penalty: int):
         self.merge_order = MergeOrder(vocabulary) if vocabulary.is_bpe else None
         self.penalty = penalty if self.merge_order else 0
-        self.scores, self.lengths, self.byte_ids = scores, vocabulary.lengths, vocabulary.byte_ids
+        self.scores, self.lengths = scores, vocabulary.lengths.copy()
+        self.fallback_ids, self.unknown_id = vocabulary.fallback_ids, vocabulary.processor.unk_id()
+        self.lengths[self.fallback_ids] = 1
         self.shorter = np.full(len(scores), _NO_PIECE, np.int32)
         pieces = vocabulary.text_pieces()
         children, parents, piece_at = [{}], [-1], [_NO_PIECE]
@@ -72,7 +74,7 @@ class PieceTable:
 
     def longest_ending_at(self, data: np.ndarray) -> np.ndarray:
         """The longest piece that ends with each byte, or else that byte's fallback piece."""
-        longest = self.byte_ids[data]
+        longest = self.fallback_ids[data]
         ends, states = np.arange(len(data)), np.zeros(len(data), np.int32)
         for depth in count():
             moved = self._moves.take(self._rows.take(states) + data.take(ends - depth))
@@ -90,6 +92,8 @@ class Lattice:
 
     ``forward`` is the best score from a word's start to each node. Per word, ``ids`` is its best
     segmentation, ``scores`` that one's score, and ``detours`` how much the second best loses.
+
+    A run of unknown edges gives a single id: the nodes after its first are ``silent``.
     """
 
     def __init__(self, table: PieceTable, words: pa.Array):
@@ -102,7 +106,12 @@ class Lattice:
         self.best_piece = self.longest.copy()
         self._run_forward()
 
+        is_unknown = self.longest == table.unknown_id
+        is_unknown[self.starts] = False
+        self.silent = is_unknown & np.roll(is_unknown, 1)
+
         path = self._nodes_on_best_paths()
+        path = path[~self.silent[path]]
         firsts = np.searchsorted(path, self.starts)
         self.ids = pa.ListArray.from_arrays(np.append(firsts, len(path)), self.best_piece[path])
         self.scores = self.forward[self.ends]
@@ -132,7 +141,7 @@ class Lattice:
                 before = node - table.lengths.item(piece)
                 score = table.scores.item(piece) - table.penalty * (piece != best_piece)
                 loss = attainable - forward.item(before) - score
-                longer = word, piece, path
+                longer = path if self.silent.item(node) else (word, piece, path)
                 heappush(agenda, (lost + loss, next(newest_first), word, before, longer))
                 piece = table.shorter.item(piece)
 

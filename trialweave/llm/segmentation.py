@@ -47,18 +47,22 @@ def encode_pieces(
     - ``alternatives``: the next best, in order, or all if there are fewer. Each has its ``score``
       and the ``edits`` that make it from the best one; :func:`nth_best` applies them.
     - ``round_trip``: whether decoding ``ids`` gave the text back. It does not where the model's
-      normaliser changes the text, as every model's does by reading U+2581 as a space.
+      normaliser changes the text, as every model's does by reading U+2581 as a space, or where
+      the unknown piece stands for some of it.
 
     The best segmentation is the one that the model's own encoder gives. In a BPE model that is so
     because a piece loses ``OFF_ORDER_PENALTY`` wherever BPE would not end the text so far with it;
     the alternatives are then the likeliest of those that depart from BPE least often.
 
     Equal scores are ordered by the text alone, so repeated rows get equal results. A character
-    without a piece is spelt in bytes. A null or empty text has no ids and scores 0. An empty table
-    stays empty. Columns of any name pass through, nulls included; one named ``into`` is replaced.
+    without a piece is spelt in bytes. If the model has none, a run of such characters is one
+    unknown piece, which scores once for each of their bytes.
+
+    A null or empty text has no ids and scores 0. An empty table stays empty. Columns of any name
+    pass through, nulls included; one named ``into`` is replaced.
     """
-    if len(vocabulary.byte_ids) != 256:
-        raise ValueError("The model must have byte fallback, so that no character is lost.")
+    if n_best < 1:
+        raise ValueError("n_best must be positive.")
     scores = np.rint(piece_scores(vocabulary) / SCORE_UNIT).astype(np.int64)
     table = PieceTable(vocabulary, scores, int(OFF_ORDER_PENALTY / SCORE_UNIT))
     encoder = _Encoder(vocabulary, vocabulary.joined_bytes(), table, n_best)

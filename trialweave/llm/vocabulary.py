@@ -68,6 +68,12 @@ class Vocabulary:
         """Whether the scores are all whole numbers, as those that order merges are."""
         return not np.any(self.stored_scores % 1)
 
+    @property
+    def fallback_ids(self) -> np.ndarray:
+        """What spells each byte that no piece covers: its byte piece, or else the unknown piece."""
+        unknown = np.full(256, self.processor.unk_id(), np.int32)
+        return self.byte_ids if len(self.byte_ids) else unknown
+
     @property
     def prefix(self) -> bytes:
         """The space, if any, that the model puts before a text."""
@@ -80,12 +86,15 @@ class Vocabulary:
     def joined_bytes(self) -> np.ndarray:
         """For any two bytes, whether a piece or a character can have them side by side.
 
-        Where it cannot, every segmentation has a boundary, and the two sides are independent.
+        Where it cannot, every segmentation has a boundary, and the two sides are independent. In a
+        model without byte pieces, the unknown piece spans a whole run of characters.
         """
-        joined = np.zeros((256, 256), bool)
-        for left, right in {pair for piece in self.text_pieces() for pair in pairwise(piece)}:
+        joined, pieces = np.zeros((256, 256), bool), self.text_pieces()
+        for left, right in {pair for piece in pieces for pair in pairwise(piece)}:
             joined[left, right] = True
         joined[:, 0x80:0xC0] = True
+        if not len(self.byte_ids):
+            joined[:, [byte for byte in range(256) if bytes([byte]) not in pieces]] = True
         return joined
 
     def normalize(self, texts: pa.Array) -> pa.Array:
