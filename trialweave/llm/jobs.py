@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trialweave import settings
 from trialweave.llm import license_rules
 from trialweave.llm.batches import use_small_batches
+from trialweave.llm.boundaries import load_model
 from trialweave.llm.licenses import scan_licenses
 from trialweave.llm.mixing import Mix, mix_sources
 from trialweave.llm.quality import judge_quality
@@ -172,7 +173,7 @@ def token_counts(
     """Each document's size in bytes and tokens, and whether it has more than ``limit`` tokens."""
     documents = read_corpus_table(spark, tables, "documents")
     over_limit = (F.col("n_tokens") > limit).alias("over_limit")
-    counts = count_tokens(documents, Vocabulary.load(model_file))
+    counts = count_tokens(documents, load_model(model_file))
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 

@@ -1,25 +1,24 @@
-"""Exact SentencePiece token counts, with long texts encoded in overlapping chunks by many tasks.
+"""Exact token counts, with long texts encoded in overlapping chunks by many tasks.
 
 A chunk's tokens are wrong near its ends, where the encoder lacks context. They are right between
-stable boundaries: places between two bytes that stand side by side in no piece. No token of any
-encoding spans such a place, so what is on one side cannot affect the other. Neighbouring chunks are
-spliced at a stable boundary that both of their encodings have. If an overlap has none, the text is
-tried again with wider overlaps, and in the end as a single chunk.
+stable boundaries (see :mod:`trialweave.llm.boundaries`), so neighbouring chunks are spliced at one
+that both of their encodings have. If an overlap has none, the text is tried again with wider
+overlaps, and in the end as a single chunk.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.base import ColumnOrName, quoted
-from trialweave.llm.batches import map_texts, offsets_of, slices
+from trialweave.llm.batches import map_texts, slices
+from trialweave.llm.boundaries import Model, PieceCounter, WordCounter
 from trialweave.llm.expressions import let, or_empty, readable, spare_name
-from trialweave.llm.vocabulary import SPACE_MARK, Vocabulary
+from trialweave.llm.vocabulary import Vocabulary
 from trialweave.operators.joins import attach
 from trialweave.workspace import materialize
 
@@ -40,7 +39,7 @@ _SIDE = pa.struct(
 
 def count_tokens(
     documents: DataFrame,
-    vocabulary: Vocabulary,
+    model: Model,
     *,
     text: ColumnOrName = "text",
     columns: Sequence[str] = ("doc_id",),
@@ -51,7 +50,8 @@ def count_tokens(
 
     The count is what the model gives for the whole text, without begin or end tokens. It does not
     depend on ``chunk_bytes`` or ``overlap_bytes``. A text of one chunk is counted where it lies;
-    only longer ones are shuffled, and copies among those are encoded once.
+    only longer ones are shuffled, and copies among those are encoded once. With a JSON tokenizer
+    for which no boundary is proven, every text is one chunk.
 
     A null text is empty and has no tokens. Every row gives one row, repeated rows and null ids
     too, and an empty table stays empty. Other columns are ignored, whatever their names; one of
@@ -59,10 +59,11 @@ def count_tokens(
     """
     if not 0 < overlap_bytes <= chunk_bytes:
         raise ValueError("overlap_bytes must be between 1 and chunk_bytes.")
-    text, encoder = or_empty(text), _ChunkEncoder(vocabulary, vocabulary.joined_bytes())
-    is_long = F.octet_length(text) > chunk_bytes + overlap_bytes
+    counter = PieceCounter(model) if isinstance(model, Vocabulary) else WordCounter(model)
+    text, encoder = or_empty(text), _ChunkEncoder(counter)
+    is_long = (F.octet_length(text) > chunk_bytes + overlap_bytes) & counter.has_boundaries
     digest = F.sha2(text, 256)
-    plain = F.replace(readable(text), F.lit(SPACE_MARK), F.lit(" ")).cast("binary")
+    plain = counter.as_read(readable(text)).cast("binary")
     long_texts = documents.where(is_long).select(digest.alias("digest"), plain.alias("text"))
     spliced = _count_in_chunks(long_texts, encoder, chunk_bytes, overlap_bytes)
 
@@ -88,13 +89,11 @@ def count_tokens(
 
 @dataclass(frozen=True)
 class _ChunkEncoder:
-    vocabulary: Vocabulary
-    joined: np.ndarray
+    counter: PieceCounter | WordCounter
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
-        encode = self.vocabulary.processor.encode
-        return pa.array([len(encode(text)) for text in texts.to_pylist()], pa.int64())
+        return pa.array(map(self.counter.count, texts.to_pylist()), pa.int64())
 
     def sides(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Two rows for each chunk: its sides of the seams at its start and at its end."""
@@ -107,8 +106,9 @@ class _ChunkEncoder:
         self, digest: str, chunk: bytes, start: int, overlap: int, next_start: int | None
     ) -> Iterator[tuple]:
         """The text's own start and end are seams with one side, at which any splice is right."""
-        n_tokens, places, tokens = self._stable_boundaries(chunk)
-        places = places + start
+        text = chunk.decode(errors="ignore")  # Drops the parts of characters cut at either end.
+        n_tokens, places, tokens = self.counter.boundaries(text)
+        places = places + start + chunk.find(text.encode())
         for seam, sign, at_text_end in ((start, -1, 0), (next_start, 1, n_tokens)):
             if seam:
                 near = (seam <= places) & (places < seam + overlap)
@@ -116,20 +116,6 @@ class _ChunkEncoder:
             else:
                 yield digest, seam, sign, [0], [at_text_end]
 
-    def _stable_boundaries(self, chunk: bytes) -> tuple[int, np.ndarray, np.ndarray]:
-        """A chunk's number of tokens, its stable boundaries and the tokens before each."""
-        vocabulary = self.vocabulary
-        text = chunk.decode(errors="ignore")  # Drops the parts of characters cut at either end.
-        data = text.encode()
-        ids = np.array(vocabulary.processor.encode(text), np.int32)
-        ends = offsets_of(vocabulary.lengths[ids]) - len(vocabulary.prefix)
-        # If the model's normaliser changed the text, the offsets prove nothing.
-        is_verbatim = vocabulary.decode(pa.array([ids])) == [data]
-        tokens = np.flatnonzero((0 < ends) & (ends < len(data)) & is_verbatim)
-        values = np.frombuffer(data, np.uint8)
-        tokens = tokens[~self.joined[values[ends[tokens] - 1], values[ends[tokens]]]]
-        return len(ids), ends[tokens] + chunk.find(data), tokens
-
 
 def _count_in_chunks(
     texts: DataFrame, encoder: _ChunkEncoder, step: int, overlap: int
