@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import io
 import zlib
 from datetime import date
 
@@ -20,14 +21,16 @@ from tests.llm.support import (
 )
 from tests.support import bag, rows_of, sample_tables
 from trialweave.llm import jobs, sql, warc
-from trialweave.llm.warc import read_archives, resolve_revisits, write_archives
+from trialweave.llm.warc import read_archives, read_records, resolve_revisits, write_archives
 from trialweave.llm.warc_format import (
     BLANK_LINE,
     chunked_response,
     format_record,
     parse_records,
     response_payload,
+    split_stream,
 )
+from trialweave.session import session_settings
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: gzip, Chunked\r\n\r\n"
 LOOKS_LIKE_A_RECORD = "\r\n\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n0\r\n\r\n\r"
@@ -38,6 +41,7 @@ awkward_bytes = st.lists(st.sampled_from([b"\r", b"\n", b"\r\n", b"WARC/1.1\r\n"
 @given(st.lists(awkward_bytes.map(b"".join)), st.integers(1, 9))
 def test_any_payloads_survive_framing(payloads, chunk_bytes):
     archive = b"".join(format_record({"WARC-Type": "resource"}, payload) for payload in payloads)
+    assert list(split_stream(io.BytesIO(archive), chunk_bytes)) == archive.split(BLANK_LINE)
     records = list(parse_records(archive.split(BLANK_LINE)))
     assert [record[1:] for record in records] == [(payload, None) for payload in payloads]
     assert [response_payload(chunked_response(each, chunk_bytes)) for each in payloads] == payloads
@@ -122,6 +126,18 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
     )
 
 
+def test_uncompressed_files_too_large_for_one_value_are_streamed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_WHOLE_FILE_BYTES", 1000)
+    long_blocks = [LOOKS_LIKE_A_RECORD.encode() * 99, b"", bytes(range(256)) * 20_000]
+    files = {"small": [b"a"], "large 100%": long_blocks, "other": long_blocks[::-1]}
+    for name, blocks in files.items():
+        (tmp_path / f"{name}.warc").write_bytes(b"".join(format_record({}, b) for b in blocks))
+
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        found = rows_of(read_records(spark, str(tmp_path)), "block", "problem")
+    assert found == bag((block, None) for blocks in files.values() for block in blocks)
+
+
 def test_revisits_match_their_sql(spark, tmp_path, as_at_scale):
     texts = [*ODD_TEXTS, "x" * 99, "é" * 50, prose(1, 300_000), prose(2)] * 2 + [prose(2)] * 40
     pages = frame(spark, [(9 - n, None, text) for n, text in enumerate(texts)], PAGES)

@@ -1,7 +1,7 @@
 """Writing and reading web archives (WARC), with revisits and with records split into segments.
 
-All bytes go through Spark's own file sources. Archives can thus lie on any file system that Spark
-reaches, and a task that is lost or run twice leaves no partial or doubled file.
+Compressed archives go through Spark's own file sources. They can thus lie on any file system that
+Spark reaches, and a task that is lost or run twice leaves no partial or doubled file.
 """
 
 import uuid
@@ -9,6 +9,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from string import punctuation
@@ -28,13 +29,18 @@ from trialweave.llm.warc_format import (
     format_record,
     parse_records,
     response_payload,
+    split_stream,
 )
 from trialweave.operators.joins import attach
+from trialweave.sources.filesystem import read_each
 from trialweave.workspace import materialize
 
 # Segments must leave room for their headers below the 16 MiB that ``_Writer.members`` allows.
 MAX_SEGMENT_BYTES = 8 * 1024 * 1024
 
+# Spark can hand a task an uncompressed file only as one value, so a larger one is opened directly.
+_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+
 _COPIES_PER_STEP = 65_536
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -103,7 +109,8 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     """The records of all ``.warc.gz`` and ``.warc`` files below ``location``, as they are stored.
 
     The columns are ``file``, ``headers`` (by lower-case name), ``block`` and ``problem``, which is
-    null for a sound record. Compressed files are streamed; a plain one is held by its task whole.
+    null for a sound record. Files are streamed, so they may be of any size. An uncompressed one
+    over 32 MiB must lie on a share that all executors mount, or in a store that Arrow can open.
     """
 
     def files(pattern: str):
@@ -112,8 +119,8 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     # Spark never splits a gzip file, so one task sees all of its pieces, in order.
     pieces = files("*.warc.gz").text(location, lineSep=BLANK_LINE.decode())
     pieces = pieces.select("_metadata.file_path", F.col("value").cast("binary"))
-    plain = files("*.warc").format("binaryFile").load(location).select("path", "content")
-    return pieces.union(plain).mapInArrow(_parse_files, _RECORDS)
+    plain = files("*.warc").format("binaryFile").load(location)
+    return pieces.union(_plain_stretches(plain)).mapInArrow(_parse_files, _RECORDS)
 
 
 def reassemble(records: DataFrame) -> DataFrame:
@@ -324,6 +331,19 @@ def _header(name: str) -> Column:
     return F.col("headers")[f"warc-{name}"]
 
 
+def _plain_stretches(files: DataFrame) -> DataFrame:
+    """Each small file as one row of path and bytes, and each large one as its pieces in order."""
+    is_small = F.col("length") <= _WHOLE_FILE_BYTES
+    whole = files.where(is_small).select("path", "content")
+    if (large := files.where(~is_small).select("path")).isEmpty():
+        return whole
+    split = partial(split_stream, read_bytes=SLICE_BYTES)
+    failure = F.raise_error(F.concat_ws(" is ", "path", "read_error"))
+    piece = F.when(F.col("read_error").isNull(), F.col("piece")).otherwise(failure)
+    streamed = read_each(large, "path", pa.field("piece", pa.binary()), split)
+    return whole.union(streamed.select("path", piece))
+
+
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def as_batch(records: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(_RECORD_TYPES)))
