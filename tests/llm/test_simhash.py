@@ -109,10 +109,6 @@ def test_dropping_duplicates_shuffles_the_texts_once(spark, as_at_scale):
     assert text_shuffles(drop_near_duplicates(numbered(spark, ["a", "a", "b"]))) == 1
 
 
-def test_dropping_few_duplicates_shuffles_no_text(spark):
-    assert text_shuffles(drop_near_duplicates(numbered(spark, ["a", "a", "b"]))) == 0
-
-
 def test_odd_rows_and_columns(spark):
     kept = [(1, prose(1), "a"), (1, prose(2), None), (None, prose(3), "a"), (4, None, "a")]
     copies = [*kept, (None, prose(1), "b"), (2, prose(2).upper(), "b"), (5, " ", "b")]

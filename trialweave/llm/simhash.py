@@ -80,20 +80,17 @@ def drop_near_duplicates(
     """Exactly one row of each of the :func:`near_duplicate_groups`: that with the least id.
 
     If the id repeats, one of its rows stays. Columns of any name pass through, nulls included.
-
-    The texts are joined only to the keys that go. They are shuffled only if those are too many for
-    Spark to broadcast, and then adaptive execution splits a hot key.
     """
     doc_id, content, key = F.col("doc_id"), F.xxhash64("text"), spare_name(documents, "key")
     rank = F.struct(doc_id.isNull().alias("no_id"), doc_id, content.alias("content"))
     prints = _fingerprints(documents, rank, shingle_words)
-    members = attach(prints, _first_of_groups(prints, max_distance, cell_size), ["fingerprint"])
+    firsts = _first_of_groups(prints, max_distance, cell_size)
 
-    stored_key = row_key(F.col("rank.doc_id"), F.col("rank.content")).alias(key)
-    dropped = members.where(~F.col("rank").eqNullSafe(F.col("first"))).select(stored_key).distinct()
+    stored_key = row_key(doc_id, F.col("content")).alias(key)
+    kept = firsts.select("first.*").select(stored_key).distinct()
     keyed = documents.withColumn(key, row_key(doc_id, content))
-    distinct = one_row_per(keyed, key, prints.select(stored_key))
-    return attach(distinct, materialize(dropped), [key], "left_anti").drop(key)
+    distinct = one_row_per(keyed, key, prints.select("rank.*").select(stored_key))
+    return attach(distinct, kept, [key], "left_semi").drop(key)
 
 
 def link_fingerprints(
