@@ -4,11 +4,13 @@ from operator import mul
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import assert_starts_like_sql, frame, with_clashing_columns, write_corpus
 from tests.support import bag, rows_of, sample_tables
 from trialweave.llm import jobs, search, sql
 from trialweave.llm.search import top_k_search
+from trialweave.llm.vectors import TILES_PER_TASK, join_tiles
 from trialweave.workspace import materialize
 
 VECTORS = "vec_id long, vector array<long>"
@@ -57,6 +59,32 @@ def test_a_tight_cluster_is_not_listed_pair_by_pair(spark, monkeypatch):
     assert max(sizes) < 0.06 * len(queries) * len(candidates)
 
 
+def test_scores_are_exact_as_long_as_they_fit_and_null_beyond(spark):
+    queries = [(0, [2**31, 0]), (-1, [2**62, 2**62])]
+    candidates = [(1, [5 * 2**28, 0]), (2, [2**31, 0]), (3, [2**62, 1 - 2**62]), (4, [-(2**32), 0])]
+    candidates += [(number, [number % 7, 1]) for number in range(5, 40)]
+    sides = frame(spark, queries, VECTORS), frame(spark, candidates, VECTORS)
+    for k in (3, 50):
+        expected = [
+            (*pair, score if -(2**63) <= score < 2**63 else None)
+            for *pair, score in brute_force(queries, candidates, k)
+        ]
+        assert rows_of(top_k_search(*sides, k, query_block=1, candidate_block=4)) == bag(expected)
+    assert {(0, 2, 2, 2**62), (0, 3, 1, 5 * 2**59), (0, 39, 4, -(2**63))} < set(expected)
+    assert (-1, 33, 3, 2**62) in expected
+
+
+def test_more_blocks_of_queries_make_more_tasks(spark):
+    def busy_tasks(n_query_blocks: int) -> int:
+        tiles = spark.range(n_query_blocks).toDF("query_block").withColumn("block", F.lit(0))
+        joined = join_tiles(tiles, spark.range(1).toDF("block"), n_query_blocks, 1)
+        tasks = rows_of(joined.select(F.spark_partition_id()))
+        assert tasks.total() == n_query_blocks
+        return len(tasks)
+
+    assert busy_tasks(1) < busy_tasks(8 * TILES_PER_TASK) < 32 < busy_tasks(99 * TILES_PER_TASK)
+
+
 def test_the_samples_match_their_sql(spark):
     tables = sample_tables("sf0.1")
     result = jobs.nearest_embeddings(spark, tables)
@@ -65,11 +93,11 @@ def test_the_samples_match_their_sql(spark):
 
 
 def test_odd_rows_and_columns(spark, tmp_path):
-    unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
-    rows = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [1e30]), (None, [1.0, 1.0])]
+    unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1e30]]
+    rows = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [1e15]), (None, [1.0, 1.0])]
     rows += [(50 * number, vector) for number, vector in enumerate(unusable, 1)]
     embeddings = with_clashing_columns(frame(spark, rows, "vec_id long, embedding array<float>"))
     found = jobs.nearest_embeddings(spark, write_corpus(tmp_path, embeddings=embeddings))
-    assert rows_of(found) == bag([(0, 1, 2, 2**61), (0, 2, 1, 256 * 128 - 128)])
+    assert rows_of(found) == bag([(0, 1, 2, None), (0, 2, 1, 256 * 128 - 128)])
     tables = write_corpus(tmp_path, embeddings=embeddings.limit(0))
     assert jobs.nearest_embeddings(spark, tables).isEmpty()

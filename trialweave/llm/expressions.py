@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.base import ColumnOrName, as_column
+from trialweave.functions.text import ascii_lower
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -18,6 +19,13 @@ def readable(text: ColumnOrName) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
+def fold_case(text: ColumnOrName) -> Column:
+    """The text with A to Z in lower case, by Spark's faster way where it is plain ASCII."""
+    text = as_column(text)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(ascii_lower(text))
+
+
 def words(text: ColumnOrName) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
     return F.regexp_extract_all(or_empty(text), F.lit(r"\S+"), 0)

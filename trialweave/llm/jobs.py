@@ -1,8 +1,8 @@
 """Each corpus operator applied to its whole table in a folder of Parquet tables.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``, ``toxic``),
-``pages`` (``page_id``, ``url``, ``html``) and ``embeddings`` (``vec_id``, ``embedding``). The
-operators' docstrings say what becomes of nulls, repeats and other odd rows.
+``pages`` (``page_id``, ``url``, ``html``) and ``embeddings`` (``vec_id``, ``embedding``,
+``label``). The operators' docstrings say what becomes of nulls, repeats and other odd rows.
 """
 
 from collections.abc import Sequence
@@ -16,15 +16,20 @@ from trialweave import settings
 from trialweave.llm import license_rules
 from trialweave.llm.batches import use_small_batches
 from trialweave.llm.boundaries import load_model
+from trialweave.llm.expressions import or_empty
+from trialweave.llm.hard_negatives import mine_hard_negatives
 from trialweave.llm.licenses import scan_licenses
+from trialweave.llm.line_dedup import drop_repeated_lines
+from trialweave.llm.manifest import build_manifest, leaf_digest, proof_digest, verify
 from trialweave.llm.mixing import Mix, mix_sources
 from trialweave.llm.quality import judge_quality
-from trialweave.llm.search import quantize, top_k_search
+from trialweave.llm.search import top_k_search
 from trialweave.llm.segmentation import encode_pieces
 from trialweave.llm.simhash import near_duplicate_groups
 from trialweave.llm.token_counts import count_tokens
 from trialweave.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
 from trialweave.llm.urls import UrlRule, has_junk_content, judge_urls
+from trialweave.llm.vectors import quantize
 from trialweave.llm.vocabulary import Vocabulary
 from trialweave.llm.warc import read_archives, resolve_revisits, write_archives
 from trialweave.operators.sizing import spread_for_parsing
@@ -37,6 +42,9 @@ URL_RULES = (
     UrlRule("allow", "org", "/fr/"),
 )
 
+# What a manifest hashes of a document, ahead of its text.
+DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars")
+
 _IDS = {"documents": "doc_id", "labels": "doc_id", "pages": "page_id", "embeddings": "vec_id"}
 
 
@@ -177,6 +185,41 @@ def token_counts(
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 
+def verify_received_texts(documents: DataFrame, output: str | None = None) -> DataFrame:
+    """Store a manifest of the documents by language, and check each ``received_text`` against it.
+
+    A document is ``verified`` if its proof still leads to the root with that text in place of its
+    own. The manifest goes into the new folder ``output``.
+    """
+    manifest = build_manifest(
+        documents,
+        [*DOCUMENT_FIELDS, "text"],
+        key="doc_id",
+        partition="lang",
+        note=leaf_digest([*DOCUMENT_FIELDS, "received_text"]),
+        location=output,
+    )
+    return verify(manifest.prove(), leaf="note").select(
+        F.col("key").alias("doc_id"),
+        *["leaf", "subroot", "root"],
+        proof_digest().alias("proof_sha256"),
+        *["folded_root", "verified"],
+    )
+
+
+def training_triples(embeddings: DataFrame, anchor_every: int = 100) -> DataFrame:
+    """The positives and hard negatives of the vectors whose id ``anchor_every`` divides."""
+    vectors = embeddings.select("vec_id", "label", quantize("embedding", 256).alias("vector"))
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % anchor_every == 0), vectors)
+
+
+def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """How many lines each document loses because many share them, and a digest of what stays."""
+    kept = drop_repeated_lines(read_corpus_table(spark, tables, "documents"))
+    digest = F.sha2(or_empty("text"), 256).alias("kept_sha256")
+    return kept.select("doc_id", "lines.n_lines", "lines.n_dropped", digest)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 

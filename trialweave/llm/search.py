@@ -17,7 +17,6 @@ the end of that slice's list, or a whole cluster of similar vectors would pass i
 the cluster happens to score higher.
 """
 
-import io
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,7 +26,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialweave.functions.base import ColumnOrName, as_column
+from trialweave.llm.vectors import (
+    NARROW_LIMIT,
+    WIDE_SCORE,
+    Products,
+    as_matrix,
+    block_of,
+    join_tiles,
+    one_per_id,
+    pack,
+    unpack,
+    wide_scores,
+)
 from trialweave.operators.joins import attach
 from trialweave.workspace import materialize
 
@@ -40,16 +50,6 @@ _LIST_FACTOR = 12
 # How many scores a task holds at a time.
 _SCORES_PER_STEP = 2**21
 
-# The partial score of a query with itself: below every real one.
-_NO_SCORE = np.iinfo(np.int64).min
-
-
-def quantize(vector: ColumnOrName, scale: int) -> Column:
-    """Each component times ``scale``, rounded down; null if any is null, infinite or NaN."""
-    vector = as_column(vector).cast("array<double>")
-    is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
-    return F.when(is_finite, F.transform(vector, lambda x: F.floor(x * scale)))
-
 
 def top_k_search(
     queries: DataFrame,
@@ -68,23 +68,29 @@ def top_k_search(
     sizes are upper limits and do not affect the result.
 
     Rows with a null id or vector take no part. A repeated id counts once, with its greatest
-    vector. Shorter vectors are padded with zeros. Scores are exact unless a slice's share is beyond
-    ``2**62 / n_slices``, where it is held.
+    vector. Shorter vectors are padded with zeros.
+
+    Every score that fits a long is exact. A greater one is reported as null, and is ranked by its
+    true value up to 10**30, from where on all count as equal. Vectors that could give such scores
+    are not cut into slices, so that no partial score is out of range where the sum is not.
     """
     if k < 1 or not 1 <= n_slices <= 64:
         raise ValueError("k must be positive, and n_slices between 1 and 64.")
-    queries = materialize(_one_per_id(queries))
+    queries = materialize(one_per_id(queries))
     # Of equal vectors only the first k can be found, or k + 1 as one may be the query itself.
     among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    candidates = _one_per_id(candidates).withColumn("place", among_equals)
+    candidates = one_per_id(candidates).withColumn("place", among_equals)
     candidates = materialize(candidates.where(F.col("place") <= k + 1).drop("place"))
+    (n_queries, query_norm), (n_candidates, candidate_norm) = map(_measure, (queries, candidates))
+    is_wide = 2 * query_norm * candidate_norm >= NARROW_LIMIT
+    n_slices = 1 if is_wide else n_slices
     # Enough blocks of candidates to fill the merged lists, unless they would be tiny.
-    n_candidates = candidates.count()
     n_blocks = max(n_candidates // candidate_block, min(n_candidates // 1000, _LIST_FACTOR)) + 1
     grid = _Grid(
-        _Blocks.pack(queries, queries.count() // query_block + 1, n_slices),
+        _Blocks.pack(queries, n_queries // query_block + 1, n_slices),
         _Blocks.pack(candidates, n_blocks, n_slices),
         n_slices,
+        is_wide,
     )
 
     lists = materialize(_ranked(grid.scan(partial(_Tile.best, k=k)), _LIST_FACTOR * k, "slice"))
@@ -105,13 +111,15 @@ def top_k_search(
     )
     resolved = grid.complete(materialize(contenders.select(*reported.columns)))
     best = _ranked(leaders.drop("rank").union(resolved).distinct(), k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    return best.select("query_id", "rank", "vec_id", F.col("score").try_cast("long").alias("score"))
 
 
-def _one_per_id(rows: DataFrame) -> DataFrame:
-    usable = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
-    usable = usable.where(F.forall("vector", lambda component: component.isNotNull()))
-    return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+def _measure(vectors: DataFrame) -> tuple[int, float]:
+    """The number of vectors, and a length that none of them exceeds."""
+    ends = (F.abs(end("vector").cast("double")) for end in (F.array_min, F.array_max))
+    return vectors.agg(
+        F.count("*"), F.zeroifnull(F.max(F.greatest(*ends) * F.sqrt(F.size("vector"))))
+    ).first()
 
 
 def _sums(entries: DataFrame) -> DataFrame:
@@ -137,9 +145,10 @@ def _thresholds(lists: DataFrame, cutoffs: DataFrame, n_slices: int) -> DataFram
     It is the slice's level, the end of its list, plus an m-th of what all levels lack together.
     """
     levels = lists.groupBy("query_id", "slice").agg(F.min("score").alias("level"))
-    total = F.sum(F.col("level").cast("decimal(20)")).over(Window.partitionBy("query_id"))
+    total = F.sum(F.col("level").cast(WIDE_SCORE)).over(Window.partitionBy("query_id"))
+    score_type = lists.schema["score"].dataType
     to_tie, to_beat = (
-        (F.col("level") + F.ceil((F.col("cutoff") + more - total) / n_slices)).cast("long")
+        (F.col("level") + F.ceil((F.col("cutoff") + more - total) / n_slices)).cast(score_type)
         for more in (0, 1)
     )
     return levels.join(cutoffs, "query_id").select(
@@ -157,54 +166,27 @@ class _Blocks:
     @classmethod
     def pack(cls, vectors: DataFrame, count: int, n_slices: int) -> "_Blocks":
         def to_rows(block: pa.Table) -> pa.Table:
-            block = block.sort_by("vec_id").combine_chunks()
-            lists = block["vector"].chunk(0)
-            lengths = lists.value_lengths().to_numpy()
-            matrix = np.zeros((len(block), lengths.max()), np.int64)
-            matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
-            if np.array_equal(matrix, narrow := matrix.astype(np.int16)):
-                matrix = narrow
-            ids = block["vec_id"].to_numpy()
-            packed = [_pack(ids, matrix[:, first::n_slices]) for first in range(n_slices)]
+            block = block.sort_by("vec_id")
+            ids, matrix = block["vec_id"].to_numpy(), as_matrix(block["vector"].combine_chunks())
+            packed = [pack(ids, matrix[:, first::n_slices]) for first in range(n_slices)]
             numbers = [block["block"][0].as_py()] * n_slices
             return pa.table({"block": numbers, "slice": range(n_slices), "packed": packed})
 
-        grouped = vectors.withColumn("block", _block_of("vec_id", count)).groupBy("block")
+        grouped = vectors.withColumn("block", block_of("vec_id", count)).groupBy("block")
         rows = grouped.applyInArrow(to_rows, "block long, slice long, packed binary")
         return cls(materialize(rows), count)
 
 
-def _block_of(vec_id: str, count: int) -> Column:
-    return F.pmod(F.xxhash64(vec_id), F.lit(count))
-
-
-def _pack(ids: np.ndarray, matrix: np.ndarray) -> bytes:
-    stream = io.BytesIO()
-    np.save(stream, ids)
-    np.save(stream, matrix)
-    return stream.getvalue()
-
-
-def _unpack(packed: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
-    stream = io.BytesIO(packed.as_py())
-    return np.load(stream), np.load(stream)
-
-
 class _Tile:
     """One slice of a block of queries and of a block of candidates, with any ``message`` to it.
 
     Its three answers come in steps of positions of queries and candidates, and partial scores.
     """
 
-    def __init__(self, row: pa.StructScalar, n_slices: int):
-        self.query_ids, queries = _unpack(row["queries"])
-        self.vec_ids, vectors = _unpack(row["candidates"])
-        self.n_slices, self.message = n_slices, row.get("message")
-        largest = [np.abs(side.astype(float)).max(initial=0) for side in (queries, vectors)]
-        bound = queries.shape[1] * largest[0] * largest[1]
-        exact_type = float if bound < 2**53 else np.int64 if bound < 2**62 // n_slices else object
-        width = min(queries.shape[1], vectors.shape[1])
-        self.queries, self.vectors = (m[:, :width].astype(exact_type) for m in (queries, vectors))
+    def __init__(self, row: pa.StructScalar):
+        self.query_ids, queries = unpack(row["queries"])
+        self.vec_ids, vectors = unpack(row["candidates"])
+        self.products, self.message = Products(queries, vectors), row.get("message")
 
     def best(self, k: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Each query's ``k`` highest partial scores, the smaller id first on a tie."""
@@ -213,7 +195,7 @@ class _Tile:
             for _ in range(min(k, len(self.vec_ids))):
                 candidate = scores.argmax(axis=1)
                 yield query, candidate, scores[row, candidate]
-                scores[row, candidate] = _NO_SCORE
+                scores[row, candidate] = self.products.below_all
 
     def reaching(self) -> Iterator[tuple[np.ndarray, ...]]:
         """The partial scores that reach their threshold. A tie is enough for a smaller id."""
@@ -228,29 +210,26 @@ class _Tile:
     def requested(self) -> Iterator[tuple[np.ndarray, ...]]:
         """The partial scores of the pairs asked for."""
         query_ids, vec_ids = self._message()
-        for step in _steps(len(query_ids), self.queries.shape[1]):
+        for step in _steps(len(query_ids), self.products.width):
             query = np.searchsorted(self.query_ids, query_ids[step])
             candidate = np.searchsorted(self.vec_ids, vec_ids[step])
-            products = self.queries[query] * self.vectors[candidate]
-            yield query, candidate, self._as_integers(products.sum(axis=1))
+            yield query, candidate, self.products.pairs(query, candidate)
 
     def _message(self) -> list[np.ndarray]:
-        return [field.to_numpy() for field in self.message.values.flatten()]
+        """Two columns of ids, and then any of scores."""
+        fields = self.message.values.flatten()
+        return [*(ids.to_numpy() for ids in fields[:2]), *map(self.products.comparable, fields[2:])]
 
     def _score_rows(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Indexes into ``queries``, a step at a time, with their scores for all candidates."""
         for step in _steps(len(queries), len(self.vec_ids)):
-            scores = self._as_integers(self.queries[queries[step]] @ self.vectors.T)
+            scores = self.products.all_pairs(queries[step])
             ids = self.query_ids[queries[step]]
             own = np.searchsorted(self.vec_ids, ids) % len(self.vec_ids)
             is_here = self.vec_ids[own] == ids
-            scores[is_here, own[is_here]] = _NO_SCORE
+            scores[is_here, own[is_here]] = self.products.below_all
             yield step, scores
 
-    def _as_integers(self, scores: np.ndarray) -> np.ndarray:
-        limit = 2**62 // self.n_slices
-        return (scores.clip(-limit, limit) if scores.dtype == object else scores).astype(np.int64)
-
 
 def _steps(count: int, values_each: int) -> Iterator[np.ndarray]:
     size = max(_SCORES_PER_STEP // max(values_each, 1), 1)
@@ -264,20 +243,21 @@ class _Grid:
     queries: _Blocks
     candidates: _Blocks
     n_slices: int
+    is_wide: bool
 
     def scan(
         self, ask: Callable[[_Tile], Iterator[tuple]], messages: DataFrame | None = None
     ) -> DataFrame:
         """The entries with which the tiles answer; with ``messages``, only the tiles addressed."""
-        n_slices = self.n_slices
+        as_column = wide_scores if self.is_wide else pa.array
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_struct_array()):
-                tile = _Tile(row, n_slices)
+                tile = _Tile(row)
                 for query, candidate, score in ask(tile):
-                    slices = np.full(len(score), row["slice"].as_py())
-                    columns = [tile.query_ids[query], tile.vec_ids[candidate], slices, score]
-                    yield pa.record_batch(columns, _ENTRY).filter(score != _NO_SCORE)
+                    pair = tile.query_ids[query], tile.vec_ids[candidate]
+                    columns = [*pair, np.full(len(score), row["slice"].as_py()), as_column(score)]
+                    yield pa.record_batch(columns, _ENTRY).filter(score != tile.products.below_all)
 
         tiles = self.queries.rows.toDF("query_block", "slice", "queries")
         if messages is not None:
@@ -286,12 +266,19 @@ class _Grid:
             blocks = F.sequence(F.lit(0).cast("long"), F.lit(self.candidates.count - 1))
             tiles = tiles.withColumn("block", F.explode(blocks))
         candidates = self.candidates.rows.withColumnRenamed("packed", "candidates")
-        tiles = tiles.join(candidates, ["block", "slice"])
-        return tiles.mapInArrow(answer, ", ".join(f"{name} long" for name in _ENTRY))
+        slice_of_block = F.col("block") * self.n_slices + F.col("slice")
+        tiles = join_tiles(
+            tiles.withColumn("block", slice_of_block),
+            candidates.withColumn("block", slice_of_block).drop("slice"),
+            self.queries.count,
+            self.candidates.count * self.n_slices,
+        )
+        kind = WIDE_SCORE if self.is_wide else "long"
+        return tiles.mapInArrow(answer, f"query_id long, vec_id long, slice long, score {kind}")
 
     def by_query_block(self, rows: DataFrame) -> DataFrame:
         """Rows per query and ``slice``, as one message for all tiles of each block of queries."""
-        block = _block_of("query_id", self.queries.count).alias("query_block")
+        block = block_of("query_id", self.queries.count).alias("query_block")
         message = F.collect_list(F.struct(*rows.drop("slice").columns))
         return rows.groupBy(block, "slice").agg(message.alias("message"))
 
@@ -304,8 +291,8 @@ class _Grid:
         requests = (
             sums.withColumn("slice", F.explode(self.lacking().cast("array<long>")))
             .groupBy(
-                _block_of("query_id", self.queries.count).alias("query_block"),
-                _block_of("vec_id", self.candidates.count).alias("block"),
+                block_of("query_id", self.queries.count).alias("query_block"),
+                block_of("vec_id", self.candidates.count).alias("block"),
                 "slice",
             )
             .agg(F.collect_list(F.struct(*_PAIR)).alias("message"))

@@ -92,3 +92,19 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
     vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+_STRIPPED_LINE = r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')"
+
+REPEATED_LINES = f"""
+WITH texts AS (SELECT doc_id, string_split({_TEXT}, chr(10)) AS lines FROM documents),
+lines AS (SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines))) AS place FROM texts),
+keyed AS (SELECT *, {_lower(_STRIPPED_LINE)} AS key FROM lines),
+common AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
+judged AS (
+    SELECT *, coalesce(doc_id < keeper, false) AS goes FROM keyed LEFT JOIN common USING (key))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
