@@ -114,8 +114,8 @@ def test_a_run_from_folders_skips_studies_without_a_file(spark, tmp_path):
     tubes = [{**kit, "container_number": n, "screening_number": n} for n in ("1", "1", "2")]
     blood = [{"barcode": barcode, "sample_type": "Blood"} for barcode in ("6501", "stray")]
     write_file(root / "lab1" / "z_older.csv", b"\xff never opened", datetime(2024, 1, 1))
-    deliver(root / "lab1" / "lab.csv", LAB_LAYOUT, 2, *tubes)
-    deliver(root / "list1" / "list.csv", SAMPLE_LAYOUT, 2, *blood)
+    deliver(root / "lab1" / "_lab.csv", LAB_LAYOUT, 2, *tubes)
+    deliver(root / "list1" / ".list.csv", SAMPLE_LAYOUT, 2, *blood)
     deliver(root / "lab2" / "alone.csv", LAB_LAYOUT, 2, *tubes)
     options = {
         "root": str(root),
@@ -124,7 +124,7 @@ def test_a_run_from_folders_skips_studies_without_a_file(spark, tmp_path):
     }
     assert rows_of(jobs.dashboard_folder_run(spark, tables, labels=LABELS, **options)) == bag(
         [
-            ("ST1", "published", "lab.csv", "list.csv", 5, 3, 3, 2, 2),
+            ("ST1", "published", "_lab.csv", ".list.csv", 5, 3, 3, 2, 2),
             ("ST2", "no_sample_file", "alone.csv", *[None] * 6),
             ("ST3", "no_lab_file", *[None] * 7),
         ]

@@ -3,8 +3,8 @@
 Spark's CSV reader needs one schema for all its input. In a landing zone every file has its own
 header, so these expressions give rows and cells as arrays instead.
 
-Lines end in LF or CRLF. A cell that starts with a quote may hold commas, line breaks and doubled
-quotes. A leading byte-order mark and empty lines don't count.
+Lines end in LF or CRLF; any other carriage return is text. A cell that starts with a quote may hold
+commas, line breaks and doubled quotes. A leading byte-order mark and empty lines don't count.
 """
 
 from pyspark.sql import Column
@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 from trialweave.functions.base import ColumnOrName, as_column
 from trialweave.functions.text import null_if_missing
 
-# Every repetition is possessive, so matching needs no stack however long a cell is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_LONE_CR = r"\r(?!\n)"
-_CELL = rf"(?:{_QUOTED})?+[^,]*+"
-_ROW = rf'(?!\A\uFEFF|\r?\n|\z)(?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|{_LONE_CR})*+'
+# A quoted cell up to its closing quote. Every repetition is possessive, so matching needs no stack
+# however long a cell is.
+QUOTED_START = r'"(?:[^"]++|"")*+'
+
+
+def row_pattern(closing: str = '"') -> str:
+    """The regular expression of a row that is not empty, for Spark and for the ``re`` module."""
+    quoted = QUOTED_START + closing
+    return rf'(?!\r?\n)(?=[\s\S])(?:{quoted})?+(?:[^"\r\n]++|(?<=,){quoted}|"|\r(?!\n))*+'
+
+
+_CELL = f'(?:{QUOTED_START}")?+[^,]*+'
+_ROW = rf"(?!\A\uFEFF){row_pattern()}"
 
 
 def split_cells(row: ColumnOrName) -> Column:

@@ -1,8 +1,6 @@
 """Reading CSV files with Spark's own reader, set up for the way vendors write them."""
 
-import re
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +9,6 @@ from pyspark.sql.types import DataType, DateType, StringType, StructType, Timest
 from trialweave.functions.base import as_column
 from trialweave.functions.dates import parse_date, parse_timestamp
 from trialweave.functions.text import null_if_missing
-from trialweave.operators.columns import require_columns
-from trialweave.operators.reshape import stack
 
 # UTF-8 with a header, and quotes doubled inside quoted cells.
 CSV_DIALECT = {
@@ -23,68 +19,47 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A line that is one whole row, and that reads the same whether or not Spark splits its file.
+_PLAIN_CELL = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
+_PLAIN_LINE = rf"\A(?:\r?|(?![\x00- ]*+\z){_PLAIN_CELL}(?:,{_PLAIN_CELL})*+\r?)\z"
+
 
 def read_csv(
-    spark: SparkSession, location: str, schema: StructType, *, multiline: bool = True
+    spark: SparkSession, location: str, schema: StructType, *, multiline: bool | None = None
 ) -> DataFrame:
     """Read files whose header is that of ``schema``. Missing and unreadable cells give null.
 
-    A file with another header is an error. Spark cannot split a file whose cells may hold line
-    breaks; pass ``multiline=False`` for very large files that have none.
+    A file with another header is an error. Spark can share a file among tasks only if no cell holds
+    a line break, so the files are first checked for those, and only the ones that have any are read
+    whole. Pass ``multiline`` if you know the answer for all files, which saves that pass.
     """
-    cells = spark.read.options(**CSV_DIALECT).csv(
-        location, schema=_all_text(schema.names), multiLine=multiline, enforceSchema=False
-    )
-    return cells.select(*[_typed(field.name, field.dataType).alias(field.name) for field in schema])
 
+    def scan(whole: bool) -> DataFrame:
+        return spark.read.options(**CSV_DIALECT).csv(
+            location, schema=_all_text(schema.names), multiLine=whole, enforceSchema=False
+        )
 
-def read_string_table(spark: SparkSession, location: str, delimiter: str = ",") -> DataFrame:
-    """Read a sheet's export: the first row is the header, all cells are text, blanks are ``''``."""
-    return spark.read.options(**CSV_DIALECT).csv(location, sep=delimiter, multiLine=True).fillna("")
+    cells = scan(bool(multiline))
+    # These are some of the paths that Spark's own listing already holds in the same place.
+    if multiline is None and (whole := unsplittable_files(spark, location).collect()):
+        is_whole = F.col("_metadata.file_path").isin([path for (path,) in whole])
+        cells = cells.where(~is_whole).union(scan(True).where(is_whole))
+    return cells.select(*[_typed(field.name, field.dataType).alias(field.name) for field in schema])
 
 
-def read_by_label(
-    spark: SparkSession,
-    headers: Mapping[str, Sequence[str]],
-    columns: Sequence[str],
-    labels: Mapping[str, str],
-    *,
-    multiline: bool = True,
-) -> DataFrame:
-    """Read text ``columns`` from files with differing headers, adding each row's ``location``.
+def unsplittable_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``file_path`` of each CSV file with a line that is not plainly one row.
 
-    ``headers`` gives the labels of each file, and ``labels`` renames them all at once. Spark aligns
-    files that it reads together by position, so there is one scan per distinct header. A file that
-    lacks a column is an error.
+    A quoted line break leaves a quote open in the line before it. Every line can thus be judged by
+    itself, and the check runs on all splits of a file at once.
     """
-    files_by_header = defaultdict(list)
-    for location, header in headers.items():
-        names = tuple(labels.get(label, label) for label in header)
-        require_columns(names, columns, source=location)
-        files_by_header[names].append(_exact_uri(location))
-
-    # Spark reports paths percent-encoded, but leaves a plus sign as it is.
-    source = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    scans = []
-    for names, files in files_by_header.items():
-        by_position = _all_text([f"cell{position}" for position in range(len(names))])
-        cells = spark.read.options(**CSV_DIALECT).csv(files, by_position, multiLine=multiline)
-        wanted = [F.col(f"cell{names.index(name)}").alias(name) for name in columns]
-        scans.append(cells.select(comparable_location(source).alias("location"), *wanted))
-    return stack(*scans)
-
-
-def comparable_location(location: Column) -> Column:
-    """A location without ``file:`` and repeated slashes, the ways in which Spark respells it."""
-    return F.regexp_replace(F.regexp_replace(location, "^file:", ""), "/+", "/")
-
-
-def _exact_uri(location: str) -> str:
-    """Spell a location so that Spark takes it literally, and a bare path as a mounted one."""
-    if location.rpartition("/")[2].startswith(("_", ".")):
-        raise ValueError(f"Spark would skip {location}, because its name marks it as hidden")
-    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
-    return f"file:{escaped}" if location.startswith("/") else escaped
+    lines = spark.read.text(location, lineSep="\n")
+    return lines.where(~F.col("value").rlike(_PLAIN_LINE)).select("_metadata.file_path").distinct()
+
+
+def read_string_table(spark: SparkSession, location: str, delimiter: str = ",") -> DataFrame:
+    """Read a sheet's export: the first row is the header, all cells are text, blanks are ``''``."""
+    return spark.read.options(**CSV_DIALECT).csv(location, sep=delimiter, multiLine=True).fillna("")
 
 
 def _all_text(names: Sequence[str]) -> StructType:

@@ -7,11 +7,9 @@ A location is an absolute path on a share that all executors have mounted, or a
 ``pyarrow.fs`` understands.
 """
 
-import csv
 import hashlib
 import io
 import os
-import re
 import stat
 import sys
 from collections import deque
@@ -45,11 +43,8 @@ _READ_ERRORS = {
     FileNotFoundError: "gone",
     PermissionError: "forbidden",
     UnicodeError: "not_utf8",
-    csv.Error: "not_csv",
 }
 
-_UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
-
 
 def crawl(
     spark: SparkSession,
@@ -66,7 +61,8 @@ def crawl(
     not followed, and a root that does not exist is an error unless ``missing_ok``.
 
     A task looks at up to ``paths_per_visit`` paths below each path it is given and hands back the
-    rest, which the next pass deals out anew. So a lopsided tree keeps all executors busy.
+    rest, which the next pass deals out anew. So a lopsided tree keeps all executors busy. A store
+    behind a URI lists sizes and times along with the names, and is asked only about folders.
     """
     roots = [roots] if isinstance(roots, str) else roots
     distinct_roots = F.lit(sorted({root.rstrip("/") for root in roots})).cast("array<string>")
@@ -98,38 +94,29 @@ def read_digests(files: DataFrame, location: str, name: str) -> DataFrame:
     return read_each(files, location, pa.field(name, pa.string()), _digest)
 
 
-def read_headers(files: DataFrame, location: str, name: str) -> DataFrame:
-    """Add each CSV file's labels as the column ``name``, and its ``read_error``."""
-    headers = read_each(files, location, pa.field(name, pa.list_(pa.string())), _header)
-    return headers.withColumn(name, F.coalesce(name, F.array()))
-
-
-def read_records(files: DataFrame, location: str, name: str) -> DataFrame:
-    """One row per record of each CSV file, with its ``record_number`` and ``cells`` in ``name``.
-
-    A file is streamed, so it may be of any size. Bytes in a record that are not UTF-8 are read as
-    U+FFFD, and the file then gets a further row with that ``read_error``.
-    """
-    record = pa.struct({"record_number": pa.int64(), "cells": pa.list_(pa.string())})
-    return read_each(files, location, pa.field(name, record), _records)
-
-
 def read_each(
-    files: DataFrame, location: str, result: pa.Field, read: Callable[[BinaryIO], Iterable]
+    files: DataFrame,
+    location: str,
+    result: pa.Field,
+    read: Callable[..., Iterable],
+    arguments: Sequence[str] = (),
 ) -> DataFrame:
     """Open the file in each row's ``location``, and give a row for each value that ``read`` finds.
 
+    ``read`` is given the open file and the row's values in the columns ``arguments``. Rows of one
+    file that differ in those may go to different tasks.
+
     A file that is gone, forbidden or cannot be decoded gets a row without a value whose
     ``read_error`` says so. Any other error, such as one of the network, fails the task so that
     Spark tries it again.
     """
     added = pa.schema([result, pa.field("read_error", pa.string())])
 
-    def outcomes(storage: _Storage, path: str) -> Iterator[tuple[object, str | None, int]]:
+    def outcomes(storage: _Storage, path: str, *given) -> Iterator[tuple[object, str | None, int]]:
         """Each value or error, with the number of bytes that it holds."""
         try:
             with storage.open(path) as file:
-                yield from ((value, None, _size_of(value)) for value in read(file))
+                yield from ((value, None, _size_of(value)) for value in read(file, *given))
         except tuple(_READ_ERRORS) as error:
             yield None, next(n for kind, n in _READ_ERRORS.items() if isinstance(error, kind)), 0
 
@@ -143,8 +130,9 @@ def read_each(
         storage = _Storage()
         for batch in batches:
             found, held = [], 0
-            for row, path in enumerate(batch[location].to_pylist()):
-                for value, error, size in outcomes(storage, path):
+            requests = zip(*(batch[name].to_pylist() for name in (location, *arguments)))
+            for row, request in enumerate(requests):
+                for value, error, size in outcomes(storage, *request):
                     found.append((row, value, error))
                     held += size
                     if held > _READ_BYTES_PER_BATCH or len(found) == _VALUES_PER_BATCH:
@@ -154,10 +142,26 @@ def read_each(
                 yield extended(batch, found)
 
     # The size of a listing says nothing about the work of reading its files.
-    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, location)
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    spread = files.repartition(tasks, location, *arguments)
     return spread.mapInArrow(read_batches, StructType([*files.schema, *from_arrow_schema(added)]))
 
 
+def rename_each(moves: DataFrame) -> DataFrame:
+    """Have tasks rename files, given as an old and a new location, and return those they could not.
+
+    A task that is run again finds its files renamed already, which counts as done.
+    """
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = _Storage()
+        for batch in batches:
+            pairs = zip(*(column.to_pylist() for column in batch.columns))
+            yield batch.filter([not storage.rename(*pair) for pair in pairs])
+
+    return materialize(moves.toDF("old", "new").mapInArrow(rename, "old string, new string"))
+
+
 def _size_of(value: object) -> int:
     if isinstance(value, (list, tuple)):
         return sum(map(_size_of, value))
@@ -171,32 +175,6 @@ def _digest(file: BinaryIO) -> Iterator[str]:
     yield digest.hexdigest()
 
 
-def _csv_rows(file: BinaryIO) -> Iterator[list[str]]:
-    """The rows that are not empty. A file whose header is not UTF-8 is no text at all."""
-    csv.field_size_limit(sys.maxsize)
-    lines = io.TextIOWrapper(file, "utf-8-sig", errors="surrogateescape", newline="\n")
-    rows = filter(None, csv.reader(lines))
-    header = next(rows, [])
-    if _UNDECODED_BYTE.search("".join(header)):
-        raise UnicodeError
-    yield header
-    yield from rows
-
-
-def _header(file: BinaryIO) -> Iterator[list[str]]:
-    return islice(_csv_rows(file), 1)
-
-
-def _records(file: BinaryIO) -> Iterator[tuple[int, list[str]]]:
-    is_damaged = False
-    for number, cells in islice(enumerate(_csv_rows(file)), 1, None):
-        if _UNDECODED_BYTE.search("".join(cells)):
-            cells, is_damaged = [_UNDECODED_BYTE.sub("\ufffd", cell) for cell in cells], True
-        yield number, cells
-    if is_damaged:
-        raise UnicodeError
-
-
 def _visit_batches(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
     storage = _Storage()
     rows = (
@@ -214,20 +192,21 @@ def _visit(
     storage: "_Storage", root: str, start: str, max_depth: int | None, budget: int, missing_ok: bool
 ) -> Iterator[tuple[str, int | None, int | None]]:
     """Yield path, size and time of the files at or below ``start``, or a bare path left undone."""
-    queue = deque([start])
+    queue = deque([(start, None)])
     while queue:
-        path = queue.popleft()
-        entry = storage.describe(f"{root}/{path}")
+        path, entry = queue.popleft()
+        entry = entry or storage.describe(f"{root}/{path}")
         if entry.type == fs.FileType.File:
             yield path, entry.size, entry.mtime_ns // 1000
         elif entry.type == fs.FileType.Directory:
             folder = f"{path}/" if path else ""
             if max_depth is not None and folder.count("/") >= max_depth:
                 continue
-            for name in storage.names_in(f"{root}/{path}"):
-                budget -= 1
-                if budget > 0:
-                    queue.append(folder + name)
+            for name, listed in storage.entries_in(f"{root}/{path}"):
+                if listed and listed.is_file:
+                    yield folder + name, listed.size, listed.mtime_ns // 1000
+                elif (budget := budget - 1) > 0:
+                    queue.append((folder + name, listed))
                 else:
                     yield folder + name, None, None
         elif not path and not missing_ok:
@@ -255,18 +234,29 @@ class _Storage:
         is_folder = stat.S_ISDIR(status.st_mode) and not os.path.islink(path)
         return fs.FileInfo(path, fs.FileType.Directory if is_folder else fs.FileType.Unknown)
 
-    def names_in(self, location: str) -> Iterator[str]:
+    def entries_in(self, location: str) -> Iterator[tuple[str, fs.FileInfo | None]]:
+        """The names in a folder, each with its description if the listing has brought that."""
         store, path = self._resolve(location)
         if store is not None:
-            yield from (entry.base_name for entry in store.get_file_info(fs.FileSelector(path)))
+            listing = store.get_file_info(fs.FileSelector(path))
+            yield from ((entry.base_name, entry) for entry in listing)
         else:
             with os.scandir(path) as entries:
-                yield from (entry.name for entry in entries)
+                yield from ((entry.name, None) for entry in entries)
 
     def open(self, location: str) -> BinaryIO:
         store, path = self._resolve(location)
         return open(path, "rb") if store is None else io.BufferedReader(store.open_input_file(path))
 
+    def rename(self, old: str, new: str) -> bool:
+        try:
+            (store, source), (_, target) = self._resolve(old), self._resolve(new)
+            if not self.describe(new).is_file:
+                (os.rename if store is None else store.move)(source, target)
+        except (OSError, ValueError, NotImplementedError):
+            return False
+        return True
+
     def _resolve(self, location: str) -> tuple[fs.FileSystem | None, str]:
         if location.startswith(("/", "file:")):
             return None, location.removeprefix("file:")

@@ -1,9 +1,9 @@
 """The landing zone, where vendors drop their files.
 
 It is described by a table with one row per file: a relative ``file_path``, ``modified_at``, and
-either the ``file_text`` or a ``location`` from which to read it. In the second form a file is
-opened only once a job has narrowed its choice down to it, and one that cannot be read in full is
-reported.
+either the ``file_text`` or the ``location`` and ``size_bytes`` by which to read it. In the second
+form a file is opened only once a job has narrowed its choice down to it, and one that cannot be
+read in full is reported.
 
 A dataset is a folder one level under a top folder, such as ``landing/ZT30137_Inventory``. Its
 snapshots are the CSV files directly in it, ordered by time and then path; the last is current.
@@ -21,7 +21,7 @@ from trialweave.operators.joins import attach_files
 from trialweave.operators.ranking import latest_per_key
 from trialweave.operators.sizing import spread_for_parsing
 from trialweave.sinks.reports import report
-from trialweave.sources import filesystem
+from trialweave.sources import csv_files, filesystem
 from trialweave.sources.tables import read_table
 from trialweave.workspace import materialize
 
@@ -32,7 +32,8 @@ def read_landing_zone(spark: SparkSession, tables: str, root: str | None = None)
     """The files below the folder ``root`` or, without one, those in the ``landing_files`` table."""
     if root is None:
         return read_table(spark, tables, "landing_files")
-    return filesystem.crawl(spark, root).select("file_path", "modified_at", "location")
+    files = filesystem.crawl(spark, root)
+    return files.select("file_path", "modified_at", "location", "size_bytes")
 
 
 def dataset_name() -> Column:
@@ -103,7 +104,7 @@ def with_labels(files: DataFrame) -> DataFrame:
     """Add the cells of each file's header as ``labels``."""
     if "file_text" in files.columns:
         return files.withColumn("labels", header_labels("file_text"))
-    return _reported(filesystem.read_headers(files, "location", "labels")).drop("read_error")
+    return _reported(csv_files.read_headers(files, "location", "labels")).drop("read_error")
 
 
 def label_positions(labels: Mapping[str, str]) -> Column:
@@ -116,8 +117,8 @@ def label_positions(labels: Mapping[str, str]) -> Column:
 def records(files: DataFrame, *keep: str) -> DataFrame:
     """One row per record of each file: the columns to ``keep``, ``record_number`` and ``cells``."""
     if "file_text" not in files.columns:
-        located = files.select(*dict.fromkeys([*keep, "file_path", "location"]))
-        found = _reported(filesystem.read_records(located, "location", "_record"))
+        located = files.select(*dict.fromkeys([*keep, "file_path", "location", "size_bytes"]))
+        found = _reported(csv_files.read_records(located, "location", "_record"))
         return found.where(F.col("read_error").isNull()).select(*keep, "_record.*")
     rows = files.select(*keep, F.posexplode(record_texts("file_text")).alias("_index", "_record"))
     number = (F.col("_index") + 1).cast("bigint")
@@ -129,5 +130,5 @@ def _reported(read: DataFrame) -> DataFrame:
     read = materialize(read)
     failed = read.where(F.col("read_error").isNotNull()).select("file_path", "read_error")
     if not failed.isEmpty():
-        report(failed, "unreadable files")
+        report(failed.distinct(), "unreadable files")
     return read

@@ -19,13 +19,16 @@ from trialweave.functions.text import clean_id, null_if_missing, strip_literal
 from trialweave.operators.columns import require_columns, stamp_provenance
 from trialweave.operators.joins import attach_files
 from trialweave.operators.ranking import latest_per_key
-from trialweave.sources.delimited import comparable_location, read_by_label
-from trialweave.sources.filesystem import crawl, read_headers
+from trialweave.sources.csv_files import read_headers, read_records
+from trialweave.sources.filesystem import crawl
 from trialweave.sources.tables import read_table
 
 FILE = ("study_id", "file_path", "file_modified")
 FILE_ORDER = ("file_modified", "file_path")
 
+_CHOSEN_FILE = """study_id string, file_path string, file_modified timestamp_ntz, size_bytes bigint,
+    positions array<int>"""
+
 
 def _visit_label(cell: str) -> Column:
     return strip_literal(null_if_missing(cell), "*")
@@ -175,29 +178,40 @@ def read_files(
     files: Mapping[str, Row],
     layout: VendorLayout,
     labels: Mapping[str, str] | None = None,
-    *,
-    multiline: bool = True,
 ) -> DataFrame:
     """Read one of :func:`find_newest_files` per study id, as :func:`current_rows` gives it.
 
-    ``labels`` maps the vendor's header labels to the layout's columns. A file that cannot be read
-    or lacks a column is an error.
+    ``labels`` maps the vendor's header labels to the layout's columns, all at once. A large file is
+    read by many tasks. One that cannot be read or lacks a column is an error.
     """
-    for file in files.values():
+
+    def positions(file: Row) -> list[int]:
         if file.read_error:
             raise OSError(f"Cannot read {file.location}: {file.read_error}")
-    headers = {file.location: file.labels for file in files.values()}
-    cells = read_by_label(spark, headers, list(layout.columns), labels or {}, multiline=multiline)
+        names = [(labels or {}).get(label, label) for label in file.labels]
+        require_columns(names, layout.columns, source=file.location)
+        return [names.index(name) for name in layout.columns]
+
     described = {
         "study_id": list(files),
         "file_path": [file.location for file in files.values()],
         "file_modified": [file.modified_at for file in files.values()],
+        "size_bytes": [file.size_bytes for file in files.values()],
+        "positions": [positions(file) for file in files.values()],
     }
-    # A local table has a known size, by which Spark decides whether to broadcast it.
-    schema = "study_id string, file_path string, file_modified timestamp_ntz"
-    sources = stamp_provenance(spark.createDataFrame(pa.table(described), schema))
-    sources = sources.withColumn("location", comparable_location(F.col("file_path")))
-    return cells.join(sources, "location").drop("location")
+    sources = stamp_provenance(spark.createDataFrame(pa.table(described), _CHOSEN_FILE))
+    error = F.col("read_error")
+    failure = F.raise_error(F.format_string("Cannot read %s: %s", "file_path", error))
+    is_record = F.when(error.isNull(), True).when(error == "not_utf8", False).otherwise(failure)
+    cells = [
+        F.get("cells", F.col("positions")[at]).alias(name) for at, name in enumerate(layout.columns)
+    ]
+    return (
+        read_records(sources, "file_path", "record")
+        .where(is_record)
+        .withColumn("cells", F.col("record.cells"))
+        .select(*cells, *FILE, "file_name", "file_date")
+    )
 
 
 def read_newest_files(
@@ -205,12 +219,10 @@ def read_newest_files(
     folders: Mapping[str, str],
     layout: VendorLayout,
     labels: Mapping[str, str] | None = None,
-    *,
-    multiline: bool = True,
 ) -> DataFrame:
     """Read the newest CSV file of each study id's folder. A folder without one is an error."""
     newest = find_newest_files(spark, folders.values())
     if empty := set(folders.values()) - set(newest):
         raise FileNotFoundError(f"There is no CSV file in {', '.join(sorted(empty))}")
     files = {study: newest[folder] for study, folder in folders.items()}
-    return read_files(spark, files, layout, labels, multiline=multiline)
+    return read_files(spark, files, layout, labels)
