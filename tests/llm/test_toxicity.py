@@ -10,7 +10,7 @@ from tests.llm.support import ODD_TEXTS, by_id, frame, numbered, prose, with_cla
 from tests.support import plan_of, rows_of, sample_tables
 from trialweave.llm import jobs
 from trialweave.llm.toxicity import train_toxicity
-from trialweave.llm.toxicity_features import FEATURES, dense_features
+from trialweave.llm.toxicity_features import FEATURES, LEXICONS, PURITY_LEVELS, dense_features
 
 LABELS = "doc_id long, toxic int"
 
@@ -38,6 +38,45 @@ def features_of(*texts: str | None, learned: dict | None = None) -> list[dict]:
     return [dict(zip(FEATURES, row, strict=True)) for row in rows]
 
 
+def test_features_of_random_texts_match_a_word_by_word_count():
+    meanings = {"1d10t": "idiot", "SCUM!!": "scum", "Kill": "kill", "You": "you", "h3llo": "hello"}
+    meanings |= {word: word for word in ("damn", "your", "zorgwits", "quaxx", "a", "tree")}
+    meanings["why?"] = "why"
+    purity, draw = {"zorgwits": 0.95, "quaxx": 0.65}, random.Random(0)
+    listed = {word for words in LEXICONS.values() for word in words}
+    lists = [draw.choices([*meanings, *["tree"] * (n % 9) * 20], k=n * 3) for n in range(90)]
+
+    found = features_of(*map(", ".join, lists), learned={"zorgw": 0.95, "quaxx ": 0.65})
+    for tokens, features in zip(lists, found, strict=True):
+        words = [meanings[token] for token in tokens]
+        levels = [1 if word in listed else purity.get(word, 0) for word in words]
+        you = [at for at, word in enumerate(words) if word in ("you", "your")]
+        abuse = [at for at, level in enumerate(levels) if level >= 0.9]
+        gaps = [min((abs(at - other) for other in you), default=999) for at in abuse]
+        counts = {kind: sum(word in own for word in words) for kind, own in LEXICONS.items()}
+        counts |= {f"abuse_{least}": sum(x >= least for x in levels) for least in PURITY_LEVELS}
+        shouts = ["all_capitals", "exclamation", "punctuation_run"]
+        counts |= dict.fromkeys(shouts, tokens.count("SCUM!!")) | {
+            "listed": levels.count(1),
+            "second_person": len(you),
+            "aimed_abuse": sum(gap <= 4 for gap in gaps),
+            "masked": tokens.count("1d10t") + tokens.count("h3llo"),
+            "masked_abuse": tokens.count("1d10t"),
+            "capitalised": sum(token[0].isupper() for token in tokens),
+            "question": tokens.count("why?"),
+            "lone_letter": tokens.count("a"),
+        }
+        peaks = [levels[at : at + 100].count(1) for at in range(len(levels))]
+        expected = {
+            "listed_peak": max(peaks, default=0),
+            "second_person_closeness": max((1 / gap for gap in gaps if gap <= 100), default=0),
+        }
+        for kind, count in counts.items():
+            expected[f"{kind}_rate"] = count / max(len(words), 1)
+            expected[f"{kind}_recurring_rate"] = max(count - 1, 0) / max(len(words), 1)
+        assert features == pytest.approx({name: expected[name] for name in FEATURES})
+
+
 def test_features_of_texts_worked_out_by_hand():
     texts = ["thank you", "scum, but STUPID!! You 1d1ot", None, "so zorgwitted"]
     polite, rude, empty, slang = features_of(*texts, learned={"zorgw": 0.8})

@@ -80,14 +80,13 @@ def train_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 20_000,
-    max_terms: int = 10_000,
     n_trees: int = 20,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model to ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and the
-    lexicon keeps the ``max_terms`` terms that most toxic examples hold.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. The lexicon
+    has every term of theirs that occurs mostly in toxic ones.
 
     Rows with a null id or label teach nothing. A repeated id is one example, toxic if any of its
     labels says so. If the examples lack toxic or clean texts, as empty tables do, no trees are
@@ -99,7 +98,7 @@ def train_toxicity(
     if len(sizes) < 2:
         return ToxicityModel({})
 
-    *lexicons_without_fold, lexicon = _learn_lexicons(examples, max_terms)
+    *lexicons_without_fold, lexicon = _learn_lexicons(examples)
     folds = [
         examples.where(F.col("fold") == fold).withColumn("values", _features(F.col("text"), terms))
         for fold, terms in enumerate(lexicons_without_fold)
@@ -138,7 +137,7 @@ def _sample(documents: DataFrame, labels: DataFrame, size: int, seed: int) -> Da
     )
 
 
-def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[dict[str, float]]:
+def _learn_lexicons(examples: DataFrame) -> list[dict[str, float]]:
     """The lexicon learned without each fold, and last the one learned from all."""
     clean, toxic = ([f"{kind}_{fold}" for fold in range(_FOLDS)] for kind in ("clean", "toxic"))
     groups = [*clean, *toxic]
@@ -161,8 +160,6 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[dict[str, float
         .groupBy("term")
         .agg(*[F.sum(name).alias(name) for name in groups])
         .where(F.greatest(*purities) >= min(PURITY_LEVELS))
-        .orderBy(total(toxic).desc(), "term")
-        .limit(max_terms)
         .select("term", F.array(*purities))
         .collect()
     )
