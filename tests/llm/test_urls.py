@@ -1,5 +1,9 @@
 """URL rules and path templates. The sites are made up for the tests."""
 
+import random
+from collections import defaultdict
+from itertools import groupby
+
 import pytest
 
 from tests.llm.support import (
@@ -13,7 +17,7 @@ from tests.llm.support import (
 )
 from tests.support import rows_of, sample_tables
 from trialweave.llm import jobs, sql
-from trialweave.llm.urls import TemplateSettings, UrlRule, judge_urls
+from trialweave.llm.urls import UrlRule, judge_urls
 
 LABELLED = "url string, bad boolean"
 
@@ -69,16 +73,94 @@ def test_templates(spark, as_at_scale):
         "x://blog/newcomer/ads": ("/*/ads", "block"),
         "x://blog/newcomer/bio": ("/*/bio", "allow"),
         "x://wiki/tag/unseen": ("/tag/*", "allow"),
-        "x://wiki/tag/" + "deep/" * 5000: ("/tag/*/**", "allow"),
+        "x://wiki/tag/" + "deep/" * 5000: ("/tag" + "/*" * 5000, "allow"),
         "x://tiny/c": ("/*", "allow"),
     }
     pages = frame(spark, rows + [(url, None) for url in expected], LABELLED)
     rules = [UrlRule("allow", "shop", "/tag/sale")]
-    judged = by_id(judge_urls(pages, "bad", rules, TemplateSettings(max_depth=2)), "judgement")
+    judged = by_id(judge_urls(pages, "bad", rules), "judgement")
     assert {url: (judged[url].template, judged[url].verdict) for url in expected} == expected
     assert judged["x://blog/newcomer/ads"].purity == pytest.approx((30 + 4 * 30 / 64) / 34)
 
 
+def test_alike_minor_sections_merge_and_a_deep_fork_counts(spark):
+    rows = [(f"x://wide/news/{n}", False) for n in range(2000)]
+    rows += [(f"x://wide/{section}/{n}", True) for section in "vwxyz" for n in range(12)]
+    stem = "x://deep/" + "a/b/" * 200
+    rows += [(f"{stem}spam/{n}", True) for n in range(100)]
+    rows += [(f"{stem}news/{n}", False) for n in range(15)]
+    rows += [("x://trap/" + "next/" * depth, False) for depth in range(300)]
+    judged = judge_urls(frame(spark, rows, LABELLED), "bad")
+    assert set(rows_of(judged, "bad", "judgement.verdict")) == {(True, "block"), (False, "allow")}
+
+
+def plain_templates(pages: list[tuple], template: str = "", depth: int = 0):
+    """Each page's URL, label and template, by recursion over pages (segments, label, URL)."""
+
+    def labels(branch: list[tuple]) -> tuple[int, int]:
+        known = [bad for _, bad, _ in branch if bad is not None]
+        return len(known), sum(known)
+
+    def percent(name: str) -> int:
+        labelled, bad = labels(branches[name])
+        return 100 * bad // labelled if labelled else -1
+
+    def z_squared(n1: int, k1: int, n2: int, k2: int) -> float:
+        n, k = n1 + n2, k1 + k2
+        return (k1 * n2 - k2 * n1) ** 2 * n / (n1 * n2 * k * (n - k) or 1)
+
+    yield from ((url, bad, template or "/") for path, bad, url in pages if len(path) == depth)
+    names, branches = [path[depth] for path, _, _ in pages if len(path) > depth], defaultdict(list)
+    for page in (page for page in pages if len(page[0]) > depth):
+        branches[page[0][depth] if names.count(page[0][depth]) >= 10 else "*"].append(page)
+
+    groups, speaker = [], (0, 0)
+    for _, alike in groupby(sorted(branches, key=percent), percent):
+        alike = list(alike)
+        best = max(labels(branches[name]) for name in alike)
+        if not groups or z_squared(*best, *speaker) > 9:
+            groups, speaker = [*groups, []], best
+        groups[-1] += alike
+        speaker = best if best[0] >= speaker[0] else speaker
+
+    merged = sorted((g for g in groups if len(g) > 1 or "*" in g), key=lambda g: "*" not in g)
+    for group in groups:
+        step = group[0] if group not in merged else f"*#{percent(group[0])}"
+        step = "*" if [group] == merged[:1] else step
+        below = [page for name in group for page in branches[name]]
+        yield from plain_templates(below, f"{template}/{step}", depth + 1)
+
+
+def test_random_trees_give_the_templates_of_a_plain_recursion(spark):
+    draw, rows, expected = random.Random(0), [], {}
+    for host in "pqrstu":
+        rates, pages = defaultdict(lambda: draw.choice([0, 0.02, 0.5, 0.95, 1, None])), []
+        for _ in range(1200):
+            path = draw.choices("ghijklmn", [9, 5, 4, 3, 2, 1, 1, 0.2], k=draw.randrange(5))
+            rate = rates["".join(path[host in "pq" : 2])]
+            bad = None if rate is None else draw.random() < rate
+            pages.append((path, bad, "/".join([f"x://{host}", *path])))
+        rows += [(url, bad) for _, bad, url in pages]
+
+        placed, known = list(plain_templates(pages)), defaultdict(list)
+        for _, bad, template in placed:
+            known[template] += [] if bad is None else [bad]
+        host_rate = sum(map(sum, known.values())) / (sum(map(len, known.values())) + 4)
+        for url, _, template in placed:
+            purity = (sum(known[template]) + 4 * host_rate) / (len(known[template]) + 4)
+            expected[url] = template, pytest.approx(purity), "block" if purity >= 0.8 else "allow"
+
+    judged = by_id(judge_urls(frame(spark, rows, LABELLED), "bad"), "judgement")
+    assert {url: (j.template, j.purity, j.verdict) for url, j in judged.items()} == expected
+    assert any("*#" in template for template, _, _ in expected.values())
+
+
+def test_the_earlier_of_two_equally_long_rules_decides(spark):
+    rules = [UrlRule("block", "a.b", "/"), UrlRule("allow", "b", "/x/")]
+    judged = judge_urls(frame(spark, [("x://a.b/x/", None)], LABELLED), "bad", rules)
+    assert judged.select("judgement.rule", "judgement.verdict").first() == ("a.b/", "block")
+
+
 def test_odd_rows_and_columns(spark):
     pages = with_clashing_columns(frame(spark, [(None, True), ("x://a/b", None)] * 50, LABELLED))
     judged = judge_urls(pages, "bad")

@@ -1,16 +1,19 @@
 """URL filtering by fixed rules and by path templates learned from labelled pages.
 
 Each host's paths form a tree of segments. Segments that look like ids become placeholders at once.
-The tree is then walked from the root, all hosts together, one level per pass. At each node the
-rare branches, and those whose labels cannot be told from the main branch's, merge into one
-wildcard branch along with everything below them. A path from the root is a template, and it is
-blocked if nearly all of its labelled pages are bad.
+The tree is then walked from the root, all hosts together. At each node the rare branches are
+pooled, and branches whose labels cannot be told apart merge into a wildcard along with everything
+below them. A path from the root is a template, and it is blocked if nearly all of its labelled
+pages are bad.
+
+A pass takes each node down to its next fork, where branches stay apart, however far that is. The
+number of passes thus follows the forks on a path and not its depth.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialweave.functions.base import ColumnOrName, as_column, quoted
@@ -18,7 +21,8 @@ from trialweave.functions.text import ascii_lower
 from trialweave.llm.expressions import let, or_empty, spare_name
 from trialweave.llm.quality import failed_rules, measure
 from trialweave.operators.joins import attach
-from trialweave.workspace import Passes, materialize
+from trialweave.operators.reshape import stack
+from trialweave.workspace import materialize
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -32,6 +36,9 @@ _MARKUP = r"(?is)<(?:(script|style)\b.*?(?:</\1>|\z)|!--.*?(?:-->|\z)|[^<>]*>)|&
 
 _COUNTS = ["pages", "labelled", "bad"]
 _NODE = ["host", "template"]
+_SIBLINGS = ["node", "depth"]
+_WILDCARD = "*"
+_GROUPING = "struct<groups: array<int>, speaker: struct<labelled: long, bad: long>>"
 
 
 @dataclass(frozen=True)
@@ -47,15 +54,14 @@ class UrlRule:
 class TemplateSettings:
     """How templates are learned and judged.
 
-    A branch keeps its name if it has ``min_pages`` pages and its share of bad ones is ``min_z``
-    standard errors from the main branch's. Segments beyond ``max_depth`` fall under a closing
-    ``**``. A template's purity is its share of bad pages, smoothed by ``smoothing`` pages at its
-    host's rate; the host's rate is smoothed towards 0 likewise. From ``min_purity`` it is blocked.
+    A branch is rare with fewer than ``min_pages`` pages. Two are told apart if their shares of bad
+    pages differ by ``min_z`` standard errors. A template's purity is its share of bad pages,
+    smoothed by ``smoothing`` pages at its host's rate; the host's rate is smoothed towards 0
+    likewise. From ``min_purity`` it is blocked.
     """
 
     min_pages: int = 10
     min_z: float = 3.0
-    max_depth: int = 8
     smoothing: float = 4.0
     min_purity: float = 0.8
 
@@ -96,9 +102,9 @@ def judge_urls(
     struct has ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``. The longest
     rule that fits decides, the earlier one on a tie; without one, the template does.
 
-    A URL that is null or has no ``://`` has an empty host and path, and no template blocks it.
-    Repeated rows each count and get equal verdicts. An empty table stays empty. Columns of any
-    name pass through, nulls included; one named ``into`` is replaced.
+    A URL that is null or has no ``://`` has an empty host and path, and no template blocks it. A
+    path of any depth counts whole. Repeated rows each count and get equal verdicts. An empty table
+    stays empty. Columns of any name pass through, nulls included; one named ``into`` is replaced.
 
     Pages are counted by host and path shape before anything is shuffled. Templates come back by
     joins in which adaptive execution splits a hot host or path.
@@ -129,20 +135,19 @@ def judge_urls(
 
 def learn_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The ``template`` and ``purity`` of each ``host`` and ``shape``, from pages labelled bad."""
-    passes = Passes()
-    shapes = passes.store(
+    unfinished = materialize(
         pages.groupBy("host", "shape")
         .agg(F.count("*"), F.count("bad"), F.count_if("bad"))
         .toDF("host", "shape", *_COUNTS)
-        .withColumn("segments", F.array_remove(F.split("shape", "/"), ""))
+        .withColumn("rest", F.array_remove(F.split("shape", "/"), ""))
         .withColumn("template", F.lit(""))
     )
-    deepest = shapes.agg(F.max(F.size("segments"))).first()[0] or 0
-    for depth in range(min(deepest, settings.max_depth)):
-        shapes = passes.store(_descend(shapes, depth, settings))
-    length = F.size("segments")
-    ending = F.when(length > settings.max_depth, "/**").when(length == 0, "/")
-    shapes = shapes.withColumn("template", F.concat_ws("", "template", ending))
+    finished, is_finished = [], F.size("rest") == 0
+    while not finished or not unfinished.isEmpty():
+        advanced = materialize(_advance(unfinished, settings))
+        finished.append(advanced.where(is_finished))
+        unfinished = advanced.where(~is_finished)
+    shapes = stack(*finished).replace("", "/", "template")
 
     def smoothed(towards: Column) -> Column:
         added = settings.smoothing
@@ -167,32 +172,90 @@ def _totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
 
-def _descend(shapes: DataFrame, depth: int, settings: TemplateSettings) -> DataFrame:
-    """Extend the template of every path by its segment at ``depth``, or by a wildcard.
+def _advance(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Move the ``rest`` of each path into its template, up to and including its node's next fork.
 
-    A node's rare branches are pooled first. Its main branch is the one with the most labels, which
-    may be that pool. A wildcard that would stand for one frequent segment only is not introduced.
+    Until that fork, all of a node's paths stay together. Every depth below the node can therefore
+    be judged at once, and only what lies beyond the fork must be judged again.
     """
-    shapes = shapes.withColumn("segment", F.get("segments", depth))
-    branch = [*_NODE, "segment"]
-    is_frequent = F.col("pages") >= settings.min_pages
-    named = _totals(shapes.where(F.col("segment").isNotNull()), branch)
-    pooled = named.withColumn("segment", F.when(is_frequent, F.col("segment")).otherwise("*"))
-    branches = materialize(_totals(pooled, branch))
-
-    main = F.max(F.struct("labelled", "pages", "segment", "bad"))
-    compared = attach(branches, branches.groupBy(*_NODE).agg(main.alias("main")), _NODE)
-    apart = _differ(F.struct("labelled", "bad"), F.col("main"), settings.min_z)
-    literals = (
-        compared.groupBy(*_NODE, F.when(apart, F.col("segment")).alias("cluster"))
-        .agg(F.when(F.count("*") == 1, F.min("segment")).alias("segment"))
-        .select(*branch, F.col("segment").alias("literal"))
+    shapes = shapes.withColumn("path", _digest("shape"))
+    steps = shapes.select("path", _digest("template").alias("node"), "rest", *_COUNTS).select(
+        "path", "node", *_COUNTS, F.posexplode("rest").alias("depth", "segment")
     )
-    step = F.when(F.col("segment").isNotNull(), F.coalesce("literal", F.lit("*")))
+    branch = [*_SIBLINGS, "segment"]
+    frequent = F.when(F.col("pages") >= settings.min_pages, F.col("segment")).otherwise(_WILDCARD)
+    pooled = _totals(_totals(steps, branch).withColumn("segment", frequent), branch)
+    percent = F.floor(F.try_divide(100 * F.col("bad"), "labelled"))
+    branches = pooled.withColumn("percent", F.coalesce(percent, F.lit(-1)))
+
+    merged = materialize(_merge_siblings(branches, settings.min_z))
+    names = attach(branches, merged, [*_SIBLINGS, "percent"], "inner").select(*branch, "step")
+    forks = merged.where("is_fork").groupBy("node").agg(F.min("depth").alias("fork"))
+    settled = attach(steps, forks, ["node"]).where(F.col("depth") <= F.coalesce("fork", "depth"))
+    step = F.coalesce("step", F.lit(_WILDCARD)).alias("step")
+    in_order = F.sort_array(F.collect_list(F.struct("depth", step)))
+    taken = attach(settled, names, branch).groupBy("path").agg(in_order.step.alias("steps"))
+    passed = F.size(F.coalesce("steps", F.array()))
     return (
-        attach(shapes, literals, branch)
-        .withColumn("template", F.concat_ws("/", "template", step))
-        .drop("segment", "literal")
+        attach(shapes, taken, ["path"])
+        .withColumn("template", F.concat_ws("/", "template", "steps"))
+        .withColumn("rest", F.slice("rest", passed + 1, F.size("rest")))
+        .drop("path", "steps")
+    )
+
+
+def _digest(text: str) -> Column:
+    """A short stand-in for a host's path, so that no segment has to carry all the others along."""
+    return F.unhex(F.sha2(F.concat("host", F.lit("/"), text), 256))
+
+
+def _merge_siblings(branches: DataFrame, min_z: float) -> DataFrame:
+    """For each ``percent`` of bad pages among siblings, their ``step`` and whether it ``is_fork``.
+
+    Siblings with the same whole percent are alike, and the one with the most labels speaks for
+    them. That leaves a node of any width with a short list, from no labels to wholly bad. An entry
+    merges into the group before it unless it can be told from that group's best labelled branch.
+
+    A group of one frequent branch keeps its name. That with the rare ones, or else the cleanest of
+    several branches, is ``*``. Any other is ``*#`` and its least percent.
+    """
+
+    def place(so_far: Column, entry: Column) -> Column:
+        apart = _differ(entry.speaker, so_far.speaker, min_z)
+        group = F.zeroifnull(F.array_max(so_far.groups)) + apart.cast("int")
+        leads = apart | (entry.speaker.labelled >= so_far.speaker.labelled)
+        return F.struct(
+            F.array_append(so_far.groups, group).alias("groups"),
+            F.when(leads, entry.speaker).otherwise(so_far.speaker).alias("speaker"),
+        )
+
+    alike = branches.groupBy(*_SIBLINGS, "percent").agg(
+        F.max(F.struct("labelled", "bad")).alias("speaker"),
+        F.count("*").alias("branches"),
+        F.min("segment").alias("segment"),
+        F.bool_or(F.col("segment") == _WILDCARD).alias("has_rare"),
+    )
+    entries = F.sort_array(F.collect_list(F.struct(*alike.drop(*_SIBLINGS).columns)))
+    start = F.struct(F.array(), F.struct(F.lit(0), F.lit(0))).cast(_GROUPING)
+    grouped = (
+        alike.groupBy(*_SIBLINGS)
+        .agg(entries.alias("entry"), F.aggregate(entries, start, place).groups.alias("group"))
+        .select(*_SIBLINGS, F.inline(F.arrays_zip("entry", "group")))
+        .select(*_SIBLINGS, "entry.*", "group")
+    )
+
+    siblings, group = Window.partitionBy(*_SIBLINGS), Window.partitionBy(*_SIBLINGS, "group")
+    has_rare = F.bool_or("has_rare").over(group)
+    is_merged = has_rare | (F.sum("branches").over(group) > 1)
+    claim = F.col("claim")
+    step = (
+        F.when(claim.isNull(), F.col("segment"))
+        .when(claim == F.min(claim).over(siblings), _WILDCARD)
+        .otherwise(F.concat_ws("#", F.lit(_WILDCARD), F.min("percent").over(group)))
+    )
+    is_fork = F.max("group").over(siblings) > 0
+    return grouped.withColumn("claim", F.when(is_merged, F.struct(~has_rare, "group"))).select(
+        *_SIBLINGS, "percent", step.alias("step"), is_fork.alias("is_fork")
     )
 
 
