@@ -2,14 +2,17 @@
 
 import random
 import struct
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, frame, numbered, prose, with_clashing_columns
 from tests.support import plan_of, rows_of, sample_tables
 from trialweave.llm import jobs
+from trialweave.llm.lattice import Lattice, PieceTable
 from trialweave.llm.segmentation import (
     OFF_ORDER_PENALTY,
     decode_pieces,
@@ -129,12 +132,22 @@ def test_the_samples_make_the_round_trip(spark, vocabulary):
     assert by_id(encoded, "ids") == {n: vocabulary.processor.encode(text) for n, text in texts}
 
 
+def test_the_search_through_one_long_word_holds_only_a_few_detours(vocabulary):
+    table = PieceTable(vocabulary, (piece_scores(vocabulary) * 1000).astype(np.int64), 10**6)
+    lattice = Lattice(table, pa.array(["".join(random.Random(0).choices("acgt", k=50_000))]))
+    tracemalloc.start()
+    paths = list(lattice.runners_up([0], 3))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(paths) == 3 and peak < 50_000
+
+
 def test_odd_rows_and_columns(spark, vocabulary):
     texts = [None, "space\u2581mark", prose(1, 500_000), "ab" * 100_000]
     documents = with_clashing_columns(frame(spark, [(None, text, None) for text in texts * 2]))
-    encoded = encode_pieces(documents, vocabulary, n_best=1)
+    encoded = encode_pieces(documents, vocabulary)
     assert encoded.columns == [*documents.columns, "encoding"]
-    outcomes = encoded.select("encoding.round_trip", "encoding.alternatives")
-    assert rows_of(outcomes) == {(True, ()): 6, (False, ()): 2}
+    outcomes = encoded.select("encoding.round_trip", F.size("encoding.alternatives"))
+    assert rows_of(outcomes) == {(True, 0): 2, (True, 3): 4, (False, 3): 2}
     assert "Exchange" not in plan_of(outcomes)
     assert encode_pieces(documents.limit(0), vocabulary).isEmpty()

@@ -5,10 +5,11 @@ node are suffixes of each other, so the lattice stores only the longest. Scores
 which makes sums and ties exact.
 """
 
+from bisect import insort
 from collections.abc import Iterator, Sequence
-from functools import cache
-from heapq import heappop, heappush
+from functools import lru_cache
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,17 @@ _NO_DETOUR = np.iinfo(np.int64).max
 # With fewer unfinished words than this, a plain loop is faster than array operations.
 _FEW_WORDS = 12
 
+_REMEMBERED_EDGES = 2**19
+
+
+class Edit(NamedTuple):
+    """Where a path departs from the best one: in a ``word``, ``ids`` take the place of so many."""
+
+    word: int
+    start: int
+    replaced: int
+    ids: list[int]
+
 
 class PieceTable:
     """The pieces of a vocabulary with their ``scores``, in a trie that reads them backwards.
@@ -110,40 +122,67 @@ class Lattice:
         is_unknown[self.starts] = False
         self.silent = is_unknown & np.roll(is_unknown, 1)
 
-        path = self._nodes_on_best_paths()
-        path = path[~self.silent[path]]
-        firsts = np.searchsorted(path, self.starts)
+        self._on_best_path = self._mark_best_paths()
+        gives_id = self._on_best_path & ~self.silent
+        self._on_best_path[self.starts] = True
+        self._ids_through = np.cumsum(gives_id, dtype=np.int32)
+        path, firsts = np.flatnonzero(gives_id), self._ids_through[self.starts]
         self.ids = pa.ListArray.from_arrays(np.append(firsts, len(path)), self.best_piece[path])
         self.scores = self.forward[self.ends]
         self.detours = np.minimum.reduceat(self._least_losses(path), firsts)
 
-    def best_paths(self, words: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
-        """All segmentations of a sequence of words, best first: the score lost, and each one's ids.
+    def runners_up(self, words: Sequence[int], wanted: int) -> Iterator[tuple[int, list[Edit]]]:
+        """The segmentations of a sequence of words that follow the best: score lost, and edits.
 
         This is A* from the last node to the first. A hypothesis is ranked by its score so far plus
-        the forward score of its node, which is exactly the best that the rest can add. The search
-        therefore never expands a hypothesis that is not part of the next result.
+        the forward score of its node, which is exactly the best that the rest can add. Each thus
+        stands for a result, and the agenda need hold no more than are still ``wanted``. It keeps
+        only a path's detours, since between those the path takes the best piece of every node.
         """
-        table, forward = self.table, self.forward
         starts, ends = self.starts[words].tolist(), self.ends[words].tolist()
-        newest_first = count(0, -1)
-        agenda = [(0, next(newest_first), len(words) - 1, ends[-1], None)]
-        while agenda:
-            lost, _, word, node, path = heappop(agenda)
-            if node == starts[word]:
-                if word == 0:
-                    yield lost, _by_word(path, len(words))
-                    continue
-                word, node = word - 1, ends[word - 1]
+        newest_first, agenda = count(0, -1), []
+        lost, last_word, last_node, detours = 0, len(words) - 1, ends[-1], ()
+        for room in range(wanted, 0, -1):
+            for word in range(last_word, -1, -1):
+                end = last_node if word == last_word else ends[word]
+                for loss, node, piece, before in self._side_edges(starts[word], end):
+                    if len(agenda) < room or lost + loss <= agenda[-1][0]:
+                        further = (*detours, (word, node, piece))
+                        insort(agenda, (lost + loss, next(newest_first), word, before, further))
+                        del agenda[room:]
+            if not agenda:
+                return
+            lost, _, last_word, last_node, detours = agenda.pop(0)
+            yield lost, self._edits(detours, starts)
+
+    def _side_edges(self, start: int, node: int) -> Iterator[tuple[int, int, int, int]]:
+        """The loss, node, piece and origin of each edge off the best way back to ``start``."""
+        table, forward = self.table, self.forward
+        while node > start:
             attainable, best_piece = forward.item(node), self.best_piece.item(node)
             piece = self.longest.item(node)
             while piece != _NO_PIECE:
-                before = node - table.lengths.item(piece)
-                score = table.scores.item(piece) - table.penalty * (piece != best_piece)
-                loss = attainable - forward.item(before) - score
-                longer = path if self.silent.item(node) else (word, piece, path)
-                heappush(agenda, (lost + loss, next(newest_first), word, before, longer))
+                if piece != best_piece:
+                    before = node - table.lengths.item(piece)
+                    score = forward.item(before) + table.scores.item(piece) - table.penalty
+                    yield attainable - score, node, piece, before
                 piece = table.shorter.item(piece)
+            node -= table.lengths.item(best_piece)
+
+    def _edits(self, detours: Sequence[tuple[int, int, int]], starts: Sequence[int]) -> list[Edit]:
+        """Follow each detour until it is on the best path again. The edits come in text order."""
+        pending, edits = {(word, node): piece for word, node, piece in detours}, []
+        while pending:
+            word, end = max(pending)
+            node, ids = end, []
+            while (word, node) in pending or not self._on_best_path.item(node):
+                piece = pending.pop((word, node), self.best_piece.item(node))
+                if not self.silent.item(node):
+                    ids.append(piece)
+                node -= self.table.lengths.item(piece)
+            first, kept, last = (self._ids_through.item(at) for at in (starts[word], node, end))
+            edits.append(Edit(word, kept - first, last - kept, ids[::-1]))
+        return edits[::-1]
 
     def _edges_into(self, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Indexes into ``nodes``, pieces and the best scores through them, longest pieces first."""
@@ -171,7 +210,11 @@ class Lattice:
 
     def _finish_forward(self, nodes: Iterator[int]) -> None:
         table = self.table
-        edge_score = cache(lambda *pair: table.edge_scores(*np.array(pair)[:, None]).item())
+
+        @lru_cache(_REMEMBERED_EDGES)
+        def edge_score(*pair: int) -> int:
+            return table.edge_scores(*np.array(pair)[:, None]).item()
+
         for node in nodes:
             best, piece = None, self.longest.item(node)
             while piece != _NO_PIECE:
@@ -182,14 +225,19 @@ class Lattice:
                 piece = table.shorter.item(piece)
             self.forward[node], self.best_piece[node] = best
 
-    def _nodes_on_best_paths(self) -> np.ndarray:
+    def _mark_best_paths(self) -> np.ndarray:
+        """For each node, whether a piece of its word's best segmentation ends there."""
         on_path = np.zeros(len(self.longest), bool)
         nodes, starts = self.ends, self.starts
-        while len(nodes):
+        while len(nodes) >= _FEW_WORDS:
             on_path[nodes] = True
             nodes = nodes - self.table.lengths[self.best_piece[nodes]]
             nodes, starts = nodes[nodes > starts], starts[nodes > starts]
-        return np.flatnonzero(on_path)
+        for node, start in zip(nodes.tolist(), starts.tolist()):
+            while node > start:
+                on_path[node] = True
+                node -= self.table.lengths.item(self.best_piece.item(node))
+        return on_path
 
     def _least_losses(self, nodes: np.ndarray) -> np.ndarray:
         """What it costs at least to reach each node by another piece than its best."""
@@ -199,11 +247,3 @@ class Lattice:
             losses = np.where(pieces == best_piece[index], _NO_DETOUR, best[index] - scores)
             least[index] = np.minimum(least[index], losses)
         return least
-
-
-def _by_word(path: tuple | None, n_words: int) -> list[list[int]]:
-    ids = [[] for _ in range(n_words)]
-    while path:
-        word, piece, path = path
-        ids[word].append(piece)
-    return ids

@@ -7,7 +7,7 @@ the backward A* search steps over all other words.
 """
 
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,8 +58,9 @@ def encode_pieces(
     without a piece is spelt in bytes. If the model has none, a run of such characters is one
     unknown piece, which scores once for each of their bytes.
 
-    A null or empty text has no ids and scores 0. An empty table stays empty. Columns of any name
-    pass through, nulls included; one named ``into`` is replaced.
+    A null or empty text has no ids and scores 0. A long one is encoded whole by one task, in memory
+    that is linear in its length even if it is a single word. An empty table stays empty. Columns of
+    any name pass through, nulls included; one named ``into`` is replaced.
     """
     if n_best < 1:
         raise ValueError("n_best must be positive.")
@@ -136,11 +137,11 @@ class _Encoder:
         words, lattice = coded.indices.to_numpy(), Lattice(self.table, coded.dictionary)
 
         by_word = lattice.ids.take(coded.indices)
-        first_ids, flat_ids = by_word.offsets.to_numpy(), by_word.values.to_numpy()
+        first_ids = by_word.offsets.to_numpy()
         ids = pa.ListArray.from_arrays(first_ids[first_words], by_word.values)
         scores = np.diff(offsets_of(lattice.scores[words])[first_words])
         alternatives = [
-            self._alternatives(lattice, words[at:end], first_ids[at : end + 1], flat_ids, score)
+            self._alternatives(lattice, words[at:end], first_ids[at:end], score)
             for (at, end), score in zip(pairwise(first_words.tolist()), scores.tolist())
         ]
         decoded = pa.array(self.vocabulary.decode(ids), pa.large_binary())
@@ -151,24 +152,17 @@ class _Encoder:
         )
 
     def _alternatives(
-        self,
-        lattice: Lattice,
-        words: np.ndarray,
-        first_ids: np.ndarray,
-        ids: np.ndarray,
-        score: int,
+        self, lattice: Lattice, words: np.ndarray, first_ids: np.ndarray, score: int
     ) -> list[tuple]:
-        """The next best paths of a text, given its words and where their best ``ids`` start."""
+        """The next best paths of a text, given its words and where their best ids start."""
         places = np.sort(np.argsort(lattice.detours[words], kind="stable")[: self.n_best - 1])
         if not len(places):
             return []
         starts = (first_ids[places] - first_ids[0]).tolist()
-        best = [ids[first_ids[place] : first_ids[place + 1]].tolist() for place in places]
-        others = (found for found in lattice.best_paths(words[places]) if found[1] != best)
         return [
             (
                 (score - lost) * SCORE_UNIT,
-                [(at, len(old), new) for at, old, new in zip(starts, best, path) if old != new],
+                [(starts[edit.word] + edit.start, edit.replaced, edit.ids) for edit in edits],
             )
-            for lost, path in islice(others, self.n_best - 1)
+            for lost, edits in lattice.runners_up(words[places], self.n_best - 1)
         ]
