@@ -1,5 +1,6 @@
 """License scans. The notices are made up for the tests."""
 
+import random
 import re
 
 from hypothesis import Phase, find, settings
@@ -16,7 +17,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import plan_of, rows_of, sample_tables
+from tests.support import bag, plan_of, rows_of, sample_tables
 from trialweave.llm import jobs, sql
 from trialweave.llm.license_rules import RULES, Rule
 from trialweave.llm.licenses import scan_licenses
@@ -34,6 +35,13 @@ NOTICES = {
     "Copyright (c) 2019 Nobody. All rights reserved.": ["all-rights-reserved", "copyright"],
     "This map is in the public domain.": ["public-domain"],
     "This map is not in the public domain.": [],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["apache-2.0", "mit"],
+    "SPDX-License-Identifier: (GPL-2.0-or-later OR X11) AND ISC": ["gpl-2.0-or-later", "isc"],
+    "SPDX-License-Identifier: Zlib\nWritten at Yale and MIT": ["zlib"],
+    "Veröffentlicht unter der MIT-Lizenz.": ["mit"],
+    "Ein Casino mit Lizenz aus Malta": [],
+    "Available under the EPL 2.0, parts MPL-2.0 licensed.": ["epl-2.0", "mpl-2.0"],
+    "EPL 2-0: Arsenal win": [],
     "Please submit license plates. Er kam mit dem Apache.": [],
 }
 
@@ -51,7 +59,7 @@ def test_every_rule_passes_its_keyword_gate_and_resolves_as_a_plain_scan_does(sp
         texts = st.from_regex(pattern, fullmatch=True)
         return find(texts, lambda text: holding in text.split(), settings=quick)
 
-    examples = [example(rule.pattern, keyword) for rule in RULES for keyword in rule.keywords]
+    examples = [example(f"{r.lead}(?:{r.pattern})", word) for r in RULES for word in r.keywords]
     texts = [" ".join(examples[start : start + 5]) for start in range(0, len(examples), 5)]
     found = by_id(scan_licenses(numbered(spark, texts)), "licenses.detections")
     for number, text in enumerate(texts):
@@ -61,9 +69,9 @@ def test_every_rule_passes_its_keyword_gate_and_resolves_as_a_plain_scan_does(sp
 
 def _scan_without_gate(text: str) -> list[tuple]:
     matches = sorted(
-        (text.count(" ", 0, match.start()), text.count(" ", 0, match.end()), number)
+        (text.count(" ", 0, match.start(1)), text.count(" ", 0, match.end()), number)
         for number, rule in enumerate(RULES)
-        for match in re.finditer(rf"(?<!\S)(?:{rule.pattern})(?!\S)", text)
+        for match in re.finditer(rf"(?<!\S){rule.lead}({rule.pattern})(?!\S)", text)
     )
 
     def beats(one: tuple, other: tuple) -> bool:
@@ -93,6 +101,27 @@ def test_base_columns_match_their_sql(spark, tmp_path):
     assert is_native(result)
 
 
+def test_base_columns_match_brute_force(spark, tmp_path):
+    phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    parts = ["MIT ", "mit", "Apache-", "General\nPUBLIC ", "License", " license ", "é", "_", "2"]
+    draw, expected = random.Random(0), []
+    texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=number % 30)) for number in range(300))]
+    for doc_id, text in enumerate(texts):
+        data = (text or "").encode().lower()
+        words = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in data).split()
+        places = {
+            at: label
+            for phrase, label in phrases.items()
+            for at in range(len(words))
+            if b" ".join(words[at : at + phrase.count(" ") + 1]) == phrase.encode()
+        }
+        ends = min(places, default=None), max(places, default=None)
+        labels = ",".join(sorted(set(places.values())))
+        expected.append((doc_id, len(words), len(places), *ends, labels))
+    result = jobs.license_scan(spark, write_corpus(tmp_path, documents=numbered(spark, texts)))
+    assert rows_of(result.drop("labels", "score")) == bag(expected)
+
+
 def test_rows_pass_through_without_a_shuffle(spark):
     documents = with_clashing_columns(frame(spark, [(None, "MIT License", None)] * 2))
     scanned = scan_licenses(documents)

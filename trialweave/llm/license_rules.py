@@ -13,6 +13,7 @@ class Rule:
     """A signature. It is tried only on texts that hold one of its ``keywords`` as a word.
 
     A rule without a ``label`` reports nothing and serves to suppress the matches that it overlaps.
+    ``lead`` is a pattern for words, each with its space, that must stand just before a match.
     """
 
     label: str | None
@@ -20,6 +21,7 @@ class Rule:
     pattern: str
     priority: int
     confidence: float
+    lead: str = ""
 
 
 _LICENSE = "licen[sc]e"
@@ -32,9 +34,14 @@ _CC = "creative commons attribution"
 _NC, _SA, _ND = "non ?commercial", "share ?alike", "no ?deriv(?:s|atives|ative works)"
 _CC_SITE = "creativecommons org licenses"
 _OSI_SITE = "opensource org licenses?"
-_TAG = "spdx license identifier"
 
-# Each entry is a label, keywords and a pattern.
+# A tag's expression joins identifiers, such as ``GPL-2.0-or-later WITH Classpath-exception-2.0``.
+_SUFFIX = "[0-9]+|clause|only|or later|by|sa|nc|nd|with(?: [a-z]+){1,2} (?:exception|note)"
+_IN_TAG = f"spdx license identifier (?:[0-9a-z]+(?: (?:{_SUFFIX})){{0,8}} (?:or|and) ){{0,30}}?"
+
+_UNDER = f"(?:{_LICENSE}d?|(?:under|terms of)(?: the)?) "
+
+# Each entry is a label, keywords, a pattern and perhaps its lead.
 
 # Wording that names a license in order to say that it does not apply.
 _DENIALS = [
@@ -48,31 +55,31 @@ _DENIALS = [
 
 # Machine-readable tags.
 _TAGS = [
-    ("mit", "spdx", f"{_TAG} mit"),
-    ("mit-0", "spdx", f"{_TAG} mit 0"),
-    ("apache-1.1", "spdx", f"{_TAG} apache 1 1"),
-    ("apache-2.0", "spdx", f"{_TAG} apache 2 0"),
-    ("apache-2.0-llvm", "spdx", f"{_TAG} apache 2 0 with llvm exception"),
-    ("gpl-2.0", "spdx", f"{_TAG} gpl 2 0(?: only)?"),
-    ("gpl-2.0-or-later", "spdx", f"{_TAG} gpl 2 0 or later"),
-    ("gpl-3.0", "spdx", f"{_TAG} gpl 3 0(?: only)?"),
-    ("gpl-3.0-or-later", "spdx", f"{_TAG} gpl 3 0 or later"),
-    ("lgpl-2.1", "spdx", f"{_TAG} lgpl 2 1"),
-    ("lgpl-3.0", "spdx", f"{_TAG} lgpl 3 0"),
-    ("agpl-3.0", "spdx", f"{_TAG} agpl 3 0"),
-    ("bsd-2-clause", "spdx", f"{_TAG} bsd 2 clause"),
-    ("bsd-3-clause", "spdx", f"{_TAG} bsd 3 clause"),
-    ("bsd-4-clause", "spdx", f"{_TAG} bsd 4 clause"),
-    ("0bsd", "spdx", f"{_TAG} 0bsd"),
-    ("isc", "spdx", f"{_TAG} isc"),
-    ("mpl-2.0", "spdx", f"{_TAG} mpl 2 0"),
-    ("epl-1.0", "spdx", f"{_TAG} epl 1 0"),
-    ("epl-2.0", "spdx", f"{_TAG} epl 2 0"),
-    ("bsl-1.0", "spdx", f"{_TAG} bsl 1 0"),
-    ("zlib", "spdx", f"{_TAG} zlib"),
-    ("unlicense", "spdx", f"{_TAG} unlicense"),
-    ("cc0", "spdx", f"{_TAG} cc0 1 0"),
-    ("proprietary", "spdx", f"{_TAG} (?:unlicensed|licenseref proprietary)"),
+    ("mit", "spdx", "mit", _IN_TAG),
+    ("mit-0", "spdx", "mit 0", _IN_TAG),
+    ("apache-1.1", "spdx", "apache 1 1", _IN_TAG),
+    ("apache-2.0", "spdx", "apache 2 0", _IN_TAG),
+    ("apache-2.0-llvm", "spdx", "apache 2 0 with llvm exception", _IN_TAG),
+    ("gpl-2.0", "spdx", "gpl 2 0(?: only)?", _IN_TAG),
+    ("gpl-2.0-or-later", "spdx", "gpl 2 0 or later", _IN_TAG),
+    ("gpl-3.0", "spdx", "gpl 3 0(?: only)?", _IN_TAG),
+    ("gpl-3.0-or-later", "spdx", "gpl 3 0 or later", _IN_TAG),
+    ("lgpl-2.1", "spdx", "lgpl 2 1", _IN_TAG),
+    ("lgpl-3.0", "spdx", "lgpl 3 0", _IN_TAG),
+    ("agpl-3.0", "spdx", "agpl 3 0", _IN_TAG),
+    ("bsd-2-clause", "spdx", "bsd 2 clause", _IN_TAG),
+    ("bsd-3-clause", "spdx", "bsd 3 clause", _IN_TAG),
+    ("bsd-4-clause", "spdx", "bsd 4 clause", _IN_TAG),
+    ("0bsd", "spdx", "0bsd", _IN_TAG),
+    ("isc", "spdx", "isc", _IN_TAG),
+    ("mpl-2.0", "spdx", "mpl 2 0", _IN_TAG),
+    ("epl-1.0", "spdx", "epl 1 0", _IN_TAG),
+    ("epl-2.0", "spdx", "epl 2 0", _IN_TAG),
+    ("bsl-1.0", "spdx", "bsl 1 0", _IN_TAG),
+    ("zlib", "spdx", "zlib", _IN_TAG),
+    ("unlicense", "spdx", "unlicense", _IN_TAG),
+    ("cc0", "spdx", "cc0 1 0", _IN_TAG),
+    ("proprietary", "spdx", "(?:unlicensed|licenseref proprietary)", _IN_TAG),
 ]
 
 # Sentences of the licenses themselves and of their standard notices.
@@ -170,11 +177,11 @@ _VARIANTS = [
     ("bsd-4-clause", "bsd", f"(?:original|old) bsd {_LICENSE}"),
     ("bsd-3-clause-clear", "bsd", f"bsd 3 clause clear|clear bsd {_LICENSE}"),
     ("isc", "opensource", f"{_OSI_SITE} isc"),
-    ("mpl-1.0", "mozilla mpl", f"(?:mozilla public {_LICENSE}|mpl) {_V}1 0"),
-    ("mpl-1.1", "mozilla mpl", f"(?:mozilla public {_LICENSE}|mpl) {_V}1 1"),
-    ("mpl-2.0", "mozilla mpl", f"(?:mozilla public {_LICENSE}|mpl) {_V}2(?: 0)?"),
-    ("epl-1.0", "eclipse epl", f"(?:eclipse public {_LICENSE}|epl) {_V}1 0"),
-    ("epl-2.0", "eclipse epl", f"(?:eclipse public {_LICENSE}|epl) {_V}2 0"),
+    ("mpl-1.0", "mozilla", f"mozilla public {_LICENSE} {_V}1 0"),
+    ("mpl-1.1", "mozilla", f"mozilla public {_LICENSE} {_V}1 1"),
+    ("mpl-2.0", "mozilla", f"mozilla public {_LICENSE} {_V}2(?: 0)?"),
+    ("epl-1.0", "eclipse", f"eclipse public {_LICENSE} {_V}1 0"),
+    ("epl-2.0", "eclipse", f"eclipse public {_LICENSE} {_V}2 0"),
     ("epl-1.0", "eclipse", "eclipse org legal epl v10"),
     ("cddl-1.0", "cddl distribution", f"(?:and distribution {_LICENSE}|cddl) {_V}1 0"),
     ("cddl-1.1", "cddl distribution", f"(?:and distribution {_LICENSE}|cddl) {_V}1 1"),
@@ -182,10 +189,10 @@ _VARIANTS = [
     ("eupl-1.2", "eupl european", f"(?:european union public {_LICENSE}|eupl) {_V}1 2"),
     ("artistic-1.0", "artistic", f"artistic (?:{_LICENSE} )?{_V}1 0"),
     ("artistic-2.0", "artistic", f"artistic (?:{_LICENSE} )?{_V}2 0"),
-    ("afl-3.0", "academic afl", f"(?:academic free {_LICENSE}|afl) {_V}3 0"),
-    ("osl-3.0", "software osl", f"(?:open software {_LICENSE}|osl) {_V}3 0"),
-    ("ecl-2.0", "educational ecl", f"(?:educational community {_LICENSE}|ecl) {_V}2 0"),
-    ("ofl-1.1", "font ofl", f"(?:open font {_LICENSE}|ofl) {_V}1 1"),
+    ("afl-3.0", "academic", f"academic free {_LICENSE} {_V}3 0"),
+    ("osl-3.0", "software", f"open software {_LICENSE} {_V}3 0"),
+    ("ecl-2.0", "educational", f"educational community {_LICENSE} {_V}2 0"),
+    ("ofl-1.1", "font", f"open font {_LICENSE} {_V}1 1"),
     ("lppl-1.3", "latex lppl", f"(?:latex project public {_LICENSE}|lppl) {_V}1 3[abc]?"),
     ("cecill-2.1", "cecill", f"cecill (?:{_LICENSE} )?{_V}2 1"),
     ("cecill-b", "cecill", "cecill b"),
@@ -230,6 +237,21 @@ _VARIANTS = [
     ("odc-by", "opendatacommons", "opendatacommons org licenses by"),
 ]
 
+# Short forms that could as well be a league and a score. They count only beside licensing words.
+_SHORT_FORMS = [
+    ("mpl-1.0", "mpl", f"mpl {_V}1 0"),
+    ("mpl-1.1", "mpl", f"mpl {_V}1 1"),
+    ("mpl-2.0", "mpl", f"mpl {_V}2(?: 0)?"),
+    ("epl-1.0", "epl", f"epl {_V}1 0"),
+    ("epl-2.0", "epl", f"epl {_V}2 0"),
+    ("afl-3.0", "afl", f"afl {_V}3 0"),
+    ("osl-3.0", "osl", f"osl {_V}3 0"),
+    ("ecl-2.0", "ecl", f"ecl {_V}2 0"),
+    ("ofl-1.1", "ofl", f"ofl {_V}1 1"),
+]
+_VARIANTS += [(*entry, _UNDER) for entry in _SHORT_FORMS]
+_VARIANTS += [(label, word, f"{form} {_LICENSE}d?") for label, word, form in _SHORT_FORMS]
+
 # The plain names of the three commonest licenses.
 _COMMON_NAMES = [
     ("mit", "license", "mit license"),
@@ -239,7 +261,8 @@ _COMMON_NAMES = [
 
 # Other names that leave the version open.
 _NAMES = [
-    ("mit", "licence licensed lizenz", "mit (?:licence|licensed|lizenz)"),
+    ("mit", "licence licensed", "mit (?:licence|licensed)"),
+    ("mit", "lizenz", "mit lizenz", "(?:unter|gemäß|bedingungen)(?: der| einer)? "),
     ("mit", "licencia licenza licence", "(?:licencia|licenza|sous licence) mit"),
     ("mit", "expat", f"expat {_LICENSE}"),
     ("apache", "apache", f"apache (?:licence|licensed|lizenz|software {_LICENSE})"),
@@ -334,8 +357,8 @@ _HINTS = [
 
 def _tier(entries: Iterable[tuple], priority: int, confidence: float) -> tuple[Rule, ...]:
     return tuple(
-        Rule(label, tuple(keywords.split()), pattern, priority, confidence)
-        for label, keywords, pattern in entries
+        Rule(label, tuple(keywords.split()), pattern, priority, confidence, *lead)
+        for label, keywords, pattern, *lead in entries
     )
 
 

@@ -40,8 +40,9 @@ def scan_licenses(
     A match is suppressed by one of higher priority that overlaps it, and by one of equal priority
     that contains it. Of matches on exactly the same words, the earlier rule's stands.
 
-    A null text counts as empty. Each row is scanned by itself, so repeated rows get equal results
-    and an empty table stays empty. Other columns pass through; one named ``into`` is replaced.
+    A null text counts as empty, and a long one is held and scanned whole. Each row is scanned by
+    itself, so repeated rows get equal results and an empty table stays empty. Other columns pass
+    through; one named ``into`` is replaced.
     """
     keywords = sorted({keyword for rule in rules for keyword in rule.keywords})
 
@@ -62,7 +63,7 @@ def _words(text: Column) -> Column:
 def _gated(rules: Sequence[Rule], keywords: Column) -> Column:
     """The rules that have one of these keywords, with their patterns held to whole words."""
     entries = [
-        {**asdict(rule), "number": number, "pattern": f" ({rule.pattern})(?= )"}
+        {**asdict(rule), "number": number, "pattern": f" ({rule.lead})({rule.pattern})(?= )"}
         for number, rule in enumerate(rules)
     ]
     listed = F.when(F.size(keywords) > 0, F.from_json(F.lit(json.dumps(entries)), _RULE_LIST))
@@ -85,7 +86,7 @@ def _matches(words: Column, rules: Column) -> Column:
             )
 
         # No word holds an angle bracket, so these can mark where the matches begin and end.
-        marked = F.split(F.ltrim(F.regexp_replace(line, rule.pattern, F.lit(" <$1>"))), " ")
+        marked = F.split(F.ltrim(F.regexp_replace(line, rule.pattern, F.lit(" $1<$2>"))), " ")
         return let(marked, lambda each: F.zip_with(places(each, "<"), places(each, ">"), match))
 
     def in_line(line: Column) -> Column:
