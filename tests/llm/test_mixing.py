@@ -2,6 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -81,13 +82,43 @@ def test_blocks_passages_and_report_describe_the_same_mix(spark, as_at_scale):
     assert max(words.values()) == 2
     assert Counter(w for row in mix.passages().collect() for w in row.text.split()) == words
     taken = Counter(int(word.partition(":")[0]) for word in words.elements())
-    assert text_shuffles(mix.passages()) == 1
+    # One shuffle brings a text to its placements, and one brings the passages to their shards.
+    assert text_shuffles(mix.passages()) == text_shuffles(mix.blocks()) == 2
     assert +Counter({row.doc_id: row.taken for row in mix.report().collect()}) == taken
 
     again = mix_sources(traceable(spark).repartition(7), {"a": 5, "b": 2, "c": 1}, **options)
     assert rows_of(again.blocks()) == rows_of(mix.blocks())
 
 
+def test_every_output_follows_the_drawn_shards_and_slots(spark):
+    documents = traceable(spark)
+    mix = mix_sources(documents, dict.fromkeys("abc", 1), share=2, block_tokens=8, shard_blocks=40)
+    blocks = {(block.shard, block.slot): block for block in mix.blocks().collect()}
+    assert list(blocks) == sorted(blocks)
+
+    # Laying each source end to end and cutting it must give its blocks, once for each epoch.
+    layout, cut = sorted(mix.layout.select("source", "offset", "doc_id", "size").collect()), []
+    for source in "abc":
+        words = [f"{n}:{at}" for own, _, n, size in layout if own == source for at in range(size)]
+        cut += [(source, tuple(words[at : at + 8])) for at in range(0, len(words), 8)] * 2
+    assert Counter((block.source, tuple(block.tokens)) for block in blocks.values()) == Counter(cut)
+
+    drawn = Counter((shard, block.source) for (shard, _), block in blocks.items())
+    shares = [drawn[shard, source] for shard in range(mix.n_shards - 1) for source in "abc"]
+    assert min(shares) > 0 and 1.5 < np.std(shares) < 6
+
+    for row in mix.report().collect():
+        for shard, slot, start, length in row.placements:
+            words = {f"{row.doc_id}:{at}" for at in range(start, start + length)}
+            assert words <= set(blocks[shard, slot].tokens)
+        assert sum(placement.length for placement in row.placements) == row.taken
+
+    passages = mix.passages(place="place").collect()
+    assert [row.place for row in passages] == sorted(row.place for row in passages)
+    assert all(row.text.split()[0] in blocks[tuple(row.place)].tokens for row in passages)
+    assert sum(one.doc_id == other.doc_id for one, other in pairwise(passages)) < 10
+
+
 def test_each_repeat_of_a_frequent_row_is_drawn_by_itself(spark, as_at_scale):
     repeats = frame(spark, [(None, "r0 r1 r2 r3 r4", "a")] * 300)
     mix = mix_sources(traceable(spark).union(repeats), {"a": 1, "b": 1}, share=0.5, block_tokens=16)
@@ -107,4 +138,4 @@ def test_odd_rows_and_columns(spark):
     assert rows_of(mix.passages()) == rows_of(worded.union(worded))
 
     empty = mix_sources(documents.limit(0), {})
-    assert empty.report().isEmpty() and empty.passages().isEmpty()
+    assert empty.report().isEmpty() and empty.passages().isEmpty() and empty.blocks().isEmpty()

@@ -1,11 +1,13 @@
 """The corpus pipeline. The junk and abuse are made up for the tests."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, frame, prose, with_clashing_columns, write_corpus
+from tests.support import bag, rows_of
 from trialweave.workspace import materialize
 
 SCHEMA = "doc_id long, text string, source string, n_chars long"
@@ -37,6 +39,22 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, vocabul
     assert all(row.text in clean[row.doc_id] and row.n_chars == len(row.text) for row in mixed)
     decoded = Counter((row.doc_id, vocabulary.processor.decode(row.ids)) for row in encoded)
     assert decoded == Counter((row.doc_id, row.text) for row in mixed)
+    assert sum(one.text == other.text for one, other in pairwise(mixed)) < 5
+    assert rows_of(corpus_pipeline.run(spark, tables), "doc_id", "ids") == rows_of(
+        results[-1], "doc_id", "ids"
+    )
+
+
+def test_the_later_stages_take_odd_rows_that_the_first_would_drop(spark, tmp_path, vocabulary):
+    rows = [(number or None, text, None, None) for number, text in enumerate(ODD_TEXTS)] * 2
+    documents = frame(spark, rows, SCHEMA)
+    tables = write_corpus(tmp_path, documents=documents, labels=frame(spark, [], LABELS))
+    civil, distinct, mixed, encoded = (
+        stage(spark, documents, tables).collect() for _, stage in corpus_pipeline.STAGES[1:]
+    )
+    assert bag(civil) == bag(rows) and len(encoded) == len(rows)
+    assert sorted(row.doc_id for row in distinct) == [1, *range(3, len(ODD_TEXTS))]
+    assert mixed and all(row.text.strip() for row in mixed)
 
 
 def test_empty_tables_give_an_empty_result(spark, tmp_path):

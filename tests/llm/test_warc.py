@@ -2,7 +2,6 @@
 
 import gzip
 import hashlib
-import io
 import zlib
 from datetime import date
 
@@ -19,7 +18,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import bag, rows_of, sample_tables
+from tests.support import bag, plan_of, rows_of, sample_tables
 from trialweave.llm import jobs, sql, warc
 from trialweave.llm.warc import read_archives, read_records, resolve_revisits, write_archives
 from trialweave.llm.warc_format import (
@@ -28,9 +27,9 @@ from trialweave.llm.warc_format import (
     format_record,
     parse_records,
     response_payload,
-    split_stream,
 )
 from trialweave.session import session_settings
+from trialweave.workspace import materialize
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: gzip, Chunked\r\n\r\n"
 LOOKS_LIKE_A_RECORD = "\r\n\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n0\r\n\r\n\r"
@@ -41,7 +40,6 @@ awkward_bytes = st.lists(st.sampled_from([b"\r", b"\n", b"\r\n", b"WARC/1.1\r\n"
 @given(st.lists(awkward_bytes.map(b"".join)), st.integers(1, 9))
 def test_any_payloads_survive_framing(payloads, chunk_bytes):
     archive = b"".join(format_record({"WARC-Type": "resource"}, payload) for payload in payloads)
-    assert list(split_stream(io.BytesIO(archive), chunk_bytes)) == archive.split(BLANK_LINE)
     records = list(parse_records(archive.split(BLANK_LINE)))
     assert [record[1:] for record in records] == [(payload, None) for payload in payloads]
     assert [response_payload(chunked_response(each, chunk_bytes)) for each in payloads] == payloads
@@ -126,14 +124,13 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
     )
 
 
-def test_uncompressed_files_too_large_for_one_value_are_streamed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warc, "_WHOLE_FILE_BYTES", 1000)
+def test_uncompressed_files_of_any_size_are_streamed_whole(spark, tmp_path):
     long_blocks = [LOOKS_LIKE_A_RECORD.encode() * 99, b"", bytes(range(256)) * 20_000]
     files = {"small": [b"a"], "large 100%": long_blocks, "other": long_blocks[::-1]}
     for name, blocks in files.items():
         (tmp_path / f"{name}.warc").write_bytes(b"".join(format_record({}, b) for b in blocks))
 
-    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         found = rows_of(read_records(spark, str(tmp_path)), "block", "problem")
     assert found == bag((block, None) for blocks in files.values() for block in blocks)
 
@@ -147,6 +144,33 @@ def test_revisits_match_their_sql(spark, tmp_path, as_at_scale):
         assert result.where("problem IS NOT NULL").isEmpty()
 
 
+def test_revisits_match_brute_force_and_the_archives_are_parsed_once(spark, tmp_path, monkeypatch):
+    def noting_plan(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    texts, plans = [None, "", "x" * 99, "é" * 50, prose(1), prose(2, 9000)], []
+    monkeypatch.setattr(warc, "materialize", noting_plan)
+    pages = [(n * 37 % 101, None, texts[n * n % 11 % 6] if n % 9 else prose(n)) for n in range(101)]
+    first, expected = {}, []
+    for page_id, _, html in sorted(pages, key=lambda page: page[0]):
+        payload = (html or "").encode()
+        original = first.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+
+    tables = write_corpus(tmp_path, pages=frame(spark, pages, PAGES))
+    result = jobs.archive_round_trip(spark, tables)
+    assert rows_of(result.drop("segments", "problem")) == bag(expected)
+    assert "".join([*plans, plan_of(result)]).count("FileScan text") == 1
+
+
+def test_files_that_tasks_cannot_reach_get_their_names_all_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "rename_each", lambda moves: moves)
+    write_archives(frame(spark, [(1, None, "a")], PAGES), f"{tmp_path}/out", date(2024, 2, 1))
+    assert len(list(tmp_path.glob("out/part-*.warc.gz"))) == 1
+
+
 def test_every_stored_copy_of_a_segmented_record_comes_back(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "_COPIES_PER_STEP", 16)
     rows = [(n, "http://a.example/", prose(n)) for n in (1, 15, 16, 17, 100) for _ in range(n)]

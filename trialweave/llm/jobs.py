@@ -3,6 +3,8 @@
 The tables are ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``, ``toxic``),
 ``pages`` (``page_id``, ``url``, ``html``) and ``embeddings`` (``vec_id``, ``embedding``,
 ``label``). The operators' docstrings say what becomes of nulls, repeats and other odd rows.
+
+The jobs that hand texts or packed blocks to tasks first call :func:`use_small_batches`.
 """
 
 from collections.abc import Sequence
@@ -49,11 +51,7 @@ _IDS = {"documents": "doc_id", "labels": "doc_id", "pages": "page_id", "embeddin
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """A table with all of its columns, spread over the cores if it is only a few splits.
-
-    This also readies the session for long texts; see :func:`use_small_batches`.
-    """
-    use_small_batches(spark)
+    """A table with all of its columns, spread over the cores if it is only a few splits."""
     rows = spark.read.parquet(f"{tables}/{name}.parquet")
     return spread_for_parsing(rows, _IDS[name])
 
@@ -85,6 +83,7 @@ def license_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
     """The classifier trained on the labelled documents that are not held out."""
+    use_small_batches(spark)
     labels = read_corpus_table(spark, tables, "labels").where(~_is_held_out())
     return train_toxicity(read_corpus_table(spark, tables, "documents"), labels)
 
@@ -112,6 +111,11 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return training_mix(read_corpus_table(spark, tables, "documents")).report()
 
 
+def training_blocks(spark: SparkSession, tables: str) -> DataFrame:
+    """The training mix itself: its blocks of words, shard by shard and slot by slot."""
+    return training_mix(read_corpus_table(spark, tables, "documents")).blocks()
+
+
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's quality counts, and whether it is kept. Its source stands for its domain."""
     judged = judge_quality(read_corpus_table(spark, tables, "documents"), columns=["doc_id"])
@@ -129,12 +133,12 @@ def archive_round_trip(
     spark: SparkSession, tables: str, output: str | None = None, run_date: date = settings.RUN_DATE
 ) -> DataFrame:
     """Write the pages as web archives into the new folder ``output`` and list what these hold."""
+    use_small_batches(spark)
     output = output or new_folder(spark, "archives")
     write_archives(read_corpus_table(spark, tables, "pages"), output, run_date)
-    size = F.length("payload").cast("long")
-    captures = read_archives(spark, output).withColumn("payload_bytes", size)
+    captures = read_archives(spark, output, payloads=False)
     described = ["payload_bytes", "payload_digest"]
-    return resolve_revisits(captures.drop("payload", "url", "file"), described).select(
+    return resolve_revisits(captures.drop("url", "file"), described).select(
         "page_id", *described, "record_type", "refers_to", "segments", "problem"
     )
 
@@ -152,6 +156,7 @@ def nearest_embeddings(
     spark: SparkSession, tables: str, k: int = 5, query_every: int = 50
 ) -> DataFrame:
     """The ``k`` best matches among all vectors for those whose id ``query_every`` divides."""
+    use_small_batches(spark)
     embeddings = read_corpus_table(spark, tables, "embeddings")
     vectors = embeddings.select("vec_id", quantize("embedding", 256).alias("vector"))
     return top_k_search(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
@@ -166,11 +171,13 @@ def encode_documents(documents: DataFrame, model_file: str | None = None) -> Dat
 
 def piece_encodings(spark: SparkSession, tables: str, model_file: str | None = None) -> DataFrame:
     """Encode every document, and confirm by decoding that its ids give the text back."""
+    use_small_batches(spark)
     return encode_documents(read_corpus_table(spark, tables, "documents"), model_file)
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's SimHash in hex, and the least id among its near duplicates."""
+    use_small_batches(spark)
     groups = near_duplicate_groups(read_corpus_table(spark, tables, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
@@ -179,6 +186,7 @@ def token_counts(
     spark: SparkSession, tables: str, model_file: str | None = None, limit: int = 4096
 ) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it has more than ``limit`` tokens."""
+    use_small_batches(spark)
     documents = read_corpus_table(spark, tables, "documents")
     over_limit = (F.col("n_tokens") > limit).alias("over_limit")
     counts = count_tokens(documents, load_model(model_file))
@@ -191,6 +199,7 @@ def verify_received_texts(documents: DataFrame, output: str | None = None) -> Da
     A document is ``verified`` if its proof still leads to the root with that text in place of its
     own. The manifest goes into the new folder ``output``.
     """
+    use_small_batches(documents.sparkSession)
     manifest = build_manifest(
         documents,
         [*DOCUMENT_FIELDS, "text"],
@@ -209,6 +218,7 @@ def verify_received_texts(documents: DataFrame, output: str | None = None) -> Da
 
 def training_triples(embeddings: DataFrame, anchor_every: int = 100) -> DataFrame:
     """The positives and hard negatives of the vectors whose id ``anchor_every`` divides."""
+    use_small_batches(embeddings.sparkSession)
     vectors = embeddings.select("vec_id", "label", quantize("embedding", 256).alias("vector"))
     return mine_hard_negatives(vectors.where(F.col("vec_id") % anchor_every == 0), vectors)
 

@@ -32,6 +32,9 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 # Every task holds the list of sources, as it would any other setting.
 MAX_SOURCES = 1_000_000
 
+# A task lays out one shard, or a few consecutive ones if there are more shards than this.
+_MAX_TASKS = 200_000
+
 _SLOT_COLUMNS = ["shard", "slot", "source_number", "epoch", "block", "filled"]
 
 
@@ -47,58 +50,83 @@ class Mix:
     documents: DataFrame
     layout: DataFrame
     spans: DataFrame
+    n_shards: int
 
     def report(self) -> DataFrame:
-        """Each input row's ``size`` and tokens ``taken``, with its source's size and ``target``."""
+        """Each input row's ``size`` and tokens ``taken``, with its source's size and ``target``.
+
+        ``placements`` says where those went: the ``shard``, ``slot``, ``start`` and ``length`` of
+        each piece.
+        """
         place = ["source_number", "offset", "size"]
-        taken = self.spans.groupBy(*place).agg(F.sum("length").alias("taken"))
+        placements = F.sort_array(F.collect_list(F.struct("shard", "slot", "start", "length")))
+        taken = self.spans.groupBy(*place).agg(
+            F.sum("length").alias("taken"), placements.alias("placements")
+        )
         return (
             attach(self.layout, taken, place)
             .fillna(0, "taken")
-            .select("doc_id", "size", "source_size", "target", "taken", "source")
+            .withColumn("placements", F.coalesce("placements", F.array()))
+            .select("doc_id", "size", "source_size", "target", "taken", "source", "placements")
         )
 
     def blocks(self) -> DataFrame:
-        """The mix as ``shard``, ``slot``, ``source``, ``tokens`` and their ``doc_ids``."""
+        """The mix in order, as ``shard``, ``slot``, ``source``, ``tokens`` and ``doc_ids``."""
         documents = self.documents.select("doc_id", "source", "text")
-        rows, pieces = self._with_pieces(documents, self.spans)
+        spans = self.spans.select("key", "offset", "shard", "slot", "start", "length")
+        rows, pieces = self._with_pieces(documents, spans)
 
-        def cut(tokens: Column) -> Column:
-            return F.transform(pieces, lambda p: p.withField("tokens", _tokens_of(p, tokens)))
-
-        in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))
+        # Tokens travel as one text, which is a third of their size as an array.
+        parts = F.inline(let(words("text"), lambda tokens: _cut(pieces, tokens, " ")))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
+        tokens = F.split(F.concat_ws(" ", in_order.text), " ")
         return (
-            rows.select("doc_id", "source", F.inline(let(words("text"), cut)))
-            .groupBy("shard", "slot", "source")
-            .agg(F.flatten(in_order.tokens).alias("tokens"), in_order.doc_id.alias("doc_ids"))
+            self._by_shard(rows.select("doc_id", "source", parts), F.col("shard"))
+            .groupBy("shard", "slot", "source", self._task_of(F.col("shard")).alias("task"))
+            .agg(tokens.alias("tokens"), in_order.doc_id.alias("doc_ids"))
+            .drop("task")
+            .sortWithinPartitions("shard", "slot")
         )
 
-    def passages(self) -> DataFrame:
-        """The mix with the columns of the input.
+    def passages(self, place: str | None = None) -> DataFrame:
+        """The mix with the columns of the input, partitioned by shard and ordered by slot.
 
-        A document whose blocks were all drawn in an epoch appears unchanged, once for that epoch.
-        Otherwise each drawn piece is a row with only that part as its ``text``.
+        A document whose blocks were all drawn in an epoch appears unchanged, once for that epoch,
+        in the slot of its first block. Otherwise each drawn piece is a row with only that part as
+        its ``text``. ``place`` names a further column for each row's ``shard`` and ``slot``.
         """
+        listed = F.sort_array(F.collect_list(F.struct("start", "length", "shard", "slot")))
         in_epoch = self.spans.groupBy("key", "offset", "size", "epoch").agg(
-            F.collect_list(F.struct("start", "length")).alias("parts"),
-            F.sum("length").alias("taken"),
+            listed.alias("parts"), F.sum("length").alias("taken")
         )
-        whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(None).alias("length")))
+        whole = F.array(F.col("parts")[0].withField("length", F.lit(None).cast("long")))
         parts = F.when(F.col("taken") == F.col("size"), whole).otherwise(F.col("parts"))
         drawn = in_epoch.select("key", "offset", F.inline(parts))
         rows, pieces = self._with_pieces(self.documents, drawn)
 
-        def cut(tokens: Column) -> Column:
-            return F.transform(pieces, lambda piece: F.array_join(_tokens_of(piece, tokens), ""))
-
         is_cut = F.exists(pieces, lambda piece: piece["length"].isNotNull())
         spaced_tokens = F.when(is_cut, F.regexp_extract_all("text", F.lit(r"\S+\s*"), 0))
-        part = spare_name(rows, "part")
-        return (
-            rows.withColumn(part, F.explode(let(spaced_tokens, cut)))
-            .withColumn("text", F.coalesce(part, "text"))
-            .select(*map(quoted, self.documents.columns))
+        name, columns = spare_name(rows, "part"), [*map(quoted, self.documents.columns)]
+        part, cut = F.col(name), let(spaced_tokens, lambda tokens: _cut(pieces, tokens, ""))
+        passages = (
+            rows.withColumn(name, F.explode(cut))
+            .withColumn("text", F.coalesce(part.text, "text"))
+            .select(*columns, part.dropFields("text").alias(name))
         )
+        ordered = self._by_shard(passages, part.shard).sortWithinPartitions(name)
+        if place is not None:
+            ordered = ordered.withColumn(place, part.dropFields("offset"))
+        return ordered.drop(name)
+
+    @property
+    def _n_tasks(self) -> int:
+        return min(max(self.n_shards, 1), _MAX_TASKS)
+
+    def _task_of(self, shard: Column) -> Column:
+        return F.floor(shard * self._n_tasks / max(self.n_shards, 1)).cast("int")
+
+    def _by_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
+        return rows.repartitionById(self._n_tasks, self._task_of(shard))
 
     def _with_pieces(self, documents: DataFrame, pieces: DataFrame) -> tuple[DataFrame, Column]:
         """The documents that have ``pieces``, and the column that lists each one's.
@@ -159,7 +187,7 @@ def mix_sources(
     schedule = Schedule(columns["source_size"], goals, block_tokens, shard_blocks, seed)
     slot_schema = ", ".join(f"{name} long" for name in _SLOT_COLUMNS)
     slots = spark.range(schedule.n_shards).mapInArrow(schedule.fill, slot_schema)
-    return Mix(documents, layout, _spans(layout, slots, block_tokens))
+    return Mix(documents, layout, _spans(layout, slots, block_tokens), schedule.n_shards)
 
 
 def share_out(total: Fraction, weights: Sequence[float], limits: Sequence[int]) -> list[Fraction]:
@@ -306,5 +334,12 @@ def _spans(layout: DataFrame, slots: DataFrame, block_tokens: int) -> DataFrame:
     )
 
 
-def _tokens_of(piece: Column, tokens: Column) -> Column:
-    return F.slice(tokens, (piece.start + 1).cast("int"), piece["length"].cast("int"))
+def _cut(pieces: Column, tokens: Column, glue: str) -> Column:
+    """Each piece's place in the mix, and its tokens as ``text``; null if it has no length."""
+
+    def spelt(piece: Column) -> Column:
+        own = F.slice(tokens, (piece.start + 1).cast("int"), piece["length"].cast("int"))
+        place = (piece[name].alias(name) for name in ("shard", "slot", "offset"))
+        return F.struct(*place, F.array_join(own, glue).alias("text"))
+
+    return F.transform(pieces, spelt)

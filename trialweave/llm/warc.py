@@ -1,15 +1,14 @@
 """Writing and reading web archives (WARC), with revisits and with records split into segments.
 
-Compressed archives go through Spark's own file sources. They can thus lie on any file system that
-Spark reaches, and a task that is lost or run twice leaves no partial or doubled file.
+Archives go through Spark's own file sources. They can thus lie on any file system that Spark
+reaches, and a task that is lost or run twice leaves no partial or doubled file.
 """
 
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from string import punctuation
@@ -29,17 +28,17 @@ from trialweave.llm.warc_format import (
     format_record,
     parse_records,
     response_payload,
-    split_stream,
 )
 from trialweave.operators.joins import attach
-from trialweave.sources.filesystem import read_each
+from trialweave.session import session_settings
+from trialweave.sources.filesystem import rename_each
 from trialweave.workspace import materialize
 
 # Segments must leave room for their headers below the 16 MiB that ``_Writer.members`` allows.
 MAX_SEGMENT_BYTES = 8 * 1024 * 1024
 
-# Spark can hand a task an uncompressed file only as one value, so a larger one is opened directly.
-_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# A record can be found only from the end of the one before it, so no file may be split.
+_NEVER_SPLIT = {"spark.sql.files.maxPartitionBytes": "1p", "spark.sql.files.openCostInBytes": "1p"}
 
 _COPIES_PER_STEP = 65_536
 
@@ -96,42 +95,26 @@ def write_archives(
         .write.option("maxRecordsPerFile", records_per_file)
         .text(location, compression="none", lineSep="\0")
     )
-    files, _ = folders.resolve(pages.sparkSession, location)
-    for name in folders.names_in(pages.sparkSession, location):
-        if name.endswith(".txt"):
-            names = name, name.removesuffix(".txt") + ".warc.gz"
-            paths = [folders.resolve(pages.sparkSession, f"{location}/{n}")[1] for n in names]
-            if not files.rename(*paths):
-                raise OSError(f"Could not give {location}/{name} its final name.")
+    _name_as_archives(pages.sparkSession, location)
 
 
 def read_records(spark: SparkSession, location: str) -> DataFrame:
     """The records of all ``.warc.gz`` and ``.warc`` files below ``location``, as they are stored.
 
     The columns are ``file``, ``headers`` (by lower-case name), ``block`` and ``problem``, which is
-    null for a sound record. Files are streamed, so they may be of any size. An uncompressed one
-    over 32 MiB must lie on a share that all executors mount, or in a store that Arrow can open.
+    null for a sound record. Files are streamed, so they may be of any size.
     """
+    return _parse_once(spark, location, lambda records: records)
 
-    def files(pattern: str):
-        return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-
-    # Spark never splits a gzip file, so one task sees all of its pieces, in order.
-    pieces = files("*.warc.gz").text(location, lineSep=BLANK_LINE.decode())
-    pieces = pieces.select("_metadata.file_path", F.col("value").cast("binary"))
-    plain = files("*.warc").format("binaryFile").load(location)
-    return pieces.union(_plain_stretches(plain)).mapInArrow(_parse_files, _RECORDS)
 
+def reassemble(segments: DataFrame) -> DataFrame:
+    """Put records together again from their ``segments``, and add the number of those.
 
-def reassemble(records: DataFrame) -> DataFrame:
-    """Put segmented records together again, and add the number of ``segments`` to every record.
-
-    Only segments are shuffled. Those stored more than once are first reduced to a count, so a group
-    holds no more than one record, but every first segment gives a row. A record that cannot be
-    completed keeps what there is of it, with the ``problem`` ``missing_segment``,
-    ``conflicting_segments`` or ``wrong_total_length``.
+    Segments that are stored more than once are first reduced to a count, so a group holds no more
+    than one record, but every first segment gives a row. A record that cannot be completed keeps
+    what there is of it, with the ``problem`` ``missing_segment``, ``conflicting_segments`` or
+    ``wrong_total_length``.
     """
-    is_segment = _header("segment-number").isNotNull() | _header("type").eqNullSafe("continuation")
     parts, last = F.col("parts"), F.element_at("parts", -1)
     in_sequence = parts.number.eqNullSafe(F.sequence(F.lit(1).cast("long"), F.size(parts)))
     problem = (
@@ -141,7 +124,7 @@ def reassemble(records: DataFrame) -> DataFrame:
     )
     headless = F.create_map(F.lit("warc-record-id"), "origin")
     joined = (
-        _segments_by_origin(records.where(is_segment))
+        _segments_by_origin(segments)
         .withColumn("block", F.concat_ws("", parts.block.cast("array<string>")))
         .withColumn("head", F.explode_outer("heads"))
         .select(
@@ -153,43 +136,34 @@ def reassemble(records: DataFrame) -> DataFrame:
             F.coalesce("head.copies", F.lit(1)).alias("copies"),
         )
     )
-    whole = records.where(~is_segment).withColumn("segments", F.lit(1))
-    return whole.unionByName(_one_row_per_copy(joined))
+    return _one_row_per_copy(joined)
 
 
-def read_archives(spark: SparkSession, location: str) -> DataFrame:
+def read_archives(spark: SparkSession, location: str, *, payloads: bool = True) -> DataFrame:
     """One row per whole record below ``location``, with the payload of each response decoded.
 
     The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``refers_to_record``,
-    ``segments``, ``payload``, ``payload_digest`` (its SHA-256 in hex), ``file`` and ``problem``.
-    Beside those of :func:`reassemble`, a problem may be ``broken_framing`` or ``wrong_digest``.
-    Only responses have a payload; see :func:`resolve_revisits`.
+    ``segments``, ``payload_bytes``, ``payload_digest`` (SHA-256 in hex), ``file``, ``problem`` and,
+    with ``payloads``, the ``payload``. Beside those of :func:`reassemble`, a problem may be
+    ``broken_framing`` or ``wrong_digest``. Only responses have a payload; see
+    :func:`resolve_revisits`.
+
+    Each file is parsed once. Whole records are decoded on the spot, and only segments are shuffled.
     """
-    is_response = (_header("type") == "response") & F.col("problem").isNull()
-    is_http = F.lower(F.col("headers")["content-type"]).startswith("application/http")
-    decoded = map_texts(F.when(is_response & is_http, F.col("block")), _payloads, "binary")
-    payload = F.when(is_http, decoded).when(is_response, F.col("block"))
-    hex_sha256 = F.lit("(?<=^sha256:)[0-9a-f]{64}$")
-    stated = F.regexp_substr(F.lower(_header("payload-digest")), hex_sha256)
-    problem = (
-        F.when(is_response & F.col("payload").isNull(), "broken_framing")
-        .when(stated != F.col("payload_digest"), "wrong_digest")
-        .otherwise(F.col("problem"))
-    )
-    return (
-        reassemble(read_records(spark, location))
-        .withColumn("payload", payload)
-        .withColumn("payload_digest", F.sha2("payload", 256))
-        .select(
-            _header("record-id").alias("record_id"),
-            _header("type").alias("record_type"),
-            _header("page-id").try_cast("long").alias("page_id"),
-            _header("target-uri").alias("url"),
-            _header("refers-to").alias("refers_to_record"),
-            *["segments", "payload", "payload_digest", "file"],
-            problem.alias("problem"),
-        )
-    )
+    is_segment = _header("segment-number").isNotNull() | _header("type").eqNullSafe("continuation")
+    unwanted, segment = [] if payloads else ["payload"], F.col("segment")
+
+    def decode_whole(records: DataFrame) -> DataFrame:
+        set_aside = {
+            "segment": F.when(is_segment, F.struct(*records.columns)),
+            "headers": F.when(~is_segment, F.col("headers")),
+            "segments": F.lit(1),
+        }
+        return _decoded(records.withColumns(set_aside), "segment").drop(*unwanted)
+
+    parsed = _parse_once(spark, location, decode_whole)
+    joined = _decoded(reassemble(parsed.where(segment.isNotNull()).select("segment.*")))
+    return parsed.where(segment.isNull()).drop("segment").unionByName(joined.drop(*unwanted))
 
 
 def resolve_revisits(captures: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -331,17 +305,56 @@ def _header(name: str) -> Column:
     return F.col("headers")[f"warc-{name}"]
 
 
-def _plain_stretches(files: DataFrame) -> DataFrame:
-    """Each small file as one row of path and bytes, and each large one as its pieces in order."""
-    is_small = F.col("length") <= _WHOLE_FILE_BYTES
-    whole = files.where(is_small).select("path", "content")
-    if (large := files.where(~is_small).select("path")).isEmpty():
-        return whole
-    split = partial(split_stream, read_bytes=SLICE_BYTES)
-    failure = F.raise_error(F.concat_ws(" is ", "path", "read_error"))
-    piece = F.when(F.col("read_error").isNull(), F.col("piece")).otherwise(failure)
-    streamed = read_each(large, "path", pa.field("piece", pa.binary()), split)
-    return whole.union(streamed.select("path", piece))
+def _name_as_archives(spark: SparkSession, location: str) -> None:
+    """Give the files that were just written their ending, which Spark's writer cannot choose."""
+    written = spark.read.load(folders.literally(location), "binaryFile", pathGlobFilter="*.txt")
+    moves = written.select("path", F.regexp_replace("path", r"\.txt$", ".warc.gz"))
+    # Tasks hand back only the files of a store that nothing but Spark's own connector reaches.
+    for old, new in rename_each(moves).toLocalIterator():
+        files, path = folders.resolve(spark, old)
+        if not files.rename(path, folders.resolve(spark, new)[1]):
+            raise OSError(f"Could not give {old} its final name.")
+
+
+def _parse_once(
+    spark: SparkSession, location: str, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store what is to ``keep`` of the records. One task sees all pieces of a file, in order."""
+    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+    pieces = files.text(location, lineSep=BLANK_LINE.decode())
+    pieces = pieces.select("_metadata.file_path", F.col("value").cast("binary"))
+    with session_settings(spark, _NEVER_SPLIT):
+        return materialize(keep(pieces.mapInArrow(_parse_files, _RECORDS)))
+
+
+def _decoded(records: DataFrame, *more: str) -> DataFrame:
+    is_response = (_header("type") == "response") & F.col("problem").isNull()
+    is_http = F.lower(F.col("headers")["content-type"]).startswith("application/http")
+    decoded = map_texts(F.when(is_response & is_http, F.col("block")), _payloads, "binary")
+    payload = F.when(is_http, decoded).when(is_response, F.col("block"))
+    hex_sha256 = F.lit("(?<=^sha256:)[0-9a-f]{64}$")
+    stated = F.regexp_substr(F.lower(_header("payload-digest")), hex_sha256)
+    problem = (
+        F.when(is_response & F.col("payload").isNull(), "broken_framing")
+        .when(stated != F.col("payload_digest"), "wrong_digest")
+        .otherwise(F.col("problem"))
+    )
+    return (
+        records.withColumn("payload", payload)
+        .withColumn("payload_digest", F.sha2("payload", 256))
+        .select(
+            _header("record-id").alias("record_id"),
+            _header("type").alias("record_type"),
+            _header("page-id").try_cast("long").alias("page_id"),
+            _header("target-uri").alias("url"),
+            _header("refers-to").alias("refers_to_record"),
+            "segments",
+            F.length("payload").cast("long").alias("payload_bytes"),
+            *["payload_digest", "file"],
+            problem.alias("problem"),
+            *["payload", *more],
+        )
+    )
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -351,9 +364,8 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (batch[part] for batch in batches for part in slices(batch[1]))
     rows = (row for part in parts for row in zip(part[0].to_pylist(), part[1].to_pylist()))
     held, held_bytes = [], 0
-    for file, stretches in groupby(rows, itemgetter(0)):
-        pieces = (piece for _, stretch in stretches for piece in stretch.split(BLANK_LINE))
-        for headers, block, problem in parse_records(pieces):
+    for file, pieces in groupby(rows, itemgetter(0)):
+        for headers, block, problem in parse_records(piece for _, piece in pieces):
             held.append((file, list(headers.items()), block, problem))
             held_bytes += len(block) + 100 * (1 + len(headers))
             if held_bytes > SLICE_BYTES:

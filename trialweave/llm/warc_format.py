@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterable, Iterator, Mapping
-from typing import BinaryIO
 
 BLANK_LINE = b"\r\n\r\n"
 
@@ -25,15 +24,6 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([head.encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def split_stream(file: BinaryIO, read_bytes: int) -> Iterator[bytes]:
-    """The file split at ``BLANK_LINE``, of which little more than one piece is held at a time."""
-    rest = b""
-    while block := file.read(max(read_bytes, len(rest))):
-        *pieces, rest = (rest + block).split(BLANK_LINE)
-        yield from pieces
-    yield rest
-
-
 def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
     """The headers, block and problem of each record of a file that was split at ``BLANK_LINE``.
 
