@@ -10,6 +10,8 @@ from tests.llm.support import ODD_TEXTS, by_id, numbered, prose
 from trialweave.llm.boundaries import WordCounter, load_model
 from trialweave.llm.token_counts import count_tokens
 
+pytestmark = pytest.mark.usefixtures("tokenizer_folder")
+
 PARTS = [*ODD_TEXTS[1:], *" " * 9, "  ", "\n", "'s", "'", "ll", "42", "▁", "漢", "<|endoftext|>"]
 
 

@@ -1,6 +1,7 @@
 """Quality rules. The junk is made up for the tests."""
 
 import random
+from statistics import fmean, pvariance
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import rows_of, sample_tables
+from tests.support import bag, rows_of, sample_tables
 from trialweave.llm import jobs, sql
 from trialweave.llm.quality import BetaPrior, drop_low_quality, failed_rules, judge_quality, measure
 
@@ -76,6 +77,31 @@ def test_a_spam_domain_loses_its_clean_pages_but_a_small_unlucky_one_does_not(sp
     assert rates[None] is None
 
 
+def test_verdicts_match_a_plain_empirical_bayes_fit(spark):
+    draw, texts = random.Random(0), {None: prose(1), "capitals": prose(1).upper(), "too_short": "a"}
+    domains = {
+        f"site{n}": draw.choices(list(texts), [draw.random() ** 2 for _ in texts], k=1 + n % 25)
+        for n in range(60)
+    }
+    rejected, shrunk = set(), {}
+    limits = {("capitals",): 0.6, ("too_short",): 0.6, ("capitals", "too_short"): 0.7}
+    for rules, limit in limits.items():
+        seen = {name: fmean(kind in rules for kind in kinds) for name, kinds in domains.items()}
+        mean, variance = fmean(seen.values()), pvariance(seen.values())
+        inverse_size = fmean(1 / len(kinds) for kinds in domains.values())
+        correlation = (variance / (mean * (1 - mean)) - inverse_size) / (1 - inverse_size)
+        for name, kinds in domains.items():
+            trust = len(kinds) / (len(kinds) + max(1 / correlation - 1, 2))
+            shrunk[name] = trust * seen[name] + (1 - trust) * mean
+        rejected |= {name for name in domains if min(seen[name], shrunk[name]) > limit}
+
+    rows = [(name, texts[kind]) for name, kinds in domains.items() for kind in kinds]
+    judged = judge_quality(frame(spark, rows, "source string, text string"))
+    expected = [(name, text == texts[None] and name not in rejected) for name, text in rows]
+    assert rows_of(judged, "source", "quality.kept") == bag(expected) and len(rejected) > 9
+    assert by_id(judged, "quality.domain_failure_rate") == pytest.approx(shrunk)
+
+
 def test_the_prior_is_recovered_from_simulated_domains():
     draw = np.random.default_rng(1)
     sizes = draw.integers(1, 200, 50_000)

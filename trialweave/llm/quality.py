@@ -89,8 +89,9 @@ def judge_quality(
     Repeated rows each count and get equal verdicts. An empty table stays empty. Columns of any
     name pass through, nulls included; one named ``into`` is replaced.
 
-    The texts are measured once. They are shuffled only if the table of domains is too large for
-    Spark to broadcast, and then adaptive execution splits a hot domain.
+    Each text is measured once and whole, however long, by the task that reads it. Texts are
+    shuffled only if the table of domains is too large for Spark to broadcast, and then adaptive
+    execution splits a hot domain.
     """
     key, own, shared = (spare_name(documents, name) for name in ("domain", "own", "shared"))
     findings = let(measure(text), lambda m: m.withField("failed_rules", failed_rules(m, rules)))

@@ -63,7 +63,8 @@ def near_duplicate_groups(
 
     Null and empty texts have fingerprint 0 and are linked like any others. Repeated rows each get
     a row. A null id links documents too, and names a component only if it has no other. An empty
-    table stays empty. Further columns are ignored.
+    table stays empty. Further columns are ignored. A long text is hashed whole by the task that
+    reads it, and only its fingerprint goes further.
     """
     prints = _fingerprints(documents, F.col("doc_id"), shingle_words)
     firsts = _first_of_groups(prints, max_distance, cell_size)
