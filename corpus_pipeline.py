@@ -2,7 +2,8 @@
 
 Each stage takes the session, all that the stage before it kept, and the folder of tables. All but
 the last return the columns that they were given, whatever their names. Any column may hold nulls,
-rows may repeat, and an empty table stays empty.
+rows may repeat, and an empty table stays empty. A text of any length is judged whole, by the one
+task that holds it. Ties are broken by id and then by a hash of the text, so reruns agree.
 """
 
 import argparse
@@ -35,7 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out the sources to their weights.
+    """Repeat and thin out the sources to their weights, and lay the rows out shard by shard.
 
     A document appears once for each epoch that takes all of it, and otherwise as the passages
     that were drawn, under its own id. One without words is never drawn.
