@@ -74,3 +74,11 @@ def test_mistakes_are_explained(capsys, command, complaint):
     with pytest.raises(SystemExit):
         cli.main(command.split())
     assert complaint in capsys.readouterr().err
+
+
+def test_expired_lists_old_versions_and_leaves_them(tmp_path, capsys):
+    for month in range(1, 5):
+        write_file(tmp_path / f"version_number={month}" / "_SUCCESS", "", datetime(2024, month, 1))
+    cli.main(["expired", str(tmp_path), "--keep-versions", "3"])
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/version_number=1"]
+    assert len(list(tmp_path.iterdir())) == 4

@@ -9,8 +9,11 @@ from pyspark.errors import StreamingQueryException
 from tests.hostile import hostile_tables
 from tests.support import bag, rows_of, write_rows, write_tables
 from trialweave.cli import STREAM_JOBS
+from trialweave.operators.sizing import input_bytes
 from trialweave.session import session_settings
-from trialweave.sinks.versioned import KeyedTable
+from trialweave.sinks import keyed
+from trialweave.sinks.keyed import KeyedTable
+from trialweave.sinks.retention import Retention
 from trialweave.sources.tables import read_table
 from trialweave.streaming import jobs
 from trialweave.streaming.landing import accepted_readings, quarantined_input
@@ -57,6 +60,33 @@ def test_a_scan_is_queued_once_and_no_batch_parses_the_inventory(spark, tmp_path
     assert not any(tables in file for file in queue.prepare(queue.read(), None).inputFiles())
 
 
+def test_what_a_batch_reads_does_not_grow_with_the_queues_history(spark, tmp_path, monkeypatch):
+    def measured(table, through, near):
+        rows = read_layers(table, through, near)
+        read[through] = max(read.get(through, 0), len(rows.inputFiles()) and input_bytes(rows))
+        return rows
+
+    def scan(number):
+        time = datetime(2020, 1, 1) + timedelta(minutes=number)
+        return {"barcode": f"{number * 7919 % 100_003}", "scan_date": time, "file_path": "lib/a"}
+
+    read, read_layers = {}, KeyedTable.read_layers
+    monkeypatch.setattr(KeyedTable, "read_layers", measured)
+    monkeypatch.setattr(keyed, "RANGE_BYTES", 10_000)
+    # Two small batches, each repeating the last scans, follow a short and a ten times longer past.
+    batches = [range(3000), range(2990, 3010), range(3010, 30_000), range(29_990, 30_010)]
+    tables = write_tables(tmp_path / "tables")
+    for number, batch in enumerate(batches):
+        write_rows(tmp_path / "in" / "slides" / f"{number}.parquet", "slides", map(scan, batch))
+        folders = f"{tmp_path}/in", f"{tmp_path}/out"
+        queue = jobs.stream_unseen_scans(spark, *folders, tables=tables, prefix="lib")
+        queue.start(retention=Retention()).awaitTermination()
+
+    assert queue.read().count() == queue.read().distinct().count() == 30_010
+    assert 0 < read[3] < 3 * read[1] and read[3] < input_bytes(queue.read()) / 10
+    assert len(list(tmp_path.glob("out/table/index/*"))) == 2
+
+
 def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, tmp_path, monkeypatch):
     def deliver(visit_id, day, name):
         visit = {"visit_id": visit_id, "patient_rec_id": 1, "visit_date": day, "visit_name": name}

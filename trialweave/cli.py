@@ -1,4 +1,4 @@
-"""The command line: ``trialweave list | run | stream | crawl | extract``."""
+"""The command line: ``trialweave list | run | stream | crawl | extract | expired``."""
 
 import argparse
 import inspect
@@ -21,6 +21,9 @@ from trialweave.plans.specimens import jobs as specimens
 from trialweave.plans.subjects import jobs as subjects
 from trialweave.session import build_session
 from trialweave.sinks.exports import export_csv
+from trialweave.sinks.keyed import RangeIndex
+from trialweave.sinks.retention import Retention
+from trialweave.sinks.versioned import VersionedTable
 from trialweave.sources.database import Database
 from trialweave.sources.filesystem import crawl
 from trialweave.streaming import jobs as streams
@@ -69,7 +72,8 @@ def _run(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     job, spark = STREAM_JOBS[options.job], build_session(options.master)
     stream = job(spark, options.arrivals, options.location, **options.parameters)
-    stream.start(every=options.every).awaitTermination()
+    retention = Retention.keeping(options.keep_versions, options.keep_minutes)
+    stream.start(every=options.every, retention=retention).awaitTermination()
 
 
 def _crawl(options: argparse.Namespace) -> None:
@@ -85,6 +89,14 @@ def _extract(options: argparse.Namespace) -> None:
     _deliver(rows, options)
 
 
+def _expired(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    retention = Retention(options.keep_versions, options.keep_minutes)
+    for kind in (VersionedTable, RangeIndex):
+        for folder in kind(spark, options.table).expired(retention):
+            print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trialweave")
     commands = parser.add_subparsers(required=True)
@@ -114,7 +126,16 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--split-by", required=True, help="a number or date column of the result")
     extract.add_argument("--slices", type=int, default=8, help="the number of connections")
 
-    for command in (run, stream, tree, extract):
+    expired = commands.add_parser("expired", help="list the folders that a table no longer needs")
+    expired.set_defaults(command=_expired, keep_versions=2)
+    expired.add_argument("table", help="the folder of a table that lives across runs")
+
+    for command in (stream, expired):
+        command.add_argument("--keep-versions", type=int, help="how many versions stay, at least 2")
+        command.add_argument(
+            "--keep-minutes", type=float, default=60, help="how long a superseded version stays"
+        )
+    for command in (run, stream, tree, extract, expired):
         command.add_argument("--master", help="the Spark master, such as 'local[8]'")
     for command in (run, tree, extract):
         command.add_argument(

@@ -1,9 +1,20 @@
 """Output folders, reached through the same file system that Spark writes them with."""
 
+import re
+import uuid
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file's size in bytes, and when it was ``modified``, in seconds."""
+
+    size: int
+    modified: float
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     files, path = resolve(spark, location)
@@ -18,6 +29,45 @@ def names_in(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(path)]
 
 
+def find(spark: SparkSession, location: str, pattern: str) -> dict[str, Entry]:
+    """The files and folders below ``location`` whose relative path fits a glob ``pattern``."""
+    files, path = resolve(spark, f"{literally(location)}/{pattern}")
+    depth = pattern.count("/") + 1
+    return {
+        "/".join(entry.getPath().toString().split("/")[-depth:]): Entry(
+            entry.getLen(), entry.getModificationTime() / 1000
+        )
+        for entry in files.globStatus(path) or ()
+    }
+
+
+def literally(location: str) -> str:
+    """A location spelt so that none of its characters is taken for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    files, path = resolve(spark, location)
+    stream = files.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a new small file, which appears whole or not at all."""
+    files, draft = resolve(spark, f"{location}.{uuid.uuid4().hex}.draft")
+    stream = files.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not files.rename(draft, resolve(spark, location)[1]):
+        raise OSError(f"Could not make {location}")
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a location, and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from trialweave.operators.joins import attach
 from trialweave.operators.reshape import stack
 from trialweave.plans.lab.containers import SPECIMEN
-from trialweave.sinks.versioned import KeyedTable, VersionedTable
+from trialweave.sinks.keyed import KeyedTable
+from trialweave.sinks.retention import Retention
+from trialweave.sinks.versioned import VersionedTable
 from trialweave.sources import vendor_files
 from trialweave.sources.tables import SCHEMAS
 from trialweave.sources.vendor_files import FILE, FILE_ORDER
@@ -60,14 +62,19 @@ class ContainerRegister:
 
     A ledger lists the files merged so far. It is written last and decides which versions of the
     containers and of the quarantine count, so a merge that stops halfway is simply done again.
+
+    The containers are stored in ranges of study and specimen, and a merge reads only the ranges of
+    the studies that sent a file. ``retention`` does not apply to the quarantine, which only grows.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._containers = KeyedTable(spark, f"{location}/containers", _CONTAINER_SCHEMA, SPECIMEN)
+    def __init__(self, spark: SparkSession, location: str, retention: Retention | None = None):
+        self._containers = KeyedTable(
+            spark, f"{location}/containers", _CONTAINER_SCHEMA, SPECIMEN, retention=retention
+        )
         self._quarantine = VersionedTable(
             spark, f"{location}/quarantine", SCHEMAS["lab_containers"]
         )
-        self._ledger = VersionedTable(spark, f"{location}/merged_files", _LEDGER_SCHEMA)
+        self._ledger = VersionedTable(spark, f"{location}/merged_files", _LEDGER_SCHEMA, retention)
 
     def merge(self, lab_rows: DataFrame, files: DataFrame | None = None) -> None:
         """Upsert the raw rows of those ``files``, by default all, that are not merged yet.
@@ -81,7 +88,8 @@ class ContainerRegister:
         if new_files.isEmpty():
             return
         delivered = vendor_files.rows_of(lab_rows, new_files)
-        affected = attach(self._containers.read(committed), new_files, ["study_id"], "left_semi")
+        nearby = self._containers.read_layers(committed, near=new_files)
+        affected = attach(nearby, new_files, ["study_id"], "left_semi")
         self._containers.upsert(_merge_containers(affected, delivered), committed + 1)
         without_id = delivered.where(vendor_files.raw_specimen_id().isNull())
         self._quarantine.write(without_id, committed + 1)
@@ -105,11 +113,15 @@ class ContainerRegister:
 
     def quarantine(self) -> DataFrame:
         """The merged files' rows that have no specimen id, as delivered."""
-        return self._quarantine.read_versions(list(self._ledger.versions())).drop("version_number")
+        committed = range(1, self._ledger.latest_version() + 1)
+        return self._quarantine.read_versions(committed).drop("version_number")
 
 
 def _merge_containers(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The new state of every container that the delivered rows mention."""
+    """The new state of every container that the delivered rows mention.
+
+    ``stored`` may hold earlier states of a container beside its last, which sums them up.
+    """
     reports = (
         vendor_files.clean_containers(delivered)
         .dropna(subset="specimen_id")
@@ -120,7 +132,6 @@ def _merge_containers(stored: DataFrame, delivered: DataFrame) -> DataFrame:
             F.struct(*FILE_ORDER).alias("first"),
             F.struct(*FILE_ORDER).alias("last"),
             "report.*",
-            F.lit(1).alias("files_seen"),
             F.lit(True).alias("is_new"),
         )
     )
@@ -130,7 +141,7 @@ def _merge_containers(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .agg(
             F.min("first").alias("first"),
             F.max(F.struct("last", "specimen_status", "receipt_date")).alias("latest"),
-            F.sum("files_seen").alias("files_seen"),
+            (F.zeroifnull(F.max("files_seen")) + F.count("is_new")).alias("files_seen"),
             F.bool_or("is_new").alias("is_new"),
         )
         .where("is_new")

@@ -13,6 +13,7 @@ from trialweave.plans.lab import containers, history, publishing, quality, rejec
 from trialweave.plans.subjects.roster import enrolled_subjects
 from trialweave.settings import ACTIVE_STUDIES, RUN_DATE, TRAINING_CUTOFF
 from trialweave.sinks.exports import StudyExtracts
+from trialweave.sinks.retention import Retention
 from trialweave.sources.tables import read_table, read_tables
 from trialweave.sources.vendor_files import (
     LAB_LAYOUT,
@@ -74,15 +75,17 @@ def lab_snapshot_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lab_container_upsert(
-    spark: SparkSession, tables: str, *, output: str | None = None
+    spark: SparkSession, tables: str, *, output: str | None = None, keep_versions: int | None = None
 ) -> DataFrame:
     """Merge successive lab files into a stored table of containers, marking the withdrawn ones.
 
     The studies' first files are committed first, then those between, then the current ones, so
-    a backfill that stops resumes where it was. Files that ``output`` already has are skipped.
+    a backfill that stops resumes where it was. Files that ``output`` already has are skipped. With
+    ``keep_versions``, older versions that this application wrote are removed.
     """
     rows = read_table(spark, tables, "lab_containers")
-    register = history.ContainerRegister(spark, output or new_folder(spark, "containers"))
+    location = output or new_folder(spark, "containers")
+    register = history.ContainerRegister(spark, location, Retention.keeping(keep_versions))
     files = materialize(files_of(rows))
     for delivery in (first_files(files), files.subtract(current_files(files)), files):
         register.merge(rows, delivery)

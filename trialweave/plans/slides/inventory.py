@@ -17,6 +17,7 @@ from trialweave.operators.ranking import latest_per_key
 from trialweave.operators.reshape import stack
 from trialweave.plans.slides import share
 from trialweave.plans.slides.scans import describe_scans, last_booked
+from trialweave.sinks.retention import Retention
 from trialweave.sinks.versioned import VersionedTable
 from trialweave.sources.delimited import read_string_table
 from trialweave.sources.slide_images import with_magnification
@@ -150,10 +151,10 @@ def audit_sheet(sheet: DataFrame, scans: DataFrame, files: DataFrame, mount: str
 class SlideInventory:
     """The stored inventory. Every refresh makes a new version, so a stop harms no reader."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, retention: Retention | None = None):
         self._location = location
-        self._slides = VersionedTable(spark, f"{location}/slides")
-        self._intake = VersionedTable(spark, f"{location}/intake")
+        self._slides = VersionedTable(spark, f"{location}/slides", retention=retention)
+        self._intake = VersionedTable(spark, f"{location}/intake", retention=retention)
 
     def exists(self) -> bool:
         """Whether there is a complete version."""

@@ -2,42 +2,50 @@
 
 A job cannot safely overwrite the files that it is reading, so every write goes to a new numbered
 folder, which counts only once Spark has marked it as complete. There must be one writer at a time.
-Complete versions are never removed; expire old ones with the storage's own retention rules.
+Old versions stay unless the table is given a :class:`~trialweave.sinks.retention.Retention`.
 """
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import islice, takewhile
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialweave import folders
-from trialweave.operators.ranking import latest_per_key
-from trialweave.operators.reshape import stack
+from trialweave.sinks.retention import Retention, claim, remove_if_made_here
 
 
 class VersionedTable:
-    """A table with one folder ``version_number=N`` per version."""
+    """A table with one folder ``version_number=N`` per version.
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None):
+    With a ``retention``, each write removes the expired versions that this application wrote.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str | None = None,
+        retention: Retention | None = None,
+    ):
         self._spark = spark
         self._location = location.rstrip("/")
         self._schema = schema
+        self._retention = retention
 
-    def versions(self, through: int | None = None) -> Iterator[int]:
-        """The numbers of the complete versions up to ``through``, newest first."""
+    def versions(self) -> Iterator[int]:
+        """The numbers of the complete versions, newest first."""
         names = folders.names_in(self._spark, self._location)
         matches = (re.fullmatch(r"version_number=(\d+)", name) for name in names)
         for version in sorted((int(match[1]) for match in matches if match), reverse=True):
-            in_range = through is None or version <= through
-            if in_range and folders.exists(self._spark, f"{self._folder(version)}/_SUCCESS"):
+            if folders.exists(self._spark, f"{self._folder(version)}/_SUCCESS"):
                 yield version
 
-    def latest_version(self, through: int | None = None) -> int:
+    def latest_version(self) -> int:
         """The number of the newest complete version, or 0 if there is none."""
-        return next(self.versions(through), 0)
+        return next(self.versions(), 0)
 
     def read(self) -> DataFrame:
         """The newest complete version."""
@@ -61,67 +69,32 @@ class VersionedTable:
     ) -> int:
         """Store ``rows`` as ``version``, by default the next, replacing an unfinished attempt."""
         version = version or self.latest_version() + 1
+        if self._retention:
+            claim(self._spark, self._folder(version))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(self._folder(version), mode="overwrite")
+        if self._retention:
+            remove_if_made_here(self._spark, self.expired(self._retention))
         return version
 
+    def expired(self, retention: Retention) -> list[str]:
+        """The folders of the versions that ``retention`` does not keep, whoever wrote them."""
+        markers = folders.find(self._spark, self._location, "version_number=*/_SUCCESS")
+        times = {int(re.search(r"\d+", name)[0]): file.modified for name, file in markers.items()}
+        oldest = retention.oldest_kept(times)
+        return [self._folder(version) for version in sorted(times) if version < oldest]
+
     def _folder(self, version: int) -> str:
         return f"{self._location}/version_number={version}"
 
 
-def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(
+    rows: DataFrame,
+    location: str,
+    partition_by: Sequence[str] = (),
+    retention: Retention | None = None,
+) -> DataFrame:
     """Make ``rows`` the newest version of the table at ``location`` and return a scan of it."""
-    table = VersionedTable(rows.sparkSession, location, rows.schema)
+    table = VersionedTable(rows.sparkSession, location, rows.schema, retention)
     table.write(rows, partition_by=partition_by)
     return table.read()
-
-
-class KeyedTable:
-    """A table with one row per key, where an upsert writes only the rows that changed.
-
-    Reading lays the change sets over the last snapshot. After ``max_change_sets`` of them the next
-    upsert writes a new snapshot, which keeps reads short. A row replaces the stored one of its key
-    unless that has greater values in the columns ``order``.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        order: Sequence[str] = (),
-        max_change_sets: int = 16,
-    ):
-        self._keys = keys
-        self._order = [*order, "version_number"]
-        self._max_change_sets = max_change_sets
-        self._snapshots = VersionedTable(spark, f"{location}/snapshots", schema)
-        self._changes = VersionedTable(spark, f"{location}/changes", schema)
-
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace ``rows``, one per key, as ``version``. A version may be done again."""
-        snapshots, change_sets = self._layers(version - 1)
-        if len(change_sets) < self._max_change_sets:
-            self._changes.write(rows, version)
-        else:
-            newest = rows.withColumn("version_number", F.lit(version))
-            self._snapshots.write(self._overlay(snapshots, change_sets, newest), version)
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after the version ``through``."""
-        return self._overlay(*self._layers(through))
-
-    def _layers(self, through: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the change sets after it."""
-        snapshot = self._snapshots.latest_version(through)
-        later = takewhile(lambda version: version > snapshot, self._changes.versions(through))
-        return [snapshot] if snapshot else [], list(later)
-
-    def _overlay(self, snapshots: list[int], change_sets: list[int], *more: DataFrame) -> DataFrame:
-        layers = stack(
-            self._snapshots.read_versions(snapshots),
-            self._changes.read_versions(change_sets),
-            *more,
-        )
-        return latest_per_key(layers, self._keys, self._order).drop("version_number")

@@ -6,12 +6,14 @@ that aggregate keep one entry of state per key, in RocksDB: on disk and not on t
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trialweave.session import session_settings
-from trialweave.sinks.versioned import KeyedTable
+from trialweave.sinks.keyed import KeyedTable
+from trialweave.sinks.retention import Retention
 from trialweave.sources.tables import SCHEMAS
 
 STATE_SETTINGS = {
@@ -23,6 +25,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Gives the stored rows that lie in the same key ranges as some rows, replaced ones included.
+Lookup = Callable[[DataFrame], DataFrame]
+
 
 def read_arrivals(
     spark: SparkSession, arrivals: str, table: str, files_per_batch: int
@@ -32,7 +37,7 @@ def read_arrivals(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{arrivals}/{table}")
 
 
-def _as_it_is(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _as_it_is(batch: DataFrame, stored: Lookup | None) -> DataFrame:
     return batch
 
 
@@ -42,7 +47,9 @@ class StoredStream:
 
     With ``keys``, each batch is upserted into a :class:`KeyedTable` with this ``order``. Either
     ``rows`` is an aggregate by those keys, or ``prepare`` makes one row per key from a batch and
-    the table before it. That runs as a batch query, in which adaptive execution splits hot keys.
+    a lookup in the table before it. That runs as a batch query, in which adaptive execution splits
+    hot keys.
+
     Without ``keys``, each batch appends its rows, into one folder per value of ``partition_by``.
     Either way a batch that is done again after a stop takes the place of its first attempt.
     """
@@ -51,21 +58,26 @@ class StoredStream:
     location: str
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
-    prepare: Callable[[DataFrame, DataFrame | None], DataFrame] = _as_it_is
+    prepare: Callable[[DataFrame, Lookup | None], DataFrame] = _as_it_is
     partition_by: Sequence[str] = ()
 
     def start(
-        self, *, every: str | None = None, state_partitions: int | None = None
+        self,
+        *,
+        every: str | None = None,
+        state_partitions: int | None = None,
+        retention: Retention | None = None,
     ) -> StreamingQuery:
         """Process what has arrived and stop or, given an interval such as ``5 minutes``, go on.
 
         ``state_partitions`` defaults to the session's shuffle partitions. The first run fixes it.
+        With a ``retention``, a stream with keys removes the versions it wrote as they expire.
         """
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         settings = dict(STATE_SETTINGS)
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        writer = self._writer().option("checkpointLocation", f"{self.location}/progress")
+        writer = self._writer(retention).option("checkpointLocation", f"{self.location}/progress")
         with session_settings(self.rows.sparkSession, settings):
             return writer.trigger(**trigger).start()
 
@@ -81,18 +93,19 @@ class StoredStream:
         reader = self.rows.sparkSession.read.schema(self.rows.schema)
         return reader.parquet(f"{self.location}/table")
 
-    def _keyed_table(self) -> KeyedTable:
+    def _keyed_table(self, retention: Retention | None = None) -> KeyedTable:
         spark = self.rows.sparkSession
         schema = self.prepare(spark.createDataFrame([], self.rows.schema).limit(0), None).schema
-        return KeyedTable(spark, f"{self.location}/table", schema, self.keys, self.order)
+        location = f"{self.location}/table"
+        return KeyedTable(spark, location, schema, self.keys, self.order, retention=retention)
 
-    def _writer(self) -> DataStreamWriter:
+    def _writer(self, retention: Retention | None) -> DataStreamWriter:
         writer = self.rows.writeStream
         if self.keys:
-            table = self._keyed_table()
+            table = self._keyed_table(retention)
 
             def store(rows: DataFrame, batch: int) -> None:
-                table.upsert(self.prepare(rows, table.read(through=batch)), version=batch + 1)
+                table.upsert(self.prepare(rows, partial(table.read_layers, batch)), batch + 1)
 
             return writer.outputMode("update").foreachBatch(store)
         writer = writer.format("parquet").option("path", f"{self.location}/table")

@@ -1,6 +1,8 @@
 """Streams of slide scans."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from trialweave.operators.ranking import latest_per_key
 from trialweave.operators.reshape import stack
 from trialweave.plans.slides.scans import library_scans
 from trialweave.plans.slides.share import images_by_scan_path
-from trialweave.streaming.runner import StoredStream
-from trialweave.workspace import materialize
+from trialweave.sinks.keyed import KeyedTable
+from trialweave.streaming.runner import Lookup, StoredStream
+from trialweave.workspace import new_folder
 
 # How long after its scan an image may be written.
 MAX_FILE_DELAY = timedelta(days=1)
@@ -36,13 +39,17 @@ def daily_scans(scans: DataFrame, location: str) -> StoredStream:
 def newest_scans(
     scans: DataFrame, files: DataFrame, location: str, prefix: str, mount: str
 ) -> StoredStream:
-    """Keep each slide's newest scan that has an image among the fixed ``files``, with its size."""
-    sizes = materialize(images_by_scan_path(files, mount).select("file_path", "size_bytes"))
+    """Keep each slide's newest scan that has an image among the fixed ``files``, with its size.
+
+    A batch reads only the ranges of its paths, and adds only to the ranges of its barcodes.
+    """
+    images = images_by_scan_path(files, mount).select("file_path", "size_bytes")
+    sizes = _stored_by_range(images, ["file_path"])
     shown, order = ["barcode", "slide_id", "scan_date", "file_path"], ["scan_date", "slide_id"]
 
-    def newest(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    def newest(batch: DataFrame, stored: Lookup | None) -> DataFrame:
         on_each_path = latest_per_key(batch, ["barcode", "file_path"], order)
-        imaged = attach(on_each_path, sizes, ["file_path"], "inner")
+        imaged = attach(on_each_path, sizes(batch), ["file_path"], "inner")
         return latest_per_key(imaged, ["barcode"], order)
 
     library = library_scans(scans, prefix).select(*shown)
@@ -52,16 +59,20 @@ def newest_scans(
 def unseen_scan_queue(
     scans: DataFrame, stored: DataFrame, location: str, prefix: str
 ) -> StoredStream:
-    """Queue, once each, the barcodes and scan times that the typed inventory ``stored`` lacks."""
-    scan = ["barcode", "scan_date"]
-    known = materialize(stored.select(*scan).dropna().distinct())
+    """Queue, once each, the barcodes and scan times that the typed inventory ``stored`` lacks.
+
+    The inventory and the queue are kept in ranges of scan time. A batch reads only the ranges of
+    its own scans, so its cost does not grow with their history.
+    """
+    scan, by_time = ["barcode", "scan_date"], ["scan_date", "barcode"]
+    known = _stored_by_range(stored.select(*scan).dropna().distinct(), by_time)
 
-    def unseen(batch: DataFrame, queued: DataFrame | None) -> DataFrame:
-        seen = known if queued is None else stack(known, queued)
+    def unseen(batch: DataFrame, queued: Lookup | None) -> DataFrame:
+        seen = known(batch) if queued is None else stack(known(batch), queued(batch))
         return batch.distinct().join(seen, scan, "left_anti")
 
     timed = library_scans(scans, prefix).select(*scan).dropna()
-    return StoredStream(timed, location, keys=scan, prepare=unseen)
+    return StoredStream(timed, location, keys=by_time, prepare=unseen)
 
 
 def scan_file_pairs(
@@ -100,6 +111,14 @@ def scan_file_pairs(
     return StoredStream(pairs, location)
 
 
+def _stored_by_range(rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    """Store a fixed table with one row per key, for the batches to look things up in."""
+    spark = rows.sparkSession
+    table = KeyedTable(spark, new_folder(spark, "lookup"), rows.schema, keys)
+    table.upsert(rows, version=1)
+    return partial(table.read_layers, 1)
+
+
 def _midnight(time: Column) -> Column:
     """The start of a time's day as an instant, the only type that can carry a watermark."""
     return time.cast("date").cast("timestamp")
