@@ -4,18 +4,29 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialweave import folders
+from trialweave.operators.ranges import deal_in_order
+from trialweave.operators.sizing import input_bytes
 from trialweave.sources.delimited import CSV_DIALECT
+from trialweave.workspace import materialize, temporary_steps
 
 # Times are exported as date text, so that they read back like any vendor's.
 _CSV_OPTIONS = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "multiLine": "true"}
 
 _EXPORTED_NAME = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
+# Spark's folder name for an empty or null value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+# The least and the most compressed input for a task that sorts and writes part of an extract.
+_STORED_BYTES_PER_WRITER = (256 * 1024, 32 * 1024 * 1024)
+_MAX_WRITERS = 20_000
+
 
 def export_csv(rows: DataFrame, location: str) -> None:
     """Replace the folder ``location`` with the rows as CSV files, each with a header.
@@ -47,21 +58,19 @@ class StudyExtracts:
         self._options = _CSV_OPTIONS if file_format == "csv" else {}
 
     def unpublished(self, rows: DataFrame) -> DataFrame:
-        """The rows whose study has no extract yet."""
-        if not folders.exists(self._spark, self._location):
+        """The rows whose study has no extract yet. Only the names of folders are read."""
+        names = list(folders.find(self._spark, self._location, "extract_study=*/spelling=*"))
+        if not names:
             return rows
-        published = self.read("study_id string").select("study_id")
-        return rows.join(published.distinct(), "study_id", "left_anti")
+        published = self._spark.createDataFrame(pa.table({"_folder": names}))
+        return rows.join(published, _folder() == F.col("_folder"), "left_anti")
 
     def publish(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Replace the extracts of the studies that occur in ``rows`` and leave all others alone.
 
         Each file is sorted by ``order``.
         """
-        address = {
-            "extract_study": F.url_encode(F.lower("study_id")),
-            "spelling": F.url_encode("study_id"),
-        }
+        address = _address()
         (
             rows.withColumns(address)
             .sortWithinPartitions(*address, *order)
@@ -72,10 +81,18 @@ class StudyExtracts:
         )
 
     def read(self, schema: StructType | str, study_ids: Sequence[str] | None = None) -> DataFrame:
-        """The published rows of some or all studies, with the ``extract_study`` in front."""
+        """The published rows of some or all studies, with the ``extract_study`` in front.
+
+        The folders of studies that were not asked for are neither listed nor opened.
+        """
         # Naming some other text as null keeps a quoted empty text in a CSV file from being one.
         reader = self._spark.read.options(nullValue="\0\0", **self._options)
-        rows = reader.load(self._location, self._format, schema, recursiveFileLookup=True)
+        wanted = [self._location] if study_ids is None else self._folders_of(study_ids)
+        present = (path for path in wanted if folders.exists(self._spark, path))
+        if paths := list(map(folders.literally, present)):
+            rows = reader.load(paths, self._format, schema, recursiveFileLookup=True)
+        else:
+            rows = self._spark.createDataFrame([], schema).limit(0)
         if study_ids is not None:
             rows = rows.where(F.col("study_id").isin(list(study_ids)))
         return rows.select(F.lower("study_id").alias("extract_study"), "*")
@@ -85,7 +102,37 @@ class StudyExtracts:
     ) -> DataFrame:
         """Publish ``rows`` so that a study's files follow each other in order, and read them back.
 
-        ``order`` starts with the study id. A large study is sorted and written by many tasks.
+        ``order`` starts with the study id. The rows are computed once and stored. A sample of
+        those columns then shares them out, so a large study is sorted and written by many tasks.
         """
-        self.publish(rows.repartitionByRange(*order), order)
+        with temporary_steps(self._spark):
+            stored = materialize(rows)
+            self.publish(deal_in_order(stored, order, _writers_for(stored)), order)
         return self.read(rows.schema, study_ids).drop("extract_study")
+
+    def _folders_of(self, study_ids: Sequence[str]) -> list[str]:
+        studies = pa.table({"study_id": pa.array(study_ids, pa.string())})
+        names = self._spark.createDataFrame(studies).select(_folder()).collect()
+        return sorted({f"{self._location}/{name}" for (name,) in names})
+
+
+def _address() -> dict[str, Column]:
+    study = F.col("study_id")
+    return {"extract_study": F.url_encode(F.lower(study)), "spelling": F.url_encode(study)}
+
+
+def _folder() -> Column:
+    """The folder of the row's study, as Spark spells it when it writes by :func:`_address`."""
+
+    def spelt(name: str, value: Column) -> Column:
+        for character in "%*":
+            value = F.replace(value, F.lit(character), F.lit(f"%{ord(character):X}"))
+        return F.concat(F.lit(f"{name}="), F.when(value != "", value).otherwise(_NO_VALUE))
+
+    return F.concat_ws("/", *[spelt(*part) for part in _address().items()])
+
+
+def _writers_for(stored: DataFrame) -> int:
+    size, cores = input_bytes(stored), stored.sparkSession.sparkContext.defaultParallelism
+    least, most = _STORED_BYTES_PER_WRITER
+    return min(max(min(size // least + 1, cores), size // most), _MAX_WRITERS)
