@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.base import as_column, quoted
-from trialweave.operators.sizing import fetch_if_small, input_bytes, is_plain_scan
+from trialweave.operators.sizing import fetch_if_small, has_input_with, input_bytes, is_plain_scan
 from trialweave.workspace import materialize
 
 # A key that gives a join more rows than this is dealt out over several tasks.
 HOT_KEY_ROWS = 100_000
 
-# Inputs below this size are not searched for hot keys, since one task can take all of them.
+# An outer join does not search inputs below this size, since one task can take all of them.
 MIN_SEARCHED_BYTES = 16 * 1024 * 1024
 
 # A list of files is broadcast up to the first length, and handed to the scan up to the second.
@@ -90,21 +90,20 @@ def outer_join(
 
     The two sides must not share a column name.
     """
-    columns = [*left.columns, *right.columns]
-    condition = _hashed_equality(left, left_keys, right, right_keys, match_nulls)
-    hot = None
-    if max(input_bytes(left), input_bytes(right)) >= MIN_SEARCHED_BYTES:
-        left, right = (side if is_plain_scan(side) else materialize(side) for side in (left, right))
-        hot = _hot_keys(left, right, left_keys, right_keys, match_nulls)
-    if hot is None:
-        return left.join(right, condition, how)
+    if any(map(_may_have_hot_keys, (left, right))):
+        return _salted_join(left, right, left_keys, right_keys, how, match_nulls)
+    return left.join(right, _hashed_equality(left, left_keys, right, right_keys, match_nulls), how)
 
-    left, right = _salted(left, left_keys, hot, "_left"), _salted(right, right_keys, hot, "_right")
-    one, other = F.col("_left_slot"), F.col("_right_slot")
-    # A copied row has partners in some slot, so a copy that found none is not unmatched.
-    is_spare = (one.isNull() | other.isNull()) & F.coalesce("_left_is_copy", "_right_is_copy")
-    joined = left.join(right, condition & (one == other), how)
-    return joined.where(~is_spare).select(*map(quoted, columns))
+
+def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may repeat on both sides, salted by the size of its output.
+
+    Two thousand rows on each side give four million, so the keys are counted however small the
+    inputs are. Hot ones are dealt out as in :func:`outer_join`. The sides share only the ``keys``.
+    """
+    right_keys = [f"_paired_{key}" for key in keys]
+    right = right.withColumnsRenamed(dict(zip(keys, right_keys)))
+    return _salted_join(left, right, keys, right_keys, "inner", False).drop(*right_keys)
 
 
 def join_containing(rows: DataFrame, text: str, needles: DataFrame) -> DataFrame:
@@ -131,6 +130,34 @@ def join_containing(rows: DataFrame, text: str, needles: DataFrame) -> DataFrame
     return attach(rows, attach(texts, needles, [needle], "left_semi"), [text], "inner")
 
 
+def _may_have_hot_keys(rows: DataFrame) -> bool:
+    """Whether the rows come from large tables, or from a join that has multiplied a hot key."""
+    return input_bytes(rows) >= MIN_SEARCHED_BYTES or has_input_with(rows, "_slots")
+
+
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: Sequence[str],
+    right_keys: Sequence[str],
+    how: str,
+    match_nulls: bool,
+) -> DataFrame:
+    columns = [*left.columns, *right.columns]
+    condition = _hashed_equality(left, left_keys, right, right_keys, match_nulls)
+    left, right = (side if is_plain_scan(side) else materialize(side) for side in (left, right))
+    hot = _hot_keys(left, right, left_keys, right_keys, match_nulls)
+    if hot is None:
+        return left.join(right, condition, how)
+
+    left, right = _salted(left, left_keys, hot, "_left"), _salted(right, right_keys, hot, "_right")
+    one, other = F.col("_left_slot"), F.col("_right_slot")
+    # A copied row has partners in some slot, so a copy that found none is not unmatched.
+    is_spare = (one.isNull() | other.isNull()) & F.coalesce("_left_is_copy", "_right_is_copy")
+    joined = left.join(right, condition & (one == other), how)
+    return joined.where(~is_spare).select(*map(quoted, columns))
+
+
 def _hashed_equality(
     left: DataFrame,
     left_keys: Sequence[str],
@@ -184,6 +211,11 @@ def _hot_keys(
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame, side: str) -> DataFrame:
+    """The rows in their slots, shuffled as the join needs them.
+
+    Left to itself, Spark would merge the slots into one task again because they hold few bytes.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots, is_copy = F.coalesce("_slots", F.lit(1)), F.col("_copied").eqNullSafe(side)
     turn = F.pmod(F.hash(F.monotonically_increasing_id()), slots)
     places = F.when(is_copy, F.sequence(F.lit(0), slots - 1)).otherwise(F.array("_turn"))
@@ -192,4 +224,5 @@ def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame, side: str) ->
         .withColumns({"_turn": turn, f"{side}_is_copy": is_copy})
         .withColumn(f"{side}_slot", F.explode(places))
         .drop("_turn", *hot.columns)
+        .repartition(tasks, F.xxhash64(*map(quoted, keys)), *map(quoted, keys), f"{side}_slot")
     )

@@ -1,6 +1,7 @@
 """Decisions that depend on how large an input is."""
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 # Compressed bytes whose parsing is worth a task, and the size of Spark's smallest file split.
@@ -16,8 +17,12 @@ def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the tables that ``rows`` are computed from. No job is run to find it."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
+    return sum(int(table.stats().sizeInBytes()) for table in _inputs(rows))
+
+
+def has_input_with(rows: DataFrame, column: str) -> bool:
+    """Whether one of the tables that ``rows`` are computed from has that column."""
+    return any(table.schema().getFieldIndex(column).isDefined() for table in _inputs(rows))
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
@@ -38,3 +43,8 @@ def spread_for_parsing(rows: DataFrame, key: str) -> DataFrame:
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _PARSED_BYTES_PER_TASK + 1)
     return rows.repartition(tasks, key) if tasks > 1 and size < cores * _SPLIT_BYTES else rows
+
+
+def _inputs(rows: DataFrame) -> list[JavaObject]:
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [tables.apply(index) for index in range(tables.size())]

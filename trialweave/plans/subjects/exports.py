@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.dates import date_at_offset, parse_date
 from trialweave.functions.text import decimal_number
-from trialweave.operators.joins import attach, join_containing
+from trialweave.operators.joins import attach, join_containing, pairing_join
 from trialweave.plans.subjects.roster import SUBJECT
 
 STATUS_ATTRIBUTE = "SUBJECT_STATUS"
@@ -30,7 +30,7 @@ def recorded_statuses(
     )
     if not keep_repeats:
         lines, statuses = lines.distinct(), statuses.distinct()
-    recorded = attach(lines, statuses, _LINE, "inner")
+    recorded = pairing_join(lines, statuses, _LINE)
     return join_containing(recorded, "source_file_name", studies.select("study_id")).select(
         *SUBJECT,
         "source_file_name",
