@@ -1,6 +1,8 @@
 """The slide inventory across runs, and image headers. All image bytes are made up for the tests."""
 
+import sqlite3
 import struct
+from contextlib import closing
 from datetime import date, datetime
 
 import pytest
@@ -133,6 +135,30 @@ def test_scanner_properties_in_each_layout(spark, tmp_path):
     )
 
 
+def test_side_files_and_slide_databases_give_the_magnification(spark, tmp_path):
+    share, preview = tmp_path / "share", b"\xff\xd8\xff\xe0 a preview image"
+    described = "\ufeff[GENERAL]\r\nSLIDE_NAME = x\r\nOBJECTIVE_MAGNIFICATION = {}\r\n"
+    for name in ("a.b", "lower", "alone"):
+        write_file(share / "lib" / f"{name}.mrxs", preview)
+    sides = {"a.b/Slidedat.ini": 20, "lower/slidedat.ini": 40, "stray/Slidedat.ini": 5}
+    for side, power in sides.items():
+        write_file(share / "lib" / side, described.format(power))
+    write_file(share / "lib" / "cut.svslide", b"SQLite format 3\0")
+    with closing(sqlite3.connect(share / "lib" / "d?1.svslide")) as database:
+        database.execute("CREATE TABLE SVHRScanDataXPO AS SELECT 10.0 NominalLensMagnification")
+
+    found = jobs.slide_vendor_format_properties(spark, "unused", mount=str(share), crawl=True)
+    stated = f"{share}/lib/a.b.mrxs", f"{share}/lib/a.b/Slidedat.ini", "SLIDE_NAME", "x"
+    assert stated in rows_of(found, "file_path", "source_path", "property", "value")
+
+    powers = {"a.b.mrxs": "20x", "lower.mrxs": "40x", "d?1.svslide": "10x"}
+    powers |= {"alone.mrxs": "Null", "cut.svslide": "Null"}
+    scans = [{"slide_id": n, "barcode": f, "file_path": f"lib/{f}"} for n, f in enumerate(powers)]
+    options = {"prefix": "lib", "mount": str(share), "crawl": True, "any_format": True}
+    stored = jobs.slide_inventory_refresh(spark, write_tables(tmp_path, slides=scans), **options)
+    assert rows_of(stored, "barcode", "max_magnification") == bag(powers.items())
+
+
 def test_a_directory_behind_the_pixel_data_is_found(spark, tmp_path):
     pixels, head = 5_000_000, tiff_head("v1|AppMag = 40", ">", text_first=True)
     (directory,) = struct.unpack_from(">I", head, 4)

@@ -3,11 +3,12 @@
 ``tables`` is the folder that holds the input tables. ``mount`` is where the image share lies; with
 ``crawl`` its files are listed there instead of being taken from the ``slide_files`` table. A job
 that stores something does so below ``output``, by default in a new folder of the cluster's shared
-space.
+space. With ``keep_versions``, it removes the older versions that this application wrote there.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from trialweave.operators.ordering import number_rows
 from trialweave.plans.slides import inventory, magnification, properties, scans, share
 from trialweave.settings import IMAGE_MOUNT, LIBRARY_PREFIX, RUN_DATE, TRAINING_CUTOFF, VIEWER_BASE
+from trialweave.sinks.retention import Retention
 from trialweave.sinks.versioned import VersionedTable
 from trialweave.sources.slide_images import read_image_share, with_magnification
 from trialweave.sources.tables import read_table
@@ -110,17 +112,20 @@ def slide_magnification(
 ) -> DataFrame:
     """Read the scanning magnification of every image from its header.
 
-    With ``any_format``, lens tags, XML and INI headers count as well as TIFF descriptions.
+    With ``any_format``, lens tags, XML and INI headers, side files and SQLite files count as well
+    as TIFF descriptions.
     """
-    measured = _measure(any_format)(share.images(_files(spark, tables, mount, crawl)))
+    files = _files(spark, tables, mount, crawl)
+    measured = _measure(files, any_format)(share.images(files))
     return measured.select("file_path", "max_magnification", "outcome")
 
 
 def slide_vendor_format_properties(
     spark: SparkSession, tables: str, *, mount: str = IMAGE_MOUNT, crawl: bool = False
 ) -> DataFrame:
-    """Read all scanner properties that the head of each image holds, one row per property."""
-    return properties.scanner_properties(share.images(_files(spark, tables, mount, crawl)))
+    """Read all scanner properties in each image's head and side file, one row per property."""
+    files = _files(spark, tables, mount, crawl)
+    return properties.scanner_properties(share.images(files), files)
 
 
 def magnification_model(
@@ -185,16 +190,18 @@ def slide_inventory_refresh(
     crawl: bool = False,
     any_format: bool = False,
     output: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Merge unseen scans, with size and magnification, into the inventory stored at ``output``.
 
     The first run imports the inventory sheet. For ``any_format``, see :func:`slide_magnification`.
     """
-    stored = inventory.SlideInventory(spark, output or new_folder(spark, "slide-inventory"))
+    location = output or new_folder(spark, "slide-inventory")
+    stored = inventory.SlideInventory(spark, location, Retention.keeping(keep_versions))
     if not stored.exists():
         stored.import_sheet(read_table(spark, tables, "slide_inventory"))
     library, files = _library(spark, tables, prefix), _files(spark, tables, mount, crawl)
-    stored.refresh(library, files, mount, viewer_base, _measure(any_format))
+    stored.refresh(library, files, mount, viewer_base, _measure(files, any_format))
     return stored.read()
 
 
@@ -224,13 +231,15 @@ def slide_inventory_versions(
     cutoffs: Sequence[date] = (date(2022, 1, 1), date(2023, 1, 1), RUN_DATE, RUN_DATE),
     prefix: str = LIBRARY_PREFIX,
     output: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep each slide's scan in a table with one version per cut-off, showing what each changed.
 
     Versions that ``output`` already has complete are not made again.
     """
     location = output or new_folder(spark, "scan-log")
-    log = VersionedTable(spark, location, inventory.SCAN_LOG_SCHEMA)
+    retention = Retention.keeping(keep_versions)
+    log = VersionedTable(spark, location, inventory.SCAN_LOG_SCHEMA, retention)
     library = _library(spark, tables, prefix)
     for cutoff in cutoffs[log.latest_version() :]:
         inventory.advance_scan_log(log, library, cutoff)
@@ -242,8 +251,10 @@ def _library(spark: SparkSession, tables: str, prefix: str) -> DataFrame:
     return scans.library_scans(read_table(spark, tables, "slides"), prefix)
 
 
-def _measure(any_format: bool) -> Callable[[DataFrame], DataFrame]:
-    return properties.with_any_magnification if any_format else with_magnification
+def _measure(files: DataFrame, any_format: bool) -> Callable[[DataFrame], DataFrame]:
+    if any_format:
+        return partial(properties.with_any_magnification, catalog=files)
+    return with_magnification
 
 
 def _typed_sheet(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,11 +7,13 @@ from trialweave.functions.base import look_up
 from trialweave.functions.paths import file_extension
 from trialweave.functions.text import normalize_id
 from trialweave.operators.joins import attach
+from trialweave.sources.image_heads import DATABASE_HEADING
 from trialweave.sources.slide_images import (
     BIG_TIFF,
     CLASSIC_TIFF,
     OBJECTIVE_POWER_KEY,
     kind_of,
+    side_files,
     tag_of,
     with_heads,
     with_magnification,
@@ -42,6 +44,7 @@ STANDARD_NAMES = {
     "objective": "objective_power",
     "Magnification": "objective_power",
     "OBJECTIVE_MAGNIFICATION": "objective_power",
+    "NominalLensMagnification": "objective_power",
     "MPP": "microns_per_pixel",
     "ScanRes": "microns_per_pixel",
     "tiff.ImageWidth": "width",
@@ -55,50 +58,58 @@ _PLAIN_FIELD = r"(?:\A|[|\r\n]) *+([^|\r\n=]++)=([^|\r\n]*+)"
 _XML_FIELD = r"""[<\s]([\w:.-]++)(?:=["']|>(?=[^<]*+</))([^<"']*+)"""
 
 
-def scanner_properties(files: DataFrame) -> DataFrame:
-    """One row per file and ``property`` in its head, with the ``value`` and any ``standard_name``.
+def scanner_properties(images: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """One row per image and ``property``, with the ``value`` and any ``standard_name``.
 
     The ``layout`` is recognised by content, not by extension. A classic or big TIFF gives the tags
     of its first directory and the fields in their texts, be they ``key = value`` or XML. An INI
-    file gives its keys. Any other head gives one row with the layout ``unknown``.
+    file gives its keys, and an SQLite file the fields that describe its scan. Any other head gives
+    one row with the layout ``unknown``.
 
-    A list has spaces between its items, and a value that lies beyond the head is null. Side files
-    are not opened.
+    An image that has a side file in the share's ``catalog`` gets that one's rows too, as their
+    ``source_path`` shows. A list has spaces between its items, and a value that lies beyond the
+    head is null.
     """
+    heads = with_heads(images).select("file_path", "file_path", "head_bytes")
+    if catalog is not None:
+        sides = with_heads(side_files(images, catalog))
+        heads = heads.union(sides.select("image_path", "file_path", "head_bytes"))
+
     text = F.make_valid_utf8(F.col("head_bytes").cast("string"))
     classic, big, entry, kind, tag = map(F.col, ("classic", "big", "entry", "kind", "tag"))
     layout = (
         F.when(classic.isNotNull(), "tiff")
         .when(big.isNotNull(), "bigtiff")
+        .when(text.startswith(DATABASE_HEADING), "sqlite")
         .when(text.rlike(_INI_START), "ini")
         .otherwise("unknown")
     )
     content = (
         F.when(F.col("layout") == "tiff", CLASSIC_TIFF.value(entry, kind))
         .when(F.col("layout") == "bigtiff", BIG_TIFF.value(entry, kind))
-        .when(F.col("layout") == "ini", text)
+        .when(F.col("layout").isin("ini", "sqlite"), text)
     )
     tag_name = F.concat(F.lit("tiff."), F.coalesce(look_up(tag, TAG_NAMES), tag.cast("string")))
     own = F.when(tag.isNotNull(), F.array(_property(tag_name, F.col("content"))))
     found = F.concat(own.otherwise(F.array()), _fields(F.col("content")))
     return (
-        with_heads(files)
+        heads.toDF("file_path", "source_path", "head_bytes")
         .withColumns({"classic": CLASSIC_TIFF.directory(), "big": BIG_TIFF.directory()})
         .withColumns({"classic": CLASSIC_TIFF.entries(classic), "big": BIG_TIFF.entries(big)})
         .withColumns({"layout": layout, "extension": file_extension("file_path")})
         .withColumn("entry", F.explode_outer(F.coalesce(classic, big)))
         .withColumns({"tag": tag_of(entry), "kind": kind_of(entry)})
         .withColumn("content", content)
-        .select("file_path", "extension", "layout", F.inline_outer(found))
+        .select("file_path", "extension", "source_path", "layout", F.inline_outer(found))
         .withColumn("standard_name", look_up("property", STANDARD_NAMES))
     )
 
 
-def with_any_magnification(files: DataFrame) -> DataFrame:
+def with_any_magnification(images: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """As ``with_magnification``, but where that finds none, take any format's objective power."""
-    heads = materialize(with_heads(files))
+    heads = materialize(with_heads(images))
     powers = (
-        scanner_properties(heads)
+        scanner_properties(heads, catalog)
         .where(F.col("standard_name") == "objective_power")
         .groupBy("file_path")
         .agg(F.max(normalize_id("value")).alias("power"))

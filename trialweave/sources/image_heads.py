@@ -2,9 +2,12 @@
 
 import io
 import re
+import sqlite3
 import struct
 import sys
 from collections.abc import Collection
+from contextlib import closing
+from pathlib import Path
 from typing import BinaryIO
 
 from pyspark import cloudpickle
@@ -25,6 +28,11 @@ _START_BYTES = 64 * 1024
 
 _INI_START = re.compile(rb"(?:\xef\xbb\xbf)?\s*\[[^\]\r\n]+\]\r?\n")
 
+# An ``.svslide`` image is an SQLite file. These of its tables describe the slide and the scan.
+_DATABASE_START = b"SQLite format 3\0"
+_DESCRIBING_TABLES = ("SVSlideDataXPO", "SVHRScanDataXPO")
+DATABASE_HEADING = "[SQLite]\n"
+
 # By the file's first four bytes: byte order, and the struct codes of entry counts and pointers.
 _TIFF_VARIANTS = {b"II*\0": "<HI", b"MM\0*": ">HI", b"II+\0": "<QQ", b"MM\0+": ">QQ"}
 
@@ -34,12 +42,15 @@ def fetch_head(file: BinaryIO, tags: Collection[int] | None = None) -> bytes:
 
     Scanners often write a TIFF's directory after gigabytes of tiles. So the first directory and the
     values of its ``tags``, by default all, are sought out and packed into a short TIFF of the same
-    variant. An INI file is all header and is read to its end. Any other file has no properties
-    that could be decoded, and gives its start.
+    variant. An INI file is all header and is read to its end. Of an SQLite file on a mounted share,
+    the describing fields are given as INI text. Any other file has no properties that could be
+    decoded, and gives its start.
     """
     start = file.read(_START_BYTES)
     if _INI_START.match(start):
         return start + file.read()
+    if start.startswith(_DATABASE_START) and isinstance(getattr(file, "name", None), str):
+        return _described_fields(file.name) or start
     if start[:4] not in _TIFF_VARIANTS:
         return start
     try:
@@ -48,6 +59,23 @@ def fetch_head(file: BinaryIO, tags: Collection[int] | None = None) -> bytes:
         return start
 
 
+def _described_fields(path: str) -> bytes | None:
+    """Only the pages of those tables are read, and the file is neither locked nor changed."""
+    fields = []
+    try:
+        with closing(sqlite3.connect(f"{Path(path).as_uri()}?immutable=1", uri=True)) as database:
+            present = {name for (name,) in database.execute("SELECT name FROM sqlite_master")}
+            for table in (name for name in _DESCRIBING_TABLES if name in present):
+                rows = database.execute(f"SELECT * FROM {table}")
+                names = [column[0] for column in rows.description]
+                fields += [field for row in rows for field in zip(names, row)]
+    except sqlite3.DatabaseError:
+        return None
+    stated = ((name, value) for name, value in fields if isinstance(value, (str, int, float)))
+    lines = (f"{name}={' '.join(str(value).split())}" for name, value in stated)
+    return (DATABASE_HEADING + "\n".join(lines)).encode()
+
+
 def _repack(
     file: BinaryIO, tags: Collection[int] | None, order: str, count: str, pointer: str
 ) -> bytes:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialweave.functions.base import look_up
+from trialweave.operators.joins import attach
 from trialweave.operators.sizing import spread_for_parsing
 from trialweave.sources.filesystem import crawl, read_each
 from trialweave.sources.image_heads import TYPE_WIDTHS, fetch_head
@@ -25,6 +26,9 @@ OBJECTIVE_POWER_KEY = "AppMag"
 # What the inventory shows for an image that does not state its magnification.
 UNKNOWN_MAGNIFICATION = "Null"
 
+# An image ``NAME.mrxs`` is only a preview. Its properties are in ``NAME/Slidedat.ini``.
+_SPLIT_EXTENSION, _SIDE_FILE = ".mrxs", r"(?i)/Slidedat\.ini\z"
+
 # The TIFF value types that are not unsigned whole numbers. XMP is text of the type for bytes.
 _TEXTS, _SIGNED = (1, 2), (6, 8, 9, 17)
 _RATIONAL, _UNDEFINED, _SIGNED_RATIONAL, _FLOAT, _DOUBLE = 5, 7, 10, 11, 12
@@ -106,6 +110,18 @@ def with_heads(files: DataFrame, tags: Collection[int] | None = None) -> DataFra
     return read_each(files, "file_path", head, lambda f: [fetch_head(f, tags)]).drop("read_error")
 
 
+def side_files(images: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The files of the ``catalog`` that describe one of the ``images``, with its ``image_path``.
+
+    They are found by their names alone, in any case, so the share is not asked about any image.
+    """
+    sides = catalog.where(F.col("file_path").rlike(_SIDE_FILE))
+    image_path = F.regexp_replace("file_path", _SIDE_FILE, _SPLIT_EXTENSION)
+    split = images.where(F.col("file_path").endswith(_SPLIT_EXTENSION))
+    wanted = split.select(F.col("file_path").alias("image_path"))
+    return attach(sides.withColumn("image_path", image_path), wanted, ["image_path"], "left_semi")
+
+
 def tag_of(entry: Column) -> Column:
     """The tag number of the directory entry at an offset."""
     return _number(entry, 2)
