@@ -13,8 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The passes of a loop can reuse generated code, but not from a cache of the usual 100 classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the call site of every expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
