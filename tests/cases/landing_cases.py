@@ -34,6 +34,27 @@ CASES = {
         zone({"b/x.csv": "", "a/x_20240109.csv": "1", "a/note": "", "a/x_20240105.csv": "1"}),
         [("r/a", 2, 1, 1, 2, 28, False), ("r/b", 1, 0, 0, None, 31, True)],
     ),
+    "superseded_snapshot_loss": Case(
+        zone(
+            {
+                "a/repeats.csv": "x,y\n1,a\n1,a\n1,a\n2,NA,surplus",
+                "a/wider.csv": "x,gone,x,x\n1,lost,p,NULL\n1,,other,also lost",
+                "a/foreign.csv": "z\n1\nNA",
+                "a/empty.csv": None,
+                "a/subset.csv": 'y\n"a"\na',
+                "a/current.csv": "y,x,x\na,1,p\na,1,q\n,2",
+                "b/only.csv": "x\n1",
+            }
+        ),
+        [
+            ("r/a/repeats.csv", 4, 2, 1, 0, False),
+            ("r/a/wider.csv", 2, 2, 1, 2, False),
+            ("r/a/foreign.csv", 2, 0, 2, 1, False),
+            ("r/a/empty.csv", 0, 0, 0, 0, True),
+            ("r/a/subset.csv", 2, 1, 0, 0, True),
+        ],
+        "file_path record_count shared_columns lost_records dropped_cells is_covered",
+    ),
     "input_manifests": Case(
         zone(dict.fromkeys(["a/cytokine_20240101.csv", "b/cytokine_20230101.csv", "c/idmap.csv"])),
         [("cytokine", "cytokine_20230101.csv", False), ("flow", "cytokine_20240101.csv", False)],

@@ -1,6 +1,6 @@
 """Cases for the jobs on the biorepository's samples."""
 
-from tests.cases import FILE, STUDIES, Case, exports, jan, rows
+from tests.cases import FILE, STUDIES, Case, exports, jan, rows, subjects
 from tests.cases.lab_cases import tubes
 
 SHIPPED = {"shipped_to": "Central Biorepository"}
@@ -55,6 +55,54 @@ CASES = {
         ],
         "barcode root_barcode generations",
     ),
+    "testing_pick_list": Case(
+        {
+            "studies": STUDIES,
+            **exports(("gone", 1, "Consent Withdrawn")),
+            "lab_containers": tubes(
+                "screening_number visit_code",
+                *[("1", "1", "V"), ("1", "1", "NA"), ("2", "2", "V"), ("2", "2", "W")],
+                ("3", "gone", "V"),
+            ),
+            "repo_samples": rows(
+                """barcode parent_barcode sample_type received_date storage_location
+                screening_number""",
+                ("601", "", "Serum", "1/1/2024", "F0", ""),
+                ("a", "601", "Serum", "", "F1", ""),
+                *[("b", "601", "Serum", "1/3/2024", "F9", "")] * 2,
+                ("c", "601", "Serum", "1/3/2024", "F2", ""),
+                ("lost", "601", "Serum", "1/2/2024", "", ""),
+                ("mixed up", "601", "Serum", "1/2/2024", "F1", "gone"),
+                ("below it", "mixed up", "Serum", "1/2/2024", "F1", ""),
+                ("d", "601", "Urine", "", "F5", ""),
+                *[(root, "", "Serum", "1/1/2024", "F1", "") for root in ("602", "603", "604")],
+                sample_status="Available",
+                **FILE,
+            ),
+        },
+        [
+            ("S", "1", "V", "Urine", "d", "601", None, "F5", 0, 1),
+            ("S", "1", "V", "Serum", "b", "601", jan(3), "F9", 2, 2),
+        ],
+    ),
+    "specimen_subject_recovery": Case(
+        subjects("screening_number patient_number", ("2", "P"), ("3", "Q"), ("4", "Q"))
+        | {"lab_containers": tubes("screening_number patient_id", ("1", "1", "P"), ("2", "", "P"))}
+        | samples(
+            "enrollment_number",
+            *[("601", "", ""), ("a", "601", ""), ("b", "a", ""), ("twin", "601", "Q")],
+            *[("pool", "601", ""), ("pool", "602", ""), ("near", "602", ""), ("near", "b", "")],
+            *[("c", "twin", ""), ("x", "y", ""), ("y", "x", "unknown")],
+        ),
+        [
+            *[("602", "2", "patient_number", 0, 1), ("twin", None, "patient_number", 0, 2)],
+            *[("a", "1", "ancestor", 1, 1), ("b", "1", "ancestor", 2, 1)],
+            *[("pool", None, "ancestor", 1, 2), ("near", "2", "ancestor", 1, 1)],
+            ("c", None, "ancestor", 1, 2),
+            *[("x", None, "none", None, 0), ("y", None, "none", None, 0)],
+        ],
+        "specimen_id screening_number basis generations candidates",
+    ),
     "lineage_cycles": Case(
         samples("", "bc", "cd", "db", "ab", "de", "ee", "fg"),
         [("S", "b", "b", 3), ("S", "c", "b", 3), ("S", "d", "b", 3), ("S", "e", "e", 1)],

@@ -1,5 +1,7 @@
 """Cases for the jobs on subjects."""
 
+from datetime import timedelta
+
 from tests.cases import FILE, OLD_FILE, STUDIES, Case, exports, jan, numbered, rows, subjects
 
 RANDOMIZATION, FAILURE = "Randomization Visit", "Screen Failure"
@@ -9,6 +11,12 @@ def visits(*values: tuple) -> dict[str, list[dict]]:
     return {"visits": numbered("visit_id", rows("patient_rec_id visit_name visit_date", *values))}
 
 
+def weeks(subject: str, outcome: str, first: int) -> list[tuple]:
+    """The same outcome, without a visit, for every planned week from the ``first`` on."""
+    planned = (2, 4, 8, 12, 16, 20, 24, 32, 40, 48, 52)
+    return [(subject, f"Week {week}", None, outcome) for week in planned if week >= first]
+
+
 CASES = {
     "subject_status": Case(
         subjects("screening_number", ("1",), ("2",), ("3",))
@@ -34,6 +42,24 @@ CASES = {
             ("bare", 1, None, None, None),
         ],
     ),
+    "visit_schedule_adherence": Case(
+        subjects("screening_number", ("moved",), ("moved",), ("left",), ("absent",), ("screened",))
+        | visits(
+            *[(1, RANDOMIZATION, jan(1)), (2, RANDOMIZATION, jan(9)), (1, "Week 4", jan(25))],
+            *[(1, "Week 2", jan(18)), (2, "Week 2", jan(12)), (2, "Week 2", jan(2))],
+            *[(3, RANDOMIZATION, jan(1)), (3, "Early Termination", jan(19)), (3, "Week 2", None)],
+            *[(4, RANDOMIZATION, jan(1) - timedelta(1)), (4, "Week 2", jan(18))],
+            (5, "Week 2", jan(15)),
+        ),
+        [
+            *[("moved", "Week 2", -3, "in_window"), ("moved", "Week 4", -4, "early")],
+            *[("absent", "Week 2", 4, "late"), ("absent", "Week 4", None, "missed")],
+            *[("left", "Week 2", None, "missed"), *weeks("left", "ended", 4)],
+            *weeks("moved", "pending", 8),
+            *weeks("absent", "pending", 8),
+        ],
+        "screening_number visit_name days_off outcome",
+    ),
     "enrollment_summary": Case(
         subjects("site_country site_number", ("FR", "1"), ("FR", "1"), ("FR", "2"), (None, None))
         | visits((1, FAILURE, None), (1, RANDOMIZATION, None), (2, FAILURE, None), (3, "x", None)),

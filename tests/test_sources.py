@@ -3,6 +3,7 @@
 import os
 import re
 from datetime import date, datetime
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -27,8 +28,9 @@ from trialweave.plans.lab.jobs import lab_container_load, specimen_class_decode
 from trialweave.plans.landing.extracts import BIOPSY_LABELS
 from trialweave.plans.landing.jobs import biopsy_extract
 from trialweave.plans.specimens.jobs import sample_list_load
-from trialweave.sources import filesystem
-from trialweave.sources.filesystem import crawl, read_each, read_records
+from trialweave.sources import csv_files, filesystem
+from trialweave.sources.csv_files import read_records
+from trialweave.sources.filesystem import crawl, read_each
 from trialweave.sources.vendor_files import LAB_LAYOUT, SAMPLE_LAYOUT
 
 OLD, NEW = datetime(2021, 3, 14, 2, 30), datetime(2024, 2, 1, 6, 0, 0, 250_000)
@@ -73,6 +75,18 @@ def test_a_store_behind_a_uri_is_listed_and_read(spark, tmp_path, monkeypatch):
     )
 
 
+def test_a_store_is_asked_about_folders_and_never_about_a_file(tmp_path):
+    names = {f"{folder}/{number}" for folder in ("a", "a/b", "c") for number in range(200)}
+    for name in names:
+        write_file(tmp_path / "zone" / name, "xy", NEW)
+    store, storage = mock.Mock(wraps=fs.LocalFileSystem()), filesystem._Storage()
+    storage._stores["s3://bucket/"] = store, str(tmp_path)
+
+    found = list(filesystem._visit(storage, "s3://bucket/zone", "", None, 10, missing_ok=False))
+    assert bag(file[:2] for file in found) == bag((name, 2) for name in names)
+    assert store.get_file_info.call_count == 1 + 4
+
+
 def test_crawl_refuses_an_absent_root(spark, tmp_path):
     with pytest.raises(PySparkException, match="There is no folder"):
         crawl(spark, f"{tmp_path}/unmounted")
@@ -99,6 +113,7 @@ def landing_root(tmp_path_factory):
         "assay_files_unpivot",
         "harmonized_inventory",
         "input_manifests",
+        "superseded_snapshot_loss",
     ],
 )
 def test_a_crawled_landing_zone_gives_the_results_of_its_table(spark, hostile, landing_root, name):
@@ -122,12 +137,16 @@ def test_files_that_cannot_be_read_in_full_are_reported(spark, tmp_path, caplog)
     assert reported == {("r/A_BIOPSY/a.csv", "not_utf8"), ("r/B_BIOPSY/b.csv", "not_utf8")}
 
 
-def test_gone_and_forbidden_files_give_an_error_and_large_ones_are_streamed(spark, tmp_path):
+def test_gone_and_forbidden_files_give_an_error_and_large_ones_are_streamed(
+    spark, tmp_path, monkeypatch
+):
     def refuse(file):
         raise PermissionError
 
     write_file(tmp_path / "big.csv", "a,b\n" + "1,2\n" * 25_000)
-    files = spark.createDataFrame([(f"{tmp_path}/big.csv",), (f"{tmp_path}/gone",)], "path string")
+    monkeypatch.setattr(csv_files, "PIECE_BYTES", 60_000)
+    listing = [(f"{tmp_path}/{name}", 100_004) for name in ("big.csv", "gone")]
+    files = spark.createDataFrame(listing, "path string, size_bytes long")
     refused = read_each(files, "path", pa.field("text", pa.string()), refuse)
     assert rows_of(refused, "read_error") == bag([("forbidden",), ("gone",)])
     records = rows_of(read_records(files, "path", "record"), "record.cells", "read_error")

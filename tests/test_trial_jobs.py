@@ -1,20 +1,26 @@
 """Worked cases and stored outputs of the jobs on subjects, containers and samples."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.cases import specimen_cases
 from tests.support import assert_matches_sql, bag, files_below, rows_of, write_tables
 from trialweave.plans.assays.jobs import assay_unpivot
+from trialweave.plans.lab import history
 from trialweave.plans.lab import jobs as lab
 from trialweave.plans.lab import sql as lab_sql
 from trialweave.plans.lab.history import ContainerRegister
 from trialweave.plans.specimens import jobs as specimens
+from trialweave.plans.specimens.picking import write_pick_lists
 from trialweave.plans.subjects import jobs as subjects
+from trialweave.plans.subjects.exports import recorded_statuses
+from trialweave.sinks import keyed
 from trialweave.sinks.versioned import VersionedTable
 from trialweave.sources import vendor_files
-from trialweave.sources.tables import read_table
+from trialweave.sources.tables import read_table, read_tables
 
 FILE = {"study_id": "ST1", "file_path": "a/b_20240101.csv", "file_modified": datetime(2024, 1, 1)}
 STUDIES = [{"study_rec_id": 1, "study_id": "ST1"}, {"study_rec_id": 2, "study_id": "ST2"}]
@@ -137,6 +143,63 @@ def test_merging_lab_files_survives_a_stop_and_any_order(spark, hostile, tmp_pat
     assert rows_of(register.quarantine()) == rows_of(without_id)
 
 
+def test_a_delivery_reads_only_the_ranges_of_its_study(spark, tmp_path, monkeypatch):
+    def measured(stored, delivered):
+        read.append(len(stored.inputFiles()))
+        return merge(stored, delivered)
+
+    def delivery(study, day, count):
+        file = {"study_id": study, "file_path": f"{day}", "file_modified": datetime(2024, 1, day)}
+        return [{**file, "accession_number": f"{n}", "container_number": "1"} for n in range(count)]
+
+    read, merge = [], history._merge_containers
+    monkeypatch.setattr(history, "_merge_containers", measured)
+    monkeypatch.setattr(keyed, "RANGE_BYTES", 4_000)
+    first = [row for study in "ABCDEFGHIJ" for row in delivery(study, 1, 4000)]
+    tables = write_tables(tmp_path / "in", lab_containers=first + delivery("C", 2, 4100))
+    rows = read_table(spark, tables, "lab_containers")
+    register = ContainerRegister(spark, f"{tmp_path}/out")
+    register.merge(rows.where("file_path = '1'"))
+    stored = len(register.containers().inputFiles())
+    register.merge(rows)
+    assert read[1] < stored / 2
+    assert_matches_sql(register.containers(), lab_sql.LAB_CONTAINER_UPSERT, tables)
+
+
+def test_a_line_with_many_repeats_and_many_statuses_is_spread_over_tasks(spark, tmp_path):
+    line = {"source_file_rec_id": 1, "origin_rec_id": 1}
+    status = {**line, "attribute_name": "SUBJECT_STATUS"}
+    tables = write_tables(
+        tmp_path,
+        studies=[{"study_rec_id": 1, "study_id": "S"}],
+        subjects=[{"patient_rec_id": 1, "study_rec_id": 1, "screening_number": "1"}],
+        source_subjects=[{**line, "source_file_name": "S.csv", "screening_number": "1"}] * 2000,
+        source_attributes=[{**status, "attribute_value": f"{number}"} for number in range(2000)],
+    )
+    exports = read_tables(spark, tables, "studies", "source_subjects", "source_attributes")
+    results = {
+        "recorded_status": recorded_statuses(*exports, keep_repeats=True),
+        "subject_status": subjects.subject_status(spark, tables),
+    }
+    for name, result in results.items():
+        by_task, by_status = Counter(), Counter()
+        placed = result.withColumn("task", F.spark_partition_id())
+        for task, value, count in placed.groupBy("task", name).count().collect():
+            by_task[task] += count
+            by_status[value] += count
+        assert by_status == {f"{number}": 2000 for number in range(2000)}
+        assert max(by_task.values()) < 0.4 * by_task.total()
+
+
+def test_pick_lists_are_in_order_and_none_stays_behind(spark, tmp_path):
+    case, output = specimen_cases.CASES["testing_pick_list"], f"{tmp_path}/out"
+    tables = write_tables(tmp_path, **case.tables)
+    picked = specimens.testing_pick_list(spark, tables, output=output)
+    listed = spark.read.parquet(f"{output}/version_number=1/study=S")
+    assert [row.pick_order for row in listed.collect()] == [1, 2]
+    assert write_pick_lists(picked.drop("pick_order").limit(0), output).isEmpty()
+
+
 def test_quarantine_and_passed_rows_hold_each_delivered_row_once(spark, hostile, tmp_path):
     report = lab.lab_quality_report(spark, hostile, output=str(tmp_path))
     delivered = vendor_files.current_rows(read_table(spark, hostile, "lab_containers"))

@@ -19,6 +19,7 @@ from trialweave.plans.landing import (
     name_model,
     profiling,
     renaming,
+    supersession,
 )
 from trialweave.settings import RUN_DATE, TRAINING_CUTOFF
 from trialweave.sinks.reports import report
@@ -53,6 +54,13 @@ def dataset_delivery_report(
     return deliveries.delivery_report(landing, run_date, stale_after_days)
 
 
+def superseded_snapshot_loss(
+    spark: SparkSession, tables: str, *, root: str | None = None
+) -> DataFrame:
+    """Show what each older delivery has that the newest lacks, and so which can be archived."""
+    return supersession.measure_loss(read_landing_zone(spark, tables, root))
+
+
 def input_manifests(
     spark: SparkSession,
     tables: str,

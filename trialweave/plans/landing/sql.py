@@ -358,3 +358,38 @@ SELECT specimen_id, coalesce(forms.n, 0) AS biopsy_records,
         ELSE 'not_recorded' END AS outcome
 FROM forms FULL JOIN held USING (specimen_id) WHERE specimen_id IS NOT NULL
 """
+
+SUPERSEDED_SNAPSHOT_LOSS = f"""
+WITH {_FILES}, {_SNAPSHOTS}, columns AS (
+    SELECT *, row_number() OVER (PARTITION BY file_path, label ORDER BY label_position) AS nth
+    FROM header_cells
+), pairs AS (
+    SELECT o.file_path,
+        list(o.label_position ORDER BY o.label_position) FILTER (c.is_current) AS own,
+        list(c.label_position ORDER BY o.label_position) FILTER (c.is_current) AS theirs,
+        list(o.label_position) FILTER (c.is_current IS NULL) AS unpaired
+    FROM columns o LEFT JOIN (FROM columns WHERE is_current) c USING (dataset, label, nth)
+    GROUP BY ALL
+), older AS (
+    SELECT file_path, dataset, own, theirs,
+        to_json([{present("cells[p]")} FOR p IN own])::VARCHAR AS content, count(*) AS copies,
+        sum(list_count([{present("cells[p]")} FOR p IN unpaired])) AS dropped
+    FROM records JOIN pairs USING (file_path) WHERE NOT is_current GROUP BY ALL
+), covers AS (
+    SELECT o.file_path, to_json([{present("cells[p]")} FOR p IN theirs])::VARCHAR AS content,
+        count(*) AS covered
+    FROM (SELECT DISTINCT file_path, dataset, theirs FROM older) o JOIN records USING (dataset)
+    WHERE is_current GROUP BY ALL
+)
+SELECT s.file_path, s.dataset, c.file_path AS current_path,
+    coalesce(sum(copies), 0)::BIGINT AS record_count,
+    coalesce(len(p.own), 0)::INT AS shared_columns,
+    sum(greatest(copies - coalesce(covered, 0), 0))::BIGINT AS lost_records,
+    coalesce(sum(dropped), 0)::BIGINT AS dropped_cells,
+    lost_records + dropped_cells = 0 AS is_covered
+FROM snapshots s JOIN snapshots c ON c.dataset = s.dataset AND c.is_current AND NOT s.is_current
+LEFT JOIN pairs p ON p.file_path = s.file_path
+LEFT JOIN older o ON o.file_path = s.file_path
+LEFT JOIN covers v ON v.file_path = s.file_path AND v.content = o.content
+GROUP BY s.file_path, s.dataset, c.file_path, p.own
+"""

@@ -27,11 +27,16 @@ def find_cycles(samples: DataFrame) -> DataFrame:
     return attach(members, cycles, ["study_id", "group"], "inner").drop("group")
 
 
+def withdrawn_subjects(recorded: DataFrame) -> DataFrame:
+    """The subjects of whom any export records that they withdrew consent."""
+    return recorded.where(F.col("recorded_status") == CONSENT_WITHDRAWN).select(*SUBJECT).distinct()
+
+
 def recall_list(samples: DataFrame, recorded: DataFrame) -> DataFrame:
     """Every sample labelled with, or descended from one of, a subject who withdrew consent."""
-    withdrawn = recorded.where(F.col("recorded_status") == CONSENT_WITHDRAWN).select(*SUBJECT)
+    withdrawn = withdrawn_subjects(recorded)
     labels = samples.select(*_SAMPLE, "screening_number").dropna()
-    labelled = materialize(attach(labels, withdrawn.distinct(), SUBJECT, "left_semi").distinct())
+    labelled = materialize(attach(labels, withdrawn, SUBJECT, "left_semi").distinct())
     recalled = descendants(_links(samples), labelled.toDF("scope", "node", "origin"))
     flagged = (
         stack(recalled.toDF(*labelled.columns), labelled.withColumn("label", F.lit(True)))

@@ -1,12 +1,17 @@
-"""Jobs on the biorepository's samples. ``tables`` is the folder that holds the input tables."""
+"""Jobs on the biorepository's samples.
+
+``tables`` is the folder that holds the input tables. A job that stores something does so below
+``output``, by default in a new folder of the cluster's shared space.
+"""
 
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialweave.plans.specimens import ancestry, lineage, reconciliation
+from trialweave.plans.specimens import ancestry, lineage, picking, reconciliation, recovery
 from trialweave.plans.subjects.exports import recorded_statuses
+from trialweave.plans.subjects.roster import enrolled_subjects
 from trialweave.settings import RUN_DATE
 from trialweave.sources.tables import read_table, read_tables
 from trialweave.sources.vendor_files import (
@@ -16,6 +21,7 @@ from trialweave.sources.vendor_files import (
     current_samples,
     read_newest_files,
 )
+from trialweave.workspace import new_folder
 
 
 def sample_list_load(
@@ -72,6 +78,23 @@ def consent_withdrawal_recall(spark: SparkSession, tables: str) -> DataFrame:
     return ancestry.recall_list(current_samples(spark, tables), recorded_statuses(*exports))
 
 
+def testing_pick_list(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
+    """Choose a stored tube per subject, visit and sample type, and write each study's pick list."""
+    exports = read_tables(spark, tables, "studies", "source_subjects", "source_attributes")
+    containers, samples = _both_vendors(spark, tables)
+    chosen = picking.choose_tubes(samples, containers, recorded_statuses(*exports))
+    return picking.write_pick_lists(chosen, output or new_folder(spark, "pick-lists"))
+
+
+def specimen_subject_recovery(
+    spark: SparkSession, tables: str, *, output: str | None = None
+) -> DataFrame:
+    """Recover the subject of specimens without a screening number, and set the rest aside."""
+    enrolled = enrolled_subjects(*read_tables(spark, tables, "studies", "subjects"))
+    recovered = recovery.recover_subjects(*_both_vendors(spark, tables), enrolled)
+    return recovery.separate_unresolved(recovered, output or new_folder(spark, "recovered"))
+
+
 def specimen_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Reconcile lab containers with biorepository roots, specimen by specimen."""
     return reconciliation.reconcile_specimens(*_both_vendors(spark, tables))

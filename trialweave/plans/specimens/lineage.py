@@ -100,13 +100,18 @@ def excluded_samples(samples: DataFrame, depths: Mapping[str, int] = DEPTH_BY_TY
     )
 
 
-def available_aliquots(samples: DataFrame) -> DataFrame:
-    """Count the available samples that were not split further, by study, type and freezer."""
+def final_aliquots(samples: DataFrame) -> DataFrame:
+    """The available samples that were not split further."""
     split = samples.select("study_id", F.col("parent_barcode").alias("barcode")).distinct()
     available = samples.where(F.col("sample_status") == "Available").dropna(subset="barcode")
+    return attach(available, split, ["study_id", "barcode"], "left_anti")
+
+
+def available_aliquots(samples: DataFrame) -> DataFrame:
+    """Count the final aliquots by study, type and freezer."""
     freezer = F.substring_index("storage_location", "/", 1)
     return (
-        attach(available, split, ["study_id", "barcode"], "left_anti")
+        final_aliquots(samples)
         .groupBy("study_id", "sample_type", freezer.alias("freezer"))
         .agg(
             F.count_distinct("barcode").alias("aliquots"),

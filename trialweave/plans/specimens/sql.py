@@ -1,6 +1,14 @@
 """The specimen jobs restated in DuckDB SQL, for the tests to compare them with."""
 
-from trialweave.plans.sql_terms import CONTAINERS, LOWER, RECORDED, RUN_DATE, SAMPLES, UPPER
+from trialweave.plans.sql_terms import (
+    CONTAINERS,
+    ENROLLED,
+    LOWER,
+    RECORDED,
+    RUN_DATE,
+    SAMPLES,
+    UPPER,
+)
 
 SAMPLE_LIST_LOAD = f"""
 WITH {SAMPLES} SELECT * EXCLUDE (file_path, file_modified, file_number, age) FROM samples
@@ -187,3 +195,64 @@ SELECT study_id, barcode, specimen_id,
 FROM stray JOIN unclaimed USING (study_id) WHERE levenshtein(barcode, specimen_id) = 1
 GROUP BY study_id, barcode, specimen_id
 """
+
+TESTING_PICK_LIST = f"""
+WITH {CONTAINERS}, {SAMPLES}, {RECORDED}, origins AS (
+    SELECT study_id, specimen_id AS root_barcode, min(screening_number) AS screening_number,
+        min(visit_code) AS visit_code
+    FROM containers c WHERE c.screening_number IS NOT NULL AND c.visit_code IS NOT NULL
+    GROUP BY ALL HAVING count(DISTINCT (c.screening_number, c.visit_code)) = 1
+), tubes AS (
+    SELECT study_id, sample_type, barcode, received_date, storage_location FROM samples s
+    WHERE sample_status = 'Available' AND sample_type IS NOT NULL AND storage_location IS NOT NULL
+        AND NOT EXISTS (
+            FROM samples c WHERE c.study_id = s.study_id AND c.parent_barcode = s.barcode)
+), chosen AS (
+    SELECT study_id, screening_number, visit_code, sample_type, barcode, root_barcode,
+        received_date, storage_location, count(DISTINCT barcode) OVER request - 1 AS spare_tubes
+    FROM tubes JOIN ({LINEAGE_FULL_DEPTH}) USING (study_id, barcode)
+    JOIN origins USING (study_id, root_barcode)
+    ANTI JOIN ({CONSENT_WITHDRAWAL_RECALL}) USING (study_id, barcode)
+    ANTI JOIN (FROM recorded WHERE status = 'Consent Withdrawn') USING (study_id, screening_number)
+    WINDOW request AS (PARTITION BY study_id, screening_number, visit_code, sample_type)
+    QUALIFY row_number() OVER (
+        request ORDER BY received_date NULLS LAST, barcode, storage_location) = 1
+)
+SELECT *, row_number() OVER (
+    PARTITION BY study_id ORDER BY storage_location, barcode, sample_type) AS pick_order
+FROM chosen
+"""
+
+SPECIMEN_SUBJECT_RECOVERY = f"""
+WITH RECURSIVE {CONTAINERS}, {_LINKS}, {ENROLLED}, specimens AS MATERIALIZED (
+    SELECT study_id, specimen_id, screening_number AS number, patient_id AS patient_number
+    FROM containers WHERE specimen_id IS NOT NULL
+    UNION
+    SELECT study_id, barcode, screening_number, enrollment_number
+    FROM samples WHERE barcode IS NOT NULL
+), unlabelled AS (
+    SELECT study_id, specimen_id FROM specimens GROUP BY ALL HAVING count(number) = 0
+), own AS MATERIALIZED (
+    SELECT study_id, specimen_id AS reached, number FROM specimens WHERE number IS NOT NULL
+    UNION
+    SELECT study_id, specimen_id, screening_number
+    FROM unlabelled JOIN specimens USING (study_id, specimen_id)
+    JOIN enrolled USING (study_id, patient_number) WHERE screening_number IS NOT NULL
+), ways AS (
+    SELECT study_id, specimen_id, specimen_id AS reached, [specimen_id] AS trail FROM unlabelled
+    UNION ALL
+    SELECT study_id, specimen_id, parent_barcode, list_append(trail, parent_barcode)
+    FROM ways ANTI JOIN own USING (study_id, reached) JOIN links USING (study_id)
+    WHERE barcode = reached AND NOT list_contains(trail, parent_barcode)
+), nearest AS (
+    SELECT study_id, specimen_id, number, (len(trail) - 1)::INT AS steps
+    FROM ways JOIN own USING (study_id, reached)
+    QUALIFY rank() OVER (PARTITION BY study_id, specimen_id ORDER BY steps) = 1
+)
+SELECT study_id, specimen_id, if(count(DISTINCT number) = 1, min(number), NULL) AS screening_number,
+    CASE WHEN steps = 0 THEN 'patient_number' WHEN steps > 0 THEN 'ancestor'
+        ELSE 'none' END AS basis,
+    steps AS generations, count(DISTINCT number) AS candidates
+FROM unlabelled LEFT JOIN nearest USING (study_id, specimen_id)
+GROUP BY study_id, specimen_id, steps
+"""

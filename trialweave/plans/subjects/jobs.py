@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialweave.plans.subjects import crosschecks, exports, roster, status
+from trialweave.plans.subjects import crosschecks, exports, roster, schedule, status
 from trialweave.settings import RUN_DATE
 from trialweave.sources.tables import read_table, read_tables
 from trialweave.sources.vendor_files import current_containers, current_samples
@@ -85,6 +85,19 @@ def visits_without_specimens(
     )
 
 
+def visit_schedule_adherence(
+    spark: SparkSession,
+    tables: str,
+    *,
+    run_date: date = RUN_DATE,
+    weeks: Sequence[int] = schedule.PLANNED_WEEKS,
+    window_days: int = 3,
+) -> DataFrame:
+    """Show which planned visits were on time, early, late or missed, and which are to come."""
+    visits = read_table(spark, tables, "visits")
+    return schedule.check_schedule(_enrolled(spark, tables), visits, run_date, weeks, window_days)
+
+
 def _enrolled(spark: SparkSession, tables: str) -> DataFrame:
     return roster.enrolled_subjects(*read_tables(spark, tables, "studies", "subjects"))
 

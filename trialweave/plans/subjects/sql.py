@@ -169,3 +169,27 @@ WHERE visit_date IS NOT NULL AND screening_number IS NOT NULL
     AND visit_name IS DISTINCT FROM 'Screen Failure'
 GROUP BY ALL HAVING count(*) FILTER (abs(collection_date - visit_date) <= 3) = 0
 """
+
+VISIT_SCHEDULE_ADHERENCE = f"""
+WITH {ENROLLED}, made AS (
+    SELECT study_id, screening_number, visit_name, visit_date
+    FROM enrolled JOIN visits USING (patient_rec_id)
+    WHERE screening_number IS NOT NULL AND visit_date IS NOT NULL
+), planned AS (
+    SELECT study_id, screening_number, 'Week ' || n AS visit_name,
+        min(visit_date) + 7 * n AS due_date
+    FROM made, unnest([2, 4, 8, 12, 16, 20, 24, 32, 40, 48, 52]) AS weeks(n)
+    WHERE made.visit_name = 'Randomization Visit' GROUP BY study_id, screening_number, n
+), nearest AS (
+    SELECT *, (visit_date - due_date)::INT AS days_off
+    FROM planned LEFT JOIN made USING (study_id, screening_number, visit_name)
+    QUALIFY row_number() OVER (
+        PARTITION BY study_id, screening_number, visit_name ORDER BY abs(days_off), visit_date) = 1
+)
+SELECT *, CASE WHEN days_off < -3 THEN 'early' WHEN days_off <= 3 THEN 'in_window'
+    WHEN days_off > 3 THEN 'late'
+    WHEN EXISTS (FROM made m WHERE m.study_id = n.study_id AND m.visit_name = 'Early Termination'
+        AND m.screening_number = n.screening_number AND m.visit_date <= due_date + 3) THEN 'ended'
+    WHEN due_date + 3 < {RUN_DATE} THEN 'missed' ELSE 'pending' END AS outcome
+FROM nearest n
+"""
