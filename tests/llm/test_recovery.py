@@ -1,6 +1,7 @@
 """The corpus jobs give the same rows when Spark has to compute lost shuffles again."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.losses import losing_shuffles
 from tests.support import rows_of, sample_tables
@@ -11,9 +12,22 @@ def mixed_passages(spark, tables):
     return jobs.training_mix(jobs.read_corpus_table(spark, tables, "documents")).passages()
 
 
-@pytest.mark.parametrize(
-    "job", [mixed_passages, jobs.near_duplicates, jobs.nearest_embeddings, jobs.archive_round_trip]
-)
+def verified_documents(spark, tables):
+    documents = jobs.read_corpus_table(spark, tables, "documents")
+    return jobs.verify_received_texts(documents.withColumn("received_text", F.col("text")))
+
+
+def mined_triples(spark, tables):
+    return jobs.training_triples(jobs.read_corpus_table(spark, tables, "embeddings"))
+
+
+JOBS = [
+    *[mixed_passages, jobs.near_duplicates, jobs.nearest_embeddings, jobs.archive_round_trip],
+    *[verified_documents, mined_triples, jobs.repeated_lines],
+]
+
+
+@pytest.mark.parametrize("job", JOBS)
 def test_lost_shuffles_change_nothing(spark, job):
     tables = sample_tables("sf0.01")
     with losing_shuffles(spark) as repeated:
