@@ -215,7 +215,7 @@ def test_lists_of_every_number_type_are_decoded(spark, tmp_path):
         heads[name] = classic_tiff(order, values)
     found = from_table_and_share(spark, tmp_path, jobs.slide_vendor_format_properties, heads)
     expected = {(n, f"tiff.{1000 + kind}", each[2]) for n in heads for kind, each in lists.items()}
-    assert {(name, tag, value) for name, _, _, tag, value, _ in found} == expected
+    assert {(name, tag, value) for name, *_, tag, value, _ in found} == expected
 
 
 @pytest.mark.parametrize(("any_format", "other"), [(False, "Null"), (True, "20x")])

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialweave.operators.sizing import spread_for_parsing
 from trialweave.plans.dashboard import extract, tissue
 from trialweave.plans.lab.containers import container_listing
 from trialweave.plans.landing import extracts as landing_extracts
@@ -146,7 +147,7 @@ def _publish_dashboard(
     run_date: date,
     extracts: StudyExtracts,
 ) -> DataFrame:
-    spark = lab_rows.sparkSession
+    spark, lab_rows = lab_rows.sparkSession, spread_for_parsing(lab_rows, "accession_number")
     studies = read_table(spark, tables, "studies", study_ids)
     combined = extract.combine(
         subject_jobs.subject_status(spark, tables, study_ids=study_ids, run_date=run_date),

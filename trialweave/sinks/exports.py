@@ -18,6 +18,9 @@ from trialweave.workspace import materialize, temporary_steps
 # Times are exported as date text, so that they read back like any vendor's.
 _CSV_OPTIONS = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "multiLine": "true"}
 
+# Without a pattern, Spark reads those dates and times by a faster routine.
+_CSV_READ_OPTIONS = {**CSV_DIALECT, "preferDate": "false", "multiLine": "true"}
+
 _EXPORTED_NAME = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
 # Spark's folder name for an empty or null value.
@@ -86,7 +89,8 @@ class StudyExtracts:
         The folders of studies that were not asked for are neither listed nor opened.
         """
         # Naming some other text as null keeps a quoted empty text in a CSV file from being one.
-        reader = self._spark.read.options(nullValue="\0\0", **self._options)
+        options = {**_CSV_READ_OPTIONS, "nullValue": "\0\0"} if self._format == "csv" else {}
+        reader = self._spark.read.options(**options)
         wanted = [self._location] if study_ids is None else self._folders_of(study_ids)
         present = (path for path in wanted if folders.exists(self._spark, path))
         if paths := list(map(folders.literally, present)):
