@@ -7,14 +7,18 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, frame, prose, with_clashing_columns, write_corpus
-from tests.support import bag, rows_of
-from trialweave.workspace import materialize
+from tests.support import bag
+from trialweave.workspace import store
 
 SCHEMA = "doc_id long, text string, source string, n_chars long"
 LABELS = "doc_id long, toxic int"
 
 
-def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, vocabulary):
+def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, vocabulary, monkeypatch):
+    def noting_result(rows, location):
+        results.append(store(rows, location))
+        return results[-1]
+
     clean = {number: prose(number, 300) for number in range(100)} | {None: prose(-1000, 30_000)}
     toxic = {n: prose(n, 300).replace(". ", " you idiot. ") for n in range(100, 140)}
     copies = {200 + number: clean[number].title() for number in range(10)}
@@ -26,8 +30,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, vocabul
     tables = write_corpus(tmp_path, documents=documents, labels=labels)
 
     results = [documents]
-    for _, stage in corpus_pipeline.STAGES:
-        results.append(materialize(stage(spark, results[-1], tables)))
+    monkeypatch.setattr(corpus_pipeline, "store", noting_result)
+    assert corpus_pipeline.run(spark, tables) is results[-1]
     assert all(result.dtypes == documents.dtypes for result in results[:-1])
     _, fit, civil, distinct, mixed, encoded = (result.collect() for result in results)
 
@@ -40,9 +44,6 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, vocabul
     decoded = Counter((row.doc_id, vocabulary.processor.decode(row.ids)) for row in encoded)
     assert decoded == Counter((row.doc_id, row.text) for row in mixed)
     assert sum(one.text == other.text for one, other in pairwise(mixed)) < 5
-    assert rows_of(corpus_pipeline.run(spark, tables), "doc_id", "ids") == rows_of(
-        results[-1], "doc_id", "ids"
-    )
 
 
 def test_the_later_stages_take_odd_rows_that_the_first_would_drop(spark, tmp_path, vocabulary):
