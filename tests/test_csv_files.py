@@ -18,7 +18,7 @@ from trialweave.sources.csv_files import chain_surveys, header_row, read_stretch
 from trialweave.sources.delimited import read_csv, unsplittable_files
 from trialweave.sources.vendor_files import SAMPLE_LAYOUT, read_newest_files
 
-PARTS = ["a", "é", ",", ',"', '"', '""', "\n", '\n"', "\r\n", "\r", " ", "﻿"]
+PARTS = ["a", "é", ",", ',"', '"', '""', "\n", '\n"', "\r\n", "\r", " ", "\ufeff"]
 
 any_text = st.lists(st.sampled_from(PARTS), max_size=60).map("".join)
 
@@ -51,7 +51,7 @@ def test_sound_files_are_cut_where_their_writer_ended_a_row(grid, piece_bytes):
 
 def test_a_header_of_any_length_is_read_without_the_rest():
     header = 'a,"' + "long\n" * 20_000 + '",b'
-    file = io.BytesIO(f"﻿\r\n{header}\r\n".encode() + b"\xff\n" * 1_000_000)
+    file = io.BytesIO(f"\ufeff\r\n{header}\r\n".encode() + b"\xff\n" * 1_000_000)
     assert header_row(file) == header and file.tell() < 3 * len(header)
     assert header_row(io.BytesIO(b"\n\r\n")) is None
     assert header_row(io.BytesIO(b'"never closed\nnext')) == '"never closed'
@@ -92,7 +92,7 @@ def test_only_files_with_line_breaks_in_cells_are_read_whole(spark, tmp_path):
     rows = {name: [(name, str(n), note) for n in range(2000)] for name, note in notes.items()}
     schema = StructType.fromDDL("file string, number string, note string")
     for name in notes:
-        write_file(tmp_path / f"{name} 100%.csv", "﻿" + csv_text([schema.names, *rows[name]]))
+        write_file(tmp_path / f"{name} 100%.csv", "\ufeff" + csv_text([schema.names, *rows[name]]))
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         assert "broken" in unsplittable_files(spark, str(tmp_path)).first().file_path

@@ -56,6 +56,18 @@ def test_a_large_study_is_split_and_a_small_write_touches_only_its_range(
         assert table.read(near=near).where(is_study).count() == sizes[study]
 
 
+def test_small_writes_are_merged_without_rewriting_the_large_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["value"], max_change_sets=2)
+    expected = {str(number): number for number in range(5000)}
+    table.upsert(spark.createDataFrame(list(expected.items()), SCHEMA), 1)
+    large = set(table.read().inputFiles())
+    for version, (key, value) in enumerate([("7", 6), ("8", 9), ("8", 0), ("new", 1)], 2):
+        table.upsert(spark.range(1).select(F.lit(key), F.lit(value)).toDF("key", "value"), version)
+    assert rows_of(table.read()) == bag((expected | {"8": 9, "new": 1}).items())
+    others = set(table.read().inputFiles()) ^ large
+    assert others and all("snapshots/version_number=5" in file for file in others)
+
+
 def test_expiry_spares_what_readers_and_a_repeated_write_need(spark, tmp_path):
     options = {"max_change_sets": 2, "retention": Retention(versions=2)}
     table, opened = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], **options), None

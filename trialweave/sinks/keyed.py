@@ -1,8 +1,9 @@
 """A table with one row per key, on plain Parquet, where an upsert costs only what it touches.
 
 The keys are divided into ranges. An upsert adds a folder of changed rows to each range that it
-touches, and reading lays those over each other. A range that has collected too many is rewritten as
-one snapshot, and one that has grown too large is split on that occasion. No other range is opened.
+touches, and reading lays those over each other. A range that has collected too many merges them,
+but leaves out old ones that outweigh the rest, so small writes do not keep rewriting a large
+snapshot. A range that has grown too large is split. No other range is opened.
 
 A small index lists the folders of each range. It is written last, so a version that was stopped
 halfway is never seen, and no attempt overwrites another. There must be one writer at a time.
@@ -11,9 +12,9 @@ halfway is never seen, and no attempt overwrites another. There must be one writ
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import chain, count
+from itertools import chain, count, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,15 @@ class _Range:
     def size(self) -> int:
         return sum(self.layers.values())
 
+    def divide(self, most_kept: int) -> tuple["_Range", "_Range"]:
+        """The oldest layers, as long as each outweighs all later ones together, and the others."""
+        kept, rest = _Range(self.start), _Range(self.start, dict(self.layers))
+        for layer, size in islice(self.layers.items(), most_kept):
+            if 2 * size <= rest.size:
+                break
+            kept.layers[layer] = rest.layers.pop(layer)
+        return kept, rest
+
 
 class KeyedTable:
     """The table at ``location``. Its ranges follow the ``keys`` in the order given.
@@ -91,10 +101,12 @@ class KeyedTable:
         piece = max(RANGE_BYTES, sum(each.size for each in ranges) // _MAX_PIECES)
         due = [r for r in touched if r.size > 2 * piece or len(r.layers) > self._max_change_sets]
         if due:
-            emptied = {start: _Range(start) for start in self._new_starts(due, piece)}
-            by_start = {each.start: each for each in ranges} | emptied
+            most_kept = (0 if each.size > 2 * piece else self._max_change_sets // 2 for each in due)
+            kept, merged = zip(*map(_Range.divide, due, most_kept))
+            pieces = map(_Range, self._cuts([r for r in due if r.size > 2 * piece], piece))
+            by_start = {each.start: each for each in (*ranges, *kept, *pieces)}
             ranges = [by_start[start] for start in sorted(by_start)]
-            self._write(self._overlay(due), ranges, "snapshots", version)
+            self._write(self._overlay(merged), ranges, "snapshots", version)
 
         self._index.write(ranges, version)
         if self._retention:
@@ -153,17 +165,16 @@ class KeyedTable:
             rows = latest_per_key(rows, self._keys, self._order)
         return rows.drop("version_number")
 
-    def _new_starts(self, due: Sequence[_Range], piece: int) -> set[str]:
-        """The starts of the ranges, and the keys at which the large ones are cut into pieces."""
-        starts = {each.start for each in due}
-        if large := [each for each in due if each.size > 2 * piece]:
-            pieces = sum(each.size // piece for each in large)
-            sampled = sample_keys(self._scan(large), self._key_text(self._keys), pieces)
-            sample = sorted(sampled.toArrow()["key"].to_pylist())
-            firsts = [bisect_left(sample, each.start) for each in large]
-            for each, first, last in zip(large, firsts, [*firsts[1:], None]):
-                starts.update(even_cuts(sample[first:last], each.size // piece))
-        return starts
+    def _cuts(self, large: Sequence[_Range], piece: int) -> Iterator[str]:
+        """The keys at which the ranges are cut into pieces of about ``piece`` bytes."""
+        if not large:
+            return
+        pieces = sum(each.size // piece for each in large)
+        sampled = sample_keys(self._scan(large), self._key_text(self._keys), pieces)
+        sample = sorted(sampled.toArrow()["key"].to_pylist())
+        firsts = [bisect_left(sample, each.start) for each in large]
+        for each, first, last in zip(large, firsts, [*firsts[1:], None]):
+            yield from even_cuts(sample[first:last], each.size // piece)
 
     def _write(
         self, rows: DataFrame, ranges: Sequence[_Range], kind: str, version: int
