@@ -93,9 +93,6 @@ class KeyedTable:
         Versions count from 1, and the newest may be done again.
         """
         ranges = self._index.read(version - 1)
-        if self._retention:
-            for kind in (*_LAYER_KINDS, "index"):
-                claim(self._spark, f"{self._location}/{kind}/version_number={version}")
         touched = self._write(rows, ranges, "changes", version)
 
         piece = max(RANGE_BYTES, sum(each.size for each in ranges) // _MAX_PIECES)
@@ -108,6 +105,8 @@ class KeyedTable:
             ranges = [by_start[start] for start in sorted(by_start)]
             self._write(self._overlay(merged), ranges, "snapshots", version)
 
+        if self._retention:
+            claim(self._spark, f"{self._location}/index/version_number={version}")
         self._index.write(ranges, version)
         if self._retention:
             expired = self._index.expired(self._retention, made_below(self._location))
@@ -184,6 +183,7 @@ class KeyedTable:
         folder = _first_unused(self._spark, self._location, attempts)
         target = f"{self._location}/{folder}"
         if self._retention:
+            claim(self._spark, target.rpartition("/")[0])
             claim(self._spark, target)
         rows = rows.withColumn("key_range", _range_number(self._key_text(self._keys), ranges))
         if len(ranges) > 1:
