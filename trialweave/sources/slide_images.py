@@ -9,6 +9,7 @@ tagged entries, each of which holds its value or points to it. Pixel data is nev
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -137,25 +138,30 @@ def with_magnification(files: DataFrame) -> DataFrame:
 
     The outcome is ``found``, ``absent`` from a sound classic TIFF header, or ``unreadable``.
     """
+    decoded = with_heads(files, [DESCRIPTION_TAG])
+    for name, step in _magnification_steps().items():
+        decoded = decoded.withColumn(name, step)
+    kept = [name for name in files.columns if name != "head_bytes"]
+    return decoded.select(*kept, "max_magnification", "outcome")
+
+
+@cache
+def _magnification_steps() -> dict[str, Column]:
+    """Each column in terms of those before it. They are large, and are built only once."""
     entries, entry, power = F.col("_entries"), F.col("_entry"), F.col("_power")
     descriptions = F.filter(entries, lambda offset: tag_of(offset) == DESCRIPTION_TAG)
     power_field = F.lit(rf"(?:\A|\|) *{OBJECTIVE_POWER_KEY} *=([^|]*)")
-    decoded = (
-        with_heads(files, [DESCRIPTION_TAG])
-        .withColumn("_directory", CLASSIC_TIFF.directory())
-        .withColumn("_entries", CLASSIC_TIFF.entries(F.col("_directory")))
-        .withColumn("_entry", F.get(descriptions, 0))
-        .withColumn("_text", CLASSIC_TIFF.text(entry))
-        .withColumn("_power", F.trim(F.get(F.regexp_extract_all("_text", power_field), 0)))
-    )
     is_readable = entries.isNotNull() & (entry.isNull() | F.col("_text").isNotNull())
-    magnification = F.coalesce(F.concat(power, F.lit("x")), F.lit(UNKNOWN_MAGNIFICATION))
     outcome = F.when(power.isNotNull(), "found").when(is_readable, "absent").otherwise("unreadable")
-    return decoded.select(
-        *[name for name in files.columns if name != "head_bytes"],
-        magnification.alias("max_magnification"),
-        outcome.alias("outcome"),
-    )
+    return {
+        "_directory": CLASSIC_TIFF.directory(),
+        "_entries": CLASSIC_TIFF.entries(F.col("_directory")),
+        "_entry": F.get(descriptions, 0),
+        "_text": CLASSIC_TIFF.text(entry),
+        "_power": F.trim(F.get(F.regexp_extract_all("_text", power_field), 0)),
+        "max_magnification": F.coalesce(F.concat(power, F.lit("x")), F.lit(UNKNOWN_MAGNIFICATION)),
+        "outcome": outcome,
+    }
 
 
 def _bytes(offset: Column | int, length: Column | int) -> Column:
