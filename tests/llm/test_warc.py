@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import (
     ODD_TEXTS,
@@ -183,6 +184,17 @@ def test_every_stored_copy_of_a_segmented_record_comes_back(spark, tmp_path, mon
     assert rows_of(captures, "page_id", "url", "payload") == bag(expected)
 
 
+def test_the_copies_of_one_record_are_made_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_COPIES_PER_STEP", 10)
+    pages = frame(spark, [(1, "http://a.example/", prose(1))] * 995, PAGES)
+    write_archives(pages, f"{tmp_path}/out", date(2024, 2, 1), segment_bytes=200)
+
+    records = warc.reassemble(read_records(spark, f"{tmp_path}/out"))
+    for rows in (records, read_archives(spark, f"{tmp_path}/out")):
+        per_task = rows_of(rows.where("problem IS NULL").select(F.spark_partition_id()))
+        assert per_task.total() == 995 and max(per_task.values()) < 995 / 3
+
+
 def test_copies_without_ids_do_not_share_a_record_id(spark, tmp_path):
     pages = frame(spark, [(None, f"http://a.example/{n}", prose(1)) for n in range(30)], PAGES)
     write_archives(pages, f"{tmp_path}/out", date(2024, 2, 1), segment_bytes=200)

@@ -40,6 +40,7 @@ MAX_SEGMENT_BYTES = 8 * 1024 * 1024
 # A record can be found only from the end of the one before it, so no file may be split.
 _NEVER_SPLIT = {"spark.sql.files.maxPartitionBytes": "1p", "spark.sql.files.openCostInBytes": "1p"}
 
+# A record that is stored more often than this is repeated in steps, which are dealt over tasks.
 _COPIES_PER_STEP = 65_536
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -115,28 +116,7 @@ def reassemble(segments: DataFrame) -> DataFrame:
     what there is of it, with the ``problem`` ``missing_segment``, ``conflicting_segments`` or
     ``wrong_total_length``.
     """
-    parts, last = F.col("parts"), F.element_at("parts", -1)
-    in_sequence = parts.number.eqNullSafe(F.sequence(F.lit(1).cast("long"), F.size(parts)))
-    problem = (
-        F.when(F.size(F.array_distinct(parts.number)) < F.size(parts), "conflicting_segments")
-        .when(~in_sequence | last.total.isNull(), "missing_segment")
-        .when(F.octet_length("block") != last.total, "wrong_total_length")
-    )
-    headless = F.create_map(F.lit("warc-record-id"), "origin")
-    joined = (
-        _segments_by_origin(segments)
-        .withColumn("block", F.concat_ws("", parts.block.cast("array<string>")))
-        .withColumn("head", F.explode_outer("heads"))
-        .select(
-            "file",
-            F.coalesce(F.map_from_entries("head.fields"), headless).alias("headers"),
-            F.col("block").cast("binary"),
-            F.coalesce("problem", problem).alias("problem"),
-            F.size(parts).alias("segments"),
-            F.coalesce("head.copies", F.lit(1)).alias("copies"),
-        )
-    )
-    return _one_row_per_copy(joined)
+    return _one_row_per_copy(_distinct_records(segments))
 
 
 def read_archives(spark: SparkSession, location: str, *, payloads: bool = True) -> DataFrame:
@@ -149,6 +129,7 @@ def read_archives(spark: SparkSession, location: str, *, payloads: bool = True)
     :func:`resolve_revisits`.
 
     Each file is parsed once. Whole records are decoded on the spot, and only segments are shuffled.
+    A segmented record is decoded once, however often it is stored.
     """
     is_segment = _header("segment-number").isNotNull() | _header("type").eqNullSafe("continuation")
     unwanted, segment = [] if payloads else ["payload"], F.col("segment")
@@ -162,8 +143,9 @@ def read_archives(spark: SparkSession, location: str, *, payloads: bool = True)
         return _decoded(records.withColumns(set_aside), "segment").drop(*unwanted)
 
     parsed = _parse_once(spark, location, decode_whole)
-    joined = _decoded(reassemble(parsed.where(segment.isNotNull()).select("segment.*")))
-    return parsed.where(segment.isNull()).drop("segment").unionByName(joined.drop(*unwanted))
+    joined = _distinct_records(parsed.where(segment.isNotNull()).select("segment.*"))
+    joined = _one_row_per_copy(_decoded(joined, "copies").drop(*unwanted))
+    return parsed.where(segment.isNull()).drop("segment").unionByName(joined)
 
 
 def resolve_revisits(captures: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -191,6 +173,31 @@ def resolve_revisits(captures: DataFrame, columns: Sequence[str]) -> DataFrame:
     return captures.where(~is_revisit).unionByName(revisits.drop("original"), True)
 
 
+def _distinct_records(segments: DataFrame) -> DataFrame:
+    """The rows of :func:`reassemble` once each, with their number of ``copies``."""
+    parts, last = F.col("parts"), F.element_at("parts", -1)
+    in_sequence = parts.number.eqNullSafe(F.sequence(F.lit(1).cast("long"), F.size(parts)))
+    problem = (
+        F.when(F.size(F.array_distinct(parts.number)) < F.size(parts), "conflicting_segments")
+        .when(~in_sequence | last.total.isNull(), "missing_segment")
+        .when(F.octet_length("block") != last.total, "wrong_total_length")
+    )
+    headless = F.create_map(F.lit("warc-record-id"), "origin")
+    return (
+        _segments_by_origin(segments)
+        .withColumn("block", F.concat_ws("", parts.block.cast("array<string>")))
+        .withColumn("head", F.explode_outer("heads"))
+        .select(
+            "file",
+            F.coalesce(F.map_from_entries("head.fields"), headless).alias("headers"),
+            F.col("block").cast("binary"),
+            F.coalesce("problem", problem).alias("problem"),
+            F.size(parts).alias("segments"),
+            F.coalesce("head.copies", F.lit(1)).alias("copies"),
+        )
+    )
+
+
 def _segments_by_origin(segments: DataFrame) -> DataFrame:
     """Per ``origin``, its distinct ``parts`` in order, and as ``heads`` its first ones' headers."""
     number = _header("segment-number").try_cast("long")
@@ -218,12 +225,21 @@ def _segments_by_origin(segments: DataFrame) -> DataFrame:
 
 
 def _one_row_per_copy(records: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, in two steps so that no array is as long as that."""
-    copies, first, step = F.col("copies"), F.col("first"), F.lit(_COPIES_PER_STEP)
+    """Repeat each row ``copies`` times. Only a much repeated one is shuffled, once per step."""
+    copies, step = F.col("copies"), F.lit(_COPIES_PER_STEP)
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = (
+        records.where(copies > step)
+        .withColumn("done", F.explode(F.sequence(F.lit(0), copies - 1, step)))
+        .repartition(tasks, "file", "done")
+        .withColumn("copies", F.least(step, copies - F.col("done")))
+        .drop("done")
+    )
     return (
-        records.withColumn("first", F.explode(F.sequence(F.lit(1), copies, step)))
-        .withColumn("copy", F.explode(F.sequence(first, F.least(first + step - 1, copies))))
-        .drop("copies", "first", "copy")
+        records.where(copies <= step)
+        .union(steps)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        .drop("copies", "copy")
     )
 
 
