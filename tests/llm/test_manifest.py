@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, frame, numbered, prose, with_clashing_columns
 from tests.support import bag, rows_of
 from trialweave.llm import jobs
+from trialweave.llm import manifest as manifests
 from trialweave.llm.manifest import Manifest, build_manifest, leaf_digest, proof_digest, verify
 from trialweave.llm.veb_layout import address, tree_size
 
@@ -113,3 +114,21 @@ def test_odd_rows_and_columns(spark):
     assert_proves_as_brute_force(frame(spark, rows[:1]), rows[:1])
     empty = build_manifest(documents.limit(0), FIELDS, key="doc_id", partition="source")
     assert empty.root is None and verify(empty.prove()).isEmpty()
+
+
+def test_a_few_proofs_take_only_the_blocks_on_their_paths(spark, monkeypatch):
+    rows = [(number, f"text {number}", "a" if number % 3 else None) for number in range(90)]
+    shape = {"arity": 2, "block_height": 2}
+    manifest = build_manifest(frame(spark, rows), FIELDS, key="doc_id", partition="source", **shape)
+    prove, joined = manifests._Shape.prove, []
+
+    def noting_blocks(self, tiers, leaves, roots):
+        joined.append(tiers[0].count())
+        return prove(self, tiers, leaves, roots)
+
+    monkeypatch.setattr(manifests._Shape, "prove", noting_blocks)
+    proved = manifest.prove(frame(spark, [(0,), (89,), (89,), (None,), (999,)], "doc_id long"))
+    everything = plain_manifest([(row[0], row[2], leaf_of(*row)) for row in rows], arity=2)
+    expected = [entry for entry in everything if entry[0] in (0, 89)]
+    assert rows_of(proved, "key", "leaf", "subroot", "root", "proof") == bag(expected)
+    assert joined == [1, 2, 2, 2]

@@ -136,11 +136,13 @@ class Manifest:
 
         ``keys`` is a table of one column that names the rows wanted, by default all. A proof has a
         step for each level, with the digests that stand ``before`` and ``after`` the row's node.
+        Only the blocks on the wanted rows' ways to the root are shuffled and opened.
         """
-        wanted = self._entries()
+        wanted, tiers = self._entries(), self._tiers("tiers")
         if keys is not None:
             keys = keys.toDF("key").select(F.col("key").cast(wanted.schema["key"].dataType))
-            wanted = attach(wanted, keys, ["key"], "left_semi", match_nulls=True)
+            wanted = materialize(attach(wanted, keys, ["key"], "left_semi", match_nulls=True))
+            tiers = list(self._shape.blocks_above(tiers, wanted))
         subroots = self._read("subroots", _SUBROOTS).select(
             F.lit("").alias("partition"), "position", F.col("partition").alias("name")
         )
@@ -149,7 +151,7 @@ class Manifest:
         above = self._shape.prove(top_tiers, subroots, root)
         above = above.select(F.col("name").alias("partition"), "proof")
         roots = attach(self.subroots(), above, ["partition"], "inner", match_nulls=True)
-        proved = self._shape.prove(self._tiers("tiers"), wanted, roots)
+        proved = self._shape.prove(tiers, wanted, roots)
         spelt = {"leaf": _in_hex("leaf"), "root": F.lit(self.root).cast("string")}
         return proved.withColumns(spelt)
 
@@ -185,6 +187,13 @@ class _Shape:
                 return tiers
             leaves = tiers[-1].select(*_BLOCK, "root").toDF("partition", "position", "leaf")
 
+    def blocks_above(self, tiers: Sequence[DataFrame], leaves: DataFrame) -> Iterator[DataFrame]:
+        """Of each tier, the blocks that hold one of the ``leaves`` or an ancestor of one."""
+        for blocks in tiers:
+            needed = leaves.select("partition", self._block()).distinct()
+            yield attach(blocks, needed, _BLOCK, "left_semi", match_nulls=True)
+            leaves = needed.withColumnRenamed("block", "position")
+
     def prove(self, tiers: Sequence[DataFrame], leaves: DataFrame, roots: DataFrame) -> DataFrame:
         """Add ``subroot`` and ``proof`` to ``leaves``, given each tree's root and its proof."""
         blocks, *higher = tiers
