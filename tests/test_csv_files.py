@@ -15,7 +15,7 @@ from tests.support import bag, rows_of, write_file
 from trialweave.session import session_settings
 from trialweave.sources import csv_files, landing
 from trialweave.sources.csv_files import chain_surveys, header_row, read_stretch, survey_piece
-from trialweave.sources.delimited import read_csv, unsplittable_files
+from trialweave.sources.delimited import read_csv, read_string_table, unsplittable_files
 from trialweave.sources.vendor_files import SAMPLE_LAYOUT, read_newest_files
 
 PARTS = ["a", "é", ",", ',"', '"', '""', "\n", '\n"', "\r\n", "\r", " ", "\ufeff"]
@@ -100,3 +100,21 @@ def test_only_files_with_line_breaks_in_cells_are_read_whole(spark, tmp_path):
     assert bag(row[:3] for row in found) == bag([*rows["plain"], *rows["broken"]])
     tasks = {name: {row[3] for row in found if row.file == name} for name in notes}
     assert len(tasks["broken"]) == 1 and len(tasks["plain"]) > 3
+
+
+@pytest.mark.parametrize("delimiter", [",", "\t", "|"])
+def test_a_large_sheet_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, delimiter):
+    def sheet(rows: list[tuple]) -> bytes:
+        lines = (delimiter.join([key, f'"{note}"', ""]) for key, note, _ in rows)
+        return "\r\n".join([delimiter.join(["id", "_metadata", "blank"]), *lines]).encode()
+
+    plain = [(str(number), f"a{delimiter}b", "") for number in range(500)]
+    broken = [(str(number), "two\nlines", "") for number in range(500)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        (tmp_path / "plain.csv").write_bytes(sheet(plain))
+        rows = read_string_table(spark, str(tmp_path), delimiter)
+        assert rows_of(rows) == bag(plain)
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 3
+
+        (tmp_path / "broken.csv").write_bytes(sheet(broken))
+        assert rows_of(read_string_table(spark, str(tmp_path), delimiter)) == bag(plain + broken)

@@ -19,10 +19,6 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A line that is one whole row, and that reads the same whether or not Spark splits its file.
-_PLAIN_CELL = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
-_PLAIN_LINE = rf"\A(?:\r?|(?![\x00- ]*+\z){_PLAIN_CELL}(?:,{_PLAIN_CELL})*+\r?)\z"
-
 
 def read_csv(
     spark: SparkSession, location: str, schema: StructType, *, multiline: bool | None = None
@@ -33,33 +29,61 @@ def read_csv(
     a line break, so the files are first checked for those, and only the ones that have any are read
     whole. Pass ``multiline`` if you know the answer for all files, which saves that pass.
     """
-
-    def scan(whole: bool) -> DataFrame:
-        return spark.read.options(**CSV_DIALECT).csv(
-            location, schema=_all_text(schema.names), multiLine=whole, enforceSchema=False
-        )
-
-    cells = scan(bool(multiline))
-    # These are some of the paths that Spark's own listing already holds in the same place.
-    if multiline is None and (whole := unsplittable_files(spark, location).collect()):
-        is_whole = F.col("_metadata.file_path").isin([path for (path,) in whole])
-        cells = cells.where(~is_whole).union(scan(True).where(is_whole))
+    cells = _read_cells(spark, location, schema.names, ",", multiline, check_header=True)
     return cells.select(*[_typed(field.name, field.dataType).alias(field.name) for field in schema])
 
 
-def unsplittable_files(spark: SparkSession, location: str) -> DataFrame:
+def unsplittable_files(spark: SparkSession, location: str, delimiter: str = ",") -> DataFrame:
     """The ``file_path`` of each CSV file with a line that is not plainly one row.
 
     A quoted line break leaves a quote open in the line before it. Every line can thus be judged by
     itself, and the check runs on all splits of a file at once.
     """
     lines = spark.read.text(location, lineSep="\n")
-    return lines.where(~F.col("value").rlike(_PLAIN_LINE)).select("_metadata.file_path").distinct()
+    is_plain = F.col("value").rlike(_plain_line(delimiter))
+    return lines.where(~is_plain).select("_metadata.file_path").distinct()
 
 
 def read_string_table(spark: SparkSession, location: str, delimiter: str = ",") -> DataFrame:
-    """Read a sheet's export: the first row is the header, all cells are text, blanks are ``''``."""
-    return spark.read.options(**CSV_DIALECT).csv(location, sep=delimiter, multiLine=True).fillna("")
+    """Read a sheet's export: the first row is the header, all cells are text, blanks are ``''``.
+
+    As in :func:`read_csv`, several tasks share a large file unless a cell holds a line break. With
+    a delimiter of more than one character, every file is read whole.
+    """
+    header = spark.read.options(**CSV_DIALECT).csv(location, sep=delimiter, multiLine=True).columns
+    multiline = None if len(delimiter) == 1 else True
+    return _read_cells(spark, location, header, delimiter, multiline, check_header=False).fillna("")
+
+
+def _read_cells(
+    spark: SparkSession,
+    location: str,
+    names: Sequence[str],
+    delimiter: str,
+    multiline: bool | None,
+    check_header: bool,
+) -> DataFrame:
+    def scan(whole: bool) -> DataFrame:
+        reader = spark.read.options(**CSV_DIALECT, sep=delimiter, enforceSchema=not check_header)
+        return reader.csv(location, schema=_all_text(names), multiLine=whole)
+
+    # These are some of the paths that Spark's own listing already holds in the same place.
+    if multiline is None and (whole := unsplittable_files(spark, location, delimiter).collect()):
+        paths = [path for (path,) in whole]
+
+        def is_whole(cells: DataFrame) -> Column:
+            return cells.metadataColumn("_metadata")["file_path"].isin(paths)
+
+        split, unsplit = scan(False), scan(True)
+        return split.where(~is_whole(split)).union(unsplit.where(is_whole(unsplit)))
+    return scan(bool(multiline))
+
+
+def _plain_line(delimiter: str) -> str:
+    """A line that is one whole row, and reads the same whether or not Spark splits its file."""
+    between = rf"\x{{{ord(delimiter):x}}}"
+    cell = rf'(?:"(?:[^"\r]++|"")*+"|[^"{between}\r]*+)'
+    return rf"\A(?:\r?|(?![\x00- ]*+\z){cell}(?:{between}{cell})*+\r?)\z"
 
 
 def _all_text(names: Sequence[str]) -> StructType:
