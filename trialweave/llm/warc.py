@@ -225,8 +225,11 @@ def _segments_by_origin(segments: DataFrame) -> DataFrame:
 
 
 def _one_row_per_copy(records: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times. Only a much repeated one is shuffled, once per step."""
-    copies, step = F.col("copies"), F.lit(_COPIES_PER_STEP)
+    """Repeat each row ``copies`` times. Only a much repeated one is shuffled, once per step.
+
+    The rows are stored first, or each of the two kinds would have all segments shuffled for it.
+    """
+    records, copies, step = materialize(records), F.col("copies"), F.lit(_COPIES_PER_STEP)
     tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     steps = (
         records.where(copies > step)
