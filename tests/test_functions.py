@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.hostile import csv_text
 from trialweave.functions import dates, paths, slides, specimens, text, visits
+from trialweave.functions.base import look_up
 from trialweave.functions.csv_text import header_labels, record_texts, split_cells
 from trialweave.session import session_settings
 
@@ -153,3 +154,17 @@ def test_csv_text_oddities(spark):
         csv_text([["a"], [long_cell]]): [["a"], [long_cell]],
     }
     assert evaluate(spark, split_text, expected) == expected
+
+
+def test_an_expression_of_names_is_built_once_and_fits_any_table(spark):
+    assert split_cells("row") is split_cells("row") is not split_cells("other")
+    for session, row in ((spark, 'a,"b,c"'), (spark.newSession(), '"d"')):
+        rows = session.range(1).select(F.lit(row).alias("row"))
+        found = rows.select(split_cells("row"), split_cells("row"), split_cells(rows["row"]))
+        assert list(found.first()) == list(csv.reader([row])) * 3
+
+
+def test_lookup_tables_with_equal_values_of_other_types_stay_apart(spark):
+    values = [look_up(F.lit("a"), {"a": value}) for value in (1, True, 1.0)]
+    kinds = [kind for _, kind in spark.range(1).select(values).dtypes]
+    assert kinds == ["int", "boolean", "double"]

@@ -1,18 +1,38 @@
 """Small helpers shared by the other expression modules."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_REMEMBERED_EXPRESSIONS = 1024
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Let a function of column names and constants hand out the same expression again.
+
+    Each step of an expression is several calls into the JVM, so a date parser that is built anew
+    for every delivery or batch can cost more than its rows do. Calls with columns are not kept.
+    """
+    remembered = lru_cache(_REMEMBERED_EXPRESSIONS, typed=True)(build)
+
+    @wraps(build)
+    def expression(*values: object, **named: object) -> Column:
+        is_plain = all(isinstance(value, (str, int)) for value in (*values, *named.values()))
+        return (remembered if is_plain else build)(*values, **named)
+
+    return expression
+
 
 def quoted(name: str) -> str:
     """A column name spelt so that Spark takes its dots and backticks literally."""
     return "`" + name.replace("`", "``") + "`"
 
 
+@built_once
 def as_column(value: ColumnOrName) -> Column:
     """A column as it is, or the column of exactly that name."""
     return F.col(quoted(value)) if isinstance(value, str) else value
@@ -20,5 +40,10 @@ def as_column(value: ColumnOrName) -> Column:
 
 def look_up(key: ColumnOrName, table: Mapping) -> Column:
     """The value that a small fixed table gives for ``key``, or null if it has none."""
-    entries = [F.lit(item) for entry in table.items() for item in entry]
-    return F.try_element_at(F.create_map(*entries), as_column(key))
+    entries = (item for entry in table.items() for item in entry)
+    return F.try_element_at(_constant_map(*entries), as_column(key))
+
+
+@built_once
+def _constant_map(*entries: object) -> Column:
+    return F.create_map(*map(F.lit, entries))

@@ -10,7 +10,7 @@ commas, line breaks and doubled quotes. A leading byte-order mark and empty line
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialweave.functions.base import ColumnOrName, as_column
+from trialweave.functions.base import ColumnOrName, as_column, built_once
 from trialweave.functions.text import null_if_missing
 
 # A quoted cell up to its closing quote. Every repetition is possessive, so matching needs no stack
@@ -28,6 +28,7 @@ _CELL = f'(?:{QUOTED_START}")?+[^,]*+'
 _ROW = rf"(?!\A\uFEFF){row_pattern()}"
 
 
+@built_once
 def split_cells(row: ColumnOrName) -> Column:
     """The cells of one CSV row, unquoted."""
     row = as_column(row)
@@ -41,18 +42,21 @@ def _unquote(cell: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+@built_once
 def header_labels(text: ColumnOrName) -> Column:
     """The cells of the text's first row. Null or empty text has none."""
     header = F.regexp_extract(as_column(text), _ROW, 0)
     return F.flatten(F.transform(F.filter(F.array(header), lambda row: row != ""), split_cells))
 
 
+@built_once
 def record_texts(text: ColumnOrName) -> Column:
     """The rows after the header, not yet split into cells. Null or empty text has none."""
     text = F.coalesce(as_column(text), F.lit(""))
     return F.slice(F.regexp_extract_all(text, F.lit(_ROW), 0), 2, F.octet_length(text))
 
 
+@built_once
 def cell_at(cells: ColumnOrName, position: Column | int) -> Column:
     """The cell at a position counted from 1; null if it is missing or the position is 0 or null."""
     return null_if_missing(F.get(as_column(cells), F.lit(position - 1).cast("int")))

@@ -6,7 +6,7 @@ Times have no zone, and nothing here depends on the session's time zone or parse
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialweave.functions.base import ColumnOrName, as_column
+from trialweave.functions.base import ColumnOrName, as_column, built_once
 
 # Day 0 of spreadsheet serial dates.
 SERIAL_EPOCH = "1899-12-30"
@@ -21,6 +21,7 @@ _OPTIONAL_TIME = r"(?: \d\d:\d\d(?::\d\d)?)?\z"
 _SECONDS_PER_DAY = 86_400
 
 
+@built_once
 def parse_timestamp(text: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd``, ``M/d/yyyy`` or ``dd-MMM-yyyy``, with an optional ``HH:mm[:ss]``.
 
@@ -43,6 +44,7 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     )
 
 
+@built_once
 def parse_date(text: ColumnOrName) -> Column:
     """The day of :func:`parse_timestamp`."""
     return parse_timestamp(text).cast("date")
@@ -55,6 +57,7 @@ def compact_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_COMPACT_DAY), dashed.try_cast("date"))
 
 
+@built_once
 def date_at_offset(text: ColumnOrName, start: int) -> Column:
     """Read ``yyyyMMdd`` from the eight characters at ``start``, counted from 1."""
     return compact_date(F.substring(as_column(text), start, 8))
@@ -65,6 +68,7 @@ def is_serial(text: ColumnOrName) -> Column:
     return as_column(text).rlike(r"^\d{1,5}(\.\d+)?\z")
 
 
+@built_once
 def repair_serial_date(text: ColumnOrName) -> Column:
     """Read a spreadsheet cell that holds either a serial, to the nearest second, or date text."""
     text = as_column(text)

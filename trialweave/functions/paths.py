@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialweave.functions.base import ColumnOrName, as_column
+from trialweave.functions.base import ColumnOrName, as_column, built_once
 from trialweave.functions.dates import compact_date
 
 
+@built_once
 def file_name(path: ColumnOrName) -> Column:
     """The text after the last slash."""
     return F.substring_index(as_column(path), "/", -1)
@@ -17,6 +18,7 @@ def file_stem(path: ColumnOrName) -> Column:
     return F.substring_index(file_name(path), ".", 1)
 
 
+@built_once
 def file_extension(path: ColumnOrName) -> Column:
     """The file name from its last dot on. Leading dots don't count, and no dot gives ``''``."""
     name = F.ltrim(file_name(path), F.lit("."))
@@ -24,12 +26,14 @@ def file_extension(path: ColumnOrName) -> Column:
     return F.when(name.contains("."), ending).when(name.isNotNull(), "")
 
 
+@built_once
 def file_date(path: ColumnOrName) -> Column:
     """The date in a name such as ``containers_20201110.csv``, or null if it has none."""
     last_piece = F.substring_index(file_name(path), "_", -1)
     return compact_date(F.substring_index(last_piece, ".", 1))
 
 
+@built_once
 def relative_path(path: ColumnOrName, root: str) -> Column:
     """The path below the folder ``root``, or null if it lies elsewhere."""
     path, prefix = as_column(path), root.rstrip("/") + "/"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialweave.functions.base import ColumnOrName, as_column
+from trialweave.functions.base import ColumnOrName, as_column, built_once
 from trialweave.functions.paths import file_extension
 from trialweave.functions.text import split_in_two
 
@@ -22,17 +22,20 @@ IMAGE_EXTENSIONS = (
 )
 
 
+@built_once
 def is_image(path: ColumnOrName) -> Column:
     """Whether the path has one of the image extensions, in exactly that case."""
     return file_extension(path).isin(*IMAGE_EXTENSIONS)
 
 
+@built_once
 def study_label(request_id: ColumnOrName) -> Column:
     """``[21-0040]`` for the request ``21-0040-(1)``; ``[]`` for a request of any other form."""
     study, rest = split_in_two(request_id, "-(")
     return F.concat_ws("", F.lit("["), F.when(rest.isNotNull(), study), F.lit("]"))
 
 
+@built_once
 def viewer_url(path: ColumnOrName, base: str) -> Column:
     """The slide viewer's link, which addresses a scan from the third segment of its path on."""
     path = as_column(path)

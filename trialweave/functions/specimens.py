@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialweave.functions.base import ColumnOrName, as_column, look_up
+from trialweave.functions.base import ColumnOrName, as_column, built_once, look_up
 from trialweave.functions.text import zero_pad
 
 # The lab's class codes with their specimen type and dosing timepoint ('' if not tied to a dose).
@@ -25,6 +25,7 @@ CLASS_CODES = {
 }
 
 
+@built_once
 def specimen_id(accession_number: ColumnOrName, container_number: ColumnOrName) -> Column:
     """The kit's accession number and the padded container number; null if either is null."""
     return F.concat(as_column(accession_number), zero_pad(container_number))

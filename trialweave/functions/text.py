@@ -2,12 +2,11 @@
 
 import re
 import string
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialweave.functions.base import ColumnOrName, as_column
+from trialweave.functions.base import ColumnOrName, as_column, built_once
 
 # What vendors write in a cell that has no value.
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "NaN")
@@ -16,7 +15,7 @@ MISSING_MARKERS = ("", "NA", "N/A", "NULL", "NaN")
 QUALIFIERS = ("Samples.", "Specimens.", "Sample.", "Specimen.", "Assays.", "Study.")
 
 
-@cache
+@built_once
 def _missing_markers() -> Column:
     return F.lit(list(MISSING_MARKERS))
 
@@ -27,12 +26,14 @@ def is_present(cell: ColumnOrName) -> Column:
     return ~F.array_contains(_missing_markers(), as_column(cell))
 
 
+@built_once
 def null_if_missing(cell: ColumnOrName) -> Column:
     """The cell, with missing markers turned into null."""
     cell = as_column(cell)
     return F.when(is_present(cell), cell)
 
 
+@built_once
 def normalize_id(text: ColumnOrName) -> Column:
     """Undo a spreadsheet's float formatting: ``1001.00`` gives ``1001``; ``10.05`` stays."""
     text = as_column(text)
@@ -40,6 +41,7 @@ def normalize_id(text: ColumnOrName) -> Column:
     return F.when(has_tail, F.substring_index(text, ".", 1)).otherwise(text)
 
 
+@built_once
 def clean_id(cell: ColumnOrName) -> Column:
     """A vendor's id without its float formatting, or null if it is missing."""
     cell = as_column(cell)
@@ -63,12 +65,14 @@ def split_in_two(text: ColumnOrName, delimiter: str) -> tuple[Column, Column]:
     return F.get(parts, 0), F.get(parts, 1)
 
 
+@built_once
 def whole_number(text: ColumnOrName) -> Column:
     """The value of one to eighteen digits; null for any other text."""
     text = as_column(text)
     return F.when(text.rlike(r"^[0-9]{1,18}\z"), text.try_cast("bigint"))
 
 
+@built_once
 def decimal_number(text: ColumnOrName) -> Column:
     """The value of digits with an optional decimal fraction; null for any other text."""
     text = as_column(text)

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialweave.functions.base import built_once
 from trialweave.functions.csv_text import cell_at
 from trialweave.functions.dates import parse_date, parse_timestamp
 from trialweave.functions.text import is_present, normalize_id, standard_name
@@ -180,6 +181,7 @@ def _biopsy_forms(landing: DataFrame) -> DataFrame:
     return _locate(zone.current_snapshots(_biopsy_datasets(landing)), BIOPSY_LABELS)
 
 
+@built_once
 def _lacking_labels() -> Column:
     return F.array_except(F.lit(list(BIOPSY_LABELS.values())), "labels")
 
@@ -189,4 +191,9 @@ def _locate(files: DataFrame, labels: Mapping[str, str]) -> DataFrame:
 
 
 def _cells(names: Iterable[str]) -> dict[str, Column]:
-    return {name: cell_at("cells", F.col("positions")[name]) for name in names}
+    return {name: _cell(name) for name in names}
+
+
+@built_once
+def _cell(name: str) -> Column:
+    return cell_at("cells", F.col("positions")[name])

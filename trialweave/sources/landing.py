@@ -16,6 +16,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialweave.functions.base import built_once
 from trialweave.functions.csv_text import header_labels, record_texts, split_cells
 from trialweave.operators.joins import attach_files
 from trialweave.operators.ranking import latest_per_key
@@ -36,6 +37,7 @@ def read_landing_zone(spark: SparkSession, tables: str, root: str | None = None)
     return files.select("file_path", "modified_at", "location", "size_bytes")
 
 
+@built_once
 def dataset_name() -> Column:
     """The dataset in which the row's file lies, at any depth; null if it lies in none."""
     return F.when(F.col("file_path").like("%/%/%"), F.substring_index("file_path", "/", 2))
@@ -47,6 +49,7 @@ def dataset_matches(patterns: Sequence[str]) -> Column:
     return reduce(and_, [name.rlike(f"(?i){pattern}") for pattern in patterns], name.isNotNull())
 
 
+@built_once
 def is_dataset_file(ending: str) -> Column:
     """Whether the row's file lies directly in a dataset and has a name with that ending."""
     return F.col("file_path").endswith(ending) & (F.array_size(F.split("file_path", "/")) == 3)
