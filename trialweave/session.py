@@ -5,7 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark fuses the steps on rows of up to 100 fields into one Java method. At some 70 fields, the JVM
+# needs tens of seconds to optimize such a method, and all other code of the executor waits its turn.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "32"}
+
 RECOMMENDED_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from trialweave import folders
 from trialweave.operators.ranges import deal_in_order
 from trialweave.operators.sizing import input_bytes
+from trialweave.session import WIDE_ROW_SETTINGS, session_settings
 from trialweave.sources.delimited import CSV_DIALECT
 from trialweave.workspace import materialize, temporary_steps
 
@@ -108,8 +109,9 @@ class StudyExtracts:
 
         ``order`` starts with the study id. The rows are computed once and stored. A sample of
         those columns then shares them out, so a large study is sorted and written by many tasks.
+        Extracts are wide, so the session has the ``WIDE_ROW_SETTINGS`` until they are written.
         """
-        with temporary_steps(self._spark):
+        with temporary_steps(self._spark), session_settings(self._spark, WIDE_ROW_SETTINGS):
             stored = materialize(rows)
             self.publish(deal_in_order(stored, order, _writers_for(stored)), order)
         return self.read(rows.schema, study_ids).drop("extract_study")
