@@ -1,14 +1,25 @@
 """The published dashboards, on cases whose rows are worked out by hand."""
 
+import gzip
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from tests.hostile import csv_text
-from tests.support import bag, files_below, rows_of, sample_tables, write_file, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    files_below,
+    rows_of,
+    sample_tables,
+    write_file,
+    write_tables,
+)
 from trialweave.operators.columns import MissingColumnsError
-from trialweave.plans.dashboard import jobs
+from trialweave.plans.dashboard import jobs, sql
 from trialweave.plans.landing.extracts import BIOPSY_LABELS
+from trialweave.sinks import exports
 from trialweave.sources.vendor_files import LAB_LAYOUT, SAMPLE_LAYOUT
 
 FILE = {"study_id": "ST1", "file_path": "a/b_20240101.csv", "file_modified": datetime(2024, 1, 1)}
@@ -96,6 +107,49 @@ def test_every_export_and_every_site_of_a_subject_shows_all_visits(spark, tmp_pa
     )
 
 
+def tubes_of(*numbers):
+    return [
+        {**FILE, "accession_number": f"{kit}", "container_number": "1", "screening_number": number}
+        for kit, number in enumerate(numbers)
+    ]
+
+
+def test_repeats_are_made_after_the_last_shuffle_and_written_compressed(
+    spark, tmp_path, monkeypatch
+):
+    def counting(stored, *arguments):
+        dealt.append(stored.count())
+        return deal(stored, *arguments)
+
+    dealt, deal = [], exports.deal_in_order
+    monkeypatch.setattr(exports, "deal_in_order", counting)
+    tables = write_tables(
+        tmp_path / "in",
+        studies=STUDIES[:1],
+        subjects=[subject(record, "1", site_number=f"{record}") for record in range(5)],
+        lab_containers=tubes_of(*["1"] * 200),
+    )
+    extract = jobs.trial_dashboard(spark, tables, output=f"{tmp_path}/out")
+    assert_matches_sql(extract, sql.TRIAL_DASHBOARD, tables)
+    assert dealt == [205]
+    (packed,) = (Path(file).read_bytes() for file in files_below(tmp_path / "out"))
+    header, *lines = gzip.decompress(packed).decode().splitlines()
+    assert header.split(",") == extract.columns and len(lines) == 5 * 205
+
+
+def test_subjects_with_float_tails_no_number_or_many_records_keep_their_rows(spark, tmp_path):
+    numbers = ["1", "1.0", "2.00", "3", None, *["many"] * 40]
+    tables = write_tables(
+        tmp_path / "in",
+        studies=[*STUDIES, {"study_rec_id": 9}],
+        subjects=[*map(subject, range(99), numbers), subject(99, "3", study_rec_id=9)],
+        lab_containers=tubes_of("1", "2", "3.0", "many", "many", "unknown", None),
+    )
+    extract = jobs.trial_dashboard(spark, tables, csv_compression="none", output=f"{tmp_path}/out")
+    assert_matches_sql(extract, sql.TRIAL_DASHBOARD, tables)
+    assert all(file.endswith(".csv") for file in files_below(tmp_path / "out"))
+
+
 def test_the_large_samples_give_the_whole_join(spark):
     assert jobs.trial_dashboard(spark, sample_tables("sf0.1")).count() == 208_809
 

@@ -5,13 +5,16 @@ them. Here they come from a sample of the key alone, and can be kept.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import takewhile
+from operator import le, lt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from trialweave.functions.base import quoted
+from trialweave.operators.columns import rename_columns
 
 _SAMPLES_PER_RANGE = 50
 
@@ -34,19 +37,51 @@ def range_of_text(key: Column, cuts: Sequence[str]) -> Column:
     return _range_of(key, F.from_json(F.lit(json.dumps(cuts)), "array<string>"), len(cuts))
 
 
-def deal_in_order(stored: DataFrame, order: Sequence[str], n_ranges: int) -> DataFrame:
-    """Partition a stored table by ``order``. To find the bounds, only those columns are read."""
+def deal_in_order(
+    stored: DataFrame, order: Sequence[str], n_ranges: int, details: DataFrame | None = None
+) -> DataFrame:
+    """Partition a stored table by ``order``. To find the bounds, only those columns are read.
+
+    ``details`` has the first few columns of ``order`` as its keys, and some others of ``stored``. A
+    row whose keys it holds comes once for each match, with the values found there. They are joined
+    inside the ranges, so those repeats are never shuffled. A key should have only a few details.
+    """
+    keys = [] if details is None else detail_keys(details, order)
     if n_ranges == 1:
-        return stored.coalesce(1)
+        return (stored if details is None else _fill_in(stored, details, keys)).coalesce(1)
     key = F.struct(*map(quoted, order))
     spelt = F.transform(F.sort_array(F.collect_list("key")), lambda each: F.to_json(each, _JSON))
     cuts = even_cuts(sample_keys(stored, key, n_ranges).agg(spelt).first()[0], n_ranges)
-    kind = ArrayType(stored.select(*map(quoted, order)).schema)
-    bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), kind, _JSON))
-    return stored.repartitionById(n_ranges, _range_of(key, bounds, len(cuts)))
+
+    def range_by(names: Sequence[str], is_passed: Callable = le) -> Column:
+        kind = ArrayType(stored.select(*map(quoted, names)).schema)
+        bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), kind, _JSON))
+        return _range_of(F.struct(*map(quoted, names)), bounds, len(cuts), is_passed)
+
+    def dealt(rows: DataFrame, number: Column) -> DataFrame:
+        return rows.withColumn("_range", number).repartitionById(n_ranges, "_range")
+
+    rows = dealt(stored, range_by(order))
+    if details is not None:
+        # The rows of one key may fill several ranges, and each of those needs its details.
+        spanned = F.explode(F.sequence(range_by(keys, lt), range_by(keys)))
+        rows = _fill_in(rows, dealt(details, spanned).hint("merge"), ["_range", *keys])
+    return rows.drop("_range")
+
+
+def detail_keys(details: DataFrame, order: Sequence[str]) -> list[str]:
+    """The columns by which :func:`deal_in_order` looks up ``details``."""
+    return list(takewhile(lambda name: name in details.columns, order))
+
+
+def _fill_in(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
+    given = {name: f"_detail_{name}" for name in details.columns if name not in keys}
+    joined = rows.join(rename_columns(details, given), list(keys), "left")
+    filled = {name: F.coalesce(quoted(given[name]), quoted(name)).alias(name) for name in given}
+    return joined.select(*[filled.get(name, quoted(name)) for name in rows.columns])
 
 
-def _range_of(key: Column, bounds: Column, n_bounds: int) -> Column:
+def _range_of(key: Column, bounds: Column, n_bounds: int, is_passed: Callable = le) -> Column:
     """A binary search. The key is put in an array so that it is computed once, not in each step."""
     if not n_bounds:
         return F.lit(0)
@@ -54,7 +89,7 @@ def _range_of(key: Column, bounds: Column, n_bounds: int) -> Column:
 
     def search(value: Column) -> Column:
         def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(bounds, passed + step - 1) <= value
+            reached = is_passed(F.get(bounds, passed + step - 1), value)
             return F.when(reached, passed + step).otherwise(passed)
 
         return F.aggregate(steps, F.lit(0), advance)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.text import normalize_id
 from trialweave.operators.columns import drop_columns, prefix_columns
-from trialweave.operators.joins import outer_join
+from trialweave.operators.joins import attach, outer_join
 from trialweave.operators.reshape import stack
 from trialweave.plans.subjects.roster import SUBJECT
+from trialweave.workspace import materialize
 
 # The order of the extract, ascending with nulls first. The barcodes at the end only break ties,
 # so that a run of otherwise equal rows can be sorted by several tasks.
@@ -27,10 +28,13 @@ DISPLAY_ORDER = (
 COUNTED_COLUMNS = """study_id string, clin_study_id string, lab_file_name string,
     repo_l1_file_name string"""
 
+# A subject with more status rows is joined before the sort, where many tasks can share the pairs.
+_MAX_LATE_STATUSES = 32
+
 
 def combine(
     statuses: DataFrame, visits: DataFrame, containers: DataFrame, lineage: DataFrame
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Join the four listings so that no row of any is lost.
 
     A container meets the lineage paths whose root has its specimen id. Visits stand on rows of
@@ -40,6 +44,9 @@ def combine(
 
     A subject who is in several exports, or moved between sites, has several status rows. Each is
     paired with all of the subject's visits and containers, so filter on one before counting those.
+
+    Those pairs are most of the extract's size, so it comes in two stored parts: its rows, and the
+    details that ``StudyExtracts.publish_sorted`` fills in once the rows have reached their writers.
     """
     specimens = outer_join(
         prefix_columns(containers, "lab_"),
@@ -56,12 +63,8 @@ def combine(
             "screening_number": normalize_id(subject),
         }
     )
-    subjects = prefix_columns(statuses, "clin_")
-    subjects = subjects.withColumn("subject", normalize_id("clin_screening_number"))
-    extract = outer_join(subjects, activity, ["clin_study_id", "subject"], SUBJECT)
-    keys = ["subject", *SUBJECT, "lab_study_id", "repo_study_id"]
-    study = F.coalesce("study_id", "clin_study_id").alias("study_id")
-    return extract.select(study, *drop_columns(extract, keys).columns)
+    activity = materialize(drop_columns(activity, ["lab_study_id", "repo_study_id"]))
+    return _join_subjects(materialize(prefix_columns(statuses, "clin_")), activity)
 
 
 def summarize_run(deliveries: DataFrame, published: DataFrame) -> DataFrame:
@@ -87,3 +90,50 @@ def summarize_run(deliveries: DataFrame, published: DataFrame) -> DataFrame:
     return deliveries.join(counted, "study_id", "left").select(
         "study_id", outcome.alias("outcome"), "lab_file", "sample_file", *shown
     )
+
+
+def _join_subjects(subjects: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A full join, put off for the rows whose own screening number tells where they will sort."""
+    subjects = subjects.withColumns(
+        dict(zip(SUBJECT, [F.col("clin_study_id"), normalize_id("clin_screening_number")]))
+    )
+    # Once stored, these keys have a known size, and if they are few the rows are not shuffled.
+    irregular = materialize(_irregular_subjects(subjects, activity))
+
+    def part(rows: DataFrame, how: str) -> DataFrame:
+        return attach(rows, irregular, SUBJECT, how, match_nulls=True)
+
+    own = part(subjects, "left_semi").withColumnRenamed("screening_number", "subject")
+    joined = outer_join(
+        own.drop("study_id"),
+        part(activity, "left_semi"),
+        ["clin_study_id", "subject"],
+        SUBJECT,
+        multiplies=not irregular.where(F.col("statuses") > _MAX_LATE_STATUSES).isEmpty(),
+    )
+    study = F.coalesce("study_id", "clin_study_id").alias("study_id")
+    joined = joined.select(study, *drop_columns(joined, ["subject", *SUBJECT]).columns)
+    waiting = part(activity, "left_anti").withColumnRenamed(
+        "screening_number", "clin_screening_number"
+    )
+    return stack(materialize(joined), waiting), part(subjects, "left_anti").drop("screening_number")
+
+
+def _irregular_subjects(subjects: DataFrame, activity: DataFrame) -> DataFrame:
+    """The keys that are null or on one side only, or have a float tail or many ``statuses``."""
+    spelling = F.col("clin_screening_number")
+    keys = stack(
+        subjects.select(*SUBJECT, spelling), activity.select(*SUBJECT, F.lit(True).alias("is_used"))
+    )
+    is_regular = (
+        F.col("study_id").isNotNull()
+        & F.count(spelling).between(1, _MAX_LATE_STATUSES)
+        & (F.count_if(spelling != F.col("screening_number")) == 0)
+        & (F.count("is_used") > 0)
+    )
+    return (
+        keys.groupBy(*SUBJECT)
+        .agg(F.count(spelling).alias("statuses"), is_regular.alias("is_regular"))
+        .where(~F.col("is_regular"))
+        .drop("is_regular")
+    )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialweave import folders
-from trialweave.operators.ranges import deal_in_order
-from trialweave.operators.sizing import input_bytes
+from trialweave.operators.ranges import deal_in_order, detail_keys
+from trialweave.operators.sizing import input_bytes, sorting_tasks
 from trialweave.session import WIDE_ROW_SETTINGS, session_settings
 from trialweave.sources.delimited import CSV_DIALECT
 from trialweave.workspace import materialize, temporary_steps
@@ -53,13 +53,21 @@ class StudyExtracts:
 
     Below that, a folder named by the id's exact spelling keeps apart studies that differ only in
     case. Folder names are percent-encoded, so any id is safe on any file system.
+    ``csv_compression`` names one of Spark's codecs for CSV files, such as ``gzip``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        file_format: str = "parquet",
+        csv_compression: str = "none",
+    ):
         self._spark = spark
         self._location = location
         self._format = file_format
-        self._options = _CSV_OPTIONS if file_format == "csv" else {}
+        csv_options = {**_CSV_OPTIONS, "compression": csv_compression}
+        self._options = csv_options if file_format == "csv" else {}
 
     def unpublished(self, rows: DataFrame) -> DataFrame:
         """The rows whose study has no extract yet. Only the names of folders are read."""
@@ -103,17 +111,27 @@ class StudyExtracts:
         return rows.select(F.lower("study_id").alias("extract_study"), "*")
 
     def publish_sorted(
-        self, rows: DataFrame, order: Sequence[str], study_ids: Sequence[str] | None = None
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        study_ids: Sequence[str] | None = None,
+        *,
+        details: DataFrame | None = None,
+        is_stored: bool = False,
     ) -> DataFrame:
         """Publish ``rows`` so that a study's files follow each other in order, and read them back.
 
         ``order`` starts with the study id. The rows are computed once and stored. A sample of
         those columns then shares them out, so a large study is sorted and written by many tasks.
         Extracts are wide, so the session has the ``WIDE_ROW_SETTINGS`` until they are written.
+
+        ``is_stored`` says that the rows are cheap to read again as they are. ``details`` are filled
+        in by the tasks that write, as :func:`~trialweave.operators.ranges.deal_in_order` describes.
         """
         with temporary_steps(self._spark), session_settings(self._spark, WIDE_ROW_SETTINGS):
-            stored = materialize(rows)
-            self.publish(deal_in_order(stored, order, _writers_for(stored)), order)
+            stored = rows if is_stored else materialize(rows)
+            writers = _writers_for(stored, order, details)
+            self.publish(deal_in_order(stored, order, writers, details), order)
         return self.read(rows.schema, study_ids).drop("extract_study")
 
     def _folders_of(self, study_ids: Sequence[str]) -> list[str]:
@@ -138,7 +156,11 @@ def _folder() -> Column:
     return F.concat_ws("/", *[spelt(*part) for part in _address().items()])
 
 
-def _writers_for(stored: DataFrame) -> int:
+def _writers_for(stored: DataFrame, order: Sequence[str], details: DataFrame | None) -> int:
     size, cores = input_bytes(stored), stored.sparkSession.sparkContext.defaultParallelism
     least, most = _STORED_BYTES_PER_WRITER
-    return min(max(min(size // least + 1, cores), size // most), _MAX_WRITERS)
+    sorters = sorting_tasks(stored)
+    if sorters > 1 and details is not None:
+        repeats = details.groupBy(*detail_keys(details, order)).count()
+        sorters = round(sorters * (repeats.agg(F.avg("count")).first()[0] or 1))
+    return min(max(min(size // least + 1, cores), size // most, sorters), _MAX_WRITERS)
