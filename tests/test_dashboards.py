@@ -184,6 +184,8 @@ def test_a_run_from_folders_skips_studies_without_a_file(spark, tmp_path):
         ]
     )
     assert earlier and files_below(tmp_path / "out" / "extract_study=st2") == earlier
+    published = files_below(tmp_path / "out" / "extract_study=st1")
+    assert published and all(file.endswith(".csv.gz") for file in published)
     with pytest.raises(MissingColumnsError, match="accession_number"):
         jobs.dashboard_folder_run(spark, tables, **options)
 

@@ -137,6 +137,18 @@ def test_identical_rows_of_one_partition_are_dealt_out_evenly(spark, monkeypatch
         assert largest_share(joined) < 0.2
 
 
+def test_a_clustered_join_keeps_similar_rows_side_by_side(spark):
+    left = spark.range(300).select(F.nullif("id", F.lit(7)).alias("key"))
+    right = spark.range(200, 400).toDF("other")
+    joined = joins.outer_join(left, right, ["key"], ["other"], cluster=lambda k: F.floor(k / 10))
+    with session_settings(spark, joins.CLUSTERED_JOIN_SETTINGS):
+        assert plan_of(joined).count("Exchange") == 2
+        rows = joined.collect()
+    assert bag(rows) == rows_of(left.join(right, F.col("key") == F.col("other"), "full"))
+    runs = itertools.groupby(row.key // 10 for row in rows if row.key is not None)
+    assert len(list(runs)) == 30
+
+
 @pytest.mark.usefixtures("as_at_scale")
 def test_the_search_for_hot_keys_does_not_compute_a_side_again(spark):
     seen = spark.sparkContext.accumulator(0)

@@ -1,13 +1,14 @@
 """The wide extract that shows a study's subjects, visits, containers and aliquots side by side."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.text import normalize_id
 from trialweave.operators.columns import drop_columns, prefix_columns
-from trialweave.operators.joins import attach, outer_join
+from trialweave.operators.joins import CLUSTERED_JOIN_SETTINGS, attach, outer_join
 from trialweave.operators.reshape import stack
 from trialweave.plans.subjects.roster import SUBJECT
+from trialweave.session import session_settings
 from trialweave.workspace import materialize
 
 # The order of the extract, ascending with nulls first. The barcodes at the end only break ties,
@@ -53,6 +54,7 @@ def combine(
         prefix_columns(lineage, "repo_"),
         ["lab_study_id", "lab_specimen_id"],
         ["repo_study_id", "repo_l1_barcode"],
+        cluster=_kit,
     )
     visits = visits.select(*SUBJECT, "visit_name", "visit_date")
     activity = stack(prefix_columns(visits, "clin_", keep=SUBJECT), specimens)
@@ -63,7 +65,8 @@ def combine(
             "screening_number": normalize_id(subject),
         }
     )
-    activity = materialize(drop_columns(activity, ["lab_study_id", "repo_study_id"]))
+    with session_settings(activity.sparkSession, CLUSTERED_JOIN_SETTINGS):
+        activity = materialize(drop_columns(activity, ["lab_study_id", "repo_study_id"]))
     return _join_subjects(materialize(prefix_columns(statuses, "clin_")), activity)
 
 
@@ -92,6 +95,11 @@ def summarize_run(deliveries: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
+def _kit(study: Column, specimen: Column) -> Column:
+    """A specimen id without its container number. The containers of a kit share most cells."""
+    return F.struct(study.alias("study"), F.left(specimen, F.length(specimen) - 2).alias("kit"))
+
+
 def _join_subjects(subjects: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A full join, put off for the rows whose own screening number tells where they will sort."""
     subjects = subjects.withColumns(
