@@ -7,7 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.cases import specimen_cases
-from tests.support import assert_matches_sql, bag, files_below, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    files_below,
+    plan_of,
+    rows_of,
+    write_rows,
+    write_tables,
+)
+from trialweave.operators import sizing
 from trialweave.plans.assays.jobs import assay_unpivot
 from trialweave.plans.lab import history
 from trialweave.plans.lab import jobs as lab
@@ -166,6 +175,33 @@ def test_a_delivery_reads_only_the_ranges_of_its_study(spark, tmp_path, monkeypa
     assert_matches_sql(register.containers(), lab_sql.LAB_CONTAINER_UPSERT, tables)
 
 
+def test_containers_are_merged_and_read_in_bounded_shares(spark, tmp_path, monkeypatch):
+    def tube(day, kit, status):
+        file = {"study_id": "S", "file_path": f"{day}", "file_modified": datetime(2024, 1, day)}
+        return {**file, "accession_number": kit, "container_number": "1", "specimen_status": status}
+
+    def largest_task(rows):
+        return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(sizing, "MIN_COUNTED_BYTES", 0)
+    monkeypatch.setattr(sizing, "SORTED_ROWS_PER_TASK", 200)
+    kits = {split: ["hot"] * 100 + [f"{split}{n}" for n in range(300)] for split in "abc"}
+    for split in kits:
+        tubes = [tube(day, kit, f"{day}{split}") for day in (1, 2) for kit in kits[split]]
+        write_rows(tmp_path / "lab_containers.parquet" / split, "lab_containers", tubes)
+    containers = lab.lab_container_upsert(spark, str(tmp_path))
+    statuses = {f"{kit}01": f"2{split}" for split in kits for kit in kits[split]}
+    assert rows_of(containers, "specimen_id", "specimen_status", "files_seen") == bag(
+        (*status, 2) for status in statuses.items()
+    )
+    assert largest_task(containers) < 200
+
+    stored = spark.createDataFrame([], history._CONTAINER_SCHEMA)
+    merged = history._merge_containers(stored, read_table(spark, str(tmp_path), "lab_containers"))
+    assert largest_task(merged) < 200
+    assert "Sort" not in plan_of(merged).rpartition("Exchange")[2]
+
+
 def test_a_line_with_many_repeats_and_many_statuses_is_spread_over_tasks(spark, tmp_path):
     line = {"source_file_rec_id": 1, "origin_rec_id": 1}
     status = {**line, "attribute_name": "SUBJECT_STATUS"}

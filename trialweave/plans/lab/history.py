@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trialweave.operators.joins import attach
 from trialweave.operators.reshape import stack
+from trialweave.operators.sizing import sorting_tasks, spread_for_sorting
 from trialweave.plans.lab.containers import SPECIMEN
 from trialweave.sinks.keyed import KeyedTable
 from trialweave.sinks.retention import Retention
@@ -121,11 +122,20 @@ def _merge_containers(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The new state of every container that the delivered rows mention.
 
     ``stored`` may hold earlier states of a container beside its last, which sums them up.
+
+    A container's rows are first reduced to one per file and input split, so that an id which is
+    repeated very often does not gather in one task.
     """
-    reports = (
+    tasks = sorting_tasks(delivered)
+    cleaned = (
         vendor_files.clean_containers(delivered)
         .dropna(subset="specimen_id")
-        .groupBy(*SPECIMEN, *FILE_ORDER)
+        .select(*SPECIMEN, *FILE_ORDER, "specimen_status", "receipt_date")
+        .withColumn("split", F.spark_partition_id())
+    )
+    reports = (
+        spread_for_sorting(cleaned, [*SPECIMEN, "split"], tasks)
+        .groupBy(*SPECIMEN, "split", *FILE_ORDER)
         .agg(F.max(F.struct("specimen_status", "receipt_date")).alias("report"))
         .select(
             *SPECIMEN,
@@ -135,13 +145,14 @@ def _merge_containers(stored: DataFrame, delivered: DataFrame) -> DataFrame:
             F.lit(True).alias("is_new"),
         )
     )
+    new_files = F.count_distinct(F.when(F.col("is_new"), F.col("last")))
     return (
-        stack(stored, reports)
+        spread_for_sorting(stack(stored, reports), SPECIMEN, tasks + sorting_tasks(stored) - 1)
         .groupBy(*SPECIMEN)
         .agg(
             F.min("first").alias("first"),
             F.max(F.struct("last", "specimen_status", "receipt_date")).alias("latest"),
-            (F.zeroifnull(F.max("files_seen")) + F.count("is_new")).alias("files_seen"),
+            (F.zeroifnull(F.max("files_seen")) + new_files).alias("files_seen"),
             F.bool_or("is_new").alias("is_new"),
         )
         .where("is_new")
