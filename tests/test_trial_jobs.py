@@ -18,7 +18,7 @@ from tests.support import (
 )
 from trialweave.operators import sizing
 from trialweave.plans.assays.jobs import assay_unpivot
-from trialweave.plans.lab import history
+from trialweave.plans.lab import history, quality
 from trialweave.plans.lab import jobs as lab
 from trialweave.plans.lab import sql as lab_sql
 from trialweave.plans.lab.history import ContainerRegister
@@ -26,6 +26,7 @@ from trialweave.plans.specimens import jobs as specimens
 from trialweave.plans.specimens.picking import write_pick_lists
 from trialweave.plans.subjects import jobs as subjects
 from trialweave.plans.subjects.exports import recorded_statuses
+from trialweave.session import session_settings
 from trialweave.sinks import keyed
 from trialweave.sinks.versioned import VersionedTable
 from trialweave.sources import vendor_files
@@ -246,6 +247,32 @@ def test_quarantine_and_passed_rows_hold_each_delivered_row_once(spark, hostile,
     assert all(row.faults for row in faulty.collect())
 
 
+def test_checked_rows_reach_their_folders_unshuffled_and_unsorted(spark, tmp_path, monkeypatch):
+    def noting_plan(rows, location, partition_by):
+        rows.createOrReplaceTempView("checked")
+        spark.sql(
+            f"CREATE TABLE verdicts ({rows.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{tmp_path}/planned'"
+        )
+        plans.append(spark.sql("EXPLAIN INSERT INTO verdicts TABLE checked").first().plan)
+        spark.sql("DROP TABLE verdicts")
+        spark.catalog.dropTempView("checked")
+        return write(rows, location, partition_by)
+
+    plans, write = [], quality.replace_table
+    monkeypatch.setattr(quality, "replace_table", noting_plan)
+    tubes = [
+        {**FILE, "accession_number": "65", "container_number": f"{n}", "screening_number": number}
+        for n, number in enumerate(["1", "2.0", "unknown", "unknown", None])
+    ]
+    tables = write_tables(tmp_path, studies=STUDIES, subjects=people(5000), lab_containers=tubes)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        report = lab.lab_quality_report(spark, tables)
+    assert report.collect() == [("ST1", 5, 0, 0, 1, 2, 0, 0, 2)]
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort" not in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_a_day_without_deliveries_leaves_the_summaries_alone(spark, hostile, tmp_path):
     lab.freshness_gated_publish(spark, hostile, output=str(tmp_path))
     published = files_below(tmp_path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.text import is_present
 from trialweave.operators.joins import attach
+from trialweave.session import UNSORTED_WRITE_SETTINGS, session_settings
 from trialweave.sinks.versioned import replace_table
 from trialweave.sources.vendor_files import LAB_LAYOUT, raw_specimen_id
 from trialweave.workspace import materialize
@@ -29,22 +30,24 @@ def find_faults(lab_rows: DataFrame, enrolled: DataFrame) -> DataFrame:
             **{f"_{name}": LAB_LAYOUT.cleaned[name] for name in dates},
         }
     )
-    # Once stored, the shared ids have a known size, and if they are few the rows are not shuffled.
-    shared = materialize(rows.groupBy("study_id", "_specimen").count().where(F.col("count") > 1))
-    known = enrolled.groupBy("study_id", F.col("screening_number").alias("_subject")).agg(
-        F.lit(True).alias("_enrolled")
-    )
+    specimen, subject = ["study_id", "_specimen"], ["study_id", "_subject"]
+    named = rows.select(*subject).distinct().dropna(subset="_subject")
+    known = enrolled.select("study_id", "screening_number").toDF(*subject)
+    # Once stored, the faulty ids have a known size, and if they are few the rows are not shuffled.
+    shared = materialize(rows.groupBy(*specimen).count().where(F.col("count") > 1))
+    unknown = attach(named, known, subject, "left_anti").withColumn("_unknown", F.lit(True))
+    unknown = materialize(unknown)
     unreadable = [is_present(name) & F.col(f"_{name}").isNull() for name in dates]
     tests = {
         "no_specimen_id": F.col("_specimen").isNull(),
         "shared_specimen_id": F.col("count").isNotNull(),
         "no_screening_number": F.col("_subject").isNull(),
-        "unknown_subject": F.col("_subject").isNotNull() & F.col("_enrolled").isNull(),
+        "unknown_subject": F.col("_unknown").isNotNull(),
         "unreadable_date": F.greatest(*unreadable),
         "received_before_collected": F.col("_receipt_date") < F.col("_collection_date"),
     }
     faults = F.array_compact(F.array(*[F.when(tests[name], name) for name in FAULTS]))
-    rows = attach(attach(rows, shared, ["study_id", "_specimen"]), known, ["study_id", "_subject"])
+    rows = attach(attach(rows, shared, specimen), unknown, subject, match_nulls=True)
     return rows.select(*lab_rows.columns, faults.alias("faults"))
 
 
@@ -54,7 +57,8 @@ def separate_faulty(checked: DataFrame, location: str) -> DataFrame:
     One write makes both, so that together they always hold every row once.
     """
     verdict = F.when(F.array_size("faults") == 0, "passed").otherwise("quarantined")
-    return replace_table(checked.withColumn("verdict", verdict), location, ["verdict"])
+    with session_settings(checked.sparkSession, UNSORTED_WRITE_SETTINGS):
+        return replace_table(checked.withColumn("verdict", verdict), location, ["verdict"])
 
 
 def count_faults(checked: DataFrame) -> DataFrame:
