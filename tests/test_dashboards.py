@@ -16,6 +16,8 @@ from tests.support import (
     write_file,
     write_tables,
 )
+from trialweave import workspace
+from trialweave.operators import sizing
 from trialweave.operators.columns import MissingColumnsError
 from trialweave.plans.dashboard import jobs, sql
 from trialweave.plans.landing.extracts import BIOPSY_LABELS
@@ -150,6 +152,47 @@ def test_subjects_with_float_tails_no_number_or_many_records_keep_their_rows(spa
     assert all(file.endswith(".csv") for file in files_below(tmp_path / "out"))
 
 
+@pytest.mark.usefixtures("as_at_scale")
+@pytest.mark.parametrize(("spelling", "n_steps"), [("2", 1), ("2.0", 3)])
+def test_joined_rows_are_tallied_once_and_never_counted(
+    spark, tmp_path, monkeypatch, spelling, n_steps
+):
+    def noting_step(rows, location):
+        steps.append(sizing.has_input_with(rows, "repo_l1_barcode"))
+        return store(rows, location)
+
+    def noting_size(rows, n_rows=None):
+        sizes.append(n_rows)
+        return 3
+
+    steps, sizes, store = [], [], workspace.store
+    monkeypatch.setattr(workspace, "store", noting_step)
+    monkeypatch.setattr(exports, "sorting_tasks", noting_size)
+    numbers = ["1", "1", spelling, "unused", "", None, None]
+    tables = write_tables(
+        tmp_path,
+        studies=[*STUDIES, {"study_rec_id": 9}],
+        subjects=[*map(subject, range(99), numbers), subject(99, "1", study_rec_id=9)],
+        lab_containers=2 * tubes_of("1", "1.0", "2", "unknown", "", None),
+    )
+    extract = jobs.trial_dashboard(spark, tables)
+    assert_matches_sql(extract, sql.TRIAL_DASHBOARD, tables)
+    assert sizes == [extract.count()]
+    assert sum(steps) == n_steps
+
+
+def test_rows_that_lie_in_a_file_per_task_are_not_dealt_out_again(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "_PARSED_BYTES_PER_TASK", 1)
+    cores = spark.sparkContext.defaultParallelism
+    stored = workspace.materialize(spark.range(cores, numPartitions=cores))
+    assert sizing.is_plain_scan(sizing.spread_for_parsing(stored, "id", len(stored.inputFiles())))
+    assert sizing.spread_for_parsing(stored.coalesce(1), "id").rdd.getNumPartitions() == cores
+
+
+def test_empty_tables_give_an_empty_dashboard(spark, tmp_path):
+    assert jobs.trial_dashboard(spark, write_tables(tmp_path)).isEmpty()
+
+
 def test_the_large_samples_give_the_whole_join(spark):
     assert jobs.trial_dashboard(spark, sample_tables("sf0.1")).count() == 208_809
 

@@ -35,7 +35,7 @@ _MAX_LATE_STATUSES = 32
 
 def combine(
     statuses: DataFrame, visits: DataFrame, containers: DataFrame, lineage: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, int]:
     """Join the four listings so that no row of any is lost.
 
     A container meets the lineage paths whose root has its specimen id. Visits stand on rows of
@@ -48,6 +48,7 @@ def combine(
 
     Those pairs are most of the extract's size, so it comes in two stored parts: its rows, and the
     details that ``StudyExtracts.publish_sorted`` fills in once the rows have reached their writers.
+    The third value is how many rows the extract then has.
     """
     specimens = outer_join(
         prefix_columns(containers, "lab_"),
@@ -100,48 +101,67 @@ def _kit(study: Column, specimen: Column) -> Column:
     return F.struct(study.alias("study"), F.left(specimen, F.length(specimen) - 2).alias("kit"))
 
 
-def _join_subjects(subjects: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _join_subjects(subjects: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """A full join, put off for the rows whose own screening number tells where they will sort."""
     subjects = subjects.withColumns(
         dict(zip(SUBJECT, [F.col("clin_study_id"), normalize_id("clin_screening_number")]))
     )
+    tally = materialize(_tally_subjects(subjects, activity))
+    is_paired = F.col("is_paired")
+    n_rows, most_statuses = tally.agg(
+        F.zeroifnull(F.sum("joined_rows")),
+        F.max(F.when(is_paired & ~F.col("is_regular"), F.col("statuses"))),
+    ).first()
     # Once stored, these keys have a known size, and if they are few the rows are not shuffled.
-    irregular = materialize(_irregular_subjects(subjects, activity))
-
-    def part(rows: DataFrame, how: str) -> DataFrame:
-        return attach(rows, irregular, SUBJECT, how, match_nulls=True)
-
-    own = part(subjects, "left_semi").withColumnRenamed("screening_number", "subject")
-    joined = outer_join(
-        own.drop("study_id"),
-        part(activity, "left_semi"),
-        ["clin_study_id", "subject"],
-        SUBJECT,
-        multiplies=not irregular.where(F.col("statuses") > _MAX_LATE_STATUSES).isEmpty(),
-    )
-    study = F.coalesce("study_id", "clin_study_id").alias("study_id")
-    joined = joined.select(study, *drop_columns(joined, ["subject", *SUBJECT]).columns)
-    waiting = part(activity, "left_anti").withColumnRenamed(
-        "screening_number", "clin_screening_number"
-    )
-    return stack(materialize(joined), waiting), part(subjects, "left_anti").drop("screening_number")
+    irregular = materialize(_irregular_subjects(tally))
 
+    def part(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return attach(rows, keys, SUBJECT, how, match_nulls=True)
 
-def _irregular_subjects(subjects: DataFrame, activity: DataFrame) -> DataFrame:
-    """The keys that are null or on one side only, or have a float tail or many ``statuses``."""
+    # A row without a partner needs no join. It only loses its number, and so sorts first.
+    is_regular = is_paired.isNull()
+    waiting = (
+        part(activity, irregular, "left")
+        .where(is_regular | ~is_paired)
+        .withColumn("clin_screening_number", F.when(is_regular, F.col("screening_number")))
+    )
+    alone = part(subjects, irregular.where(~is_paired), "left_semi")
+    rows = stack(alone, waiting.drop("is_paired"))
+    if most_statuses is not None:
+        paired = irregular.where(is_paired)
+        own = part(subjects, paired, "left_semi").withColumnRenamed("screening_number", "subject")
+        joined = outer_join(
+            own.drop("study_id"),
+            part(activity, paired, "left_semi"),
+            ["clin_study_id", "subject"],
+            SUBJECT,
+            multiplies=most_statuses > _MAX_LATE_STATUSES,
+        )
+        rows = stack(rows, materialize(joined.drop("subject")))
+    rows = rows.select("study_id", *drop_columns(rows, SUBJECT).columns)
+    return rows, part(subjects, irregular, "left_anti").drop("screening_number"), n_rows
+
+
+def _tally_subjects(subjects: DataFrame, activity: DataFrame) -> DataFrame:
+    """Each key's ``statuses`` and ``joined_rows``, and whether it ``is_paired`` and ``is_regular``.
+
+    A paired key is complete and on both sides. It is regular with few statuses and no float tail.
+    """
     spelling = F.col("clin_screening_number")
     keys = stack(
         subjects.select(*SUBJECT, spelling), activity.select(*SUBJECT, F.lit(True).alias("is_used"))
     )
-    is_regular = (
-        F.col("study_id").isNotNull()
-        & F.count(spelling).between(1, _MAX_LATE_STATUSES)
-        & (F.count_if(spelling != F.col("screening_number")) == 0)
-        & (F.count("is_used") > 0)
-    )
-    return (
-        keys.groupBy(*SUBJECT)
-        .agg(F.count(spelling).alias("statuses"), is_regular.alias("is_regular"))
-        .where(~F.col("is_regular"))
-        .drop("is_regular")
+    statuses, uses = F.count(spelling), F.count("is_used")
+    is_paired = F.col("study_id").isNotNull() & (statuses > 0) & (uses > 0)
+    has_tail = F.count_if(spelling != F.col("screening_number")) > 0
+    return keys.groupBy(*SUBJECT).agg(
+        statuses.alias("statuses"),
+        F.when(is_paired, statuses * uses).otherwise(F.count("*")).alias("joined_rows"),
+        is_paired.alias("is_paired"),
+        (is_paired & (statuses <= _MAX_LATE_STATUSES) & ~has_tail).alias("is_regular"),
     )
+
+
+def _irregular_subjects(tally: DataFrame) -> DataFrame:
+    """The keys that are null or on one side only, or have a float tail or many statuses."""
+    return tally.where(~F.col("is_regular")).select(*SUBJECT, "is_paired")

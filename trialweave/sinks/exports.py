@@ -31,6 +31,9 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _STORED_BYTES_PER_WRITER = (256 * 1024, 32 * 1024 * 1024)
 _MAX_WRITERS = 20_000
 
+# Ranges are cut from a sample, so the largest may be half as large again as the average.
+_RANGE_HEADROOM = 1.5
+
 
 def export_csv(rows: DataFrame, location: str) -> None:
     """Replace the folder ``location`` with the rows as CSV files, each with a header.
@@ -118,6 +121,7 @@ class StudyExtracts:
         *,
         details: DataFrame | None = None,
         is_stored: bool = False,
+        n_rows: int | None = None,
     ) -> DataFrame:
         """Publish ``rows`` so that a study's files follow each other in order, and read them back.
 
@@ -127,10 +131,11 @@ class StudyExtracts:
 
         ``is_stored`` says that the rows are cheap to read again as they are. ``details`` are filled
         in by the tasks that write, as :func:`~trialweave.operators.ranges.deal_in_order` describes.
+        A caller who knows how many rows that gives can pass ``n_rows``, which spares counting them.
         """
         with temporary_steps(self._spark), session_settings(self._spark, WIDE_ROW_SETTINGS):
             stored = rows if is_stored else materialize(rows)
-            writers = _writers_for(stored, order, details)
+            writers = _writers_for(stored, order, details, n_rows)
             self.publish(deal_in_order(stored, order, writers, details), order)
         return self.read(rows.schema, study_ids).drop("extract_study")
 
@@ -156,11 +161,15 @@ def _folder() -> Column:
     return F.concat_ws("/", *[spelt(*part) for part in _address().items()])
 
 
-def _writers_for(stored: DataFrame, order: Sequence[str], details: DataFrame | None) -> int:
+def _writers_for(
+    stored: DataFrame, order: Sequence[str], details: DataFrame | None, n_rows: int | None
+) -> int:
     size, cores = input_bytes(stored), stored.sparkSession.sparkContext.defaultParallelism
     least, most = _STORED_BYTES_PER_WRITER
-    sorters = sorting_tasks(stored)
-    if sorters > 1 and details is not None:
+    sorters = sorting_tasks(stored, n_rows)
+    if n_rows is not None:
+        sorters = int(sorters * _RANGE_HEADROOM)
+    elif sorters > 1 and details is not None:
         repeats = details.groupBy(*detail_keys(details, order)).count()
         sorters = round(sorters * (repeats.agg(F.avg("count")).first()[0] or 1))
     return min(max(min(size // least + 1, cores), size // most, sorters), _MAX_WRITERS)
