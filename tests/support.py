@@ -105,6 +105,21 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows the shuffles of a collected result have written."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        written, inputs = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(inputs.apply(index)) for index in range(inputs.size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def large_input_plans(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of large ones: many pieces, no broadcasts, salted keys."""

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import bag, plan_of, rows_of
-from trialweave.operators import columns, joins
+from tests.support import bag, plan_of, rows_of, shuffled_rows
+from trialweave.operators import columns, joins, similarity
 from trialweave.operators.ordering import (
     last_before,
     max_before,
@@ -205,3 +205,25 @@ def test_one_edit_pairs_equal_comparing_all_pairs(spark):
     many = spark.createDataFrame(rows, "scope string, known string")
     expected = few.join(many, "scope").where(F.levenshtein("typed", "known") == 1)
     assert rows_of(one_edit_pairs(few, many, "scope")) == rows_of(expected)
+
+
+def test_partners_meet_across_tasks_among_null_empty_and_repeated_texts(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SORTED_ROWS_PER_TASK", 500)
+    words = ["".join(word) for n in range(5) for word in itertools.product("a?\n😀", repeat=n)]
+    rows = [(scope, word) for scope in ("x", "x", None) for word in [None, *words]]
+    few = spark.createDataFrame([*rows[:3], *rows[::3]], "scope string, typed string")
+    many = spark.createDataFrame(rows, "scope string, known string")
+    expected = few.join(many, "scope").where(F.levenshtein("typed", "known") == 1).distinct()
+    assert rows_of(one_edit_pairs(few, many, "scope")) == rows_of(expected)
+    assert one_edit_pairs(few.limit(0), many.limit(0), "scope").isEmpty()
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_a_known_text_is_shuffled_twice_however_long_it_is(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SORTED_ROWS_PER_TASK", 2_000)
+    known = F.format_string("SPECIMEN-%08d", "id").alias("known")
+    many = spark.range(1_000).select(F.lit("x").alias("scope"), known)
+    few = spark.createDataFrame([("x", "SPECIMEN00000123")], "scope string, typed string")
+    pairs = one_edit_pairs(few, many, "scope")
+    assert rows_of(pairs) == {("x", "SPECIMEN00000123", "SPECIMEN-00000123"): 1}
+    assert 2_000 <= shuffled_rows(pairs) < 2_100

@@ -287,3 +287,27 @@ def test_refreshing_an_extract_again_changes_nothing(spark, hostile, tmp_path):
     lab.study_extract_refresh(spark, hostile, output=str(tmp_path))
     again = lab.study_extract_refresh(spark, hostile, output=str(tmp_path))
     assert_matches_sql(again, lab_sql.STUDY_EXTRACT_REFRESH, hostile)
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_typo_candidates_ignore_repeats_and_nulls(spark, tmp_path):
+    tubes = [("65", "1"), ("65", "2"), ("65", "3"), ("66", None), ("67", "2"), (None, "2")]
+    roots = [("6X01", "2"), ("6X01", None), ("6701", "2"), ("660", None), (None, "2"), ("", "2")]
+    tables = write_tables(
+        tmp_path,
+        lab_containers=[
+            {**FILE, "accession_number": kit, "container_number": "1", "screening_number": number}
+            for kit, number in 3 * tubes
+        ],
+        repo_samples=[
+            {**FILE, "barcode": barcode, "screening_number": number}
+            for barcode, number in 3 * roots
+        ],
+    )
+    assert rows_of(specimens.barcode_typo_candidates(spark, tables)) == bag(
+        [
+            ("ST1", "6X01", "6501", True, 2),
+            ("ST1", "6X01", "6601", False, 2),
+            ("ST1", "660", "6601", False, 1),
+        ]
+    )

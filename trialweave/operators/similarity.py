barcode_typo_candidates: make edit keys after the shuffle

Symptom: The query shuffled about five times its input.
Evidence: On 0.05 GB it wrote and read 264 MB of shuffle; 190 MB were unmatched specimen ids sent once per character, and 62 MB were four more shuffles of nearly all ids.
Fix: Ids go to their tasks by their odd and by their even characters, so each travels twice and its keys are made there; the number of tasks follows the number of keys. Unmatched ids are found once, and subjects are looked up only for ids in a pair.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 807 -> 634 s, shuffle 3.49 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.49 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 273 -> 235 MB; at 6 GB of input CPU 2968 -> 2487 s, shuffle 21.75 -> 4.61 GB, spill 0.00 -> 0.33 GB, read 3.55 -> 2.86 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 638 -> 872 MB; with hot keys, at 1 GB of input CPU 791 -> 763 s, shuffle 3.59 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.48 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 273 -> 235 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trialweave.operators.joins import attach
 from trialweave.operators.ranking import latest_per_key
+from trialweave.operators.sizing import SORTED_ROWS_PER_TASK
 from trialweave.workspace import materialize
 
 # How many of a set's first-ranked members make a bucket, from loose to strict.
@@ -17,30 +18,53 @@ def one_edit_pairs(few: DataFrame, many: DataFrame, within: str) -> DataFrame:
     Each side has the ``within`` column, in which partners agree, and one text column. Both are
     keyed by what remains when one place is cut out, so only true partners ever share a key. A
     text of ``many`` gives about one key per character, and one of ``few`` about three.
+
+    The keys are made after the shuffle. Partners whose gap is at an odd place agree in all even
+    places, and the other way round, so they meet in the task that this half of the characters
+    picks, and a text of ``many`` travels only twice. Unlike a front half, every other character
+    also spreads ids that start alike. Both sides are read twice, so they should be cheap to read.
     """
     (typed,), (known,) = few.drop(within).columns, many.drop(within).columns
-    place = F.col("place")
-
-    def cut(text: str) -> Column:
-        return F.overlay(text, F.lit(""), place, 1)
-
-    def key(gap: Column, rest: Column) -> Column:
-        return F.xxhash64(within, gap, rest)
+    place, gap, parity = F.col("place"), F.col("gap"), F.col("parity")
+    sizes = few.select(3 * (F.length(typed) + 1)).union(many.select(F.length(known) + 1))
+    (n_keys,) = sizes.toDF("keys").agg(F.zeroifnull(F.sum("keys"))).first()
+    tasks = n_keys // SORTED_ROWS_PER_TASK + 1
+
+    def dealt(rows: DataFrame, text: Column, skipped: Column) -> DataFrame:
+        half = F.regexp_replace(F.substr(text, skipped + 1), "(?s)(.).?", "$1")
+        task = F.pmod(F.hash(within, F.length(text), skipped, half), F.lit(tasks))
+        return rows.withColumn("task", task).repartitionById(tasks, "task")
+
+    def cut(text: Column, at: Column) -> Column:
+        return F.overlay(text, F.lit(""), at, 1)
+
+    def key(text: Column) -> Column:
+        return F.xxhash64(gap, F.when(gap == 0, text).otherwise(cut(text, gap))).alias("key")
+
+    # The text that was meant, with any character in its gap. A gap of 0 stands for none.
+    edit, text = F.col("edit"), F.col(typed)
+    meant = (
+        F.when(edit == "added", cut(text, place))
+        .when(edit == "omitted", F.overlay(text, F.lit("?"), place, 0))
+        .otherwise(text)
+    )
+    edits = (
+        few.withColumn("edit", F.explode(F.lit(["replaced", "omitted", "added"])))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(typed) + 1)))
+        .where((place <= F.length(typed)) | (edit == "omitted"))
+    )
+    edit_gap = F.when(edit == "added", 0).otherwise(place)
+    sought = dealt(edits, meant, edit_gap % 2).withColumn("gap", edit_gap)
 
-    def places(rows: DataFrame, text: str) -> DataFrame:
-        return rows.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+    halves = many.withColumn("parity", F.explode(F.lit([0, 1]))).where(parity <= F.length(known))
+    gaps = F.explode(F.sequence(parity, F.length(known), F.lit(2)))
+    offered = dealt(halves, F.col(known), parity).withColumn("gap", gaps)
 
-    no_gap = F.lit(0)
-    replaced, omitted = key(place, cut(typed)), key(place, F.col(typed))
-    added = key(no_gap, cut(typed))
-    whole_or_cut = F.when(place > F.length(known), key(no_gap, F.col(known))).otherwise(
-        key(place, cut(known))
-    )
-    sought = F.explode(F.array(replaced, omitted, added)).alias("key")
+    # Spark would take the keys for as small as their texts, and might broadcast them.
     candidates = attach(
-        places(many, known).select(within, known, whole_or_cut.alias("key")),
-        materialize(places(few, typed).select(within, typed, sought)),
-        ["key", within],
+        offered.select("task", within, known, key(F.col(known))),
+        sought.select("task", within, typed, key(meant)).hint("merge"),
+        ["task", "key", within],
         "inner",
     )
     confirmed = candidates.where(F.levenshtein(typed, known, 1) == 1)

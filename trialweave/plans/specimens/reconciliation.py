@@ -137,11 +137,12 @@ def suggest_typo_fixes(containers: DataFrame, samples: DataFrame) -> DataFrame:
     """Pair each unmatched root barcode with the unmatched lab specimens one keystroke away."""
     at_lab = F.col("at_lab")
     sides = materialize(
-        _both_sides(containers, samples).select(*SPECIMEN, "screening_number", at_lab).distinct()
+        _both_sides(containers, samples).select(*SPECIMEN, "screening_number", at_lab)
     )
-    unmatched = (
+    unmatched = materialize(
         sides.groupBy(*SPECIMEN)
         .agg(F.bool_and(at_lab).alias("lab_only"), F.bool_and(~at_lab).alias("repo_only"))
+        .where("lab_only OR repo_only")
     )
     pairs = materialize(
         one_edit_pairs(
@@ -150,10 +151,13 @@ def suggest_typo_fixes(containers: DataFrame, samples: DataFrame) -> DataFrame:
             within="study_id",
         )
     )
-    repo_subjects = sides.where(~at_lab).drop(at_lab).withColumnRenamed("specimen_id", "barcode")
+    # Only the ids in a pair need their subjects.
+    ids = pairs.select("study_id", F.explode(F.array("barcode", "specimen_id"))).toDF(*SPECIMEN)
+    paired = materialize(attach(sides, ids, SPECIMEN, "left_semi").distinct())
+    repo_subjects = paired.where(~at_lab).drop(at_lab).withColumnRenamed("specimen_id", "barcode")
     agreeing = attach(
         attach(pairs, repo_subjects, ["study_id", "barcode"], "inner"),
-        sides.where(at_lab),
+        paired.where(at_lab),
         [*SPECIMEN, "screening_number"],
         "left_semi",
     )
