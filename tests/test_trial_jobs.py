@@ -13,11 +13,13 @@ from tests.support import (
     files_below,
     plan_of,
     rows_of,
+    shuffled_rows,
     write_rows,
     write_tables,
 )
 from trialweave.operators import sizing
 from trialweave.plans.assays.jobs import assay_unpivot
+from trialweave.plans.assays.tracing import trace_results
 from trialweave.plans.lab import history, quality
 from trialweave.plans.lab import jobs as lab
 from trialweave.plans.lab import sql as lab_sql
@@ -311,3 +313,24 @@ def test_typo_candidates_ignore_repeats_and_nulls(spark, tmp_path):
             ("ST1", "660", "6601", False, 1),
         ]
     )
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_tracing_shuffles_untested_specimens_once_and_keeps_odd_results(spark, tmp_path):
+    tube = {**FILE, "container_number": "1"}
+    tubes = [{**tube, "accession_number": kit} for kit in [*map(str, range(1000)), "7", None]]
+    older = {**tube, "accession_number": "gone", "file_modified": datetime(2023, 1, 1)}
+    outcomes = 2 * [
+        ("ST1", "701", "traced"),
+        ("ST1", "gone01", "withdrawn"),
+        ("ST1", "stray", "unknown_specimen"),
+        ("ST2", "701", "unknown_specimen"),
+        ("ST1", None, "unidentified"),
+        (None, "701", "unidentified"),
+    ]
+    results = [{"study_id": study, "sample_id": sample} for study, sample, _ in outcomes]
+    tables = write_tables(tmp_path, lab_containers=[*tubes, older], assay_results=results)
+    traced = trace_results(*read_tables(spark, tables, "assay_results", "lab_containers"))
+    traced = traced.select("study_id", "sample_id", "outcome")
+    assert rows_of(traced) == bag(outcomes)
+    assert 1000 < shuffled_rows(traced) < 1100

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.text import clean_id, null_if_missing
 from trialweave.operators.joins import attach
-from trialweave.plans.lab.containers import REJECTED
+from trialweave.operators.reshape import stack
+from trialweave.plans.lab.containers import REJECTED, SPECIMEN
 from trialweave.sources import vendor_files
 
 TRACED = "traced"
@@ -16,6 +17,8 @@ TRACE_COLUMNS = (
     *("lab_screening_number", "lab_visit_code", "collection_date", "outcome"),
 )
 
+_SAMPLE = ["study_id", "sample_id"]
+
 
 def trace_results(results: DataFrame, lab_rows: DataFrame) -> DataFrame:
     """Add to each tested sample what the current lab file says of its specimen, and an ``outcome``.
@@ -39,15 +42,18 @@ def trace_results(results: DataFrame, lab_rows: DataFrame) -> DataFrame:
         .when(F.col("is_rejected"), "rejected_specimen")
         .otherwise(TRACED)
     )
-    traced = attach(results.withColumns(cleaned), _specimens(lab_rows), ["study_id", "sample_id"])
+    tested = results.withColumns(cleaned)
+    traced = attach(tested, _specimens(lab_rows, tested), _SAMPLE)
     columns = dict.fromkeys([*results.columns, *TRACE_COLUMNS])
     return traced.withColumn("outcome", outcome).select(*columns)
 
 
-def _specimens(lab_rows: DataFrame) -> DataFrame:
-    """One row per specimen id of any lab file, described by the current file alone.
+def _specimens(lab_rows: DataFrame, tested: DataFrame) -> DataFrame:
+    """One row per ``tested`` specimen id of any lab file, described by the current file alone.
 
     Some value of a specimen's containers differs from a given one if the least or the last does.
+    The tested ids enter the same aggregate as rows of no file, so all other specimens end there
+    instead of being shuffled again for the join.
     """
     files = vendor_files.ranked_files(vendor_files.files_of(lab_rows))
     is_current = F.col("recency") == 1
@@ -56,8 +62,9 @@ def _specimens(lab_rows: DataFrame) -> DataFrame:
         return F.when(is_current, F.col(name))
 
     compared = ["screening_number", "visit_code"]
+    containers = vendor_files.clean_containers(vendor_files.rows_of(lab_rows, files))
     return (
-        vendor_files.clean_containers(vendor_files.rows_of(lab_rows, files))
+        stack(containers, tested.select(*_SAMPLE).toDF(*SPECIMEN))
         .groupBy("study_id", F.col("specimen_id").alias("sample_id"))
         .agg(
             *[F.min(current(name)).alias(f"lab_{name}") for name in compared],
@@ -65,5 +72,8 @@ def _specimens(lab_rows: DataFrame) -> DataFrame:
             F.min(current("collection_date")).alias("collection_date"),
             F.bool_or(current("specimen_status") == REJECTED).alias("is_rejected"),
             F.bool_or(is_current).alias("is_current"),
+            F.bool_or(F.col("recency").isNull()).alias("is_tested"),
         )
+        .where(F.col("is_tested") & F.col("is_current").isNotNull())
+        .drop("is_tested")
     )
